@@ -1,9 +1,11 @@
+import itertools
 import os
 
 import pytest
 from pyspark.sql import SparkSession
 
 from tests.made_up_tables import awkward_tables, write_tables
+from weekcast.sources.versions import Versions
 
 
 @pytest.fixture(scope="session")
@@ -35,3 +37,26 @@ def awkward_data(tmp_path_factory):
 @pytest.fixture(scope="session")
 def empty_data(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"), {})
+
+
+@pytest.fixture(params=["given_data", "awkward_data"])
+def data_dir(request):
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture
+def stop_at_commit(monkeypatch):
+    """Call it with n to make the n-th commit from now fail, after its files are written, as if the job were killed."""
+    commit = Versions.commit
+
+    def arm(n: int) -> None:
+        calls = itertools.count(1)
+
+        def commit_or_stop(versions, number, note):
+            if next(calls) == n:
+                raise InterruptedError
+            commit(versions, number, note)
+
+        monkeypatch.setattr(Versions, "commit", commit_or_stop)
+
+    return arm

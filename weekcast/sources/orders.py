@@ -42,3 +42,18 @@ def read_order_csv(spark: SparkSession, location: str) -> DataFrame:
     schema = StructType([StructField(name, StringType()) for name in header])
     export = spark.read.options(**options).schema(schema).csv(location)
     return export.select(*(F.col(name).alias(column) for name, column in CSV_COLUMNS.items()))
+
+
+def read_delivery_folder(spark: SparkSession, location: str) -> DataFrame:
+    """The UTF-8 files in a drop folder and its subfolders as deliveries, each received when it was last modified."""
+    return (
+        spark.read.format("binaryFile")
+        .option("recursiveFileLookup", True)
+        .load(location)
+        .select(
+            F.xxhash64("path", "modificationTime").alias("file_id"),
+            F.substring_index("path", "/", -1).alias("file_name"),
+            F.convert_timezone(None, F.lit("UTC"), "modificationTime").alias("received_at"),
+            F.col("content").cast("string").alias("csv_text"),
+        )
+    )

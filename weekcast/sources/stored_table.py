@@ -109,8 +109,7 @@ class StoredTable:
     def superseded_folders(self) -> list[str]:
         """Folders that the current version does not use, for a retention job to expire once no one reads them."""
         in_use = {name.split("/")[0] for names in self._state().folders.values() for name in names}
-        root = self._versions.folder
-        return [root.path(name) for name in root.names() if name.startswith("v") and name not in in_use]
+        return [self._versions.folder.path(name) for name in self._versions.data_folders() if name not in in_use]
 
     def _state(self) -> _State:
         number = self.version
@@ -156,4 +155,4 @@ def store(rows: DataFrame, location: str) -> DataFrame:
 
 
 def _already_taken(state: _State, batch: int | None) -> bool:
-    return batch is not None and batch <= state.last_batch
+    return state.number > 0 and batch is not None and batch <= state.last_batch

@@ -5,6 +5,7 @@ note, so they see a finished version or the one before, never half of one. Nothi
 """
 
 import json
+import re
 import uuid
 from bisect import bisect_left
 
@@ -37,6 +38,10 @@ class Versions:
         """Make a version visible. Fails with ``FileExistsError`` if another writer has taken the number."""
         self._notes.create_text(_note_name(number), json.dumps(note))
 
+    def data_folders(self) -> list[str]:
+        """The names of all folders that writers have made here, committed or not."""
+        return [name for name in self.folder.names() if re.fullmatch(r"v\d{6,}-[0-9a-f]{12}", name)]
+
     def _exists(self, number: int) -> bool:
         return self._notes.has(_note_name(number))
 

@@ -25,3 +25,6 @@ def run_stream(
         query.awaitTermination()
     finally:
         query.stop()
+    if not any("addBatch" in progress.durationMs for progress in query.recentProgress):
+        # An empty batch numbered before all others creates the tables if nothing has ever arrived.
+        handle(stream.sparkSession.createDataFrame([], stream.schema), -1)
