@@ -112,7 +112,7 @@ def order_files(rng: random.Random) -> list:
     def line(day="2017/4/3", quantity="5", product="Product_0001"):
         return f"{product},A,c1,{day},{quantity}"
 
-    reordered = '﻿"Date",Remark,Order_Demand,Warehouse,Product_Category,Product_Code'
+    reordered = '\ufeff"Date",Remark,Order_Demand,Warehouse,Product_Category,Product_Code'
     long_remark = '"' + 'a,""b"" ' * 3000 + '"'
     texts = [
         ("plain", 1, "\n".join([HEADER, line(), line(), "", line("2016/3/1", "(7)"), HEADER, "a,b", line() + ",x"])),

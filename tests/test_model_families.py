@@ -15,7 +15,7 @@ from weekcast.models.clustering import add_clusters
 from weekcast.models.linear import fit_linear
 from weekcast.models.store import load_model, save_model
 from weekcast.models.svr import Loss, fit_linear_svr, fit_radial_svr, fit_small_svr
-from weekcast.models.training import training_set
+from weekcast.models.training import TrainingSet, training_set
 from weekcast.models.trees import fit_boosted_trees, fit_forest
 from weekcast.operators.splits import train_test_split
 from weekcast.queries import models, series
@@ -90,11 +90,10 @@ def test_radial_svr_with_every_row_as_a_landmark_solves_the_exact_problem(awkwar
 
 
 def test_svr_sums_along_a_tree_give_the_same_model(awkward_split, monkeypatch):
-    training = replace(awkward_split[0], rows=awkward_split[0].rows.repartition(5))
-    (direct,) = fit_linear_svr(training)
+    (direct,) = fit_linear_svr(awkward_split[0])
     monkeypatch.setattr(svr, "FAN_IN", 2)
-    monkeypatch.setattr(svr, "partitions_for", lambda n_rows: 5)
-    assert_allclose(fit_linear_svr(training)[0].weights, direct.weights, atol=1e-6)
+    monkeypatch.setattr(TrainingSet, "n_partitions", 5)
+    assert_allclose(fit_linear_svr(awkward_split[0])[0].weights, direct.weights, atol=1e-6)
 
 
 @pytest.mark.parametrize("shape", ["huge_order", "mostly_zero", "exact", "constant"])

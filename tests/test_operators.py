@@ -86,11 +86,12 @@ def test_allocation_falls_back_from_week_to_year_to_no_warehouse(spark, january)
 )
 def test_extremes_are_clipped_to_two_deviations(spark, quantities, expected):
     daily = small_table(spark, [("p", quantity) for quantity in quantities], "product_code string, quantity bigint")
-    for result in (product_statistics(daily, []), large_group_statistics(daily, ["product_code"])):
-        assert result.select("median_demand", "clipped_min", "clipped_max").first() == pytest.approx(expected)
+    small, large = product_statistics(daily, []), large_group_statistics(daily, ["product_code"])
+    assert small.select("median_demand", "min_demand", "max_demand").first() == pytest.approx(expected)
+    assert large.select("median_demand", "clipped_min", "clipped_max").first() == pytest.approx(expected)
 
 
-def test_medians_of_large_groups_are_exact_however_coarse_the_sketch(spark):
+def test_medians_of_large_groups_are_exact_across_bands(spark):
     rng = random.Random(0)
     groups = {
         "distinct": rng.sample(range(-(10**9), 10**9), 5000),
@@ -100,7 +101,7 @@ def test_medians_of_large_groups_are_exact_however_coarse_the_sketch(spark):
         **{f"size {size}": rng.sample(range(1000), size) for size in range(18, 24)},
     }
     daily = small_table(spark, [(key, value) for key in groups for value in groups[key]], "key string, quantity bigint")
-    medians = large_group_statistics(daily.repartition(7), ["key"], accuracy=20).select("key", "median_demand")
+    medians = large_group_statistics(daily.repartition(7), ["key"]).select("key", "median_demand")
     assert dict(medians.collect()) == {key: statistics.median(group) for key, group in groups.items()}
 
 
@@ -222,3 +223,9 @@ def test_estimated_quantiles_are_values_near_their_rank(spark, data_dir):
         assert n_rows == len(ordered) and quantiles == sorted(quantiles)
         for share, estimate in zip((0.5, 0.9, 0.99), quantiles, strict=True):
             assert estimate in [v for rank, v in enumerate(ordered, 1) if abs(rank - share * n_rows) <= 0.002 * n_rows + 1]
+
+
+def test_estimated_quantiles_keep_every_digit_of_huge_sums(spark):
+    rows = [("c", sunday(0), quantity) for quantity in (1, 2, 2**53 + 1, 2**60 + 1)]
+    daily = small_table(spark, rows, "product_category string, order_day date, quantity bigint")
+    assert profiling.estimate_quantiles(daily, (50, 75, 99)).first()[3:] == (2, 2**53 + 1, 2**60 + 1)

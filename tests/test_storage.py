@@ -5,7 +5,6 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
-from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, panel_of, run_sql, values
 from weekcast.plans.incremental import DailyDemandTable, WeeklyPanelTable, in_time_slices, upsert_forecasts

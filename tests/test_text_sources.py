@@ -50,7 +50,7 @@ def test_loading_quarantines_raw_text_and_can_be_repeated(spark, awkward_data, t
 
 
 def test_an_export_is_read_by_its_header_and_keeps_its_text(spark, tmp_path):
-    text = '﻿Date,Order_Demand,Extra,Product_Code,Warehouse,Product_Category\r\n2016/1/4, (50) ,x,007,"A,""1""",\r\n'
+    text = '\ufeffDate,Order_Demand,Extra,Product_Code,Warehouse,Product_Category\r\n2016/1/4, (50) ,x,007,"A,""1""",\r\n'
     (tmp_path / "export.csv").write_bytes(text.encode())
     assert read_orders(spark, str(tmp_path), "csv").collect() == [("007", 'A,"1"', None, "2016/1/4", " (50) ")]
 

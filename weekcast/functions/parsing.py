@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 # Spark's casts accept more than an order line may hold (tabs, a bare year, a time of day), so the shape is checked first.
 _DAY_SHAPE = r"\A *[1-9]\d{3}([/-])\d\d?\1\d\d? *\z"
 _INTEGER_SHAPE = r"\A *[+-]?\d+ *\z"
-_PRODUCT_NUMBER = r"\A[^_]*_ *(\d{1,9}) *(?:_|\z)"
+_NUMBERED_CODE_SHAPE = r"\A[^_]*+_ *\d{1,9} *(?:_|\z)"
 
 
 def parse_day(text: Column) -> Column:
@@ -31,5 +31,5 @@ def is_parenthesised(text: Column) -> Column:
 
 def product_number(code: Column) -> Column:
     """The number in the second ``_``-separated field of a product code: 965 for ``Product_0965``."""
-    digits = F.regexp_extract(code, _PRODUCT_NUMBER, 1)
-    return F.nullif(digits, F.lit("")).cast("int")
+    second_field = F.substring_index(F.substring_index(code, "_", 2), "_", -1)
+    return F.when(code.rlike(_NUMBERED_CODE_SHAPE), second_field.try_cast("int"))

@@ -4,10 +4,11 @@ from itertools import combinations
 
 import numpy as np
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from weekcast.columns import CYCLIC_FEATURES, DEMAND, FEATURES, LAG_FEATURES, N_HOLIDAYS, STAT_FEATURES, TREND
-from weekcast.models.base import score_models
 from weekcast.models.encoding import CATEGORY_PREFIX, PRODUCT_TERM
+from weekcast.models.evaluation import MODEL_NO, errors_by_model
 from weekcast.models.linear import fit_linear
 from weekcast.models.summary import summarise
 from weekcast.models.training import TrainingSet
@@ -55,5 +56,7 @@ def ablation(training: TrainingSet, test_rows: DataFrame) -> DataFrame:
         "category": {CATEGORY_PREFIX + category for category in training.encoding.categories},
         "product": (PRODUCT_TERM,),
     }
-    _, errors = score_models([fit_linear(training, left_out) for left_out in groups.values()], test_rows)
-    return small_table(test_rows.sparkSession, zip(groups, errors, strict=True), "left_out string, msle double")
+    models = [fit_linear(training, left_out) for left_out in groups.values()]
+    errors = errors_by_model(test_rows.withColumn(MODEL_NO, F.explode(F.lit(list(range(len(models)))))), models)
+    names = small_table(test_rows.sparkSession, enumerate(groups), f"{MODEL_NO} int, left_out string")
+    return names.join(errors, MODEL_NO, "left").select("left_out", "msle")

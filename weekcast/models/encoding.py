@@ -5,7 +5,6 @@ from dataclasses import dataclass
 from typing import Self
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -43,11 +42,15 @@ class Encoding:
         indicators = [CATEGORY_PREFIX + category for category in self.categories]
         return [*FEATURES, *indicators, *([PRODUCT_TERM] if self.with_product else [])]
 
+    def columns(self) -> list[Column]:
+        """A row's inputs, unscaled. An unknown category sets no indicator."""
+        category = F.col(CATEGORY)
+        indicators = [category.eqNullSafe(name).cast("double") for name in self.categories]
+        return [*map(F.col, FEATURES), *indicators, *([product_input()] if self.with_product else [])]
+
     def inputs(self) -> Column:
-        """A row's inputs, unscaled, as an array of doubles. An unknown category sets no indicator."""
-        indicators = F.array(*(F.col(CATEGORY).eqNullSafe(category) for category in self.categories))
-        parts = [F.array(*FEATURES), indicators, *([F.array(product_input())] if self.with_product else [])]
-        return F.concat(*(part.cast("array<double>") for part in parts))
+        """The same as one array of doubles."""
+        return F.array(*self.columns()).cast("array<double>")
 
 
 @dataclass(frozen=True)
@@ -73,13 +76,6 @@ def product_input() -> Column:
     return F.coalesce(product_number(F.col(PRODUCT)), F.lit(0))
 
 
-def as_matrix(arrays: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
-    """View an Arrow column of equally long arrays as a matrix."""
-    if isinstance(arrays, pa.ChunkedArray):
-        arrays = arrays.combine_chunks()
-    return arrays.flatten().to_numpy(zero_copy_only=False).reshape(len(arrays), width)
-
-
 def indicator_values(training_rows: DataFrame, column: str) -> tuple[str, ...]:
     """The values of a text column that get an indicator: all but the first, in code point order."""
     values = training_rows.select(column).dropna().distinct().take(MAX_CATEGORIES + 1)

@@ -1,18 +1,22 @@
 """Judging predictions against what was ordered, next to the last-week baseline."""
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from weekcast.columns import ACTUAL, DEMAND, LAG_ONE_WEEK, PREDICTED, SERIES_WEEK
 from weekcast.functions.metrics import msle
-from weekcast.models.linear import LinearModel, fit_linear
+from weekcast.models.linear import LinearModel, fit_linear, value_of_chosen
 from weekcast.models.training import training_sets
 from weekcast.operators.splits import Fold
 from weekcast.sources.tables import small_table
 from weekcast.sources.workspace import checkpoint
 
+MODEL_NO = "model_no"
+
 
 def outcomes(scored: DataFrame, *keep: str) -> DataFrame:
     """Scored feature rows reduced to their keys, any columns named in ``keep``, ``y_true`` and ``y_pred``."""
@@ -55,25 +59,30 @@ def backtest_linear(rows: DataFrame, folds: Sequence[Fold]) -> DataFrame:
 
     Both errors are null for a fold without training or validation rows.
     """
-    trainings = dict(zip(folds, training_sets(rows, [fold.train_end for fold in folds]), strict=True))
-    fold_no, actual = F.col("fold_no"), F.col(DEMAND)
-    memberships = F.array_compact(F.array(*(F.when(fold.is_validation(), fold.number) for fold in folds)))
-    predicted = F.coalesce(*(F.when(fold_no == fold.number, fit_linear(trainings[fold]).value) for fold in folds))
-    errors = (
-        rows.where(F.size(memberships) > 0)
-        .withColumn("fold_no", F.explode(memberships))
-        .withColumn(PREDICTED, predicted)
-        .groupBy(fold_no)
-        .agg(
-            F.count("*").alias("n_valid"),
-            msle(actual, F.col(PREDICTED)).alias("msle"),
-            msle(actual, F.col(LAG_ONE_WEEK)).alias("naive_msle"),
-        )
-    )
-    sizes = [(fold.number, training.n_rows) for fold, training in trainings.items()]
+    trainings = training_sets(rows, [fold.train_end for fold in folds])
+    validations = [fold.is_validation() for fold in folds]
+    memberships = F.array(*(F.when(validates, position) for position, validates in enumerate(validations)))
+    validated = rows.where(reduce(or_, validations)).withColumn(MODEL_NO, F.explode(memberships))
+    errors = errors_by_model(validated.dropna(subset=MODEL_NO), [fit_linear(training) for training in trainings])
+
+    sizes = [(position, fold.number, trainings[position].n_rows) for position, fold in enumerate(folds)]
     return (
-        small_table(rows.sparkSession, sizes, "fold_no int, n_train bigint")
-        .join(errors, "fold_no", "left")
+        small_table(rows.sparkSession, sizes, f"{MODEL_NO} int, fold_no int, n_train bigint")
+        .join(errors, MODEL_NO, "left")
+        .drop(MODEL_NO)
         .fillna({"n_valid": 0})
         .withColumns({name: F.when(F.col("n_train") > 0, F.col(name)) for name in ("msle", "naive_msle")})
     )
+
+
+def errors_by_model(rows: DataFrame, models: Sequence[LinearModel]) -> DataFrame:
+    """Score each row with the model at its ``model_no``; per model, the rows, their MSLE and the baseline's."""
+    return (
+        rows.withColumn(PREDICTED, value_of_chosen(models, F.col(MODEL_NO)))
+        .groupBy(MODEL_NO)
+        .agg(
+            F.count("*").alias("n_valid"),
+            msle(F.col(DEMAND), F.col(PREDICTED)).alias("msle"),
+            msle(F.col(DEMAND), F.col(LAG_ONE_WEEK)).alias("naive_msle"),
+        )
+    )

@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 from weekcast.columns import DEMAND, FEATURES, PREDICTED, PRODUCT
 from weekcast.functions.metrics import clip_negative
 from weekcast.models.clustering import CLUSTER, N_CLUSTERS, add_clusters
-from weekcast.models.encoding import Scaling, as_matrix
+from weekcast.models.encoding import Scaling
 from weekcast.models.linear import least_squares
-from weekcast.models.summary import RowSummary, summarise_groups
+from weekcast.models.summary import RowSummary, as_matrix, summarise_groups
 from weekcast.models.svr import Loss, fit_small_svr
 from weekcast.sources.tables import small_table
 from weekcast.sources.workspace import lookup_table

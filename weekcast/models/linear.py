@@ -1,6 +1,6 @@
 """The one linear model over all products: ordinary least squares with an intercept."""
 
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass
 from functools import cached_property
 from typing import Any, Self
@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weekcast.columns import CATEGORY, FEATURES, PREDICTED
+from weekcast.functions.expressions import constant
 from weekcast.models.base import Model, with_tuples
 from weekcast.models.encoding import CATEGORY_PREFIX, PRODUCT_TERM, Encoding, Scaling, product_input
 from weekcast.models.summary import RowSummary
@@ -33,17 +34,14 @@ class LinearModel(Model):
 
     @cached_property
     def value(self) -> Column:
-        """The model's value for a feature row. The indicators collapse into one lookup by category."""
-        unscaled = self.weights * self.scaling.factors
-        slope = dict(zip(self.encoding.terms, unscaled.tolist(), strict=True))
-        constant = self.intercept - float(unscaled @ self.scaling.mean)
-        value = F.expr(" + ".join([f"{constant!r}D", *(f"{slope[name]!r}D * {name}" for name in FEATURES)]))
-        if categories := list(self.encoding.categories):
-            offsets = F.map_from_arrays(F.lit(categories), F.lit([slope[CATEGORY_PREFIX + name] for name in categories]))
-            value += F.coalesce(F.try_element_at(offsets, CATEGORY), F.lit(0.0))
-        if self.encoding.with_product:
-            value += product_input() * slope[PRODUCT_TERM]
-        return value
+        """The model's value for a feature row."""
+        return value_of_chosen([self], F.lit(0))
+
+    def unscaled(self, terms: Sequence[str]) -> list[float]:
+        """The constant and the slope of each term when inputs are not standardised; 0 for a term the model lacks."""
+        slopes = self.weights * self.scaling.factors
+        slope = dict(zip(self.encoding.terms, slopes.tolist(), strict=True))
+        return [self.intercept - float(slopes @ self.scaling.mean), *(slope.get(term, 0.0) for term in terms)]
 
     def estimate(self, rows: DataFrame, output: str = PREDICTED) -> DataFrame:
         return rows.withColumn(output, self.value)
@@ -63,6 +61,21 @@ class LinearModel(Model):
         return cls(encoding, scaling, tuple(values["weights"]), values["intercept"])
 
 
+def value_of_chosen(models: Sequence[LinearModel], choice: Column) -> Column:
+    """For each feature row, the value of the model at position ``choice``.
+
+    The coefficients are one constant array, and the indicators one lookup in it, so the generated code is equally
+    short for any number of models and categories.
+    """
+    categories = sorted({category for model in models for category in model.encoding.categories})
+    inputs = [F.lit(1), *map(F.col, FEATURES), product_input()]
+    terms = [*FEATURES, PRODUCT_TERM, "no indicator", *(CATEGORY_PREFIX + category for category in categories)]
+    coefficients = constant([model.unscaled(terms) for model in models], "array<array<double>>")[choice]
+    slot = F.array_position(constant(categories, "array<string>"), F.col(CATEGORY)).cast("int")
+    offset = coefficients[F.coalesce(slot, F.lit(0)) + len(inputs)]
+    return sum((coefficients[index] * column for index, column in enumerate(inputs)), offset)
+
+
 def fit_linear(training: TrainingSet, left_out: Collection[str] = ()) -> LinearModel:
     """Fit from the training summary alone, without another pass. The terms in ``left_out`` get weight 0."""
     used = np.array([term not in left_out for term in training.encoding.terms])

@@ -7,16 +7,18 @@ precision when columns are nearly collinear or a few orders are huge.
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import islice
 from typing import Self
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import BinaryType, StructField, StructType
 
 MAX_GROUPS = 50_000
-ROWS_PER_DECOMPOSITION = 100_000
+BATCHES_PER_BLOCK = 5
 
 
 @dataclass(frozen=True)
@@ -102,24 +104,34 @@ def summarise(rows: DataFrame, columns: Sequence[str]) -> RowSummary:
 def summarise_groups(rows: DataFrame, columns: Sequence[Column], by: Sequence[Column]) -> dict[tuple, RowSummary]:
     """Summarise numeric columns per group in one pass. Only summaries are shuffled, so groups may be of any size."""
     keys, width = [f"key_{index}" for index in range(len(by))], len(columns)
-    values = [f"value_{index}" for index in range(width)]
-    table = rows.select(*by, *columns).toDF(*keys, *values)
-    schema = StructType([*table.schema[: len(keys)], StructField("summary", BinaryType())])
-
-    def from_rows(frames: Iterator[pd.DataFrame]) -> Iterator[tuple[tuple, RowSummary]]:
-        for frame in _in_larger_frames(frames):
-            for key, group in frame.groupby(keys, sort=False, dropna=False):
-                yield key, RowSummary.of(_finite(group[values].to_numpy(dtype=float)))
-
-    def from_summaries(frames: Iterator[pd.DataFrame]) -> Iterator[tuple[tuple, RowSummary]]:
-        for frame in frames:
-            for *key, packed in frame.itertuples(index=False):
+    table = rows.select(*by, F.array(*columns).cast("array<double>")).toDF(*keys, "row")
+    schema = StructType([*table.schema[:-1], StructField("summary", BinaryType())])
+    arrow_schema = to_arrow_schema(schema)
+
+    def from_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple, RowSummary]]:
+        for block in _in_blocks(batches):
+            matrix = as_matrix(block["row"], width)
+            numbered = block.append_column("row_no", pa.array(np.arange(len(block))))
+            groups = numbered.group_by(keys, use_threads=False).aggregate([("row_no", "list")])
+            for key, members in zip(groups.select(keys).to_pylist(), groups["row_no_list"], strict=True):
+                yield tuple(key.values()), RowSummary.of(matrix[members.values.to_numpy()])
+
+    def from_summaries(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple, RowSummary]]:
+        for batch in batches:
+            for *key, packed in (row.values() for row in batch.to_pylist()):
                 yield tuple(key), RowSummary.from_bytes(packed, width)
 
+    def merge(parts: Iterator[tuple[tuple, RowSummary]]) -> Iterator[pa.RecordBatch]:
+        totals: dict[tuple, RowSummary] = {}
+        for key, part in parts:
+            totals[key] = RowSummary.merged([totals[key], part], width) if key in totals else part
+        records = [dict(zip(keys, key, strict=True), summary=total.to_bytes()) for key, total in totals.items()]
+        yield pa.RecordBatch.from_pylist(records, arrow_schema)
+
     merged = (
-        table.mapInPandas(lambda frames: _merge_by_key(from_rows(frames), keys, width), schema)
+        table.mapInArrow(lambda batches: merge(from_rows(batches)), schema)
         .repartition(*keys)
-        .mapInPandas(lambda frames: _merge_by_key(from_summaries(frames), keys, width), schema)
+        .mapInArrow(lambda batches: merge(from_summaries(batches)), schema)
         .take(MAX_GROUPS + 1)
     )
     if len(merged) > MAX_GROUPS:
@@ -127,27 +139,17 @@ def summarise_groups(rows: DataFrame, columns: Sequence[Column], by: Sequence[Co
     return {tuple(key): RowSummary.from_bytes(packed, width) for *key, packed in merged}
 
 
-def _merge_by_key(parts: Iterator[tuple[tuple, RowSummary]], keys: list[str], width: int) -> Iterator[pd.DataFrame]:
-    totals: dict[tuple, RowSummary] = {}
-    for key, part in parts:
-        totals[key] = RowSummary.merged([totals[key], part], width) if key in totals else part
-    if totals:
-        yield pd.DataFrame([(*key, total.to_bytes()) for key, total in totals.items()], columns=[*keys, "summary"])
-
-
-def _in_larger_frames(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Join Arrow batches, which are too short to be worth a decomposition per group."""
-    waiting: list[pd.DataFrame] = []
-    for frame in frames:
-        waiting.append(frame)
-        if sum(map(len, waiting)) >= ROWS_PER_DECOMPOSITION:
-            yield pd.concat(waiting)
-            waiting = []
-    if waiting:
-        yield pd.concat(waiting)
-
-
-def _finite(matrix: np.ndarray) -> np.ndarray:
+def as_matrix(arrays: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
+    """View an Arrow column of equally long arrays of finite numbers as a matrix."""
+    if isinstance(arrays, pa.ChunkedArray):
+        arrays = arrays.combine_chunks()
+    matrix = arrays.flatten().to_numpy(zero_copy_only=False).reshape(len(arrays), width)
     if not np.isfinite(matrix).all():
-        raise ValueError("inputs and labels must be finite numbers; fill missing values before fitting")
+        raise ValueError("inputs and labels must be finite numbers; fill missing values first")
     return matrix
+
+
+def _in_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Join Arrow batches, which one by one are too short to be worth a decomposition per group."""
+    while some := list(islice(batches, BATCHES_PER_BLOCK)):
+        yield pa.Table.from_batches(some)

@@ -9,7 +9,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from weekcast.columns import CATEGORY, DEMAND, FEATURES, WEEK
+from weekcast.columns import CATEGORY, DEMAND, FEATURES, SERIES, SERIES_WEEK, WEEK
 from weekcast.models.encoding import Encoding, Scaling, product_input
 from weekcast.models.summary import RowSummary, summarise_groups, triangular_factor
 
@@ -31,11 +31,27 @@ class TrainingSet:
         """How many rows there are to learn from."""
         return self.summary.n_rows
 
+    @property
+    def n_partitions(self) -> int:
+        """How many partitions :meth:`examples` has."""
+        return partitions_for(self.n_rows)
+
     @property
     def scaling(self) -> Scaling:
         """The mean and deviation of each input."""
         return Scaling(tuple(self.summary.mean[:-1].tolist()), tuple(self.summary.std[:-1].tolist()))
 
+    def examples(self) -> DataFrame:
+        """The label and the array of ``inputs`` of every row, for a fit that makes many passes.
+
+        Partitions are even and, like the order within them, fixed by the keys, so that a seeded fit is repeatable.
+        """
+        return (
+            self.rows.repartition(self.n_partitions, *SERIES_WEEK)
+            .sortWithinPartitions(WEEK, *SERIES)
+            .select(F.col(DEMAND).cast("double"), self.encoding.inputs().alias("inputs"))
+        )
+
 
 def training_set(rows: DataFrame, with_product: bool = True) -> TrainingSet:
     """Prepare all of ``rows`` for training."""
@@ -67,11 +83,11 @@ def training_sets(rows: DataFrame, last_days: Sequence[date | None], with_produc
 
 
 def partitions_for(n_rows: int) -> int:
-    """How many partitions an iterative fit uses: enough to be parallel, and at most a million rows in each.
+    """How many partitions an iterative fit uses: a few for a small table, then one per half a million rows.
 
     It depends on the data alone, so that seeded fits come out the same on any cluster.
     """
-    return max(min(math.ceil(n_rows / 25_000), 64), math.ceil(n_rows / 1_000_000), 1)
+    return max(min(math.ceil(n_rows / 2_500), 8), math.ceil(n_rows / 500_000), 1)
 
 
 def _with_indicators(by_category: Mapping[str, RowSummary], encoding: Encoding) -> RowSummary:

@@ -7,7 +7,7 @@ from weekcast.columns import ACTUAL, CATEGORY, DEMAND, FAMILY, HORIZON, ORIGIN,
 from weekcast.functions.calendar import weeks_between
 from weekcast.functions.metrics import clip_negative, error_measures, msle
 from weekcast.operators.cleaning import between_days
-from weekcast.operators.panel import LAST_WEEK, fill_weeks, latest_with_demand, weekly_demand
+from weekcast.operators.panel import LAST_WEEK, fill_weeks, latest_in, weekly_demand
 from weekcast.sources.workspace import checkpoint
 
 ISSUED_AT = "issued_at"
@@ -33,7 +33,7 @@ def add_actuals(forecasts: DataFrame, lines: DataFrame) -> DataFrame:
     first_monday = forecasts.agg(F.date_sub(F.min(WEEK), 6)).scalar()
     actuals = checkpoint(weekly_demand(between_days(lines, start=first_monday), first_year=None))
     return (
-        forecasts.where(F.col(WEEK) <= latest_with_demand(actuals))
+        forecasts.where(F.col(WEEK) <= latest_in(actuals))
         .join(actuals.select(*SERIES_WEEK, F.col(DEMAND).alias(ACTUAL)), list(SERIES_WEEK), "left")
         .fillna({ACTUAL: 0})
     )

@@ -136,8 +136,9 @@ def sample_lines(raw: DataFrame, size: int = 1, seed: int = 0) -> DataFrame:
 
     draws = _draws_per_bucket(pooled, size, seed)
     distinct = pooled.join(draws, ["pool", "bucket"]).groupBy(*draws.columns, *RAW_COLUMNS).count()
-    line = F.to_json(F.struct(*RAW_COLUMNS, "copy_no"))
-    shuffled = Window.partitionBy("pool", "bucket").orderBy(F.xxhash64(F.lit(seed), line), line)
+    # JSON tells apart lines that differ only in which field is null, which a hash of the fields does not.
+    distinct = distinct.withColumn("line", F.to_json(F.struct(*RAW_COLUMNS)))
+    shuffled = Window.partitionBy("pool", "bucket").orderBy(F.xxhash64(F.lit(seed), "line", "copy_no"), "line")
     return (
         number_copies(distinct, F.lit(1), F.col("count"))
         .withColumn("draw_no", F.row_number().over(shuffled))

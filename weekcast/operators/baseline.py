@@ -1,22 +1,21 @@
 """The error every model must beat: predict that each period repeats the one before, and the first by 0.
 
-The errors come straight from runs of demand. Within a run only the first two periods can be wrong, so the zero rows
-of the panel are counted but never built.
+The errors come straight from runs: a period with orders and the empty ones after it. Only a run's first two periods
+can be predicted wrongly, so the zero rows of the panel are counted but never built.
 """
 
-from collections.abc import Sequence
 from datetime import date
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from weekcast.columns import ACTUAL, CATEGORY, DAILY_KEYS, DAY, DEMAND, LINE_KEYS, PREDICTED, PRODUCT, QUANTITY, WAREHOUSE, WEEK
+from weekcast.columns import CATEGORY, DAILY_KEYS, DAY, DEMAND, PRODUCT, QUANTITY, WAREHOUSE, WEEK
 from weekcast.functions.calendar import period_number, weeks_between
-from weekcast.functions.metrics import log_error
+from weekcast.functions.metrics import log_demand, log_error
 from weekcast.operators.cleaning import between_days
-from weekcast.operators.panel import LAST_WEEK, RUN_LENGTH, latest_with_demand, series_window
+from weekcast.operators.panel import LAST_WEEK, RUN_LENGTH, latest_in, series_window
 from weekcast.settings import DEFAULTS
-from weekcast.sources.tables import small_table
 
 ENTITIES = {"product_warehouse": (PRODUCT, WAREHOUSE), "product": (PRODUCT,), "category": (CATEGORY,)}
 GRAINS = ("day", "week", "month")
@@ -24,86 +23,66 @@ GRAINS = ("day", "week", "month")
 
 def baseline_errors(runs: DataFrame, holdout_days: int = DEFAULTS.holdout_days) -> DataFrame:
     """Rows, MSLE and RMSLE of the last-week baseline over ``all`` panel rows and over the ``holdout``."""
-    n_periods = F.col("n_periods")
-    weeks_too_old = weeks_between(F.col(WEEK), F.col(LAST_WEEK)) - F.col("offset") - holdout_days // 7
-    weights = {"all": n_periods, "holdout": F.greatest(F.least(n_periods - weeks_too_old, n_periods), F.lit(0))}
-    scopes = [F.struct(F.lit(scope).alias("scope"), *_error_over(weight)) for scope, weight in weights.items()]
-    return (
-        _spans(runs, series_window())
-        .agg(F.array(*scopes).alias("scopes"))
-        .select(F.inline("scopes"))
-        .withColumn("rmsle", F.sqrt("msle"))
-    )
+    weeks_too_old = F.greatest(weeks_between(F.col(WEEK), F.col(LAST_WEEK)) - holdout_days // 7, F.lit(0))
+    scopes = [
+        F.struct(F.lit(scope).alias("scope"), *_error_of_runs(F.col(DEMAND), F.col("previous"), F.col(RUN_LENGTH), skip))
+        for scope, skip in {"all": F.lit(0), "holdout": weeks_too_old}.items()
+    ]
+    errors = _with_previous_week(runs).agg(F.array(*scopes).alias("scopes")).select(F.inline("scopes"))
+    return errors.withColumn("rmsle", F.sqrt("msle"))
 
 
 def baseline_summary(runs: DataFrame) -> DataFrame:
     """One row: the panel's products and rows, and the MSLE of the last-week baseline over all of them."""
-    return _spans(runs, series_window()).agg(
-        F.count_distinct(PRODUCT).alias("n_products"), *_error_over(F.col("n_periods"))
-    )
+    errors = _error_of_runs(F.col(DEMAND), F.col("previous"), F.col(RUN_LENGTH), skip=F.lit(0))
+    return _with_previous_week(runs).agg(F.count_distinct(PRODUCT).alias("n_products"), *errors)
 
 
-def errors_by_level(lines: DataFrame, first_year: int = DEFAULTS.first_year, grains: Sequence[str] = GRAINS) -> DataFrame:
+def errors_by_level(lines: DataFrame, first_year: int = DEFAULTS.first_year) -> DataFrame:
     """How sparse (``zero_share``) and how predictable (``msle``) demand is for each entity at each grain.
 
-    All levels come from one scan. Each entity value runs from its first period to the latest period overall.
+    Each entity value runs from its first period to the latest period overall. All levels come from one scan, and the
+    three grains are windows over the same daily rows.
     """
     daily = between_days(lines, start=date(first_year, 1, 1)).groupBy(*DAILY_KEYS).agg(F.sum(QUANTITY).alias(DEMAND))
-    entities = [
-        F.struct(F.lit(entity).alias("entity"), *((F.col(key) if key in keys else F.lit("")).alias(key) for key in LINE_KEYS))
-        for entity, keys in ENTITIES.items()
-    ]
-    periods = [
-        F.struct(
-            F.lit(grain).alias("grain"),
-            (period_number(F.col(DAY), grain) - period_number(F.col("last_day"), grain)).alias("period"),
-        )
-        for grain in grains
-    ]
-    level = ["entity", "grain"]
-    totals = (
-        daily.withColumn("last_day", latest_with_demand(daily, DAY))
-        .select(*LINE_KEYS, DEMAND, F.inline(F.array(*periods)))
-        .select("grain", "period", DEMAND, F.inline(F.array(*entities)))
-        .groupBy(*level, *LINE_KEYS, "period")
-        .agg(F.sum(DEMAND).alias(DEMAND))
-    )
-    # Periods count up to 0, the latest one, so the last run of every series ends just before period 1.
-    in_order = Window.partitionBy(*level, *LINE_KEYS).orderBy("period")
-    runs = totals.withColumn(RUN_LENGTH, F.lead("period", default=1).over(in_order) - F.col("period"))
-
-    n_periods = F.col("n_periods")
-    zero_share = F.sum(F.when(F.col(ACTUAL) == 0, n_periods).otherwise(0)) / F.sum(n_periods)
-    errors = _spans(runs, in_order).groupBy(level).agg(zero_share.alias("zero_share"), *_error_over(n_periods))
-    all_levels = [(entity, grain) for entity in ENTITIES for grain in grains]
-    return (
-        small_table(lines.sparkSession, all_levels, "entity string, grain string")
-        .join(errors, level, "left")
-        .select(*level, F.coalesce("n_rows", F.lit(0)).alias("n_rows"), "zero_share", "msle")
+    last_day = latest_in(daily, DAY)
+    # Periods count up to 0, the latest one, so every series ends just before period 1.
+    periods = {grain: period_number(F.col(DAY), grain) - period_number(F.col("last_day"), grain) for grain in GRAINS}
+
+    def errors_of(entity: str) -> DataFrame:
+        keys = ENTITIES[entity]
+        days = daily.groupBy(*keys, DAY).agg(F.sum(DEMAND).alias(DEMAND)).withColumn("last_day", last_day)
+        runs = days.withColumns(periods).select(*(_run_of_period(keys, F.col(grain)).alias(grain) for grain in GRAINS))
+        per_grain = F.array(*(F.struct(F.lit(grain).alias("grain"), *_describe_runs(F.col(grain))) for grain in GRAINS))
+        return runs.agg(per_grain.alias("grains")).select(F.lit(entity).alias("entity"), F.inline("grains"))
+
+    return reduce(DataFrame.union, map(errors_of, ENTITIES))
+
+
+def _run_of_period(keys: tuple[str, ...], period: Column) -> Column:
+    """On the last order day of a period, the run that the period starts. On its other days, a run of length 0."""
+    in_order = Window.partitionBy(*keys).orderBy(period)
+    return F.struct(
+        F.sum(DEMAND).over(in_order.rangeBetween(0, 0)).alias("demand"),
+        F.coalesce(F.sum(DEMAND).over(in_order.rangeBetween(-1, -1)), F.lit(0)).alias("previous"),
+        (F.lead(period, default=1).over(in_order) - period).alias("length"),
     )
 
 
-def _spans(runs: DataFrame, in_order: WindowSpec) -> DataFrame:
-    """Cut each run into stretches of equal actual and predicted demand: its order, the drop to zero, and the rest."""
-    demand, length, zero = F.col(DEMAND), F.col(RUN_LENGTH), F.lit(0).cast("long")
-    previous = F.when(F.lag(length).over(in_order) == 1, F.lag(demand).over(in_order)).otherwise(zero)
+def _describe_runs(run: Column) -> list[Column]:
+    n_rows, msle = _error_of_runs(run["demand"], run["previous"], run["length"], skip=F.lit(0))
+    n_periods, with_demand = F.sum(run["length"]), F.count_if((run["length"] > 0) & (run["demand"] != 0))
+    return [n_rows, F.try_divide(n_periods - with_demand, n_periods).alias("zero_share"), msle]
 
-    def span(offset: int, n_periods: Column, actual: Column, predicted: Column) -> Column:
-        return F.struct(
-            F.lit(offset).alias("offset"), n_periods.alias("n_periods"), actual.alias(ACTUAL), predicted.alias(PREDICTED)
-        )
 
-    spans = F.array(
-        span(0, F.lit(1), demand, F.col("previous")),
-        span(1, F.least(length - 1, F.lit(1)), zero, demand),
-        span(2, length - 2, zero, zero),
-    )
-    return runs.withColumn("previous", previous).select("*", F.inline(spans)).where(F.col("n_periods") > 0)
+def _with_previous_week(runs: DataFrame) -> DataFrame:
+    follows_directly = F.lag(RUN_LENGTH).over(series_window()) == 1
+    return runs.withColumn("previous", F.when(follows_directly, F.lag(DEMAND).over(series_window())).otherwise(0))
 
 
-def _error_over(n_periods: Column) -> list[Column]:
-    squared_error = log_error(F.col(ACTUAL), F.col(PREDICTED)) ** 2
-    return [
-        F.coalesce(F.sum(n_periods), F.lit(0)).alias("n_rows"),
-        F.try_divide(F.sum(squared_error * n_periods), F.sum(n_periods)).alias("msle"),
-    ]
+def _error_of_runs(demand: Column, previous: Column, length: Column, skip: Column) -> list[Column]:
+    """Aggregates ``n_rows`` and ``msle`` over runs, leaving out the first ``skip`` periods of each."""
+    on_order = F.when((skip < 1) & (length >= 1), log_error(demand, previous) ** 2).otherwise(0)
+    after_order = F.when((skip < 2) & (length >= 2), log_demand(demand) ** 2).otherwise(0)
+    n_rows = F.coalesce(F.sum(F.greatest(length - skip, F.lit(0))), F.lit(0))
+    return [n_rows.alias("n_rows"), F.try_divide(F.sum(on_order + after_order), n_rows).alias("msle")]

@@ -21,6 +21,7 @@ from weekcast.columns import (
     STATUS,
     WAREHOUSE,
 )
+from weekcast.functions.expressions import computed_once
 from weekcast.functions.parsing import parse_day, parse_quantity, product_number
 
 VALID = "valid"
@@ -28,10 +29,8 @@ VALID = "valid"
 
 def parse_lines(raw: DataFrame) -> DataFrame:
     """Add ``order_day`` and ``quantity``, each null where the text is unreadable."""
-    # As plain columns the parsing would be copied into every later filter and run again each time. The output of a
-    # generator is computed once, which halves the cost of a scan.
-    parsed = F.struct(parse_day(F.col(RAW_DATE)).alias(DAY), parse_quantity(F.col(RAW_QUANTITY)).alias(QUANTITY))
-    return raw.select("*", F.inline(F.array(parsed)))
+    parsed = {DAY: parse_day(F.col(RAW_DATE)), QUANTITY: parse_quantity(F.col(RAW_QUANTITY))}
+    return raw.select("*", computed_once(parsed))
 
 
 def has_keys() -> Column:

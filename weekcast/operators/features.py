@@ -5,7 +5,7 @@ A feature of a week is computed from earlier weeks only, so history and future r
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from weekcast.columns import (
@@ -18,25 +18,22 @@ from weekcast.columns import (
     LAG_TWO_WEEKS,
     LAG_YEAR,
     PRODUCT,
+    QUANTITY,
     SERIES_WEEK,
     STAT_FEATURES,
     WEEK,
 )
 from weekcast.functions.calendar import cycle_positions, on_circle, week_end
-from weekcast.operators.cleaning import daily_demand
 from weekcast.operators.holidays import add_holidays
-from weekcast.operators.panel import demand_runs, fill_weeks, series_window, weekly_demand
+from weekcast.operators.panel import demand_runs, fill_weeks, latest_in, series_window, weekly_demand
 from weekcast.operators.smoothing import add_trailing_mean, category_trend
-from weekcast.operators.statistics import product_statistics
+from weekcast.operators.statistics import median_and_range
 from weekcast.settings import DEFAULTS, Settings
 from weekcast.sources.workspace import checkpoint, lookup_table, materialize
 
 # The lags that reach into the horizon, and how many weeks each looks back.
 SHORT_LAGS = {LAG_ONE_WEEK: 1, LAG_TWO_WEEKS: 2}
 
-# The statistic behind each of the seasonal features.
-SEASONAL_STATISTICS = dict(zip(STAT_FEATURES, ("median_demand", "clipped_min", "clipped_max"), strict=True))
-
 
 def add_demand_lags(panel: DataFrame, season_weeks: int = DEFAULTS.season_weeks) -> DataFrame:
     """Add the series' demand of a season, one week and two weeks before; null before the series starts."""
@@ -46,21 +43,30 @@ def add_demand_lags(panel: DataFrame, season_weeks: int = DEFAULTS.season_weeks)
     )
 
 
-def add_seasonal_statistics(panel: DataFrame, daily: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """Add the median and clipped range of the product's daily demand in the week a season before.
+def panel_with_statistics(daily: DataFrame, settings: Settings = DEFAULTS, future_weeks: int = 0) -> DataFrame:
+    """The weekly panel, with the median and clipped range of the product's daily demand a season before each week.
 
-    They are null if the product had no orders then, or if the series had not yet started.
+    They are null if the product had no orders then, or if the series had not yet started. The daily rows are
+    partitioned by product once; the statistics then travel with the weeks, so no further shuffle or join is needed.
     """
-    statistics = product_statistics(daily, [week_end(F.col(DAY)).alias("season_ago")], settings.clip_sigmas).select(
-        PRODUCT, "season_ago", *(F.col(source).alias(name) for name, source in SEASONAL_STATISTICS.items())
-    )
+    statistics = median_and_range([week_end(F.col(DAY))], settings.clip_sigmas)
+    described = daily.repartition(PRODUCT).withColumns(dict(zip(STAT_FEATURES, statistics, strict=True)))
+    weekly = weekly_demand(described, settings.first_year, carry=STAT_FEATURES)
+    runs = demand_runs(weekly, settings.min_history, last_week=week_end(latest_in(daily, DAY, QUANTITY)))
+    # A series also gets the statistics of weeks in which its product sold only under another category.
+    product_week = Window.partitionBy(PRODUCT, WEEK)
     return (
-        panel.withColumn("season_ago", F.lag(WEEK, settings.season_weeks).over(series_window()))
-        .join(statistics, [PRODUCT, "season_ago"], "left")
-        .drop("season_ago")
+        fill_weeks(runs, future_weeks, carry=STAT_FEATURES)
+        .withColumns({name: F.max(name).over(product_week) for name in STAT_FEATURES})
+        .transform(lag_statistics, settings.season_weeks)
     )
 
 
+def lag_statistics(panel: DataFrame, season_weeks: int = DEFAULTS.season_weeks) -> DataFrame:
+    """Replace each week's own statistics by those its series had a season before."""
+    return panel.withColumns({name: F.lag(name, season_weeks).over(series_window()) for name in STAT_FEATURES})
+
+
 def cycle_periods(weeks: DataFrame, cycles: Sequence[str] = ("year", "weekofyear")) -> dict[str, int | None]:
     """Learn the period of each cycle: the largest position that occurs among the weeks."""
     positions = cycle_positions(F.col(WEEK))
@@ -76,20 +82,17 @@ def add_cyclic_features(rows: DataFrame, periods: Mapping[str, int | None]) -> D
     return rows.withColumns(columns)
 
 
-def build_features(lines: DataFrame, calendar: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+def build_features(daily: DataFrame, calendar: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """The model's table: every panel row, then the weeks to forecast (``is_future``), with missing values as 0.
 
     ``daily`` is daily demand and ``calendar`` has ``n_holidays`` per week. What belongs to a series is computed once
     and stored; what belongs to a category and week is computed on that much smaller table and joined back.
     """
-    daily = checkpoint(daily_demand(lines))
-    runs = demand_runs(weekly_demand(daily, settings.first_year), settings.min_history)
     per_series = materialize(
-        fill_weeks(runs, settings.horizon_weeks)
+        panel_with_statistics(daily, settings, settings.horizon_weeks)
         .drop("is_filled")
         .transform(add_demand_lags, settings.season_weeks)
-        .transform(add_trailing_mean, settings.trend_weeks)
-        .transform(add_seasonal_statistics, daily, settings),
+        .transform(add_trailing_mean, settings.trend_weeks),
         "series-features",
     )
     trend = checkpoint(category_trend(per_series, by=(WEEK, IS_FUTURE)))

@@ -22,15 +22,16 @@ from weekcast.columns import (
     PRODUCT,
     QUANTITY,
     SERIES,
+    STAT_FEATURES,
     TREND,
     WEEK,
 )
 from weekcast.concurrency import run_together
 from weekcast.functions.calendar import legacy_week_end, week_end
 from weekcast.operators.cleaning import between_days
-from weekcast.operators.features import SEASONAL_STATISTICS, add_cyclic_features, add_demand_lags, cycle_periods
+from weekcast.operators.features import add_cyclic_features, add_demand_lags, cycle_periods, lag_statistics
 from weekcast.operators.holidays import HOLIDAY_DATE, PAGE_YEAR, add_holidays
-from weekcast.operators.panel import demand_runs, fill_weeks, future_horizon, series_window
+from weekcast.operators.panel import demand_runs, fill_weeks, future_horizon
 from weekcast.operators.smoothing import CENTRED_MEAN, add_centred_mean_across_category, category_trend
 from weekcast.operators.statistics import product_statistics
 from weekcast.settings import DEFAULTS, Settings
@@ -62,8 +63,10 @@ def build_legacy_features(
 ) -> tuple[DataFrame, DataFrame]:
     """The legacy feature tables of the history and of the horizon, from stored daily demand."""
     weekly = legacy_weekly_demand(daily, settings.first_year).withColumnRenamed(LEGACY_WEEK, WEEK)
-    runs = checkpoint(demand_runs(weekly, settings.min_history))
-    statistics = checkpoint(product_statistics(daily, [_year_and_week(DAY)], settings.clip_sigmas))
+    runs = materialize(demand_runs(weekly, settings.min_history), "legacy-runs")
+    week_keys = _year_and_week(DAY)
+    statistics = product_statistics(daily.withColumns(week_keys), list(week_keys), settings.clip_sigmas)
+    statistics = materialize(statistics.drop("n_rows").toDF(PRODUCT, *week_keys, *STAT_FEATURES), "legacy-statistics")
     frames = [fill_weeks(runs).select(*SERIES, WEEK, DEMAND), future_horizon(runs, settings.horizon_weeks)]
     history, horizon = run_together(
         daily.sparkSession, lambda frame: _add_features(frame, statistics, days_off, settings), frames
@@ -72,33 +75,33 @@ def build_legacy_features(
 
 
 def _add_features(frame: DataFrame, statistics: DataFrame, days_off: DataFrame, settings: Settings) -> DataFrame:
-    season_ago = {
-        name: F.lag(source, settings.season_weeks).over(series_window()) for name, source in SEASONAL_STATISTICS.items()
-    }
-    rows = materialize(
-        frame.select("*", _year_and_week(WEEK), legacy_week_end(F.col(WEEK)).alias("relabelled"))
-        .join(statistics, [PRODUCT, "year_and_week"], "left")
-        .withColumns(season_ago)
-        .transform(add_demand_lags, settings.season_weeks)
-        .drop(*(name for name in statistics.columns if name != PRODUCT))
-        .fillna(0),
-        "legacy-features",
-    )
-    trend = legacy_category_trend(rows.select(*SERIES, WEEK, DEMAND, "relabelled"), settings.trend_weeks, "relabelled")
+    frame = frame.withColumn("relabelled", legacy_week_end(F.col(WEEK)))
+    trend = legacy_category_trend(frame, settings.trend_weeks, by="relabelled")
     trend = checkpoint(trend.withColumnRenamed("relabelled", WEEK))
     per_category_week = add_holidays(add_cyclic_features(trend, cycle_periods(trend)), _holiday_rows(days_off, trend))
-    relabelled = rows.drop(WEEK).withColumnRenamed("relabelled", WEEK)
-    return relabelled.join(lookup_table(per_category_week), [CATEGORY, WEEK]).fillna(0)
+
+    week_keys = _year_and_week(WEEK)
+    return (
+        frame.withColumns(week_keys)
+        .join(statistics, [*week_keys, PRODUCT], "left")
+        .transform(lag_statistics, settings.season_weeks)
+        .transform(add_demand_lags, settings.season_weeks)
+        .drop(WEEK, *week_keys)
+        .withColumnRenamed("relabelled", WEEK)
+        .join(lookup_table(per_category_week), [CATEGORY, WEEK])
+        .fillna(0)
+    )
 
 
 def _holiday_rows(days_off: DataFrame, weeks: DataFrame) -> DataFrame:
     """One row per holiday, not per week, from the pages of the years that the weeks span."""
     first_year, last_year = weeks.agg(F.min(F.year(WEEK)), F.max(F.year(WEEK))).first()
-    in_week = F.count("*").over(Window.partitionBy(F.year(HOLIDAY_DATE), F.weekofyear(HOLIDAY_DATE)))
+    in_week = F.count("*").over(Window.partitionBy(*_year_and_week(HOLIDAY_DATE).values()))
     return days_off.where(F.col(PAGE_YEAR).between(first_year, last_year)).select(
         legacy_week_end(F.col(HOLIDAY_DATE)).alias(WEEK), in_week.alias(N_HOLIDAYS)
     )
 
 
-def _year_and_week(day: str) -> Column:
-    return F.struct(F.year(day).alias("year"), F.weekofyear(day).alias("week")).alias("year_and_week")
+def _year_and_week(day: str) -> dict[str, Column]:
+    """The legacy key of a week, which pairs the ISO week number with the calendar year."""
+    return {"iso_week": F.weekofyear(day), "cal_year": F.year(day)}

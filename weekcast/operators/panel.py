@@ -4,6 +4,7 @@ Most of a panel is zeros, so it is first laid out as *runs*: one row per week wi
 until the next. Products are kept or dropped, and many reports computed, before any zero row exists.
 """
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -25,12 +26,17 @@ def series_window() -> WindowSpec:
     return Window.partitionBy(*SERIES).orderBy(WEEK)
 
 
-def weekly_demand(lines: DataFrame, first_year: int | None = DEFAULTS.first_year) -> DataFrame:
-    """Demand and number of lines per series and week, across warehouses, from ``first_year`` on."""
+def weekly_demand(
+    lines: DataFrame, first_year: int | None = DEFAULTS.first_year, carry: Sequence[str] = ()
+) -> DataFrame:
+    """Demand and number of lines per series and week, across warehouses, from ``first_year`` on.
+
+    ``carry`` names further columns to keep, which must not vary within a series and week.
+    """
     if first_year is not None:
         lines = between_days(lines, start=date(first_year, 1, 1))
     return lines.groupBy(*SERIES, week_end(F.col(DAY)).alias(WEEK)).agg(
-        F.sum(QUANTITY).alias(DEMAND), F.sum(N_LINES).alias(N_LINES)
+        F.sum(QUANTITY).alias(DEMAND), F.sum(N_LINES).alias(N_LINES), *(F.max(name).alias(name) for name in carry)
     )
 
 
@@ -39,24 +45,26 @@ def add_weekly_demand(weekly: DataFrame, more: DataFrame) -> DataFrame:
     return weekly.unionByName(more).groupBy(*SERIES_WEEK).agg(F.sum(DEMAND).alias(DEMAND), F.sum(N_LINES).alias(N_LINES))
 
 
-def latest_with_demand(totals: DataFrame, time: str = WEEK) -> Column:
-    """The latest time in a table of summed demand, as a scalar subquery."""
+def latest_in(totals: DataFrame, time: str = WEEK, total: str = DEMAND) -> Column:
+    """The latest time in a table of sums, as a scalar subquery."""
     # Reading the sums as well makes the subquery's shuffle identical to the table's own, so Spark reuses that shuffle
     # instead of scanning the order lines a second time.
-    return totals.agg(F.max(F.when(F.col(DEMAND).isNotNull(), F.col(time)))).scalar()
+    return totals.agg(F.max(F.when(F.col(total).isNotNull(), F.col(time)))).scalar()
 
 
-def demand_runs(weekly: DataFrame, min_history: int = DEFAULTS.min_history) -> DataFrame:
+def demand_runs(
+    weekly: DataFrame, min_history: int = DEFAULTS.min_history, last_week: Column | None = None
+) -> DataFrame:
     """The panel in compact form, partitioned by product.
 
     Each week with orders gets its ``run_length``, counting itself and the empty weeks after it, and the panel's
-    ``last_week``. A product stays if its runs, over all its categories, cover more than ``min_history`` weeks.
+    ``last_week``, by default the latest of all. A product stays if its runs, over all its categories, cover more than
+    ``min_history`` weeks.
     """
     next_start = F.coalesce(F.lead(WEEK).over(series_window()), add_weeks(F.col(LAST_WEEK), 1))
     return (
-        weekly.select(*SERIES, WEEK, DEMAND)
-        .repartition(PRODUCT)
-        .withColumn(LAST_WEEK, latest_with_demand(weekly))
+        weekly.repartition(PRODUCT)
+        .withColumn(LAST_WEEK, latest_in(weekly) if last_week is None else last_week)
         .withColumn(RUN_LENGTH, weeks_between(F.col(WEEK), next_start))
         .withColumn("history", F.sum(RUN_LENGTH).over(Window.partitionBy(PRODUCT)))
         .where(F.col("history") > min_history)
@@ -64,11 +72,11 @@ def demand_runs(weekly: DataFrame, min_history: int = DEFAULTS.min_history) -> D
     )
 
 
-def fill_weeks(runs: DataFrame, future_weeks: int = 0) -> DataFrame:
+def fill_weeks(runs: DataFrame, future_weeks: int = 0, carry: Sequence[str] = ()) -> DataFrame:
     """Expand runs to one row per series and week, without a shuffle.
 
     A week without orders has demand 0 and ``is_filled``. Each series goes on for ``future_weeks`` past the last week,
-    with null demand and ``is_future``.
+    with null demand and ``is_future``. The columns named in ``carry`` are null in all added weeks.
     """
     step = F.col("step")
     last_step = F.col(RUN_LENGTH) - 1 + F.when(_is_last_run(), future_weeks).otherwise(0)
@@ -79,6 +87,7 @@ def fill_weeks(runs: DataFrame, future_weeks: int = 0) -> DataFrame:
         F.when(step == 0, F.col(DEMAND)).when(~is_future, 0).alias(DEMAND),
         ((step > 0) & ~is_future).alias("is_filled"),
         is_future.alias(IS_FUTURE),
+        *(F.when(step == 0, F.col(name)).alias(name) for name in carry),
     )
 
 

@@ -2,7 +2,7 @@
 
 from collections.abc import Collection
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from weekcast.columns import CATEGORY, DAILY_KEYS, DAY, N_LINES, PRODUCT, QUANTITY, WEEK
@@ -79,7 +79,18 @@ def estimate_distinct_products(lines: DataFrame) -> DataFrame:
 
 def estimate_quantiles(daily: DataFrame, percents: Collection[int] = (50, 90, 99)) -> DataFrame:
     """Estimated quantiles of daily demand per category and calendar year, in columns such as ``p90``."""
-    quantiles = F.percentile_approx(QUANTITY, [percent / 100 for percent in percents], QUANTILE_ACCURACY)
-    return daily.groupBy(CATEGORY, F.year(DAY).alias("cal_year")).agg(
-        F.count("*").alias("n_rows"), *(quantiles[index].alias(f"p{percent}") for index, percent in enumerate(percents))
+    estimates = F.percentile_approx(QUANTITY, [percent / 100 for percent in percents], QUANTILE_ACCURACY)
+    # The sketch works in doubles, which blur sums beyond 53 bits. A total that fits 64 bits has at most a thousand of
+    # those, so they are kept aside to give a blurred estimate its digits back.
+    huge = F.collect_set(F.when(~F.col(QUANTITY).between(-(2**53), 2**53), F.col(QUANTITY)))
+
+    def restored(estimate: Column) -> Column:
+        return F.coalesce(F.array_min(F.filter("huge", lambda exact: exact.cast("double") == estimate)), estimate)
+
+    quantiles = {f"p{percent}": restored(F.col("estimates")[index]) for index, percent in enumerate(percents)}
+    return (
+        daily.groupBy(F.year(DAY).alias("cal_year"), CATEGORY)
+        .agg(F.count("*").alias("n_rows"), estimates.alias("estimates"), huge.alias("huge"))
+        .withColumns(quantiles)
+        .select(CATEGORY, "cal_year", "n_rows", *quantiles)
     )

@@ -34,8 +34,7 @@ class DailyDemandTable:
     """
 
     def __init__(self, spark: SparkSession, location: str):
-        self._spark = spark
-        self._journal_location = f"{location}/journal"
+        self._journal = StoredTable(spark, f"{location}/journal")
         self._daily = StoredTable(spark, f"{location}/daily", by_month(DAY))
 
     def start_from(self, lines: DataFrame) -> None:
@@ -47,23 +46,20 @@ class DailyDemandTable:
         """Take in a batch of deliveries. One that is not newer than its file's current delivery changes nothing."""
         if not self._daily.exists():
             raise RuntimeError("start the table from an order export before applying deliveries")
-        journal = StoredTable(self._spark, self._journal_location)
-        entries = self._entries_for(deliveries, journal)
-        StoredTable(self._spark, self._journal_location, partition=F.lit(journal.version)).append(entries)
-        for batch in range(self._daily.last_batch + 1, journal.version):
-            changes = journal.read([str(batch)]).dropna(subset=DAY).select(*DAILY_KEYS, QUANTITY, N_LINES)
-            self._daily.merge(changes, _add_daily_demand, batch)
+        self._journal.append(self._entries_for(deliveries))
+        for version in range(max(self._daily.last_batch, 0) + 1, self._journal.version + 1):
+            entries = self._journal.written_by(version).dropna(subset=DAY)
+            self._daily.merge(entries.select(*DAILY_KEYS, QUANTITY, N_LINES), _add_daily_demand, batch=version)
 
     def read(self) -> DataFrame:
         """The table as it stands."""
         return self._daily.read()
 
-    @staticmethod
-    def _entries_for(deliveries: DataFrame, journal: StoredTable) -> DataFrame:
+    def _entries_for(self, deliveries: DataFrame) -> DataFrame:
         accepted = last_arrivals(deliveries)
-        if not journal.exists():
+        if not self._journal.exists():
             return _additions(deliveries, checkpoint(accepted))
-        booked = journal.read()
+        booked = self._journal.read()
         standing = last_arrivals(booked.where(F.col(DAY).isNull())).select(FILE_NAME, arrival().alias("standing"))
         accepted = checkpoint(
             accepted.join(standing, FILE_NAME, "left").where(F.col("standing").isNull() | (arrival() > F.col("standing")))

@@ -14,7 +14,7 @@ from weekcast.columns import HORIZON, ORIGIN, PREDICTED, SERIES_WEEK, WEEK
 from weekcast.functions.calendar import add_weeks
 from weekcast.models.recursive import forecast_weeks
 from weekcast.models.store import has_model, load_model
-from weekcast.operators.cleaning import as_demand, classify_lines, is_valid, valid_lines
+from weekcast.operators.cleaning import as_demand, classify_lines, daily_demand, is_valid, valid_lines
 from weekcast.operators.features import build_features
 from weekcast.operators.holidays import holiday_calendar
 from weekcast.plans.forecast import train_and_report
@@ -57,7 +57,7 @@ def run_scheduled_forecast(
     def compute_features() -> DataFrame:
         delivered = as_demand(read_stored(spark, f"{folder}/orders"))
         calendar = holiday_calendar(read_parquet(spark, holiday_pages, "holiday_pages"), settings.country)
-        return build_features(valid_lines(exported).unionByName(delivered), calendar, settings)
+        return build_features(daily_demand(valid_lines(exported).unionByName(delivered)), calendar, settings)
 
     def compute_forecast() -> DataFrame:
         future = forecast_weeks(features, load_model(spark, f"{folder}/model"), settings).where(F.col(HORIZON) > 0)

@@ -20,8 +20,7 @@ def demand_lags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def seasonal_stat_lags(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each panel row, the median and clipped range of its product's daily demand 52 weeks before."""
-    rows = features.add_seasonal_statistics(read_panel(spark, data_dir), read_daily(spark, data_dir))
-    return rows.select(*SERIES_WEEK, *STAT_FEATURES)
+    return features.panel_with_statistics(read_daily(spark, data_dir)).select(*SERIES_WEEK, *STAT_FEATURES)
 
 
 def cyclic_features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,7 @@
 """A Spark session with the settings that suit these jobs. The library gives the same results on any other session."""
 
+import os
+import re
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
@@ -9,8 +11,9 @@ RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Tables that are already partitioned by product can then be joined on product and week where they lie.
-    "spark.sql.requireAllClusterKeysForCoPartition": "false",
+    # The jobs repeat the same few stages; generated code that is kept does not have to be compiled and warmed again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
     # Sketches are kept per category and period: thousands of small groups, which should not force a sort.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "8192",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
@@ -18,8 +21,24 @@ RECOMMENDED_CONF = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# On one machine the data is small, and Spark's cluster-sized splits, partitions and memory pages leave cores idle.
+SINGLE_MACHINE_CONF = {
+    "spark.sql.shuffle.partitions": str(os.cpu_count()),
+    "spark.sql.files.openCostInBytes": "256k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "1024",
+    "spark.buffer.pageSize": "2m",
+}
+
 
 def build_session(master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:
     """Get or create a session. Leave ``master`` out under ``spark-submit``; ``conf`` overrides the recommendations."""
-    builder = SparkSession.builder.appName("weekcast").config(map={**RECOMMENDED_CONF, **(conf or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    builder = SparkSession.builder.appName("weekcast").config(map=RECOMMENDED_CONF)
+    if master:
+        builder = builder.master(master).config(map=SINGLE_MACHINE_CONF if is_single_machine(master) else {})
+    return builder.config(map=dict(conf or {})).getOrCreate()
+
+
+def is_single_machine(master: str) -> bool:
+    """Whether a master URL runs everything in one process."""
+    return re.fullmatch(r"local(\[.*\])?", master) is not None

@@ -16,7 +16,7 @@ CSV_COLUMNS = {
     "Order_Demand": RAW_QUANTITY,
 }
 
-ORDER_FORMATS = ("parquet", "csv")
+FILE_FORMATS = ("parquet", "csv")
 
 
 def read_orders(spark: SparkSession, location: str, file_format: str = "parquet") -> DataFrame:
@@ -25,7 +25,7 @@ def read_orders(spark: SparkSession, location: str, file_format: str = "parquet"
         return read_parquet(spark, location, "order_lines")
     if file_format == "csv":
         return read_order_csv(spark, location)
-    raise ValueError(f"unknown order format {file_format!r}; expected one of {ORDER_FORMATS}")
+    raise ValueError(f"unknown order format {file_format!r}; expected one of {FILE_FORMATS}")
 
 
 def read_order_csv(spark: SparkSession, location: str) -> DataFrame:

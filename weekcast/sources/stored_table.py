@@ -33,6 +33,10 @@ class _State:
     last_batch: int = -1
     folders: dict[str, list[str]] = field(default_factory=dict)
 
+    @property
+    def all_folders(self) -> set[str]:
+        return {name for names in self.folders.values() for name in names}
+
 
 class StoredTable:
     """A table at a location, optionally split by ``partition``, a never-null date or integer expression.
@@ -64,10 +68,13 @@ class StoredTable:
     def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
         """The rows as they stand now, of all or some partitions. Later writes do not change the returned frame."""
         state = _State(**self._versions.note(self.version))
-        schema = StructType.fromJson(state.schema)
         wanted = state.folders if partitions is None else set(partitions)
-        paths = [self._versions.folder.path(name) for key in sorted(wanted) for name in state.folders.get(key, [])]
-        return self._spark.read.schema(schema).parquet(*paths)
+        return self._scan(state, {name for key in wanted for name in state.folders.get(key, [])})
+
+    def written_by(self, version: int) -> DataFrame:
+        """The rows that one version wrote; for an append, the rows it added."""
+        state = _State(**self._versions.note(version))
+        return self._scan(state, state.all_folders - self._state(version - 1).all_folders)
 
     def read_alongside(self, rows: DataFrame) -> DataFrame:
         """The stored rows of the partitions that ``rows`` belong to."""
@@ -108,12 +115,16 @@ class StoredTable:
 
     def superseded_folders(self) -> list[str]:
         """Folders that the current version does not use, for a retention job to expire once no one reads them."""
-        in_use = {name.split("/")[0] for names in self._state().folders.values() for name in names}
+        in_use = {name.split("/")[0] for name in self._state().all_folders}
         return [self._versions.folder.path(name) for name in self._versions.data_folders() if name not in in_use]
 
-    def _state(self) -> _State:
-        number = self.version
-        return _State(**self._versions.note(number)) if number else _State()
+    def _state(self, version: int | None = None) -> _State:
+        version = self.version if version is None else version
+        return _State(**self._versions.note(version)) if version else _State()
+
+    def _scan(self, state: _State, folders: set[str]) -> DataFrame:
+        paths = map(self._versions.folder.path, sorted(folders))
+        return self._spark.read.schema(StructType.fromJson(state.schema)).parquet(*paths)
 
     def _partitions_of(self, rows: DataFrame) -> set[str]:
         if self._partition is None:
