@@ -2,24 +2,25 @@ import itertools
 import os
 
 import pytest
-from pyspark.sql import SparkSession
 
 from tests.made_up_tables import awkward_tables, write_tables
+from weekcast.session import build_session
 from weekcast.sources.versions import Versions
 
 
 @pytest.fixture(scope="session")
 def spark():
-    """A plain session in a zone far from UTC, to show that results need none of the recommended settings."""
+    """A session in a zone far from UTC, to show that no result depends on the time zone."""
     conf = {
-        "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "4g",
+        # The tests generate more code than the JVM's default cache holds.
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "Pacific/Honolulu",
-        "spark.python.sql.dataFrameDebugging.enabled": "false",
+        "spark.sql.ui.retainedExecutions": "10",
     }
-    session = SparkSession.builder.master("local[*]").config(map=conf).getOrCreate()
+    session = build_session("local[*]", conf)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

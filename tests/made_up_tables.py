@@ -48,8 +48,8 @@ def write_tables(folder: Path, rows_by_table: dict) -> str:
 
 def awkward_tables() -> dict:
     rng = random.Random(7)
-    builders = [order_lines, order_files, holiday_pages, saved_features, forecast_archive, search_trials, lineitem, part]
-    tables = {build.__name__: build(rng) for build in builders}
+    builders = [order_lines, order_files, holiday_pages, saved_features, forecast_archive, search_trials]
+    tables = {build.__name__: build(rng) for build in (*builders, lineitem, part)}
     for rows in tables.values():
         rng.shuffle(rows)
     return tables
@@ -104,7 +104,8 @@ def order_lines(rng: random.Random) -> list:
     rows += [("Product_0001", "A", "c1", "2018/1/1", text) for text in BAD_QUANTITIES * 2]
     rows += [("Product_0002", "B", "c1", "2014/2/3", text) for text in ODD_QUANTITIES]
     for blank in (None, "") * 2:
-        rows += [(blank, "A", "c1", "2018/1/1", "1"), ("P_1", blank, "c1", "2018/1/1", "(1)"), ("P_1", "A", blank, "x", "y")]
+        rows += [(blank, "A", "c1", "2018/1/1", "1"), ("P_1", blank, "c1", "2018/1/1", "(1)")]
+        rows += [("P_1", "A", blank, "x", "y")]
     return [*rows, *[(None,) * 5] * 3]
 
 
@@ -114,6 +115,7 @@ def order_files(rng: random.Random) -> list:
 
     reordered = '\ufeff"Date",Remark,Order_Demand,Warehouse,Product_Category,Product_Code'
     long_remark = '"' + 'a,""b"" ' * 3000 + '"'
+    quoted = f'2017-04-11,{long_remark},"12 "," A,""1""",c1,Product_0002'
     texts = [
         ("plain", 1, "\n".join([HEADER, line(), line(), "", line("2016/3/1", "(7)"), HEADER, "a,b", line() + ",x"])),
         ("corrected", 2, "\n".join([HEADER, line("2017/4/4", "100"), line("2017/4/5", "1", "Product_0777"), ""])),
@@ -129,7 +131,7 @@ def order_files(rng: random.Random) -> list:
         ("blank first line", 8, "\n".join(["", HEADER, line()])),
         ("early", 9, "\n".join([HEADER, line("2012/2/1", "3", "Product_0008"), line("2011/2/1"), " "])),
         ("dirty", 40, "\n".join([HEADER, line("NA"), line(quantity='"1,000"'), line(product='""'), ",,,,"])),
-        ("quoted", 45, f'{reordered}\r\n2017-04-11,{long_remark},"12 "," A,""1""",c1,Product_0002\r\n\r\n2017/4/2,,1,B,c1,P'),
+        ("quoted", 45, "\r\n".join([reordered, quoted, "", "2017/4/2,,1,B,c1,P"])),
     ]
     start = datetime(2017, 4, 1, 23, 30)
     return [(number, name, start + timedelta(days=days), text) for number, (name, days, text) in enumerate(texts)]
@@ -203,7 +205,8 @@ def forecast_archive(rng: random.Random) -> list:
     runs = [("linear", 8), ("svm", 6), ("linear", 2), ("extratr", 8), ("linear", 0), ("failed", 1)]
     rows = []
     for number, (family, weeks_back) in enumerate(runs):
-        issued, origin = datetime(2017, 3, 12, 2, 30) + timedelta(days=number), LAST_SUNDAY - timedelta(weeks=weeks_back)
+        issued = datetime(2017, 3, 12, 2, 30) + timedelta(days=number)
+        origin = LAST_SUNDAY - timedelta(weeks=weeks_back)
         for product, category in series:
             for horizon in range(5):
                 value = 4.0 if product.startswith("Unknown") else rng.choice([None, -2.5, *[rng.uniform(0, 90)] * 4])

@@ -101,7 +101,8 @@ def test_replay_sees_no_line_after_its_origin(spark, data_dir, tmp_path):
 
 
 def test_champion_is_the_best_of_all_grids(spark, given_data, tmp_path):
-    result = forecast_with_champion(read_raw(spark, given_data), read_pages(spark, given_data), str(tmp_path)).toPandas()
+    raw, pages = read_raw(spark, given_data), read_pages(spark, given_data)
+    result = forecast_with_champion(raw, pages, str(tmp_path)).toPandas()
     trials = read_stored(spark, f"{tmp_path}/trials").toPandas()
     errors = trials.groupby(["model_family", "params"]).msle.mean()
     assert len(errors) == 27 and errors.notna().all()
@@ -155,8 +156,8 @@ def test_scheduled_run_resumes_and_publishes_once(spark, awkward_data, tmp_path,
 
 def test_new_input_starts_a_new_run_that_replaces_only_its_own_origin(spark, awkward_data, given_data, tmp_path):
     def run(data_dir, **settings):
-        inputs = scheduled_inputs(data_dir)
-        return scheduled.run_scheduled_forecast(spark, *inputs, f"{tmp_path}/work", output, settings=Settings(**settings))
+        locations = [*scheduled_inputs(data_dir), f"{tmp_path}/work", output]
+        return scheduled.run_scheduled_forecast(spark, *locations, settings=Settings(**settings))
 
     output = f"{tmp_path}/forecasts"
     superseded, other_origin, redone = run(awkward_data), run(given_data), run(awkward_data, min_history=200)

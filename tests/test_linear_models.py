@@ -30,7 +30,10 @@ def only_features(term: str) -> bool:
 
 
 @settings(deadline=None, database=None)
-@given(arrays(np.int64, st.tuples(st.integers(1, 30), st.just(3)), elements=st.integers(-1000, 1000)), st.integers(0, 30))
+@given(
+    matrix=arrays(np.int64, st.tuples(st.integers(1, 30), st.just(3)), elements=st.integers(-1000, 1000)),
+    cut=st.integers(0, 30),
+)
 def test_merged_summaries_describe_all_rows(matrix, cut):
     matrix = matrix.astype(float)
     parts = [RowSummary.from_bytes(RowSummary.of(part).to_bytes(), 3) for part in (matrix[:cut], matrix[cut:])]
@@ -89,7 +92,8 @@ def test_backtest_has_no_errors_for_a_fold_without_rows_on_either_side(spark, aw
     rows = read_saved_features(spark, awkward_data).where("product_category = 'new'")
     result = backtest_linear(rows, rolling_folds(latest_week(rows), 6)).orderBy("fold_no").collect()
     assert [(fold.n_train, fold.n_valid) for fold in result[3:]] == [(4, 4), (0, 4), (0, 0)]
-    assert [(fold.msle is None, fold.naive_msle is None) for fold in result[3:]] == [(False, False), *[(True, True)] * 2]
+    assert None not in result[3]
+    assert [(fold.msle, fold.naive_msle) for fold in result[4:]] == [(None, None)] * 2
 
 
 def test_ablation_refits_without_each_group(spark, data_dir):

@@ -122,13 +122,15 @@ def test_held_out_error_is_below_that_of_the_training_median(spark, data_dir, qu
     result = in_key_order(query(spark, data_dir))
     assert list(result.y_true) == list(test.order_demand)
     assert (result.y_pred >= 0).all()
-    assert (result.y_true - result.y_pred).abs().mean() < share * (result.y_true - train.order_demand.median()).abs().mean()
+    error_of_median = (result.y_true - train.order_demand.median()).abs().mean()
+    assert (result.y_true - result.y_pred).abs().mean() < share * error_of_median
 
 
 @pytest.mark.parametrize("family", FITS)
 def test_fit_ignores_row_order_and_survives_storage(spark, tmp_path, awkward_split, family):
     training, test_rows = awkward_split
-    save_model(spark, FITS[family](training_set(training.rows.repartition(3).sortWithinPartitions(F.rand(1)))), tmp_path)
+    shuffled = training.rows.repartition(3).sortWithinPartitions(F.rand(1))
+    save_model(spark, FITS[family](training_set(shuffled)), tmp_path)
     unlabelled = test_rows.drop("order_demand")
     expected = FITS[family](training).predict(unlabelled)
     assert_same_rows(load_model(spark, tmp_path).predict(unlabelled), expected, rel=1e-6, tolerance=1e-6)
@@ -144,7 +146,7 @@ def test_without_training_rows_everything_is_predicted_as_zero(awkward_split, fa
 @pytest.mark.parametrize("family", FITS)
 def test_a_single_training_row_is_predicted_everywhere(awkward_split, family):
     training, test_rows = awkward_split
-    one_row = training.rows.orderBy("product_code", "week_end").limit(1).withColumn("order_demand", F.lit(42).cast("long"))
+    one_row = training.rows.orderBy("product_code", "week_end").limit(1).withColumn("order_demand", F.lit(42))
     assert_allclose(values(FITS[family](training_set(one_row)).predict(test_rows), "y_pred"), 42, atol=0.11)
 
 

@@ -67,9 +67,10 @@ def test_baseline_error_of_the_worked_example(january):
 
 def test_allocation_falls_back_from_week_to_year_to_no_warehouse(spark, january):
     quantities = share_quantities(january)
-    assert values(warehouse_weights(quantities), "weight", "product_code", "iso_week", "warehouse") == [0.75, 0.25, 1, None, 1]
+    weights = values(warehouse_weights(quantities), "weight", "product_code", "iso_week", "warehouse")
+    assert weights == [0.75, 0.25, 1, None, 1]
 
-    forecast = [("Product_0001", date(2017, 1, 8), 8.0), ("Product_0002", date(2017, 1, 15), 3.0), ("new", sunday(0), 1.0)]
+    forecast = [("Product_0001", sunday(53), 8.0), ("Product_0002", sunday(54), 3.0), ("new", sunday(0), 1.0)]
     split = allocate(small_table(spark, forecast, "product_code string, week_end date, y_pred double"), quantities)
     assert split.orderBy("product_code", "warehouse").select("warehouse", "basis", "y_pred").collect() == [
         ("A", "week", 6),
@@ -82,7 +83,12 @@ def test_allocation_falls_back_from_week_to_year_to_no_warehouse(spark, january)
 
 @pytest.mark.parametrize(
     ("quantities", "expected"),
-    [([3], (3, 3, 3)), ([1, 2, 3, 10], (2.5, 1, 10)), ([1] * 9 + [100], (1, 1, 73.513098)), ([1] + [100] * 9, (100, 27.486902, 100))],
+    [
+        ([3], (3, 3, 3)),
+        ([1, 2, 3, 10], (2.5, 1, 10)),
+        ([1] * 9 + [100], (1, 1, 73.513098)),
+        ([1] + [100] * 9, (100, 27.486902, 100)),
+    ],
 )
 def test_extremes_are_clipped_to_two_deviations(spark, quantities, expected):
     daily = small_table(spark, [("p", quantity) for quantity in quantities], "product_code string, quantity bigint")
@@ -129,7 +135,8 @@ def test_ewma_follows_pandas_over_sixty_years_and_after_a_huge_order(spark, span
     demand = random.Random(0).choices([0, 0, 5, -3, 900], k=3200)
     demand[1000] = 2**62
     result = smoothing.add_ewma(panel_of(spark, {("p", "c"): demand}, first_week=-2800), span)
-    assert values(result, "ewma", "week_end") == pytest.approx(list(pd.Series(demand).ewm(span=span).mean()), 1e-9, 1e-9)
+    expected = list(pd.Series(demand).ewm(span=span).mean())
+    assert values(result, "ewma", "week_end") == pytest.approx(expected, rel=1e-9, abs=1e-9)
 
 
 def test_a_weeks_orders_change_no_feature_up_to_that_week(spark, awkward_data):
@@ -214,7 +221,8 @@ def test_distinct_products_are_estimated_within_five_percent(spark):
 
 
 def test_estimated_quantiles_are_values_near_their_rank(spark, data_dir):
-    sql = "SELECT product_category, year(order_day) AS y, list(quantity ORDER BY quantity) AS v FROM daily_rows GROUP BY ALL"
+    sql = """SELECT product_category, year(order_day) AS y, list(quantity ORDER BY quantity) AS v
+        FROM daily_rows GROUP BY ALL"""
     groups = run_sql(statement(sql), data_dir).set_index(["product_category", "y"]).v.to_dict()
     estimates = orders.approx_demand_quantiles(spark, data_dir).collect()
     assert len(estimates) == len(groups)
@@ -222,7 +230,8 @@ def test_estimated_quantiles_are_values_near_their_rank(spark, data_dir):
         ordered = groups[category, year]
         assert n_rows == len(ordered) and quantiles == sorted(quantiles)
         for share, estimate in zip((0.5, 0.9, 0.99), quantiles, strict=True):
-            assert estimate in [v for rank, v in enumerate(ordered, 1) if abs(rank - share * n_rows) <= 0.002 * n_rows + 1]
+            ranks = [rank for rank, value in enumerate(ordered, start=1) if value == estimate]
+            assert any(abs(rank - share * n_rows) <= 0.002 * n_rows + 1 for rank in ranks)
 
 
 def test_estimated_quantiles_keep_every_digit_of_huge_sums(spark):

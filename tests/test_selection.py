@@ -1,6 +1,7 @@
 """The parameter search draws repeatably, validates on later weeks only and names the right winner."""
 
 import json
+from collections import Counter
 from datetime import timedelta
 
 import pytest
@@ -25,8 +26,8 @@ from weekcast.queries.inputs import read_saved_features
 
 
 def test_full_grids_hold_every_combination():
-    families = [candidate.family for candidate in grid_candidates()]
-    assert {name: families.count(name) for name in GRIDS} == {"naive": 3, "svm": 18, "extratr": 4, "boosted": 1, "linear": 1}
+    sizes = Counter(candidate.family for candidate in grid_candidates())
+    assert sizes == {"naive": 3, "svm": 18, "extratr": 4, "boosted": 1, "linear": 1}
 
 
 def test_draws_are_distinct_and_follow_the_seed():

@@ -70,7 +70,7 @@ def test_order_quality(interrupted_stream, awkward_data, commit):
 
 def test_forecast_errors(spark, interrupted_stream, awkward_data):
     archive = read_table(spark, awkward_data, "forecast_archive")
-    result = interrupted_stream("order_lines", lambda raw, output: track_forecast_errors(raw, archive, output), commit=1)
+    result = interrupted_stream("order_lines", lambda raw, out: track_forecast_errors(raw, archive, out), commit=1)
     assert_same_rows(result, run_sql(streams_sql.FORECAST_ERRORS, awkward_data))
 
 

@@ -50,8 +50,8 @@ def test_loading_quarantines_raw_text_and_can_be_repeated(spark, awkward_data, t
 
 
 def test_an_export_is_read_by_its_header_and_keeps_its_text(spark, tmp_path):
-    text = '\ufeffDate,Order_Demand,Extra,Product_Code,Warehouse,Product_Category\r\n2016/1/4, (50) ,x,007,"A,""1""",\r\n'
-    (tmp_path / "export.csv").write_bytes(text.encode())
+    header = "\ufeffDate,Order_Demand,Extra,Product_Code,Warehouse,Product_Category"
+    (tmp_path / "export.csv").write_bytes(f'{header}\r\n2016/1/4, (50) ,x,007,"A,""1""",\r\n'.encode())
     assert read_orders(spark, str(tmp_path), "csv").collect() == [("007", 'A,"1"', None, "2016/1/4", " (50) ")]
 
 
@@ -67,13 +67,15 @@ def test_files_with_different_headers_fail_as_an_export_and_load_as_deliveries(s
     with pytest.raises(Py4JJavaError, match="header does not conform"):
         read_orders(spark, str(tmp_path), "csv").collect()
     loaded = load_deliveries(read_delivery_folder(spark, f"{tmp_path}/*.csv"), f"{tmp_path}/out")
-    assert set(loaded.orders.select("product_code", "warehouse", "quantity").collect()) == {("P", "W", 1), ("P", "W", 2)}
+    found = loaded.orders.select("product_code", "warehouse", "quantity").collect()
+    assert set(found) == {("P", "W", 1), ("P", "W", 2)}
 
 
 @pytest.mark.parametrize(
     "texts",
     [
-        ["", None, " padded ", 'a,"b"', '""', "back\\slash\\", "two\nlines", "cr\r\nlf", "cr\r", "#1", "\\N", "\t", "é😀"],
+        ["", None, " padded ", 'a,"b"', '""', "back\\slash\\"],
+        ["two\nlines", "cr\r\nlf", "cr\r", "#1", "\\N", "\t", "é😀"],
         ["007", "1e3", "2016"],
     ],
 )
@@ -121,7 +123,8 @@ def test_the_first_real_table_of_the_class_is_read(spark):
 
 def test_cell_text_is_decoded_once_and_after_tags_are_removed(spark):
     cells = ["", '<a title="x>y">1 < 2</a>\n&amp;lt;', "&lt;i&gt;&#x41;&#10;&oslash;&apos;&unknown;", "x" * 200_000]
-    page = f'<table class="table"><tr data-date="{MARCH_24}">{"".join(f"<td>{cell}</td>" for cell in cells)}</tr></table>'
+    row = "".join(f"<td>{cell}</td>" for cell in cells)
+    page = f'<table class="table"><tr data-date="{MARCH_24}">{row}</tr></table>'
     assert holidays_on(spark, page) == [("1 < 2&lt;", "<i>A\nø'&unknown;", "x" * 200_000)]
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Spark's casts accept more than an order line may hold (tabs, a bare year, a time of day), so the shape is checked first.
+# Spark's casts accept more than an order line may hold (tabs, a bare year, a time), so the shape is checked first.
 _DAY_SHAPE = r"\A *[1-9]\d{3}([/-])\d\d?\1\d\d? *\z"
 _INTEGER_SHAPE = r"\A *[+-]?\d+ *\z"
 _NUMBERED_CODE_SHAPE = r"\A[^_]*+_ *\d{1,9} *(?:_|\z)"

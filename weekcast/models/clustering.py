@@ -56,7 +56,9 @@ def add_clusters(rows: DataFrame, point: str, n_clusters: int = N_CLUSTERS, seed
 
 def _fit_without_empty_clusters(points: DataFrame, n_clusters: int, seed: int) -> KMeansModel:
     """k-means now and then ends with an empty cluster; another start, from distinct random points, mends that."""
-    kmeans = KMeans(k=n_clusters, featuresCol="vector", weightCol="weight", predictionCol=CLUSTER, maxIter=200, tol=1e-5)
+    kmeans = KMeans(
+        k=n_clusters, featuresCol="vector", weightCol="weight", predictionCol=CLUSTER, maxIter=200, tol=1e-5
+    )
     for start in range(MAX_STARTS):
         model = kmeans.setParams(seed=seed + start, initMode="random" if start else "k-means||").fit(points)
         if sum(size > 0 for size in model.summary.clusterSizes) == n_clusters:

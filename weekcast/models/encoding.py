@@ -84,7 +84,8 @@ def indicator_values(training_rows: DataFrame, column: str) -> tuple[str, ...]:
 
 def add_indicators(rows: DataFrame, column: str, values: Sequence[str]) -> DataFrame:
     """Add a 0/1 column named ``<column>_<value>`` for each value, for tools that want one column per input."""
-    return rows.select("*", *(F.col(column).eqNullSafe(value).cast("int").alias(f"{column}_{value}") for value in values))
+    indicators = [F.col(column).eqNullSafe(value).cast("int").alias(f"{column}_{value}") for value in values]
+    return rows.select("*", *indicators)
 
 
 def standardise(rows: DataFrame, training_rows: DataFrame, columns: Sequence[str] = FEATURES) -> DataFrame:

@@ -68,7 +68,7 @@ def predict_by_cluster(training_rows: DataFrame, rows: DataFrame, n_clusters: in
 
 
 def _for_each_product(rows: DataFrame, fit: Callable[[np.ndarray], dict], columns: str) -> DataFrame:
-    """Call ``fit`` on each product's features and label. Rows must be unique, so a group has one per category and week."""
+    """Call ``fit`` on each product's features and label: at most one row per category and week."""
 
     def fit_product(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
         matrix = as_matrix(table["row"], len(FEATURES) + 1)

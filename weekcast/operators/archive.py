@@ -3,7 +3,19 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from weekcast.columns import ACTUAL, CATEGORY, DEMAND, FAMILY, HORIZON, ORIGIN, PREDICTED, PRODUCT, SERIES, SERIES_WEEK, WEEK
+from weekcast.columns import (
+    ACTUAL,
+    CATEGORY,
+    DEMAND,
+    FAMILY,
+    HORIZON,
+    ORIGIN,
+    PREDICTED,
+    PRODUCT,
+    SERIES,
+    SERIES_WEEK,
+    WEEK,
+)
 from weekcast.functions.calendar import weeks_between
 from weekcast.functions.metrics import clip_negative, error_measures, msle
 from weekcast.operators.cleaning import between_days

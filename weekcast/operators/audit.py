@@ -59,7 +59,7 @@ def number_copies(rows: DataFrame, first: Column, last: Column, chunk: int = COP
     start = F.col("chunk_start")
     chunks = rows.withColumn("chunk_start", F.explode(F.sequence(first, last, F.lit(chunk))))
     numbers = F.sequence(start, F.least(start + (chunk - 1), last))
-    # An explicit partition count stops adaptive execution from merging chunks, which look small until they are expanded.
+    # An explicit partition count stops adaptive execution from merging chunks, which look small until expanded.
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return chunks.repartition(partitions, *chunks.columns).withColumn("copy_no", F.explode(numbers)).drop(start)
 

@@ -24,9 +24,10 @@ GRAINS = ("day", "week", "month")
 def baseline_errors(runs: DataFrame, holdout_days: int = DEFAULTS.holdout_days) -> DataFrame:
     """Rows, MSLE and RMSLE of the last-week baseline over ``all`` panel rows and over the ``holdout``."""
     weeks_too_old = F.greatest(weeks_between(F.col(WEEK), F.col(LAST_WEEK)) - holdout_days // 7, F.lit(0))
+    run = F.col(DEMAND), F.col("previous"), F.col(RUN_LENGTH)
     scopes = [
-        F.struct(F.lit(scope).alias("scope"), *_error_of_runs(F.col(DEMAND), F.col("previous"), F.col(RUN_LENGTH), skip))
-        for scope, skip in {"all": F.lit(0), "holdout": weeks_too_old}.items()
+        F.struct(F.lit("all").alias("scope"), *_error_of_runs(*run, skip=F.lit(0))),
+        F.struct(F.lit("holdout").alias("scope"), *_error_of_runs(*run, skip=weeks_too_old)),
     ]
     errors = _with_previous_week(runs).agg(F.array(*scopes).alias("scopes")).select(F.inline("scopes"))
     return errors.withColumn("rmsle", F.sqrt("msle"))

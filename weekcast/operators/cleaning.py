@@ -9,18 +9,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from weekcast.columns import (
-    CATEGORY,
-    DAILY_KEYS,
-    DAY,
-    N_LINES,
-    PRODUCT,
-    QUANTITY,
-    RAW_DATE,
-    RAW_QUANTITY,
-    STATUS,
-    WAREHOUSE,
-)
+from weekcast.columns import DAILY_KEYS, DAY, LINE_KEYS, N_LINES, PRODUCT, QUANTITY, RAW_DATE, RAW_QUANTITY, STATUS
 from weekcast.functions.expressions import computed_once
 from weekcast.functions.parsing import parse_day, parse_quantity, product_number
 
@@ -35,7 +24,7 @@ def parse_lines(raw: DataFrame) -> DataFrame:
 
 def has_keys() -> Column:
     """Whether product, warehouse and category are all present and not empty."""
-    product, warehouse, category = (F.col(key).isNotNull() & (F.col(key) != "") for key in (PRODUCT, WAREHOUSE, CATEGORY))
+    product, warehouse, category = (F.col(key).isNotNull() & (F.col(key) != "") for key in LINE_KEYS)
     return product & warehouse & category
 
 

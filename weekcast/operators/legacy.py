@@ -75,7 +75,7 @@ def build_legacy_features(
 
 
 def _add_features(frame: DataFrame, statistics: DataFrame, days_off: DataFrame, settings: Settings) -> DataFrame:
-    frame = frame.withColumn("relabelled", legacy_week_end(F.col(WEEK)))
+    frame = frame.fillna({DEMAND: 0}).withColumn("relabelled", legacy_week_end(F.col(WEEK)))
     trend = legacy_category_trend(frame, settings.trend_weeks, by="relabelled")
     trend = checkpoint(trend.withColumnRenamed("relabelled", WEEK))
     per_category_week = add_holidays(add_cyclic_features(trend, cycle_periods(trend)), _holiday_rows(days_off, trend))

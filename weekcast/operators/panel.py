@@ -42,7 +42,8 @@ def weekly_demand(
 
 def add_weekly_demand(weekly: DataFrame, more: DataFrame) -> DataFrame:
     """The weekly demand of the lines behind both tables."""
-    return weekly.unionByName(more).groupBy(*SERIES_WEEK).agg(F.sum(DEMAND).alias(DEMAND), F.sum(N_LINES).alias(N_LINES))
+    both = weekly.unionByName(more)
+    return both.groupBy(*SERIES_WEEK).agg(F.sum(DEMAND).alias(DEMAND), F.sum(N_LINES).alias(N_LINES))
 
 
 def latest_in(totals: DataFrame, time: str = WEEK, total: str = DEMAND) -> Column:

@@ -91,7 +91,9 @@ def describe_folds(rows: DataFrame, folds: Sequence[Fold]) -> DataFrame:
         training, validation = fold.is_training(), fold.is_validation()
         return F.struct(
             F.lit(fold.number).alias("fold_no"),
-            *(F.lit(getattr(fold, bound)).cast("date").alias(bound) for bound in ("train_end", "valid_start", "valid_end")),
+            F.lit(fold.train_end).cast("date").alias("train_end"),
+            F.lit(fold.valid_start).cast("date").alias("valid_start"),
+            F.lit(fold.valid_end).cast("date").alias("valid_end"),
             total("n_rows", training).alias("n_train"),
             total("n_rows", validation).alias("n_valid"),
             total(DEMAND, training).alias("train_demand"),

@@ -61,9 +61,8 @@ class DailyDemandTable:
             return _additions(deliveries, checkpoint(accepted))
         booked = self._journal.read()
         standing = last_arrivals(booked.where(F.col(DAY).isNull())).select(FILE_NAME, arrival().alias("standing"))
-        accepted = checkpoint(
-            accepted.join(standing, FILE_NAME, "left").where(F.col("standing").isNull() | (arrival() > F.col("standing")))
-        )
+        is_newer = F.col("standing").isNull() | (arrival() > F.col("standing"))
+        accepted = checkpoint(accepted.join(standing, FILE_NAME, "left").where(is_newer))
         replaced = accepted.select(F.col("standing")[FILE_ID].alias(FILE_ID))
         withdrawals = (
             booked.dropna(subset=DAY)

@@ -1,7 +1,7 @@
 """Ready-made queries over a data folder, with the default settings.
 
 Each takes ``(spark, data_dir)`` and returns a DataFrame. Those that store tables or models do so in a new work folder
-that lasts as long as the Spark application; call the jobs in ``weekcast.plans`` and ``weekcast.streaming`` to keep them.
+that lasts as long as the Spark application; use ``weekcast.plans`` and ``weekcast.streaming`` to keep them.
 
 A ``*_sql`` module beside a module of queries states their results in DuckDB SQL, which the tests compare them with.
 """

@@ -24,8 +24,10 @@ _ALLOCATION = {
             CASE WHEN w.weight IS NOT NULL THEN 'week' WHEN y.weight IS NOT NULL THEN 'year' ELSE 'none' END AS basis,
             coalesce(w.weight, y.weight, 1) AS weight, total * coalesce(w.weight, y.weight, 1) AS y_pred
         FROM totals t
-            LEFT JOIN week_shares w ON w.product_code = t.product_code AND iso_week = week(week_end) AND w.weight IS NOT NULL
-            LEFT JOIN year_shares y ON y.product_code = t.product_code AND w.weight IS NULL AND y.weight IS NOT NULL""",
+            LEFT JOIN week_shares w
+                ON w.product_code = t.product_code AND iso_week = week(week_end) AND w.weight IS NOT NULL
+            LEFT JOIN year_shares y
+                ON y.product_code = t.product_code AND w.weight IS NULL AND y.weight IS NOT NULL""",
 }
 
 FORECAST_ACCURACY = statement(
@@ -38,7 +40,8 @@ FORECAST_ACCURACY = statement(
         FROM compared GROUP BY ALL)""",
     compared=f"""
         SELECT *, CASE WHEN y_pred IS NOT NULL THEN greatest(y_pred, 0) - greatest(y_true, 0) END AS miss
-        FROM (SELECT DISTINCT * FROM forecast_archive) LEFT JOIN actual_rows USING ({_SERIES_WEEK}) WHERE {_OBSERVED}""",
+        FROM (SELECT DISTINCT * FROM forecast_archive) LEFT JOIN actual_rows USING ({_SERIES_WEEK})
+        WHERE {_OBSERVED}""",
 )
 
 WORST_FORECAST_SERIES = statement(
@@ -69,7 +72,8 @@ DISAGGREGATED_FORECAST = statement(
 
 ALLOCATION_BACKTEST = statement(
     """
-    SELECT warehouse, sum(coalesce(actual, 0))::BIGINT AS actual_quantity, sum(coalesce(y_pred, 0)) AS allocated_quantity,
+    SELECT warehouse, sum(coalesce(actual, 0))::BIGINT AS actual_quantity,
+        sum(coalesce(y_pred, 0)) AS allocated_quantity,
         sum(abs(coalesce(y_pred, 0) - coalesce(actual, 0))) AS abs_error
     FROM allocated FULL JOIN later USING (product_code, week_end, warehouse) GROUP BY ALL""",
     later="""

@@ -13,8 +13,10 @@ HOLIDAYS_PER_WEEK = statement("SELECT * FROM holiday_weeks")
 HOLIDAY_WEEK_DEMAND = statement(
     """
     SELECT m.*, m.mean_demand / nullif(ordinary.mean_demand, 0) AS demand_ratio
-    FROM means m LEFT JOIN means ordinary ON ordinary.product_category = m.product_category AND ordinary.n_holidays = 0""",
+    FROM means m
+        LEFT JOIN means ordinary ON ordinary.product_category = m.product_category AND ordinary.n_holidays = 0""",
     means="""
-        SELECT product_category, coalesce(n_holidays, 0) AS n_holidays, count(*) AS n_rows, avg(order_demand) AS mean_demand
+        SELECT product_category, coalesce(n_holidays, 0) AS n_holidays, count(*) AS n_rows,
+            avg(order_demand) AS mean_demand
         FROM panel_rows LEFT JOIN home_holiday_weeks USING (week_end) GROUP BY ALL""",
 )

@@ -78,7 +78,9 @@ _STATUS_CASES = """
 SUBQUERIES = {
     "typed_lines": f"""
         SELECT *, CASE {_STATUS_CASES} END AS status
-        FROM (SELECT *, {day_of("order_date")} AS order_day, {quantity_of("order_demand")} AS quantity FROM order_lines)""",
+        FROM (
+            SELECT *, {day_of("order_date")} AS order_day, {quantity_of("order_demand")} AS quantity FROM order_lines
+        )""",
     "valid_lines": f"""
         SELECT product_code, warehouse, product_category, order_day, quantity, {week_of("order_day")} AS week_end
         FROM typed_lines WHERE status = 'valid'""",
@@ -119,7 +121,8 @@ SUBQUERIES = {
     "new_panel_rows": _panel_of("new_weekly_rows"),
     "holiday_markup": r"""
         SELECT country, page_year, unnest(regexp_extract_all(
-            regexp_extract(html, '(?s)<table[^>]* class="([^"]* )?table( [^"]*)?".*?</table>'), '(?s)<tr\b.*?</tr>')) AS tr
+            regexp_extract(html, '(?s)<table[^>]* class="([^"]* )?table( [^"]*)?".*?</table>'),
+            '(?s)<tr\b.*?</tr>')) AS tr
         FROM (
             FROM holiday_pages WHERE http_status = 200
             QUALIFY fetch_id = max(fetch_id) OVER (PARTITION BY country, page_year)
@@ -141,9 +144,11 @@ SUBQUERIES = {
         SELECT product_code, product_category, week_end, issued_at, model_family, origin_week,
             greatest(y_pred, 0) AS y_pred
         FROM forecast_archive a WHERE a.y_pred IS NOT NULL AND week_end > origin_week
-        QUALIFY row_number() OVER (PARTITION BY product_code, product_category, week_end ORDER BY issued_at DESC) = 1""",
+        QUALIFY row_number() OVER (
+            PARTITION BY product_code, product_category, week_end ORDER BY issued_at DESC) = 1""",
     "actual_rows": """
-        SELECT product_code, product_category, week_end, sum(quantity)::BIGINT AS y_true FROM valid_lines GROUP BY ALL""",
+        SELECT product_code, product_category, week_end, sum(quantity)::BIGINT AS y_true
+        FROM valid_lines GROUP BY ALL""",
     "feature_rows": """
         SELECT *, max(week_end) OVER () - week_end AS age, age <= 365 AS is_test
         FROM (SELECT DISTINCT * FROM saved_features)""",

@@ -82,7 +82,7 @@ def boosted_trees_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def model_competition(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The trials of a random search over three families, before the holdout. Each family's best is refitted and stored."""
+    """The trials of a random search over three families. Each family's best is refitted and stored."""
     train, _ = train_test_split(read_saved_features(spark, data_dir))
     competition = hold_competition(checkpoint(train), random_candidates())
     store_family_winners(competition, work_folder(spark, "competition"))

@@ -12,7 +12,8 @@ CLEAN_ORDER_LINES = statement(f"""
 
 DAILY_DEMAND = statement(f"""
     SELECT {_KEYS}, quantity, n_lines, year(order_day)::INT AS cal_year, month(order_day)::INT AS cal_month,
-        (isodow(order_day) - 1)::INT AS weekday_no, isoyear(order_day)::INT AS iso_year, week(order_day)::INT AS iso_week
+        (isodow(order_day) - 1)::INT AS weekday_no, isoyear(order_day)::INT AS iso_year,
+        week(order_day)::INT AS iso_week
     FROM daily_rows""")
 
 ORDER_AUDIT_REPORT = statement(f"""
@@ -54,7 +55,8 @@ SERIES_COVERAGE = statement("""
     SELECT product_code, min(order_day) AS first_day, max(order_day) AS last_day,
         count(DISTINCT week_end)::INT AS active_weeks, ((max(week_end) - min(week_end)) // 7 + 1)::INT AS span_weeks,
         greatest(max(step) // 7 - 1, 0)::INT AS longest_gap_weeks
-    FROM (SELECT *, week_end - lag(week_end) OVER (PARTITION BY product_code ORDER BY week_end) AS step FROM valid_lines)
+    FROM (SELECT *, week_end - lag(week_end) OVER (PARTITION BY product_code ORDER BY week_end) AS step
+        FROM valid_lines)
     GROUP BY ALL""")
 
 SELECT_SERIES = statement(f"""
@@ -62,7 +64,8 @@ SELECT_SERIES = statement(f"""
     WHERE product_code IN (SELECT product_code FROM daily_rows GROUP BY 1 ORDER BY count(*) DESC, 1 LIMIT 3)""")
 
 PREVIEW_DAILY_DEMAND = statement(f"""
-    SELECT (row_number() OVER (ORDER BY {_KEYS}))::INT AS row_no, {_KEYS}, quantity FROM daily_rows QUALIFY row_no <= 5""")
+    SELECT (row_number() OVER (ORDER BY {_KEYS}))::INT AS row_no, {_KEYS}, quantity
+    FROM daily_rows QUALIFY row_no <= 5""")
 
 PERIOD_STATS = statement(
     f"""

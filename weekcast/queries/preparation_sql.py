@@ -31,7 +31,8 @@ MODEL_MATRIX = statement(
     FROM described""",
     described="""
         SELECT *, trim(split_part(product_code, '_', 2), ' ') AS digits,
-            (SELECT coalesce(list_sort(list(DISTINCT product_category)), []) FROM feature_rows WHERE NOT is_test) AS known
+            (SELECT coalesce(list_sort(list(DISTINCT product_category)), [])
+                FROM feature_rows WHERE NOT is_test) AS known
         FROM feature_rows""",
 )
 

@@ -15,7 +15,8 @@ VALIDATION_REPORT = statement(_BEST_CANDIDATES)
 MODEL_LEADERBOARD = statement(
     """
     SELECT search_id, model_family, place, mean_error, mean_fit_seconds, coalesce(place = 1, false) AS is_winner
-    FROM (SELECT DISTINCT search_id, model_family FROM search_trials) LEFT JOIN placed USING (search_id, model_family)""",
+    FROM (SELECT DISTINCT search_id, model_family FROM search_trials)
+        LEFT JOIN placed USING (search_id, model_family)""",
     placed=f"""
         SELECT *, (row_number() OVER (PARTITION BY search_id ORDER BY mean_error, model_family))::INT AS place
         FROM ({_BEST_CANDIDATES})""",

@@ -46,7 +46,8 @@ SHIPMENTS_NAIVE_BASELINE = statement(
         SELECT product, week_end, coalesce(total, 0) AS demand
         FROM (
             SELECT product,
-                unnest(generate_series(min(week_end), (SELECT max(week_end) FROM shipped), INTERVAL 7 DAY))::DATE AS week_end
+                unnest(generate_series(min(week_end), (SELECT max(week_end) FROM shipped), INTERVAL 7 DAY))::DATE
+                    AS week_end
             FROM shipped GROUP BY product
         ) LEFT JOIN shipped USING (product, week_end)
         QUALIFY count(*) OVER (PARTITION BY product) > 156""",
@@ -66,13 +67,18 @@ def _errors_at(entity: str, keys: str, grain: str) -> str:
                 coalesce(lag(total) OVER (PARTITION BY {keys} ORDER BY period), 0) AS previous
             FROM (
                 SELECT {keys},
-                    unnest(generate_series(min(period), (SELECT max(period) FROM totals), INTERVAL 1 {grain}))::DATE AS period
+                    unnest(generate_series(min(period), (SELECT max(period) FROM totals), INTERVAL 1 {grain}))::DATE
+                        AS period
                 FROM totals GROUP BY {keys}
             ) LEFT JOIN totals USING ({keys}, period)
         )"""
 
 
-_ENTITY_KEYS = {"product_warehouse": "product_code, warehouse", "product": "product_code", "category": "product_category"}
+_ENTITY_KEYS = {
+    "product_warehouse": "product_code, warehouse",
+    "product": "product_code",
+    "category": "product_category",
+}
 
 AGGREGATION_LEVEL_ERRORS = statement(
     " UNION ALL ".join(

@@ -31,9 +31,9 @@ def track_order_quality(raw: DataFrame, output: str, interval: str | None = None
             )
             if counts.exists():
                 additions = additions.unionByName(counts.read(), allowMissingColumns=True)
-            totals = additions.groupBy(WAREHOUSE).agg(*(F.sum(name).alias(name) for name in (*counters, "n_duplicates")))
+            sums = [F.sum(name).alias(name) for name in (*counters, "n_duplicates")]
             # The counts go first: they must be taken from what had been seen before this batch, also on a retry.
-            counts.replace(totals, batch)
+            counts.replace(additions.groupBy(WAREHOUSE).agg(*sums), batch)
             seen.append(first_seen, batch)
 
     run_stream(parse_lines(raw).fillna({WAREHOUSE: ""}), handle, output, interval)
