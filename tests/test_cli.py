@@ -25,10 +25,17 @@ def test_every_setting_is_an_option(inputs):
     assert args.min_history == Settings().min_history
 
 
-@pytest.mark.parametrize("settings", [{"horizon_days": 6}, {"horizon_days": 400}, {"trend_weeks": 0}])
-def test_impossible_settings_are_refused(settings):
-    with pytest.raises(ValueError):
-        Settings(**settings)
+@pytest.mark.parametrize("setting", ["--horizon-days=6", "--horizon-days=400", "--trend-weeks=0"])
+def test_impossible_settings_are_refused(inputs, setting, capsys):
+    with pytest.raises(SystemExit):
+        main(["forecast", *inputs, "--output", "unused", setting])
+    assert "must" in capsys.readouterr().err
+
+
+def test_the_wrong_table_is_refused_before_anything_is_replaced(spark, given_data, inputs, tmp_path):
+    with pytest.raises(ValueError, match="lacks warehouse, order_date"):
+        main(["forecast", *inputs, "--orders", table_path(given_data, "saved_features"), "--output", str(tmp_path)])
+    assert not list(tmp_path.iterdir())
 
 
 def test_forecast(spark, inputs, tmp_path):

@@ -57,10 +57,14 @@ def test_run_from_csv_reports_errors_and_replaces_its_outputs(spark, given_data,
     run_forecast(spark, orders, pages, output, "csv")
     assert load_model(spark, f"{output}/model").encoding.with_product
     assert_same_forecast(read_stored(spark, f"{output}/predictions"), brute_force.forecast(given_data))
+    assert_same_rows(read_stored(spark, f"{output}/evaluation"), forecasts.forecast_evaluation(spark, given_data))
 
-    history = brute_force.feature_table(given_data).query("not is_future")
+
+def test_model_and_baseline_are_judged_on_the_same_holdout(spark, data_dir):
+    history = brute_force.feature_table(data_dir).query("not is_future")
     train, test = split_last_year(history)
-    reported = {(row.predictor, row.scope): row.msle for row in read_stored(spark, f"{output}/evaluation").collect()}
+    report = forecasts.forecast_evaluation(spark, data_dir).collect()
+    reported = {(row.predictor, row.scope): row.msle for row in report}
     assert reported == pytest.approx(
         {
             ("last_week", "all"): msle(history.order_demand, history.y_lag_pre_oneweek),

@@ -162,10 +162,16 @@ def test_indicators_leave_out_the_first_and_unseen_values(spark):
     training = spark.createDataFrame([("c",), ("a",), ("b.1",), (None,)], "warehouse string")
     rows = training.union(spark.createDataFrame([("z",)], "warehouse string"))
     wide = encoding.add_indicators(rows, "warehouse", encoding.indicator_values(training, "warehouse"))
-    assert wide.columns == ["warehouse", "warehouse_b.1", "warehouse_c"]
+    assert wide.columns == ["warehouse", "warehouse_1_b_1", "warehouse_2_c"]
     assert set(wide.collect()) == {("a", 0, 0), ("b.1", 1, 0), ("c", 0, 1), ("z", 0, 0), (None, 0, 0)}
 
 
+def test_flat_indicator_columns_equal_the_model_inputs(spark, data_dir):
+    rows = saved_rows(data_dir)
+    expected = brute_force.raw_inputs(rows, split_last_year(rows)[0]).filter(like="category=")
+    assert_allclose(in_key_order(preparation.one_hot(spark, data_dir)).filter(like="product_category_"), expected)
+
+
 def test_too_many_categories_are_refused(spark, given_data, monkeypatch):
     monkeypatch.setattr(encoding, "MAX_CATEGORIES", 3)
     with pytest.raises(ValueError, match="more than 3 distinct values"):

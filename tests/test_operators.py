@@ -146,10 +146,11 @@ def test_a_weeks_orders_change_no_feature_up_to_that_week(spark, awkward_data):
     assert min(values(after.exceptAll(before), "week_end")) == sunday(1)
 
 
-def test_a_year_ending_in_zero_has_no_cycle(spark):
+def test_a_year_ending_in_zero_has_no_cycle_and_one_without_holidays_is_reported(spark, caplog):
     raw, no_pages = table(spark, "order_lines", [("p", "A", "c", "2020/6/1", "1")]), table(spark, "holiday_pages", [])
     features = features_from_orders(raw, no_pages, Settings(min_history=0))
     assert features.select("sin_year", "cos_year").collect() == [(0, 0)] * 5
+    assert "no holidays are known for the weeks of [2020]" in caplog.text
 
 
 def test_fold_bounds():

@@ -39,28 +39,28 @@ LOCATIONS = {
 
 def forecast(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Train and store the linear model, and forecast the coming weeks."""
-    return run_forecast(spark, args.orders, args.holiday_pages, args.output, args.format, _settings(args))
+    return run_forecast(spark, args.orders, args.holiday_pages, args.output, args.format, args.settings)
 
 
 def warehouses(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Forecast the coming weeks for each product at each warehouse."""
-    return forecast_by_warehouse(*_orders_and_pages(spark, args), args.output, _settings(args))
+    return forecast_by_warehouse(*_orders_and_pages(spark, args), args.output, args.settings)
 
 
 def champion(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Tune every model family and forecast with the winner."""
-    return forecast_with_champion(*_orders_and_pages(spark, args), args.output, settings=_settings(args))
+    return forecast_with_champion(*_orders_and_pages(spark, args), args.output, settings=args.settings)
 
 
 def scheduled(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Add deliveries to the history, retrain and publish; resumes if started again."""
     inputs = args.orders, args.order_files, args.holiday_pages
-    return run_scheduled_forecast(spark, *inputs, args.work, args.output, args.format, _settings(args))
+    return run_scheduled_forecast(spark, *inputs, args.work, args.output, args.format, args.settings)
 
 
 def features(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Write the feature table to a new folder of CSV files."""
-    table = features_from_orders(*_orders_and_pages(spark, args), _settings(args))
+    table = features_from_orders(*_orders_and_pages(spark, args), args.settings)
     write_feature_csv(table, args.output)
     return table
 
@@ -68,7 +68,7 @@ def features(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 def train(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Train the linear model on a feature table, store it and show its holdout error."""
     rows = _feature_rows(spark, args)
-    training = train_linear(history_rows(rows) if IS_FUTURE in rows.columns else rows, _settings(args))
+    training = train_linear(history_rows(rows) if IS_FUTURE in rows.columns else rows, args.settings)
     save_model(spark, training.model, args.model)
     return training.report()
 
@@ -122,7 +122,12 @@ def build_parser() -> argparse.ArgumentParser:
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run the job named on the command line and show the first rows of its result."""
-    args = build_parser().parse_args(argv)
+    parser = build_parser()
+    args = parser.parse_args(argv)
+    try:
+        args.settings = Settings(**{s.name: getattr(args, s.name, s.default) for s in fields(Settings)})
+    except ValueError as error:
+        parser.error(str(error))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("weekcast").setLevel(logging.INFO)
     args.job(build_session(args.master), args).show(truncate=False)
@@ -137,10 +142,6 @@ def _add_settings(command: argparse.ArgumentParser) -> None:
         group.add_argument(flag, default=setting.default, help="default: %(default)s", **options)
 
 
-def _settings(args: argparse.Namespace) -> Settings:
-    return Settings(**{setting.name: getattr(args, setting.name) for setting in fields(Settings)})
-
-
 def _orders_and_pages(spark: SparkSession, args: argparse.Namespace) -> tuple[DataFrame, DataFrame]:
     return read_orders(spark, args.orders, args.format), read_parquet(spark, args.holiday_pages, "holiday_pages")
 

@@ -1,5 +1,6 @@
 """Turning feature rows into the numbers a model sees. Whatever is learned here is learned on training rows only."""
 
+import re
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from typing import Self
@@ -83,9 +84,13 @@ def indicator_values(training_rows: DataFrame, column: str) -> tuple[str, ...]:
 
 
 def add_indicators(rows: DataFrame, column: str, values: Sequence[str]) -> DataFrame:
-    """Add a 0/1 column named ``<column>_<value>`` for each value, for tools that want one column per input."""
-    indicators = [F.col(column).eqNullSafe(value).cast("int").alias(f"{column}_{value}") for value in values]
-    return rows.select("*", *indicators)
+    """Add a 0/1 column for each value, named ``<column>_<number>_<value>``.
+
+    The number keeps apart values that differ only in case or punctuation, which column names cannot.
+    """
+    names = [re.sub(r"\W", "_", f"{column}_{number}_{value}") for number, value in enumerate(values, start=1)]
+    indicators = {name: F.col(column).eqNullSafe(value).cast("int") for name, value in zip(names, values, strict=True)}
+    return rows.withColumns(indicators)
 
 
 def standardise(rows: DataFrame, training_rows: DataFrame, columns: Sequence[str] = FEATURES) -> DataFrame:

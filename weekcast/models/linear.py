@@ -1,4 +1,8 @@
-"""The one linear model over all products: ordinary least squares with an intercept."""
+"""The one linear model over all products: ordinary least squares with an intercept.
+
+It is solved from a summary of the training rows rather than by MLlib's regression, which needs a pass for every fit
+and does not say which solution it returns when inputs are collinear.
+"""
 
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass

@@ -3,6 +3,7 @@
 A feature of a week is computed from earlier weeks only, so history and future rows follow the same rules.
 """
 
+import logging
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, Window
@@ -24,13 +25,15 @@ from weekcast.columns import (
     WEEK,
 )
 from weekcast.functions.calendar import cycle_positions, on_circle, week_end
-from weekcast.operators.holidays import add_holidays
+from weekcast.operators.holidays import add_holidays, years_without_holidays
 from weekcast.operators.panel import demand_runs, fill_weeks, latest_in, series_window, weekly_demand
 from weekcast.operators.smoothing import add_trailing_mean, category_trend
 from weekcast.operators.statistics import median_and_range
 from weekcast.settings import DEFAULTS, Settings
 from weekcast.sources.workspace import checkpoint, lookup_table, materialize
 
+log = logging.getLogger(__name__)
+
 # The lags that reach into the horizon, and how many weeks each looks back.
 SHORT_LAGS = {LAG_ONE_WEEK: 1, LAG_TWO_WEEKS: 2}
 
@@ -96,16 +99,15 @@ def build_features(daily: DataFrame, calendar: DataFrame, settings: Settings = D
         "series-features",
     )
     trend = checkpoint(category_trend(per_series, by=(WEEK, IS_FUTURE)))
-    per_category_week = (
+    per_category_week = lookup_table(
         trend.drop(IS_FUTURE)
         .transform(add_cyclic_features, cycle_periods(history_rows(trend)))
         .transform(add_holidays, calendar)
     )
-    return (
-        per_series.join(lookup_table(per_category_week), [CATEGORY, WEEK])
-        .select(*SERIES_WEEK, IS_FUTURE, DEMAND, *FEATURES)
-        .fillna(0)
-    )
+    if years := years_without_holidays(per_category_week):
+        log.warning("no holidays are known for the weeks of %s; check the country and its pages", years)
+    features = per_series.join(per_category_week, [CATEGORY, WEEK])
+    return features.select(*SERIES_WEEK, IS_FUTURE, DEMAND, *FEATURES).fillna(0)
 
 
 def history_rows(features: DataFrame) -> DataFrame:

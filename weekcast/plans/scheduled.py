@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from weekcast.columns import HORIZON, ORIGIN, PREDICTED, SERIES_WEEK, WEEK
 from weekcast.functions.calendar import add_weeks
 from weekcast.models.recursive import forecast_weeks
-from weekcast.models.store import has_model, load_model
+from weekcast.models.store import load_model
 from weekcast.operators.cleaning import as_demand, classify_lines, daily_demand, is_valid, valid_lines
 from weekcast.operators.features import build_features
 from weekcast.operators.holidays import holiday_calendar
@@ -21,8 +21,9 @@ from weekcast.plans.forecast import train_and_report
 from weekcast.plans.ingest import load_deliveries
 from weekcast.settings import DEFAULTS, Settings
 from weekcast.sources.orders import read_orders
-from weekcast.sources.stored_table import StoredTable, read_stored
+from weekcast.sources.stored_table import StoredTable, read_stored, store
 from weekcast.sources.tables import read_parquet
+from weekcast.sources.versions import Versions
 
 log = logging.getLogger(__name__)
 
@@ -46,13 +47,14 @@ def run_scheduled_forecast(
     folder = f"{work}/{run_id or fingerprint(spark, [orders, order_files, holiday_pages], settings)}"
     exported = read_orders(spark, orders, order_format)
 
+    def is_pending(name: str) -> bool:
+        done = Versions(spark, f"{folder}/{name}").latest() > 0
+        log.info("%s/%s: %s", folder, name, "already done" if done else "starting")
+        return not done
+
     def stage(name: str, compute: Callable[[], DataFrame]) -> DataFrame:
-        table = StoredTable(spark, f"{folder}/{name}")
-        if table.exists():
-            log.info("stage %s of %s is already done", name, folder)
-        else:
-            table.replace(compute())
-        return table.read()
+        location = f"{folder}/{name}"
+        return store(compute(), location) if is_pending(name) else read_stored(spark, location)
 
     def compute_features() -> DataFrame:
         delivered = as_demand(read_stored(spark, f"{folder}/orders"))
@@ -63,11 +65,12 @@ def run_scheduled_forecast(
         future = forecast_weeks(features, load_model(spark, f"{folder}/model"), settings).where(F.col(HORIZON) > 0)
         return future.select(*SERIES_WEEK, add_weeks(F.col(WEEK), -F.col(HORIZON)).alias(ORIGIN), PREDICTED)
 
-    if not StoredTable(spark, f"{folder}/quarantine").exists():
+    # A step with several outputs is done once the last of them is there.
+    if is_pending("quarantine"):
         load_deliveries(read_parquet(spark, order_files, "order_files"), folder)
     stage("export_quarantine", lambda: classify_lines(exported).where(~is_valid()))
     features = stage("features", compute_features)
-    if not has_model(spark, f"{folder}/model"):
+    if is_pending("model"):
         train_and_report(features, folder, settings)
     forecast = stage("forecast", compute_forecast)
     origins = stage("published", lambda: publish(forecast, output))

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weekcast.columns import ACTUAL, DEMAND, FEATURES, SERIES_WEEK
+from weekcast.columns import ACTUAL, CATEGORY, DEMAND, FEATURES, SERIES_WEEK
 from weekcast.models import diagnostics
-from weekcast.models.encoding import Encoding, standardise
+from weekcast.models.encoding import Encoding, add_indicators, indicator_values, standardise
 from weekcast.operators import splits
 from weekcast.operators.splits import IS_TEST
 from weekcast.queries.inputs import read_saved_features
@@ -29,6 +29,13 @@ def model_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.select(*SERIES_WEEK, IS_TEST, F.col(DEMAND).alias(ACTUAL), encoding.inputs().alias("inputs"))
 
 
+def one_hot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feature table with a 0/1 column for each training category but the first, for tools that take flat tables."""
+    rows = read_saved_features(spark, data_dir)
+    train, _ = splits.train_test_split(rows)
+    return add_indicators(rows, CATEGORY, indicator_values(train, CATEGORY))
+
+
 def standardize_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The features, centred and scaled with statistics of the training rows only."""
     rows = splits.mark_test_rows(read_saved_features(spark, data_dir))

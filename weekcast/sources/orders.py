@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from weekcast.columns import CATEGORY, PRODUCT, RAW_DATE, RAW_QUANTITY, WAREHOUSE
-from weekcast.sources.tables import read_parquet
+from weekcast.sources.tables import read_parquet, require_columns
 
 # The header names of an order CSV and the columns they fill.
 CSV_COLUMNS = {
@@ -36,9 +36,7 @@ def read_order_csv(spark: SparkSession, location: str) -> DataFrame:
     """
     options = {"header": True, "escape": '"', "enforceSchema": False}
     header = spark.read.options(**options).csv(location).columns
-    missing = [name for name in CSV_COLUMNS if name not in header]
-    if missing:
-        raise ValueError(f"the header at {location} lacks {', '.join(missing)}")
+    require_columns(header, CSV_COLUMNS, location)
     schema = StructType([StructField(name, StringType()) for name in header])
     export = spark.read.options(**options).schema(schema).csv(location)
     return export.select(*(F.col(name).alias(column) for name, column in CSV_COLUMNS.items()))

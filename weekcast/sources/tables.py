@@ -1,6 +1,6 @@
 """The input tables and their declared schemas. A data folder holds each as ``<name>.parquet``, a file or a folder."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Collection, Iterable, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -32,15 +32,23 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{str(data_dir).rstrip('/')}/{name}.parquet"
 
 
-def read_parquet(spark: SparkSession, location: str, name: str) -> DataFrame:
-    """Read a location as the named table, with its declared schema if it has one."""
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read a table of a data folder, with its declared schema if it has one."""
     reader = spark.read.schema(SCHEMAS[name]) if name in SCHEMAS else spark.read
-    return reader.parquet(location)
+    return reader.parquet(table_path(data_dir, name))
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a table of a data folder."""
-    return read_parquet(spark, table_path(data_dir, name), name)
+def read_parquet(spark: SparkSession, location: str, name: str) -> DataFrame:
+    """Read any location as the named table. A missing column is an error, where Spark would read it as nulls."""
+    found, declared = spark.read.parquet(location), StructType.fromDDL(SCHEMAS[name])
+    require_columns([column.lower() for column in found.columns], declared.names, location)
+    return found.to(declared)
+
+
+def require_columns(found: Collection[str], required: Iterable[str], location: str) -> None:
+    """Refuse an input that lacks any of the required columns."""
+    if missing := [name for name in required if name not in found]:
+        raise ValueError(f"the input at {location} lacks {', '.join(missing)}")
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:

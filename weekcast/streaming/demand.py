@@ -15,7 +15,7 @@ from weekcast.operators.panel import add_weekly_demand, weekly_demand
 from weekcast.operators.smoothing import TRAILING_MEAN
 from weekcast.settings import DEFAULTS, Settings
 from weekcast.sources.stored_table import StoredTable, by_month, month_partitions
-from weekcast.sources.workspace import cached, materialize
+from weekcast.sources.workspace import cached, checkpoint, materialize
 from weekcast.streaming.runner import run_stream
 
 FIRST_WEEK = "first_week"
@@ -75,7 +75,7 @@ def track_forecast_errors(raw: DataFrame, archive: DataFrame, output: str, inter
 
     def handle(changed_weeks: DataFrame, batch: int) -> None:
         # Spark commits the streaming state only if every partition of the batch is read, which a join does not promise.
-        totals = materialize(changed_weeks.withColumnRenamed(DEMAND, ACTUAL), "changed-weeks")
+        totals = checkpoint(changed_weeks.withColumnRenamed(DEMAND, ACTUAL))
         compared = totals.join(forecasts, list(SERIES_WEEK))
         errors.upsert(compared.withColumn("log_error", log_error(F.col(ACTUAL), F.col(PREDICTED))), SERIES_WEEK, batch)
 
