@@ -64,7 +64,8 @@ def predict_by_cluster(training_rows: DataFrame, rows: DataFrame, n_clusters: in
     """Cluster the training products, fit each cluster, and score those of ``rows`` whose product has a cluster."""
     clusters = lookup_table(cluster_products(training_rows, n_clusters).select(PRODUCT, CLUSTER))
     models = fit_per_cluster(training_rows.join(clusters, PRODUCT))
-    return predict_by_group(rows.join(clusters, PRODUCT), models, CLUSTER)
+    # There are at most n_clusters models.
+    return predict_by_group(rows.join(clusters, PRODUCT), F.broadcast(models), CLUSTER)
 
 
 def _for_each_product(rows: DataFrame, fit: Callable[[np.ndarray], dict], columns: str) -> DataFrame:

@@ -135,7 +135,7 @@ def sample_lines(raw: DataFrame, size: int = 1, seed: int = 0) -> DataFrame:
     pooled = raw.select(*RAW_COLUMNS, F.explode(pools).alias("pool")).dropna(subset="pool").withColumn("bucket", bucket)
 
     draws = _draws_per_bucket(pooled, size, seed)
-    distinct = pooled.join(draws, ["pool", "bucket"]).groupBy(*draws.columns, *RAW_COLUMNS).count()
+    distinct = pooled.join(F.broadcast(draws), ["pool", "bucket"]).groupBy(*draws.columns, *RAW_COLUMNS).count()
     # JSON tells apart lines that differ only in which field is null, which a hash of the fields does not.
     distinct = distinct.withColumn("line", F.to_json(F.struct(*RAW_COLUMNS)))
     shuffled = Window.partitionBy("pool", "bucket").orderBy(F.xxhash64(F.lit(seed), "line", "copy_no"), "line")
@@ -149,6 +149,7 @@ def sample_lines(raw: DataFrame, size: int = 1, seed: int = 0) -> DataFrame:
 
 
 def _draws_per_bucket(pooled: DataFrame, size: int, seed: int) -> DataFrame:
+    """How many lines to draw from which bucket: at most one row for each of the three pools and fixed buckets."""
     bucket_sizes: dict[str, dict[int, int]] = {}
     for pool, bucket, count in sorted(pooled.groupBy("pool", "bucket").count().collect()):
         bucket_sizes.setdefault(pool, {})[bucket] = count

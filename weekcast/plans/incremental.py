@@ -1,6 +1,7 @@
 """Keeping stored tables up to date batch by batch. Any batch may be repeated, and any job stopped and started again."""
 
 from datetime import timedelta
+from functools import reduce
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,12 +10,14 @@ from pyspark.sql import functions as F
 from weekcast.columns import DAILY_KEYS, DAY, DEMAND, N_LINES, QUANTITY, SERIES_WEEK, WEEK
 from weekcast.operators.archive import standing_forecasts
 from weekcast.operators.cleaning import as_demand, daily_demand
-from weekcast.operators.deliveries import FILE_ID, FILE_NAME, RECEIVED_AT, arrival, last_arrivals, parse_deliveries
+from weekcast.operators.deliveries import FILE_ID, FILE_NAME, arrival, last_arrivals, parse_deliveries
 from weekcast.operators.panel import NEW_DEMAND, demand_runs, fill_weeks, panel_changes
 from weekcast.settings import DEFAULTS
 from weekcast.sources.stored_table import StoredTable, by_month
 from weekcast.sources.workspace import checkpoint
 
+_BOOKED_IN = "booked_in_version"
+
 
 def in_time_slices(rows: DataFrame, timestamp: str, count: int) -> list[DataFrame]:
     """Cut a backlog into batches that cover equal stretches of a ``timestamp_ntz`` column, oldest first."""
@@ -56,20 +59,23 @@ class DailyDemandTable:
         return self._daily.read()
 
     def _entries_for(self, deliveries: DataFrame) -> DataFrame:
-        accepted = last_arrivals(deliveries)
+        """A batch's journal entries. Besides its demand, an accepted delivery gets a receipt: an entry with no day."""
+        receipts = last_arrivals(deliveries).withColumn(_BOOKED_IN, F.lit(self._journal.version + 1))
         if not self._journal.exists():
-            return _additions(deliveries, checkpoint(accepted))
-        booked = self._journal.read()
-        standing = last_arrivals(booked.where(F.col(DAY).isNull())).select(FILE_NAME, arrival().alias("standing"))
-        is_newer = F.col("standing").isNull() | (arrival() > F.col("standing"))
-        accepted = checkpoint(accepted.join(standing, FILE_NAME, "left").where(is_newer))
-        replaced = accepted.select(F.col("standing")[FILE_ID].alias(FILE_ID))
-        withdrawals = (
-            booked.dropna(subset=DAY)
-            .join(replaced, FILE_ID, "left_semi")
-            .withColumns({QUANTITY: -F.col(QUANTITY), N_LINES: -F.col(N_LINES)})
-        )
-        return _additions(deliveries, accepted).unionByName(withdrawals)
+            return _with_demand(checkpoint(receipts), deliveries)
+
+        earlier = self._journal.read().where(F.col(DAY).isNull())
+        current = earlier.groupBy(FILE_NAME).agg(F.max(arrival()).alias("current"), F.max(_BOOKED_IN).alias("version"))
+        is_newer = F.col("current").isNull() | (arrival() > F.col("current"))
+        accepted = checkpoint(receipts.join(current, FILE_NAME, "left").where(is_newer))
+        additions = _with_demand(accepted.select(receipts.columns), deliveries)
+
+        replaced = accepted.select(F.col("current")[FILE_ID].alias(FILE_ID), "version").dropna()
+        versions = [self._journal.written_by(row.version) for row in replaced.select("version").distinct().collect()]
+        if not versions:
+            return additions
+        withdrawn = reduce(DataFrame.union, versions).dropna(subset=DAY).join(replaced, FILE_ID, "left_semi")
+        return additions.unionByName(withdrawn.withColumns({QUANTITY: -F.col(QUANTITY), N_LINES: -F.col(N_LINES)}))
 
 
 class WeeklyPanelTable:
@@ -109,11 +115,10 @@ def upsert_forecasts(runs: DataFrame, location: str) -> None:
     table.merge(standing_forecasts(runs), lambda stored, new: standing_forecasts(stored.unionByName(new)))
 
 
-def _additions(deliveries: DataFrame, accepted: DataFrame) -> DataFrame:
-    """Journal entries of accepted deliveries: a receipt for each, which has no day, and its demand per day."""
-    records = parse_deliveries(deliveries.join(accepted, FILE_ID, "left_semi"))
-    demand = daily_demand(as_demand(records, FILE_ID), FILE_ID)
-    return accepted.select(FILE_ID, FILE_NAME, RECEIVED_AT).unionByName(demand, allowMissingColumns=True)
+def _with_demand(receipts: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """The receipts, followed by the daily demand in each of their deliveries."""
+    records = parse_deliveries(deliveries.join(receipts, FILE_ID, "left_semi"))
+    return receipts.unionByName(daily_demand(as_demand(records, FILE_ID), FILE_ID), allowMissingColumns=True)
 
 
 def _add_daily_demand(stored: DataFrame, changes: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from weekcast.models.clustering import add_clusters, month_profiles
 from weekcast.operators import baseline, panel
 from weekcast.operators.legacy import legacy_weekly_demand
 from weekcast.queries.inputs import read_lines, read_panel, read_runs
-from weekcast.sources.shipments import shipments_as_lines
+from weekcast.sources.shipments import daily_shipments
 from weekcast.sources.tables import read_table
 
 FIRST_SHIPMENT_YEAR = 1996
@@ -40,8 +40,8 @@ def naive_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def shipments_naive_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same panel and baseline on shipment records, whose series are very sparse."""
-    lines = shipments_as_lines(read_table(spark, data_dir, "lineitem"), read_table(spark, data_dir, "part"))
-    return baseline.baseline_summary(panel.demand_runs(panel.weekly_demand(lines, FIRST_SHIPMENT_YEAR)))
+    daily = daily_shipments(read_table(spark, data_dir, "lineitem"), read_table(spark, data_dir, "part"))
+    return baseline.baseline_summary(panel.demand_runs(panel.weekly_demand(daily, FIRST_SHIPMENT_YEAR)))
 
 
 def aggregation_level_errors(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,6 +14,8 @@ RECOMMENDED_CONF = {
     # The jobs repeat the same few stages; generated code that is kept does not have to be compiled and warmed again.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.codegen.useIdInClassName": "false",
+    # The JVM never compiles a longer method, so a stage that needs one is better off in several pieces.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Sketches are kept per category and period: thousands of small groups, which should not force a sort.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "8192",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",

@@ -6,18 +6,18 @@ from pyspark.sql import functions as F
 from weekcast.columns import CATEGORY, DAY, N_LINES, PRODUCT, QUANTITY
 
 
-def shipments_as_lines(lineitem: DataFrame, part: DataFrame) -> DataFrame:
-    """Shipped items in the shape of valid order lines, without a warehouse.
+def daily_shipments(lineitem: DataFrame, part: DataFrame) -> DataFrame:
+    """Shipped items in the shape of daily demand, without a warehouse.
 
     The part is the product and its type the category. Quantities are cut to whole numbers; items without a part,
-    type, day or usable quantity are dropped.
+    type, day or usable quantity are dropped. They are summed before the join, so a much-shipped part cannot skew it.
     """
     shipped = F.col("l_quantity")
     items = lineitem.select(
         F.col("l_partkey").alias(PRODUCT),
         F.to_date("l_shipdate").alias(DAY),
         F.when(shipped < 2.0**63, shipped.try_cast("long")).alias(QUANTITY),
-        F.lit(1).cast("long").alias(N_LINES),
     )
+    daily = items.dropna().groupBy(PRODUCT, DAY).agg(F.sum(QUANTITY).alias(QUANTITY), F.count("*").alias(N_LINES))
     types = part.select(F.col("p_partkey").alias(PRODUCT), F.col("p_type").alias(CATEGORY))
-    return items.dropna().join(types.where(F.col(CATEGORY) != ""), PRODUCT)
+    return daily.repartition(PRODUCT).join(types.where(F.col(CATEGORY) != ""), PRODUCT)
