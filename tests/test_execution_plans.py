@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import DataFrame
 
 from weekcast.operators.profiling import select_demand
-from weekcast.queries import archive, features, orders, series
+from weekcast.queries import archive, features, models, orders, series
 from weekcast.queries.inputs import read_daily
 
 
@@ -62,3 +62,9 @@ def test_a_choice_of_products_reaches_the_scan(spark, given_data):
 def test_each_task_keeps_only_its_worst_series_before_categories_are_gathered(spark, given_data):
     limits = describe(executed_nodes(archive.worst_forecast_series(spark, given_data)), "WindowGroupLimit")
     assert any(text.endswith("Partial") for text in limits)
+
+
+def test_linear_scoring_is_a_plain_expression_with_its_coefficients_folded_in(spark, given_data):
+    plan = models.score_stored_model(spark, given_data)._jdf.queryExecution().optimizedPlan().toString()
+    assert "array_position" in plan
+    assert not any(word in plan for word in ("from_json", "Python", "Join"))

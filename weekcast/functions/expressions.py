@@ -1,7 +1,7 @@
 """Helpers that keep expressions cheap to build and to evaluate."""
 
 import json
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -16,6 +16,6 @@ def computed_once(columns: Mapping[str, Column]) -> Column:
     return F.inline(F.array(F.struct(*(column.alias(name) for name, column in columns.items()))))
 
 
-def constant(value: list, data_type: str) -> Column:
+def constant(value: Sequence, data_type: str) -> Column:
     """A literal array, possibly nested, handed to Spark in one piece where ``lit`` makes a call per element."""
     return F.from_json(F.lit(json.dumps(value)), data_type)

@@ -34,11 +34,6 @@ class Model(ABC):
         """Undo :meth:`export`."""
 
 
-def with_tuples(values: Mapping[str, Any]) -> dict[str, Any]:
-    """JSON has no tuples; turn a mapping's lists back into them."""
-    return {name: tuple(value) if isinstance(value, list) else value for name, value in values.items()}
-
-
 def score_models(models: Sequence[Model], rows: DataFrame) -> tuple[int, list[float | None]]:
     """The number of labelled rows and each model's MSLE on them, from one pass."""
     outputs = [f"prediction_{index}" for index in range(len(models))]

@@ -1,15 +1,16 @@
 """Turning feature rows into the numbers a model sees. Whatever is learned here is learned on training rows only."""
 
 import re
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
-from typing import Self
+from typing import Any, Self
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from weekcast.columns import CATEGORY, FEATURES, PRODUCT
+from weekcast.functions.expressions import constant
 from weekcast.functions.parsing import product_number
 from weekcast.models.summary import summarise
 
@@ -37,21 +38,33 @@ class Encoding:
         """The encoding for the categories found in the training rows."""
         return cls(indicator_values(training_rows, CATEGORY), with_product)
 
+    @classmethod
+    def from_json(cls, values: Mapping[str, Any]) -> Self:
+        """The encoding whose fields were stored as JSON values."""
+        return cls(tuple(values["categories"]), values["with_product"])
+
     @property
     def terms(self) -> list[str]:
         """The name of each input."""
         indicators = [CATEGORY_PREFIX + category for category in self.categories]
         return [*FEATURES, *indicators, *([PRODUCT_TERM] if self.with_product else [])]
 
-    def columns(self) -> list[Column]:
-        """A row's inputs, unscaled. An unknown category sets no indicator."""
-        category = F.col(CATEGORY)
-        indicators = [category.eqNullSafe(name).cast("double") for name in self.categories]
-        return [*map(F.col, FEATURES), *indicators, *([product_input()] if self.with_product else [])]
+    def numeric_inputs(self) -> list[Column]:
+        """The inputs other than the indicators."""
+        return [*map(F.col, FEATURES), *([product_input()] if self.with_product else [])]
+
+    def indicator_no(self) -> Column:
+        """Which indicator a row sets, counted from 1; 0 for the first category and for unknown ones."""
+        position = F.array_position(constant(self.categories, "array<string>"), F.col(CATEGORY))
+        return F.coalesce(position, F.lit(0)).cast("int")
 
     def inputs(self) -> Column:
-        """The same as one array of doubles."""
-        return F.array(*self.columns()).cast("array<double>")
+        """A row's inputs, unscaled, as an array of doubles."""
+        # Every row of indicators is a window on one constant array, which keeps the code short for many categories.
+        zeros = [0.0] * len(self.categories)
+        start = len(zeros) + 2 - self.indicator_no()
+        indicators = F.slice(constant([*zeros, 1.0, *zeros], "array<double>"), start, len(zeros))
+        return in_term_order(self.numeric_inputs(), indicators)
 
 
 @dataclass(frozen=True)
@@ -61,6 +74,11 @@ class Scaling:
     mean: tuple[float, ...]
     std: tuple[float, ...]
 
+    @classmethod
+    def from_json(cls, values: Mapping[str, Any]) -> Self:
+        """The scaling whose fields were stored as JSON values."""
+        return cls(tuple(values["mean"]), tuple(values["std"]))
+
     @property
     def factors(self) -> np.ndarray:
         """What each centred input is multiplied by."""
@@ -77,6 +95,12 @@ def product_input() -> Column:
     return F.coalesce(product_number(F.col(PRODUCT)), F.lit(0))
 
 
+def in_term_order(numeric: Sequence[Column | str], indicators: Column) -> Column:
+    """One array of doubles from a value for each numeric input and an array for the indicators."""
+    parts = F.array(*numeric[: len(FEATURES)]), indicators, F.array(*numeric[len(FEATURES) :])
+    return F.concat(*(part.cast("array<double>") for part in parts))
+
+
 def indicator_values(training_rows: DataFrame, column: str) -> tuple[str, ...]:
     """The values of a text column that get an indicator: all but the first, in code point order."""
     values = training_rows.select(column).dropna().distinct().take(MAX_CATEGORIES + 1)

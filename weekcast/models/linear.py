@@ -13,9 +13,9 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weekcast.columns import CATEGORY, FEATURES, PREDICTED
+from weekcast.columns import FEATURES, PREDICTED
 from weekcast.functions.expressions import constant
-from weekcast.models.base import Model, with_tuples
+from weekcast.models.base import Model
 from weekcast.models.encoding import CATEGORY_PREFIX, PRODUCT_TERM, Encoding, Scaling, product_input
 from weekcast.models.summary import RowSummary
 from weekcast.models.training import TrainingSet
@@ -61,7 +61,7 @@ class LinearModel(Model):
 
     @classmethod
     def restore(cls, spark: SparkSession, folder: str, values: Mapping[str, Any]) -> Self:
-        encoding, scaling = Encoding(**with_tuples(values["encoding"])), Scaling(**with_tuples(values["scaling"]))
+        encoding, scaling = Encoding.from_json(values["encoding"]), Scaling.from_json(values["scaling"])
         return cls(encoding, scaling, tuple(values["weights"]), values["intercept"])
 
 
@@ -71,12 +71,12 @@ def value_of_chosen(models: Sequence[LinearModel], choice: Column) -> Column:
     The coefficients are one constant array, and the indicators one lookup in it, so the generated code is equally
     short for any number of models and categories.
     """
-    categories = sorted({category for model in models for category in model.encoding.categories})
+    categories = tuple(sorted({category for model in models for category in model.encoding.categories}))
     inputs = [F.lit(1), *map(F.col, FEATURES), product_input()]
+    # No model has the term in the middle, which gives rows without an indicator a coefficient of 0 to look up.
     terms = [*FEATURES, PRODUCT_TERM, "no indicator", *(CATEGORY_PREFIX + category for category in categories)]
     coefficients = constant([model.unscaled(terms) for model in models], "array<array<double>>")[choice]
-    slot = F.array_position(constant(categories, "array<string>"), F.col(CATEGORY)).cast("int")
-    offset = coefficients[F.coalesce(slot, F.lit(0)) + len(inputs)]
+    offset = coefficients[Encoding(categories).indicator_no() + len(inputs)]
     return sum((coefficients[index] * column for index, column in enumerate(inputs)), offset)
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from weekcast.columns import CATEGORY, DEMAND, FEATURES, SERIES, SERIES_WEEK, WEEK
-from weekcast.models.encoding import Encoding, Scaling, product_input
+from weekcast.models.encoding import Encoding, Scaling
 from weekcast.models.summary import RowSummary, summarise_groups, triangular_factor
 
 # Last days that lie before and after any week.
@@ -67,7 +67,7 @@ def training_sets(rows: DataFrame, last_days: Sequence[date | None], with_produc
     ends = [day or NO_WEEKS for day in last_days]
     bounds = sorted(set(ends))
     stretch = sum((F.col(WEEK) > bound).cast("int") for bound in bounds)
-    columns = [*map(F.col, FEATURES), *([product_input()] if with_product else []), F.col(DEMAND)]
+    columns = [*Encoding(with_product=with_product).numeric_inputs(), F.col(DEMAND)]
     groups = summarise_groups(rows.where(F.col(WEEK) <= bounds[-1]), columns, by=[stretch, F.col(CATEGORY)])
 
     def up_to(end: date) -> TrainingSet:
