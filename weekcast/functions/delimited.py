@@ -16,16 +16,15 @@ _OUTER_QUOTES = r'\A"|"\z'
 
 def csv_lines(text: Column) -> Column:
     """The lines of a file, without line endings or a leading byte order mark."""
-    return F.split(F.ltrim(text, F.lit(BYTE_ORDER_MARK)), r"\r?\n")
+    return F.split(F.replace(F.ltrim(text, F.lit(BYTE_ORDER_MARK)), F.lit("\r\n"), F.lit("\n")), "\n")
 
 
 def csv_fields(line: Column) -> Column:
-    """The fields of one line, still in their quotes."""
-    respecting_quotes = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD), 1)
-    return F.when(line.contains('"'), respecting_quotes).otherwise(F.split(line, ","))
+    """The texts of the fields of one line."""
+    as_written = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD), 1)
+    return F.when(line.contains('"'), F.transform(as_written, _unquote)).otherwise(F.split(line, ","))
 
 
-def unquote(field: Column) -> Column:
-    """The text of a field: outer quotes removed and doubled inner quotes undone."""
+def _unquote(field: Column) -> Column:
     inner = F.replace(F.regexp_replace(field, _OUTER_QUOTES, ""), F.lit('""'), F.lit('"'))
     return F.when(field.startswith('"'), inner).otherwise(field)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from weekcast.columns import DAILY_KEYS, DAY, N_LINES, QUANTITY, STATUS, WAREHOUSE, WEEK
 from weekcast.functions.calendar import week_end
-from weekcast.functions.delimited import csv_fields, csv_lines, unquote
+from weekcast.functions.delimited import csv_fields, csv_lines
 from weekcast.functions.expressions import computed_once
 from weekcast.operators.cleaning import VALID, line_status, parse_lines
 from weekcast.sources.orders import CSV_COLUMNS
@@ -44,21 +44,23 @@ def parse_deliveries(deliveries: DataFrame, *keep: str) -> DataFrame:
     Each file is read by its own header against the declared order columns. A record is ``malformed``, and has no
     values, if the header lacks one of them or the record has a different number of fields.
     """
-    lines, fields = F.col("lines"), F.col("fields")
-    positions = F.transform(F.lit(list(CSV_COLUMNS)), lambda name: F.array_position("header", name).cast("int"))
-    texts = F.transform("positions", lambda position: F.nullif(unquote(F.element_at(fields, position)), F.lit("")))
+    lines, positions, well_formed = F.col("lines"), F.col("positions"), F.col("well_formed")
+    raw_columns = {
+        column: F.when(well_formed, F.nullif(F.get("fields", positions[index]), F.lit("")))
+        for index, column in enumerate(CSV_COLUMNS.values())
+    }
     records = (
         deliveries.withColumn("lines", csv_lines(F.col("csv_text")))
-        .withColumn("header", F.transform(csv_fields(lines[0]), unquote))
-        .withColumn("positions", positions)
-        .withColumn("width", F.when(F.array_min("positions") > 0, F.size("header")))
+        .withColumn("header", csv_fields(lines[0]))
+        .withColumn("positions", F.array(*(F.array_position("header", name).cast("int") - 1 for name in CSV_COLUMNS)))
+        .withColumn("width", F.when(F.array_min(positions) >= 0, F.size("header")))
         .withColumn(RAW_RECORD, F.explode(F.slice(lines, 2, F.size(lines))))
         .where(F.col(RAW_RECORD) != "")
         .withColumn("fields", csv_fields(F.col(RAW_RECORD)))
-        .select("*", computed_once({"texts": F.when(F.size(fields) == F.col("width"), texts)}))
-        .withColumns({column: F.get("texts", index) for index, column in enumerate(CSV_COLUMNS.values())})
+        .withColumn("well_formed", F.size("fields") == F.col("width"))
+        .select("*", computed_once(raw_columns))
     )
-    status = F.when(F.col("texts").isNull(), MALFORMED).otherwise(line_status())
+    status = F.when(well_formed, line_status()).otherwise(MALFORMED)
     return parse_lines(records).select(FILE_ID, *keep, *DAILY_KEYS, QUANTITY, status.alias(STATUS), RAW_RECORD)
 
 
