@@ -9,6 +9,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from tests.made_up_tables import write_tables
 from tests.support import assert_same_rows, panel_of, run_sql, sunday, table, values
 from weekcast.operators import audit, profiling, smoothing, splits
 from weekcast.operators.allocation import allocate, share_quantities, warehouse_weights
@@ -21,6 +22,7 @@ from weekcast.plans.forecast import features_from_orders
 from weekcast.queries import orders
 from weekcast.queries.inputs import read_daily, read_pages, read_raw
 from weekcast.queries.inputs_sql import statement
+from weekcast.queries.orders_sql import AUDIT_DUPLICATES
 from weekcast.settings import Settings
 from weekcast.sources.tables import small_table
 
@@ -176,6 +178,16 @@ def test_products_or_a_category_can_be_named(spark, awkward_data):
     assert profiling.select_demand(daily, products=["Product_0156", "Product_0157", "absent"]).count() == 2
 
 
+def test_copies_get_the_same_numbers_when_hot_keys_are_split(spark, tmp_path):
+    rng = random.Random(0)
+    quantities = [None, "", "1", "10", "é", "😀", "ｚ", *(str(rng.randrange(10**5, 10**5 + 900)) for _ in range(600))]
+    keys = [("p", "A", "c", "2016/1/4"), (None, "A", None, "never"), ("A", None, None, None)]
+    lines = [(*key, quantity) for key in keys for quantity in quantities + quantities[:9]] + JANUARY
+    data_dir = write_tables(tmp_path, {"order_lines": lines})
+    result = audit.duplicate_lines(read_raw(spark, data_dir), hot_lines=10)
+    assert_same_rows(result, run_sql(AUDIT_DUPLICATES, data_dir))
+
+
 def test_a_long_run_of_copies_is_numbered_in_several_tasks(spark):
     numbered = audit.number_copies(spark.range(1), F.lit(2), F.lit(1000), chunk=64)
     assert values(numbered, "copy_no", "copy_no") == list(range(2, 1001))

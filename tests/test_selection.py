@@ -75,7 +75,7 @@ def test_the_planted_best_model_wins_and_each_family_is_stored(spark, given_data
     rows = rows.withColumn("order_demand", (rows.y_lag_pre_oneweek * 2 + 5).cast("long"))
     candidates = grid_candidates({"linear": {}, "naive": {"var_smoothing": [1.0, 0.01]}})
     competition = hold_competition(rows, candidates)
-    assert competition.winner.family == "linear"
+    assert (competition.winner.family, competition.winning_error) == ("linear", pytest.approx(0))
 
     board = leaderboard(as_search_log(trials_table(spark, competition.trials), search_id=7))
     assert set(board.select("search_id", "model_family", "place").collect()) == {(7, "linear", 1), (7, "naive", 2)}

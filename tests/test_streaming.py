@@ -2,6 +2,8 @@
 
 import random
 import shutil
+import time
+from concurrent.futures import ThreadPoolExecutor
 
 import pyarrow.parquet as pq
 import pytest
@@ -101,3 +103,22 @@ def test_a_job_may_start_before_anything_has_arrived(spark, awkward_data, tmp_pa
     assert catch_up().isEmpty()
     shutil.copy(table_path(awkward_data, "order_lines"), tmp_path / "order_lines.parquet")
     assert_same_rows(catch_up(), run_sql(series_sql.WEEKLY_DEMAND, awkward_data))
+
+
+def test_with_an_interval_a_job_waits_for_files_until_it_is_stopped(spark, awkward_data, tmp_path):
+    inbox = tmp_path / "order_files.parquet"
+    inbox.mkdir()
+    with ThreadPoolExecutor(1) as pool:
+        deliveries = stream_table(spark, tmp_path, "order_files")
+        job = pool.submit(ingest_deliveries, deliveries, f"{tmp_path}/out", "1 second")
+        while not (spark.streams.active or job.done()):
+            time.sleep(0.1)
+        (query,) = spark.streams.active
+        try:
+            shutil.copy(table_path(awkward_data, "order_files"), tmp_path / "arriving")
+            (tmp_path / "arriving").rename(inbox / "0.parquet")
+            while query.isActive and not any(progress.numInputRows for progress in query.recentProgress):
+                time.sleep(0.1)
+        finally:
+            query.stop()
+    assert_same_rows(job.result(), run_sql(streams_sql.DELIVERY_LOG, awkward_data))

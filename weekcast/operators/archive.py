@@ -80,7 +80,7 @@ def worst_series(archive: DataFrame, lines: DataFrame, per_category: int = 10) -
 
 def timeline(runs: DataFrame, forecast: DataFrame) -> DataFrame:
     """Each product's weekly demand: ``actual`` up to the panel's last week and ``forecast`` after it."""
-    last_week = runs.agg(F.max(LAST_WEEK)).scalar()
+    last_week = latest_in(runs, LAST_WEEK)
     actual = fill_weeks(runs).groupBy(PRODUCT, WEEK).agg(F.lit("actual").alias("kind"), F.sum(DEMAND).alias("demand"))
     predicted = (
         forecast.where(F.coalesce(F.col(WEEK) > last_week, F.lit(True)))

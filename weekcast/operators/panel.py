@@ -92,6 +92,11 @@ def fill_weeks(runs: DataFrame, future_weeks: int = 0, carry: Sequence[str] = ()
     )
 
 
+def weekly_totals(panel: DataFrame) -> DataFrame:
+    """One row per week of a panel, with the demand of all its series."""
+    return panel.groupBy(WEEK).agg(F.sum(DEMAND).alias(DEMAND))
+
+
 def future_horizon(runs: DataFrame, horizon_weeks: int = DEFAULTS.horizon_weeks) -> DataFrame:
     """Each series' last observed week with its demand (``horizon`` 0), then the weeks to predict, with null demand."""
     horizon = F.col(HORIZON)
