@@ -3,9 +3,11 @@
 import pytest
 from pyspark.sql import DataFrame
 
+from weekcast.operators.deliveries import current_deliveries
 from weekcast.operators.profiling import select_demand
 from weekcast.queries import archive, features, models, orders, series
 from weekcast.queries.inputs import read_daily
+from weekcast.sources.tables import read_table
 
 
 def executed_nodes(result: DataFrame) -> list:
@@ -59,6 +61,20 @@ def test_a_choice_of_products_reaches_the_scan(spark, given_data):
     assert "In(product_code, [a,b])" in plan.collectLeaves().head().metadata().apply("PushedFilters")
 
 
+def test_the_year_of_the_shares_reaches_the_scan(spark, given_data):
+    plan = archive.warehouse_weights(spark, given_data)._jdf.queryExecution().sparkPlan()
+    assert "StringContains(order_date,2016)" in plan.collectLeaves().head().metadata().apply("PushedFilters")
+
+
+def test_file_texts_are_not_shuffled_even_if_spark_takes_every_table_for_large(spark, given_data):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        nodes = executed_nodes(current_deliveries(read_table(spark, given_data, "order_files")))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert describe(nodes, "BroadcastHashJoin") and not describe(nodes, "Exchange")
+
+
 def test_each_task_keeps_only_its_worst_series_before_categories_are_gathered(spark, given_data):
     limits = describe(executed_nodes(archive.worst_forecast_series(spark, given_data)), "WindowGroupLimit")
     assert any(text.endswith("Partial") for text in limits)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tests.made_up_tables import write_tables
 from tests.support import assert_same_rows, panel_of, run_sql, sunday, table, values
-from weekcast.operators import audit, profiling, smoothing, splits
+from weekcast.operators import audit, blocks, profiling, smoothing, splits
 from weekcast.operators.allocation import allocate, share_quantities, warehouse_weights
 from weekcast.operators.baseline import baseline_errors
 from weekcast.operators.cleaning import daily_demand, valid_lines
@@ -54,6 +54,22 @@ def test_repeated_keys_add_up(january):
     assert sorted(values(daily_demand(january), "quantity")) == [0, 7, 30, 50, 150]
 
 
+@pytest.mark.parametrize(
+    ("start", "end", "expected"),
+    [
+        (date(2016, 1, 1), date(2017, 1, 1), [3, 4]),
+        (date(2015, 12, 31), date(2016, 12, 31), [2, 3]),
+        (date(2016, 1, 2), None, [4, 5, 6]),
+        (date(999, 1, 1), date(2016, 1, 1), [1, 2]),
+        (date(2016, 1, 1), date(2016, 1, 1), []),
+    ],
+)
+def test_a_range_of_days_finds_its_lines_however_they_are_written(spark, start, end, expected):
+    days = ["1000/1/1", " 2015-12-31", "   2016/01/1 ", "2016-12-31", "  2017/1/1", "9999/12/31", "2016", "NA", None]
+    raw = table(spark, "order_lines", [("p", "A", "c", day, str(n)) for n, day in enumerate(days, start=1)])
+    assert values(valid_lines(raw, start, end), "quantity", "quantity") == expected
+
+
 def test_series_are_filled_from_their_own_start_to_the_common_end(january):
     weekly = weekly_demand(january)
     assert values(fill_weeks(demand_runs(weekly, 0)), "order_demand", *IN_ORDER) == [200, 0, 30, 0, 0, 0, 7]
@@ -178,7 +194,7 @@ def test_products_or_a_category_can_be_named(spark, awkward_data):
     assert profiling.select_demand(daily, products=["Product_0156", "Product_0157", "absent"]).count() == 2
 
 
-def test_copies_get_the_same_numbers_when_hot_keys_are_split(spark, tmp_path):
+def test_copies_get_the_same_numbers_when_hot_keys_are_split(spark, tmp_path, unmerged_partitions):
     rng = random.Random(0)
     quantities = [None, "", "1", "10", "é", "😀", "ｚ", *(str(rng.randrange(10**5, 10**5 + 900)) for _ in range(600))]
     keys = [("p", "A", "c", "2016/1/4"), (None, "A", None, "never"), ("A", None, None, None)]
@@ -188,6 +204,14 @@ def test_copies_get_the_same_numbers_when_hot_keys_are_split(spark, tmp_path):
     assert_same_rows(result, run_sql(AUDIT_DUPLICATES, data_dir))
 
 
+def test_a_group_whose_texts_all_start_alike_is_still_totalled_in_many_blocks(spark, unmerged_partitions):
+    rows = spark.range(4000).selectExpr("string(NULL) AS key", "lpad(id, 60, '0') AS text", "2L AS value")
+    sizes = values(blocks.in_ordered_blocks(rows, "key", "text").groupBy("block").count(), "count")
+    assert len(sizes) == 8 and max(sizes) < 1000
+    totals = blocks.add_running_total(rows, ["key"], "text", "value", "total")
+    assert values(totals, "total", "text") == list(range(2, 8001, 2))
+
+
 def test_a_long_run_of_copies_is_numbered_in_several_tasks(spark):
     numbered = audit.number_copies(spark.range(1), F.lit(2), F.lit(1000), chunk=64)
     assert values(numbered, "copy_no", "copy_no") == list(range(2, 1001))

@@ -1,5 +1,9 @@
 """Reading typed values out of the text of an order line. Unreadable text gives null and never fails a job."""
 
+from datetime import MAXYEAR
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -8,12 +12,25 @@ _DAY_SHAPE = r"\A *[1-9]\d{3}([/-])\d\d?\1\d\d? *\z"
 _INTEGER_SHAPE = r"\A *[+-]?\d+ *\z"
 _NUMBERED_CODE_SHAPE = r"\A[^_]*+_ *\d{1,9} *(?:_|\z)"
 
+_MAX_LISTED_YEARS = 8
+
 
 def parse_day(text: Column) -> Column:
     """The date written as ``y/m/d`` or ``y-m-d``, with a four-digit year."""
     return F.when(text.rlike(_DAY_SHAPE), F.replace(text, F.lit("/"), F.lit("-")).try_cast("date"))
 
 
+def may_be_dated(text: Column, first_year: int, last_year: int = MAXYEAR) -> Column:
+    """A quick test that every date written for these years passes, so that other text need not be parsed.
+
+    For a few years it is one that Parquet can answer from a row group's dictionary, without reading the rows.
+    """
+    years = range(first_year, last_year + 1)
+    if len(years) > _MAX_LISTED_YEARS:
+        return F.ltrim(text) >= f"{first_year:04d}"
+    return reduce(or_, (text.contains(str(year)) for year in years), F.lit(False))
+
+
 def parse_integer(text: Column) -> Column:
     """An optional sign and ASCII digits, if they fit 64 bits."""
     return F.when(text.rlike(_INTEGER_SHAPE), text.try_cast("long"))

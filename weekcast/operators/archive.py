@@ -18,7 +18,7 @@ from weekcast.columns import (
 )
 from weekcast.functions.calendar import weeks_between
 from weekcast.functions.metrics import clip_negative, error_measures, msle
-from weekcast.operators.cleaning import between_days
+from weekcast.operators.cleaning import valid_lines
 from weekcast.operators.panel import LAST_WEEK, fill_weeks, latest_in, weekly_demand
 from weekcast.sources.workspace import checkpoint
 
@@ -40,10 +40,13 @@ def standing_forecasts(archive: DataFrame) -> DataFrame:
     )
 
 
-def add_actuals(forecasts: DataFrame, lines: DataFrame) -> DataFrame:
-    """Add ``y_true``, the series' demand that week or 0, to the forecasts up to the latest week with any order."""
-    first_monday = forecasts.agg(F.date_sub(F.min(WEEK), 6)).scalar()
-    actuals = checkpoint(weekly_demand(between_days(lines, start=first_monday), first_year=None))
+def add_actuals(forecasts: DataFrame, raw: DataFrame) -> DataFrame:
+    """Add ``y_true``, the series' demand that week or 0, to the forecasts up to the latest week with any order.
+
+    Raw order lines of the years before the first forecast are not parsed.
+    """
+    first_monday = forecasts.agg(F.date_sub(F.min(WEEK), 6)).first()[0]
+    actuals = checkpoint(weekly_demand(valid_lines(raw, start=first_monday), first_year=None))
     return (
         forecasts.where(F.col(WEEK) <= latest_in(actuals))
         .join(actuals.select(*SERIES_WEEK, F.col(DEMAND).alias(ACTUAL)), list(SERIES_WEEK), "left")
@@ -51,11 +54,11 @@ def add_actuals(forecasts: DataFrame, lines: DataFrame) -> DataFrame:
     )
 
 
-def accuracy_by_horizon(archive: DataFrame, lines: DataFrame) -> DataFrame:
+def accuracy_by_horizon(archive: DataFrame, raw: DataFrame) -> DataFrame:
     """Error measures of all archived runs, per model family and number of weeks ahead."""
     forecasts = archive.dropDuplicates([ISSUED_AT, *SERIES_WEEK, FAMILY])
     return (
-        add_actuals(forecasts, lines)
+        add_actuals(forecasts, raw)
         .groupBy(FAMILY, weeks_between(F.col(ORIGIN), F.col(WEEK)).alias(HORIZON))
         .agg(
             F.count(PREDICTED).alias("n_scored"),
@@ -65,10 +68,10 @@ def accuracy_by_horizon(archive: DataFrame, lines: DataFrame) -> DataFrame:
     )
 
 
-def worst_series(archive: DataFrame, lines: DataFrame, per_category: int = 10) -> DataFrame:
+def worst_series(archive: DataFrame, raw: DataFrame, per_category: int = 10) -> DataFrame:
     """The series of each category whose standing forecasts have the highest MSLE; ties go to the first product."""
     errors = (
-        add_actuals(standing_forecasts(archive), lines)
+        add_actuals(standing_forecasts(archive), raw)
         .groupBy(*SERIES)
         .agg(F.count("*").alias("n_weeks"), F.round(msle(F.col(ACTUAL), F.col(PREDICTED)), 9).alias("msle"))
     )

@@ -22,11 +22,12 @@ from weekcast.columns import (
     WAREHOUSE,
 )
 from weekcast.functions.parsing import is_parenthesised, parse_day, parse_quantity
+from weekcast.operators.blocks import add_running_total
 from weekcast.operators.cleaning import has_keys, is_valid, parse_lines
 from weekcast.sources.tables import small_table
 
 HOT_KEY_LINES = 20_000
-BAND_CHARACTERS = 4
+MAX_HOT_KEYS = 1000
 COPIES_PER_CHUNK = 100_000
 SAMPLE_BUCKETS = 1024
 
@@ -47,31 +48,22 @@ def duplicate_lines(raw: DataFrame, hot_lines: int = HOT_KEY_LINES) -> DataFrame
     """Every line beyond the first of its product, warehouse, category and day, numbered by ``copy_no``.
 
     Lines are numbered in the order of their raw quantity, nulls first. Identical lines are counted before they are
-    shuffled. A key with about ``hot_lines`` lines or more is also split into bands of quantities that start alike,
-    which are numbered in parallel, each from where the bands before it end.
+    shuffled, and a key with about ``hot_lines`` lines or more is numbered by many tasks.
     """
     lines = raw.withColumn(DAY, parse_day(F.col(RAW_DATE)))
-    is_hot = _has_hot_key(lines, hot_lines)
-    band = F.when(is_hot, F.substring(RAW_QUANTITY, 1, BAND_CHARACTERS))
-    counted = lines.groupBy(*DAILY_KEYS, RAW_QUANTITY).count().withColumn("band", band)
-
-    # Each band of a hot key is led by a stand-in row that counts as many lines as the earlier bands hold.
-    earlier_bands = Window.partitionBy(*DAILY_KEYS).orderBy("band").rowsBetween(Window.unboundedPreceding, -1)
-    stand_ins = (
-        counted.where(is_hot)
-        .groupBy(*DAILY_KEYS, "band")
-        .agg(F.sum("count").alias("count"))
-        .withColumns({"count": F.sum("count").over(earlier_bands), "is_line": F.lit(False)})
-    )
-    in_band = Window.partitionBy(DAY, *LINE_KEYS, "band").orderBy("is_line", RAW_QUANTITY)
-    ranges = (
-        counted.withColumn("is_line", F.lit(True))
-        .unionByName(stand_ins, allowMissingColumns=True)
-        .withColumn("last_no", F.sum("count").over(in_band.rowsBetween(Window.unboundedPreceding, 0)))
-        .where(F.col("is_line") & (F.col("last_no") >= 2))
-    )
-    first_no = F.greatest(F.col("last_no") - F.col("count") + 1, F.lit(2))
-    return number_copies(ranges, first_no, F.col("last_no")).select(*DAILY_KEYS, "copy_no", RAW_QUANTITY)
+    counted = lines.groupBy(*DAILY_KEYS, RAW_QUANTITY).count()
+    key = F.xxhash64(*DAILY_KEYS)
+    hot_keys = _hot_keys(lines, key, hot_lines)
+
+    in_key = Window.partitionBy(DAY, *LINE_KEYS).orderBy(RAW_QUANTITY).rowsBetween(Window.unboundedPreceding, 0)
+    ranges = counted.where(~key.isin(hot_keys)).withColumn("last_no", F.sum("count").over(in_key))
+    if hot_keys:
+        hot = counted.where(key.isin(hot_keys))
+        ranges = ranges.unionByName(add_running_total(hot, DAILY_KEYS, RAW_QUANTITY, "count", "last_no"))
+
+    last_no = F.col("last_no")
+    first_no = F.greatest(last_no - F.col("count") + 1, F.lit(2))
+    return number_copies(ranges.where(last_no >= 2), first_no, last_no).select(*DAILY_KEYS, "copy_no", RAW_QUANTITY)
 
 
 def number_copies(rows: DataFrame, first: Column, last: Column, chunk: int = COPIES_PER_CHUNK) -> DataFrame:
@@ -168,14 +160,14 @@ def sample_lines(raw: DataFrame, size: int = 1, seed: int = 0) -> DataFrame:
     )
 
 
-def _has_hot_key(lines: DataFrame, hot_lines: int) -> Column:
-    """Whether a row's daily key is among the thousand largest with about ``hot_lines`` lines or more.
+def _hot_keys(lines: DataFrame, key: Column, hot_lines: int) -> list[int]:
+    """The largest of the keys with about ``hot_lines`` lines or more.
 
     This is an estimate that only decides how the work is divided; no result depends on it.
     """
-    fraction, key = min(20 / hot_lines, 1.0), F.xxhash64(*DAILY_KEYS)
+    fraction = min(20 / hot_lines, 1.0)
     sizes = lines.sample(fraction, seed=0).groupBy(key).count().where(F.col("count") >= fraction * hot_lines)
-    return key.isin([row[0] for row in sizes.orderBy(F.desc("count")).take(1000)])
+    return [row[0] for row in sizes.orderBy(F.desc("count")).take(MAX_HOT_KEYS)]
 
 
 def _draws_per_bucket(pooled: DataFrame, size: int, seed: int) -> DataFrame:

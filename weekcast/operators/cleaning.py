@@ -4,14 +4,14 @@ Valid lines and daily demand have the same columns (product, warehouse, category
 so any step that only adds them up takes either.
 """
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from weekcast.columns import DAILY_KEYS, DAY, LINE_KEYS, N_LINES, PRODUCT, QUANTITY, RAW_DATE, RAW_QUANTITY, STATUS
 from weekcast.functions.expressions import computed_once
-from weekcast.functions.parsing import parse_day, parse_quantity, product_number
+from weekcast.functions.parsing import may_be_dated, parse_day, parse_quantity, product_number
 
 VALID = "valid"
 
@@ -53,16 +53,23 @@ def as_demand(parsed: DataFrame, *keep: str) -> DataFrame:
     return parsed.where(is_valid()).select(*keep, *DAILY_KEYS, QUANTITY, F.lit(1).cast("long").alias(N_LINES))
 
 
-def valid_lines(raw: DataFrame) -> DataFrame:
-    """The raw lines that can be used, typed. Repeated lines are separate orders and all stay."""
-    return as_demand(parse_lines(raw))
+def valid_lines(raw: DataFrame, start: date | None = None, end: date | None = None) -> DataFrame:
+    """The raw lines that can be used, typed. Repeated lines are separate orders and all stay.
+
+    ``start`` and ``end`` narrow them as :func:`between_days` does, but drop other years before anything is parsed.
+    """
+    if start is not None:
+        last_day = date.max if end is None else end - timedelta(days=1)
+        raw = raw.where(may_be_dated(F.col(RAW_DATE), start.year, last_day.year))
+    return between_days(as_demand(parse_lines(raw)), start, end)
 
 
-def between_days(lines: DataFrame, start: date | Column | None = None, end: date | None = None) -> DataFrame:
+def between_days(lines: DataFrame, start: date | None = None, end: date | None = None) -> DataFrame:
     """The lines from ``start`` up to, but not including, ``end``."""
+    # The bounds go as text, because PySpark cannot hand over a date before the year 1000, such as a placeholder.
     if start is not None:
-        lines = lines.where(F.col(DAY) >= start)
-    return lines if end is None else lines.where(F.col(DAY) < end)
+        lines = lines.where(F.col(DAY) >= F.lit(start.isoformat()).cast("date"))
+    return lines if end is None else lines.where(F.col(DAY) < F.lit(end.isoformat()).cast("date"))
 
 
 def daily_demand(lines: DataFrame, *keep: str) -> DataFrame:

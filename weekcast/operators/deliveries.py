@@ -9,6 +9,7 @@ from weekcast.functions.delimited import csv_fields, csv_lines
 from weekcast.functions.expressions import computed_once
 from weekcast.operators.cleaning import VALID, line_status, parse_lines
 from weekcast.sources.orders import CSV_COLUMNS
+from weekcast.sources.workspace import lookup_table
 
 FILE_ID = "file_id"
 FILE_NAME = "file_name"
@@ -16,6 +17,8 @@ RECEIVED_AT = "received_at"
 RAW_RECORD = "raw_record"
 MALFORMED = "malformed"
 
+MAX_BROADCAST_IDS = 4_000_000
+
 
 def arrival() -> Column:
     """What orders the deliveries of one file name: the time of arrival, then the id."""
@@ -29,7 +32,17 @@ def last_arrivals(deliveries: DataFrame) -> DataFrame:
 
 def current_deliveries(deliveries: DataFrame) -> DataFrame:
     """The deliveries that no later one has replaced."""
-    return deliveries.join(last_arrivals(deliveries), FILE_ID, "left_semi")
+    return only_deliveries(deliveries, last_arrivals(deliveries))
+
+
+def only_deliveries(deliveries: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The deliveries whose ``file_id`` is in ``wanted``.
+
+    The others are usually far fewer, so it is their ids that meet the files. While a count shows that these can be
+    broadcast, no file text is shuffled.
+    """
+    unwanted = deliveries.select(FILE_ID).join(wanted, FILE_ID, "left_anti")
+    return deliveries.join(lookup_table(unwanted, MAX_BROADCAST_IDS), FILE_ID, "left_anti")
 
 
 def mark_current(deliveries: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from weekcast.columns import CATEGORY, DEMAND, SERIES, TREND, WEEK
 from weekcast.functions.calendar import period_number
+from weekcast.operators.blocks import BLOCK, in_ordered_blocks
 from weekcast.operators.panel import series_window
 from weekcast.settings import DEFAULTS
 from weekcast.sources.workspace import materialize
@@ -69,19 +70,15 @@ def add_centred_mean_across_category(
     A category can hold a large part of all rows, so it is cut into ordered blocks that are averaged in parallel. Only
     the rows at the ends of a block need neighbours from another; they are redone from the few rows around each cut.
     """
-    in_block = Window.partitionBy(CATEGORY, "block").orderBy(*order)
+    in_block = Window.partitionBy(CATEGORY, BLOCK).orderBy(*order)
     row_no = F.row_number().over(in_block)
     n_rows = F.count("*").over(in_block.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-    blocks = materialize(
-        rows.repartitionByRange(CATEGORY, *order)
-        .withColumn("block", F.spark_partition_id())
-        .withColumns({CENTRED_MEAN: _centred_mean(in_block, size), "depth": F.least(row_no - 1, n_rows - row_no)}),
-        "category-blocks",
-    )
+    within_block = {CENTRED_MEAN: _centred_mean(in_block, size), "depth": F.least(row_no - 1, n_rows - row_no)}
+    blocks = materialize(in_ordered_blocks(rows, CATEGORY, *order).withColumns(within_block), "category-blocks")
     reach, depth = size // 2, F.col("depth")
     around_cuts = blocks.where(depth < 2 * reach)
     redone = around_cuts.withColumn(CENTRED_MEAN, _centred_mean(Window.partitionBy(CATEGORY).orderBy(*order), size))
-    return blocks.where(depth >= reach).unionByName(redone.where(depth < reach)).drop("block", "depth")
+    return blocks.where(depth >= reach).unionByName(redone.where(depth < reach)).drop(BLOCK, "depth")
 
 
 def _centred_mean(in_order: WindowSpec, size: int) -> Column:

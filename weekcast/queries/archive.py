@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from weekcast.operators import allocation, archive
 from weekcast.plans.incremental import in_time_slices, upsert_forecasts
-from weekcast.queries.inputs import read_lines, read_runs
+from weekcast.queries.inputs import read_lines, read_raw, read_runs
+from weekcast.settings import DEFAULTS
 from weekcast.sources.stored_table import read_stored, store
 from weekcast.sources.tables import read_table
 from weekcast.sources.workspace import work_folder
@@ -12,12 +13,12 @@ from weekcast.sources.workspace import work_folder
 
 def forecast_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Past forecasts against what was then ordered, by model family and horizon."""
-    return archive.accuracy_by_horizon(read_table(spark, data_dir, "forecast_archive"), read_lines(spark, data_dir))
+    return archive.accuracy_by_horizon(read_table(spark, data_dir, "forecast_archive"), read_raw(spark, data_dir))
 
 
 def worst_forecast_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten products of each category whose past forecasts were furthest off."""
-    return archive.worst_series(read_table(spark, data_dir, "forecast_archive"), read_lines(spark, data_dir))
+    return archive.worst_series(read_table(spark, data_dir, "forecast_archive"), read_raw(spark, data_dir))
 
 
 def upsert_latest_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,15 +37,19 @@ def history_with_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def warehouse_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each warehouse's share of a product's demand in each week number of 2016."""
-    return allocation.warehouse_weights(allocation.share_quantities(read_lines(spark, data_dir)))
+    return allocation.warehouse_weights(_share_quantities(spark, data_dir))
 
 
 def disaggregate_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """The standing product forecasts, split over warehouses by their shares of 2016."""
     standing = archive.standing_forecasts(read_table(spark, data_dir, "forecast_archive"))
-    return allocation.allocate(standing, allocation.share_quantities(read_lines(spark, data_dir)))
+    return allocation.allocate(standing, _share_quantities(spark, data_dir))
 
 
 def allocation_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well the shares of 2016 would have split the demand that came afterwards."""
-    return allocation.allocation_errors(read_lines(spark, data_dir))
+    return allocation.allocation_errors(read_lines(spark, data_dir, DEFAULTS.share_start))
+
+
+def _share_quantities(spark: SparkSession, data_dir: str) -> DataFrame:
+    return allocation.share_quantities(read_lines(spark, data_dir, DEFAULTS.share_start, DEFAULTS.share_end))

@@ -1,5 +1,7 @@
 """The first steps that many queries share."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from weekcast.columns import DEMAND, SERIES_WEEK
@@ -14,9 +16,9 @@ def read_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "order_lines")
 
 
-def read_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The valid order lines."""
-    return valid_lines(read_raw(spark, data_dir))
+def read_lines(spark: SparkSession, data_dir: str, start: date | None = None, end: date | None = None) -> DataFrame:
+    """The valid order lines, of all days or from ``start`` up to, but not including, ``end``."""
+    return valid_lines(read_raw(spark, data_dir), start, end)
 
 
 def read_daily(spark: SparkSession, data_dir: str) -> DataFrame:
