@@ -1,12 +1,17 @@
 """The command line, from arguments to stored results."""
 
+import shutil
 from datetime import date
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests import brute_force
-from tests.support import HEADER, assert_same_rows, values
+from tests.support import HEADER, assert_same_rows, run_sql, values
 from weekcast.cli import build_parser, main
+from weekcast.models.store import load_model
+from weekcast.queries import archive_sql, deliveries_sql, series_sql, streams_sql
+from weekcast.queries.inputs_sql import statement
 from weekcast.settings import Settings
 from weekcast.sources.stored_table import read_stored
 from weekcast.sources.tables import table_path
@@ -43,6 +48,24 @@ def test_forecast(spark, inputs, tmp_path):
     assert set(values(read_stored(spark, f"{tmp_path}/predictions"), "horizon")) == {0, 1}
 
 
+def test_champion_of_chosen_families(spark, inputs, tmp_path):
+    main(["champion", *inputs, "--output", str(tmp_path), "--families", "linear", "log_linear"])
+    assert read_stored(spark, f"{tmp_path}/trials").count() == 2
+    assert set(values(read_stored(spark, f"{tmp_path}/predictions"), "model_family")) == {"log_linear"}
+
+
+def test_a_searched_model_can_score_a_stream(spark, awkward_data, tmp_path):
+    (tmp_path / "inbox").mkdir()
+    features = shutil.copy(table_path(awkward_data, "saved_features"), tmp_path / "inbox")
+    main(["search", "--features", features, "--output", str(tmp_path)])
+    assert read_stored(spark, f"{tmp_path}/trials").count() == 12
+
+    main(["stream-scores", "--inbox", f"{tmp_path}/inbox", "--model", f"{tmp_path}/svm", "--output", str(tmp_path)])
+    scored = read_stored(spark, f"{tmp_path}/predictions")
+    expected = load_model(spark, f"{tmp_path}/svm").predict(spark.read.parquet(features).distinct())
+    assert_same_rows(scored, expected.select(scored.columns))
+
+
 def test_features_written_as_csv_can_be_trained_on_and_scored(spark, given_data, inputs, tmp_path):
     saved = ["--features", f"{tmp_path}/features", "--format", "csv", "--model", f"{tmp_path}/model"]
     main(["features", *inputs, "--output", f"{tmp_path}/features"])
@@ -62,6 +85,44 @@ def test_load_shows_what_was_set_aside(spark, tmp_path, capsys):
     assert values(read_stored(spark, f"{tmp_path}/out/orders"), "quantity") == [1]
 
 
+def test_update_takes_only_what_is_new_when_run_again(spark, awkward_data, tmp_path):
+    deliveries, files = pq.read_table(table_path(awkward_data, "order_files")), f"{tmp_path}/files.parquet"
+    orders = table_path(awkward_data, "order_lines")
+    for n_arrived in (len(deliveries) // 2, len(deliveries), len(deliveries)):
+        pq.write_table(deliveries.sort_by("received_at").slice(0, n_arrived), files)
+        main(["update", "--orders", orders, "--order-files", files, "--output", str(tmp_path)])
+    expected = {"daily": deliveries_sql.DAILY_DEMAND_WITH_DELIVERIES, "panel": statement("FROM new_panel_rows")}
+    for name, sql in expected.items():
+        stored = read_stored(spark, f"{tmp_path}/{name}")
+        assert_same_rows(stored, run_sql(sql, awkward_data)[stored.columns])
+
+
+def test_upsert(spark, awkward_data, tmp_path):
+    main(["upsert", "--archive", table_path(awkward_data, "forecast_archive"), "--output", str(tmp_path)])
+    assert_same_rows(read_stored(spark, str(tmp_path)), run_sql(archive_sql.STANDING_FORECASTS, awkward_data))
+
+
+@pytest.mark.parametrize(
+    ("job", "source", "result", "sql"),
+    [
+        ("stream-weekly", "order_lines", "weekly", series_sql.WEEKLY_DEMAND),
+        ("stream-lags", "order_lines", "lags", streams_sql.NEXT_WEEK_LAGS),
+        ("stream-audit", "order_lines", "counts", streams_sql.ORDER_QUALITY),
+        ("stream-errors", "order_lines", "errors", streams_sql.FORECAST_ERRORS),
+        ("stream-files", "order_files", "log", f"SELECT * EXCLUDE (is_current) FROM ({streams_sql.DELIVERY_LOG})"),
+    ],
+    ids=["weekly", "lags", "audit", "errors", "files"],
+)
+def test_a_stream_that_is_started_again_adds_nothing(spark, awkward_data, tmp_path, job, source, result, sql):
+    (tmp_path / "inbox").mkdir()
+    shutil.copy(table_path(awkward_data, source), tmp_path / "inbox")
+    archive = ["--archive", table_path(awkward_data, "forecast_archive")] if job == "stream-errors" else []
+    for _ in range(2):
+        main([job, "--inbox", f"{tmp_path}/inbox", "--output", f"{tmp_path}/out", *archive])
+    expected = run_sql(sql, awkward_data)
+    assert_same_rows(read_stored(spark, f"{tmp_path}/out/{result}").select(*expected.columns), expected)
+
+
 def test_query_by_name(spark, given_data, tmp_path):
     main(["query", "naive_baseline", "--data", given_data, "--output", str(tmp_path)])
     assert values(read_stored(spark, str(tmp_path)), "scope", "scope") == ["all", "holdout"]

@@ -109,7 +109,7 @@ def test_champion_is_the_best_of_all_grids(spark, given_data, tmp_path):
     result = forecast_with_champion(raw, pages, str(tmp_path)).toPandas()
     trials = read_stored(spark, f"{tmp_path}/trials").toPandas()
     errors = trials.groupby(["model_family", "params"]).msle.mean()
-    assert len(errors) == 27 and errors.notna().all()
+    assert len(errors) == 28 and errors.notna().all()
     assert errors[result.model_family[0], result.params[0]] == errors.min()
     assert_same_rows(result[[*KEYS, "horizon"]], brute_force.forecast(given_data).drop(columns="y_pred"))
     assert (result.y_pred >= 0).all()

@@ -18,6 +18,7 @@ from weekcast.columns import FEATURES
 from weekcast.models import encoding
 from weekcast.models.evaluation import backtest_linear
 from weekcast.models.linear import fit_linear, least_squares
+from weekcast.models.log_linear import fit_log_linear
 from weekcast.models.summary import RowSummary
 from weekcast.models.training import training_set
 from weekcast.operators.splits import latest_week, rolling_folds
@@ -76,6 +77,28 @@ def test_weights_are_the_smallest_among_equal_fits(spark, data_dir):
     assert_allclose(result.input_std, [*inputs.std(ddof=0), np.nan], atol=1e-9)
 
 
+def test_log_scale_model_is_least_squares_on_logarithms(spark, data_dir):
+    rows = saved_rows(data_dir)
+    amounts = [name for name in rows if name.startswith(("order_demand", "y_", "lag_"))]
+    train, test = split_last_year(rows.assign(**np.log1p(rows[amounts].clip(lower=0))))
+    result = in_key_order(models.log_scale_linear_fit(spark, data_dir))
+    assert_allclose(result.y_pred, np.expm1(linear_predictions(train, test)), rtol=1e-6, atol=1e-6)
+
+
+def test_log_scale_model_beats_the_plain_one_and_the_baseline_on_held_out_rows(spark, given_data):
+    train, test = split_last_year(saved_rows(given_data))
+    result = in_key_order(models.log_scale_linear_fit(spark, given_data))
+    rivals = linear_predictions(train, test), test.y_lag_pre_oneweek
+    assert all(msle(result.y_true, result.y_pred) < msle(test.order_demand, rival) for rival in rivals)
+
+
+def test_log_scale_predictions_stay_finite_far_outside_the_training_range(spark, given_data):
+    rows = read_saved_features(spark, given_data)
+    extreme = rows.limit(1).withColumn("n_holidays", F.explode(F.lit([-(10**12), 10**12])))
+    predicted = sorted(row.y_pred for row in fit_log_linear(rows).predict(extreme).collect())
+    assert predicted == pytest.approx([0, 2.0**63])
+
+
 def test_backtest_refits_every_fold(spark, data_dir):
     rows, result = saved_rows(data_dir), models.linear_backtest(spark, data_dir).orderBy("fold_no").collect()
     assert [fold.fold_no for fold in result] == list(range(10))

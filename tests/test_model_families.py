@@ -13,6 +13,7 @@ from tests.support import assert_same_rows, run_sql, values
 from weekcast.models import naive_bayes, svr
 from weekcast.models.clustering import add_clusters
 from weekcast.models.linear import fit_linear
+from weekcast.models.log_linear import fit_log_linear
 from weekcast.models.store import load_model, save_model
 from weekcast.models.svr import Loss, fit_linear_svr, fit_radial_svr, fit_small_svr
 from weekcast.models.training import TrainingSet, training_set
@@ -24,6 +25,7 @@ from weekcast.queries.series_sql import WEEKLY_PANEL
 
 FITS = {
     "linear": fit_linear,
+    "log_linear": lambda training: fit_log_linear(training.rows),
     "naive_bayes": naive_bayes.fit_naive_bayes,
     "linear_svr": lambda training: fit_linear_svr(training)[0],
     "radial_svr": lambda training: fit_radial_svr(training)[0],

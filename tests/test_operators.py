@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tests.made_up_tables import write_tables
 from tests.support import assert_same_rows, panel_of, run_sql, sunday, table, values
-from weekcast.operators import audit, blocks, profiling, smoothing, splits
+from weekcast.operators import audit, blocks, patterns, profiling, ranges, smoothing, splits
 from weekcast.operators.allocation import allocate, share_quantities, warehouse_weights
 from weekcast.operators.baseline import baseline_errors
 from weekcast.operators.cleaning import daily_demand, valid_lines
@@ -83,6 +83,29 @@ def test_baseline_error_of_the_worked_example(january):
     assert everything.msle == pytest.approx(12.022671)
 
 
+def test_series_are_named_by_how_often_and_how_evenly_they_sell(spark):
+    examples = {
+        "smooth": [5, 6, 5, 4],
+        "erratic": [1, 90, 1, 2],
+        "intermittent": [5, 0, -1, 5],
+        "lumpy": [1, 0, 0, 90],
+        "no_demand": [0, -3, 0, 0],
+    }
+    panel = panel_of(spark, {(name, "c"): demand for name, demand in examples.items()})
+    assert values(patterns.demand_patterns(demand_runs(panel, 0)), "pattern", "product_code") == sorted(examples)
+
+
+def test_ranges_learned_on_some_forecasts_cover_their_share_of_others(spark):
+    rows = spark.range(40_000, numPartitions=4).selectExpr(
+        "id", "id % 2 + 1 AS horizon", "1000 * exp(4 * rand(1)) AS y_pred", "y_pred * exp(horizon * randn(9)) AS y_true"
+    )
+    earlier, later = rows.where("id < 20000"), rows.where("id >= 20000")
+    covered = F.avg(F.col("y_true").between(F.col("y_low"), F.col("y_high")).cast("int")).alias("covered")
+    shares = ranges.add_ranges(later, earlier, coverage=0.9).groupBy("horizon").agg(covered)
+    assert values(shares, "covered") == pytest.approx([0.9, 0.9], abs=0.015)
+    assert ranges.add_ranges(later, earlier.limit(0)).where("y_low IS NULL AND y_high IS NULL").count() == 20_000
+
+
 def test_allocation_falls_back_from_week_to_year_to_no_warehouse(spark, january):
     quantities = share_quantities(january)
     weights = values(warehouse_weights(quantities), "weight", "product_code", "iso_week", "warehouse")

@@ -43,6 +43,8 @@ STATEMENTS = {
     series.weekly_panel: series_sql.WEEKLY_PANEL,
     series.future_horizon: series_sql.FUTURE_HORIZON,
     series.naive_baseline: series_sql.NAIVE_BASELINE,
+    series.baseline_comparison: series_sql.RULE_ERRORS,
+    series.demand_patterns: series_sql.DEMAND_PATTERNS,
     series.shipments_naive_baseline: series_sql.SHIPMENTS_NAIVE_BASELINE,
     series.aggregation_level_errors: series_sql.AGGREGATION_LEVEL_ERRORS,
     features.demand_lags: features_sql.DEMAND_LAGS,
@@ -64,6 +66,8 @@ STATEMENTS = {
     deliveries.refresh_weekly_panel: deliveries_sql.WEEKLY_PANEL_CHANGES,
     archive.forecast_accuracy: archive_sql.FORECAST_ACCURACY,
     archive.worst_forecast_series: archive_sql.WORST_FORECAST_SERIES,
+    archive.accuracy_by_demand_pattern: archive_sql.ACCURACY_BY_PATTERN,
+    archive.forecast_ranges: archive_sql.FORECAST_RANGES,
     archive.upsert_latest_forecasts: archive_sql.STANDING_FORECASTS,
     archive.history_with_forecast: archive_sql.HISTORY_WITH_FORECAST,
     archive.warehouse_weights: archive_sql.WAREHOUSE_WEIGHTS,

@@ -27,7 +27,7 @@ from weekcast.queries.inputs import read_saved_features
 
 def test_full_grids_hold_every_combination():
     sizes = Counter(candidate.family for candidate in grid_candidates())
-    assert sizes == {"naive": 3, "svm": 18, "extratr": 4, "boosted": 1, "linear": 1}
+    assert sizes == {"naive": 3, "svm": 18, "extratr": 4, "boosted": 1, "linear": 1, "log_linear": 1}
 
 
 def test_draws_are_distinct_and_follow_the_seed():

@@ -9,19 +9,28 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from weekcast.columns import IS_FUTURE
+from weekcast.models.selection import GRIDS, grid_candidates, random_candidates, trials_table
 from weekcast.models.store import save_model
+from weekcast.operators.cleaning import valid_lines
 from weekcast.operators.features import history_rows, without_copies
+from weekcast.operators.panel import weekly_demand
 from weekcast.plans.forecast import features_from_orders, forecast_by_warehouse, forecast_with_champion, run_forecast
+from weekcast.plans.incremental import DailyDemandTable, WeeklyPanelTable, upsert_forecasts
 from weekcast.plans.ingest import load_deliveries
 from weekcast.plans.scheduled import run_scheduled_forecast
-from weekcast.plans.training import score_features, train_linear
+from weekcast.plans.training import hold_competition, score_features, store_family_winners, train_linear
 from weekcast.queries.catalogue import available_queries
 from weekcast.session import build_session
 from weekcast.settings import Settings
 from weekcast.sources.feature_csv import read_feature_csv, write_feature_csv
 from weekcast.sources.orders import FILE_FORMATS, read_delivery_folder, read_orders
-from weekcast.sources.stored_table import store
-from weekcast.sources.tables import read_parquet
+from weekcast.sources.stored_table import read_stored, store
+from weekcast.sources.tables import read_parquet, stream_parquet
+from weekcast.sources.workspace import checkpoint
+from weekcast.streaming.audit import track_order_quality
+from weekcast.streaming.deliveries import ingest_deliveries
+from weekcast.streaming.demand import track_forecast_errors, track_next_week_lags, track_weekly_demand
+from weekcast.streaming.scoring import score_stream
 
 Job = Callable[[SparkSession, argparse.Namespace], DataFrame]
 
@@ -31,6 +40,8 @@ LOCATIONS = {
     "holiday-pages": "Parquet table of stored holiday pages",
     "features": "feature table",
     "folder": "folder of delivered CSV files",
+    "inbox": "folder in which Parquet files arrive",
+    "archive": "Parquet table of the forecasts of earlier runs",
     "model": "stored model",
     "work": "where the stages of each run are kept",
     "output": "where results are stored",
@@ -48,8 +59,9 @@ def warehouses(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def champion(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """Tune every model family and forecast with the winner."""
-    return forecast_with_champion(*_orders_and_pages(spark, args), args.output, settings=args.settings)
+    """Tune the model families and forecast with the winner."""
+    candidates = grid_candidates({family: GRIDS[family] for family in args.families})
+    return forecast_with_champion(*_orders_and_pages(spark, args), args.output, candidates, settings=args.settings)
 
 
 def scheduled(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -67,12 +79,19 @@ def features(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def train(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Train the linear model on a feature table, store it and show its holdout error."""
-    rows = _feature_rows(spark, args)
-    training = train_linear(history_rows(rows) if IS_FUTURE in rows.columns else rows, args.settings)
+    training = train_linear(_labelled_rows(spark, args), args.settings)
     save_model(spark, training.model, args.model)
     return training.report()
 
 
+def search(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Try random parameters on a feature table; store the trials and each family's best model."""
+    candidates = random_candidates(seed=args.seed)
+    competition = hold_competition(checkpoint(_labelled_rows(spark, args)), candidates, settings=args.settings)
+    store_family_winners(competition, args.output)
+    return store(trials_table(spark, competition.trials), f"{args.output}/trials")
+
+
 def score(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Score a feature table with a stored model."""
     return store(score_features(_feature_rows(spark, args), args.model), args.output)
@@ -83,6 +102,53 @@ def load(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return load_deliveries(read_delivery_folder(spark, args.folder), args.output).quarantine
 
 
+def update(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Merge new and corrected deliveries into the stored daily demand, and refresh the weekly panel."""
+    daily = DailyDemandTable(spark, args.output)
+    daily.start_from(valid_lines(read_orders(spark, args.orders, args.format)))
+    daily.apply(read_parquet(spark, args.order_files, "order_files"))
+    panel = WeeklyPanelTable(spark, f"{args.output}/panel", args.settings.min_history)
+    panel.refresh(weekly_demand(daily.read(), args.settings.first_year))
+    return panel.read()
+
+
+def upsert(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Fold forecast runs into the table of the newest prediction for every series and week."""
+    upsert_forecasts(read_parquet(spark, args.archive, "forecast_archive"), args.output)
+    return read_stored(spark, args.output)
+
+
+def stream_files(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Append the records of arriving deliveries exactly once, and keep a log of them."""
+    return ingest_deliveries(_arriving(spark, args, "order_files"), args.output, args.interval)
+
+
+def stream_audit(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Count the dirty and repeated ones among arriving order lines."""
+    return track_order_quality(_arriving(spark, args, "order_lines"), args.output, args.interval)
+
+
+def stream_weekly(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Keep weekly demand current as order lines arrive."""
+    return track_weekly_demand(_arriving(spark, args, "order_lines"), args.output, args.settings, args.interval)
+
+
+def stream_lags(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Keep the coming week's lags ready as order lines arrive."""
+    return track_next_week_lags(_arriving(spark, args, "order_lines"), args.output, args.settings, args.interval)
+
+
+def stream_errors(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Compare arriving order lines with the standing forecasts."""
+    archive = read_parquet(spark, args.archive, "forecast_archive")
+    return track_forecast_errors(_arriving(spark, args, "order_lines"), archive, args.output, args.interval)
+
+
+def stream_scores(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Score arriving feature rows with a stored model."""
+    return score_stream(_arriving(spark, args, "saved_features"), args.model, args.output, args.interval)
+
+
 def query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Run a ready-made query on a data folder."""
     result = available_queries()[args.name](spark, args.data)
@@ -96,22 +162,37 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="job")
 
     def add(job: Job, *locations: str, with_settings: bool = True) -> argparse.ArgumentParser:
-        command = commands.add_parser(job.__name__, help=job.__doc__, description=job.__doc__)
+        command = commands.add_parser(job.__name__.replace("_", "-"), help=job.__doc__, description=job.__doc__)
         command.set_defaults(job=job)
         for name in locations:
             command.add_argument(f"--{name}", required=True, metavar="LOCATION", help=LOCATIONS[name])
         if locations[:1] in (("orders",), ("features",)):
             command.add_argument("--format", choices=FILE_FORMATS, default="parquet", help=f"of --{locations[0]}")
+        if "inbox" in locations:
+            command.add_argument("--interval", help="keep running, such as every '5 minutes'; default: catch up once")
+            command.add_argument("--files-per-batch", type=int, metavar="N", help="default: all that have arrived")
         if with_settings:
             _add_settings(command)
         return command
 
-    for job in (forecast, warehouses, champion, features):
+    for job in (forecast, warehouses, features):
         add(job, "orders", "holiday-pages", "output")
+    command = add(champion, "orders", "holiday-pages", "output")
+    command.add_argument("--families", nargs="+", choices=GRIDS, default=list(GRIDS), help="default: all")
     add(scheduled, "orders", "order-files", "holiday-pages", "work", "output")
     add(train, "features", "model")
+    add(search, "features", "output").add_argument("--seed", type=int, default=1, help="default: %(default)s")
     add(score, "features", "model", "output", with_settings=False)
     add(load, "folder", "output", with_settings=False)
+    add(update, "orders", "order-files", "output")
+    add(upsert, "archive", "output", with_settings=False)
+
+    for job in (stream_weekly, stream_lags):
+        add(job, "inbox", "output")
+    for job in (stream_files, stream_audit):
+        add(job, "inbox", "output", with_settings=False)
+    add(stream_errors, "inbox", "archive", "output", with_settings=False)
+    add(stream_scores, "inbox", "model", "output", with_settings=False)
 
     command = add(query, with_settings=False)
     command.add_argument("name", choices=available_queries(), metavar="name", help="one of: %(choices)s")
@@ -149,3 +230,12 @@ def _orders_and_pages(spark: SparkSession, args: argparse.Namespace) -> tuple[Da
 def _feature_rows(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     rows = read_feature_csv(spark, args.features) if args.format == "csv" else spark.read.parquet(args.features)
     return without_copies(rows)
+
+
+def _labelled_rows(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    rows = _feature_rows(spark, args)
+    return history_rows(rows) if IS_FUTURE in rows.columns else rows
+
+
+def _arriving(spark: SparkSession, args: argparse.Namespace, table: str) -> DataFrame:
+    return stream_parquet(spark, args.inbox, table, args.files_per_batch)

@@ -65,14 +65,14 @@ class LinearModel(Model):
         return cls(encoding, scaling, tuple(values["weights"]), values["intercept"])
 
 
-def value_of_chosen(models: Sequence[LinearModel], choice: Column) -> Column:
-    """For each feature row, the value of the model at position ``choice``.
+def value_of_chosen(models: Sequence[LinearModel], choice: Column, features: Sequence[Column] = ()) -> Column:
+    """For each row, the value of the model at position ``choice``, from its feature columns or the given ``features``.
 
     The coefficients are one constant array, and the indicators one lookup in it, so the generated code is equally
     short for any number of models and categories.
     """
     categories = tuple(sorted({category for model in models for category in model.encoding.categories}))
-    inputs = [F.lit(1), *map(F.col, FEATURES), product_input()]
+    inputs = [F.lit(1), *(features or map(F.col, FEATURES)), product_input()]
     # No model has the term in the middle, which gives rows without an indicator a coefficient of 0 to look up.
     terms = [*FEATURES, PRODUCT_TERM, "no indicator", *(CATEGORY_PREFIX + category for category in categories)]
     coefficients = constant([model.unscaled(terms) for model in models], "array<array<double>>")[choice]

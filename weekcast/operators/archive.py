@@ -40,6 +40,11 @@ def standing_forecasts(archive: DataFrame) -> DataFrame:
     )
 
 
+def add_horizon(forecasts: DataFrame) -> DataFrame:
+    """Add ``horizon``: how many weeks ahead each forecast looked."""
+    return forecasts.withColumn(HORIZON, weeks_between(F.col(ORIGIN), F.col(WEEK)))
+
+
 def add_actuals(forecasts: DataFrame, raw: DataFrame) -> DataFrame:
     """Add ``y_true``, the series' demand that week or 0, to the forecasts up to the latest week with any order.
 
@@ -54,12 +59,16 @@ def add_actuals(forecasts: DataFrame, raw: DataFrame) -> DataFrame:
     )
 
 
+def archived_outcomes(archive: DataFrame, raw: DataFrame) -> DataFrame:
+    """Every run's forecasts for the weeks observed since, each once, with their ``horizon`` and ``y_true``."""
+    return add_actuals(add_horizon(archive.dropDuplicates([ISSUED_AT, *SERIES_WEEK, FAMILY])), raw)
+
+
 def accuracy_by_horizon(archive: DataFrame, raw: DataFrame) -> DataFrame:
     """Error measures of all archived runs, per model family and number of weeks ahead."""
-    forecasts = archive.dropDuplicates([ISSUED_AT, *SERIES_WEEK, FAMILY])
     return (
-        add_actuals(forecasts, raw)
-        .groupBy(FAMILY, weeks_between(F.col(ORIGIN), F.col(WEEK)).alias(HORIZON))
+        archived_outcomes(archive, raw)
+        .groupBy(FAMILY, HORIZON)
         .agg(
             F.count(PREDICTED).alias("n_scored"),
             F.count_if(F.col(PREDICTED).isNull()).alias("n_missing"),

@@ -1,6 +1,6 @@
 """The error every model must beat: predict that each period repeats the one before, and the first by 0.
 
-The errors come straight from runs: a period with orders and the empty ones after it. Only a run's first two periods
+Its errors come straight from runs: a period with orders and the empty ones after it. Only a run's first two periods
 can be predicted wrongly, so the zero rows of the panel are counted but never built.
 """
 
@@ -10,12 +10,25 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from weekcast.columns import CATEGORY, DAILY_KEYS, DAY, DEMAND, PRODUCT, QUANTITY, WAREHOUSE, WEEK
+from weekcast.columns import (
+    CATEGORY,
+    DAILY_KEYS,
+    DAY,
+    DEMAND,
+    LAG_ONE_WEEK,
+    LAG_YEAR,
+    PRODUCT,
+    QUANTITY,
+    WAREHOUSE,
+    WEEK,
+)
 from weekcast.functions.calendar import period_number, weeks_between
-from weekcast.functions.metrics import log_demand, log_error
+from weekcast.functions.metrics import error_measures, log_demand, log_error
 from weekcast.operators.cleaning import between_days
+from weekcast.operators.features import add_demand_lags
 from weekcast.operators.panel import LAST_WEEK, RUN_LENGTH, latest_in, series_window
-from weekcast.settings import DEFAULTS
+from weekcast.operators.smoothing import TRAILING_MEAN, add_ewma, add_trailing_mean
+from weekcast.settings import DEFAULTS, Settings
 
 ENTITIES = {"product_warehouse": (PRODUCT, WAREHOUSE), "product": (PRODUCT,), "category": (CATEGORY,)}
 GRAINS = ("day", "week", "month")
@@ -39,6 +52,36 @@ def baseline_summary(runs: DataFrame) -> DataFrame:
     return _with_previous_week(runs).agg(F.count_distinct(PRODUCT).alias("n_products"), *errors)
 
 
+def compare_rules(panel: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """Holdout errors of five forecasts that need no training, from one pass. A rule without enough history gives 0.
+
+    The last-week baseline is not always the hardest to beat: where demand is sparse, a mean or plain zero may be.
+    """
+    rules = {
+        "zero": F.lit(0.0),
+        "last_week": F.col(LAG_ONE_WEEK),
+        "last_year": F.col(LAG_YEAR),
+        "trailing_mean": F.col(TRAILING_MEAN),
+        "ewma": F.lag("ewma").over(series_window()),
+    }
+    # All series end on the same week, so a row is in the holdout if its series ends soon enough after it.
+    in_holdout = F.lead(WEEK, settings.holdout_days // 7 + 1).over(series_window()).isNull()
+
+    def errors_of(rule: str) -> Column:
+        measures = error_measures(F.col(DEMAND), F.coalesce(rule, F.lit(0.0)))
+        return F.struct(F.lit(rule).alias("rule"), F.count("*").alias("n_rows"), *measures)
+
+    return (
+        add_ewma(panel, settings.trend_weeks)
+        .transform(add_demand_lags, settings.season_weeks)
+        .transform(add_trailing_mean, settings.trend_weeks)
+        .withColumns({**rules, "in_holdout": in_holdout})
+        .where("in_holdout")
+        .agg(F.array(*map(errors_of, rules)).alias("rules"))
+        .select(F.inline("rules"))
+    )
+
+
 def errors_by_level(lines: DataFrame, first_year: int = DEFAULTS.first_year) -> DataFrame:
     """How sparse (``zero_share``) and how predictable (``msle``) demand is for each entity at each grain.
 

@@ -41,7 +41,7 @@ def only_deliveries(deliveries: DataFrame, wanted: DataFrame) -> DataFrame:
     The others are usually far fewer, so it is their ids that meet the files. While a count shows that these can be
     broadcast, no file text is shuffled.
     """
-    unwanted = deliveries.select(FILE_ID).join(wanted, FILE_ID, "left_anti")
+    unwanted = deliveries.select(FILE_ID).join(wanted.select(FILE_ID), FILE_ID, "left_anti")
     return deliveries.join(lookup_table(unwanted, MAX_BROADCAST_IDS), FILE_ID, "left_anti")
 
 

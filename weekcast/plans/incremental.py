@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from weekcast.columns import DAILY_KEYS, DAY, DEMAND, N_LINES, QUANTITY, SERIES_WEEK, WEEK
 from weekcast.operators.archive import standing_forecasts
 from weekcast.operators.cleaning import as_demand, daily_demand
-from weekcast.operators.deliveries import FILE_ID, FILE_NAME, arrival, last_arrivals, parse_deliveries
+from weekcast.operators.deliveries import FILE_ID, FILE_NAME, arrival, last_arrivals, only_deliveries, parse_deliveries
 from weekcast.operators.panel import NEW_DEMAND, demand_runs, fill_weeks, panel_changes
 from weekcast.settings import DEFAULTS
 from weekcast.sources.stored_table import StoredTable, by_month
@@ -89,6 +89,13 @@ class WeeklyPanelTable:
         """Write the panel of the given weekly demand."""
         self._table.replace(self._panel_of(weekly))
 
+    def refresh(self, weekly: DataFrame) -> None:
+        """Make the stored panel that of the given weekly demand, rewriting only the months that differ."""
+        if self._table.exists():
+            self.apply(self.changes_for(weekly))
+        else:
+            self.rebuild(weekly)
+
     def changes_for(self, weekly: DataFrame) -> DataFrame:
         """What has to change for the stored panel to become that of the given weekly demand."""
         return checkpoint(panel_changes(self.read(), self._panel_of(weekly)))
@@ -117,7 +124,7 @@ def upsert_forecasts(runs: DataFrame, location: str) -> None:
 
 def _with_demand(receipts: DataFrame, deliveries: DataFrame) -> DataFrame:
     """The receipts, followed by the daily demand in each of their deliveries."""
-    records = parse_deliveries(deliveries.join(receipts, FILE_ID, "left_semi"))
+    records = parse_deliveries(only_deliveries(deliveries, receipts))
     return receipts.unionByName(daily_demand(as_demand(records, FILE_ID), FILE_ID), allowMissingColumns=True)
 
 

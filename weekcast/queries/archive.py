@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from weekcast.operators import allocation, archive
+from weekcast.columns import HORIZON, PREDICTED, SERIES_WEEK
+from weekcast.operators import allocation, archive, patterns, ranges
 from weekcast.plans.incremental import in_time_slices, upsert_forecasts
 from weekcast.queries.inputs import read_lines, read_raw, read_runs
 from weekcast.settings import DEFAULTS
@@ -21,6 +22,20 @@ def worst_forecast_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return archive.worst_series(read_table(spark, data_dir, "forecast_archive"), read_raw(spark, data_dir))
 
 
+def accuracy_by_demand_pattern(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The errors of the standing forecasts for smooth, erratic, intermittent and lumpy series."""
+    standing = archive.standing_forecasts(read_table(spark, data_dir, "forecast_archive"))
+    outcomes = archive.add_actuals(standing, read_raw(spark, data_dir))
+    return patterns.accuracy_by_pattern(outcomes, patterns.demand_patterns(read_runs(spark, data_dir, min_history=0)))
+
+
+def forecast_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each standing forecast with the range in which demand fell for 80% of past forecasts of its horizon."""
+    runs = read_table(spark, data_dir, "forecast_archive")
+    standing = archive.add_horizon(archive.standing_forecasts(runs)).select(*SERIES_WEEK, HORIZON, PREDICTED)
+    return ranges.add_ranges(standing, archive.archived_outcomes(runs, read_raw(spark, data_dir)))
+
+
 def upsert_latest_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest prediction for every series and week, after upserting the archived runs in three batches."""
     location = work_folder(spark, "standing-forecasts")

@@ -1,9 +1,10 @@
 """DuckDB statements of the queries on stored forecasts and warehouse shares."""
 
-from weekcast.queries.inputs_sql import msle_of, statement
+from weekcast.queries.inputs_sql import error_measures_of, msle_of, statement
 
 _SERIES_WEEK = "product_code, product_category, week_end"
 _OBSERVED = "week_end <= (SELECT max(week_end) FROM valid_lines)"
+_HORIZON = "((week_end - origin_week) // 7)::INT AS horizon"
 
 _WEEK_SHARES = """
     SELECT *, quantity / nullif(sum(quantity) OVER (PARTITION BY product_code, iso_week), 0) AS weight
@@ -33,7 +34,7 @@ _ALLOCATION = {
 FORECAST_ACCURACY = statement(
     f"""
     SELECT *, sqrt(msle) AS rmsle FROM (
-        SELECT model_family, ((week_end - origin_week) // 7)::INT AS horizon,
+        SELECT model_family, {_HORIZON},
             count(y_pred) AS n_scored, count(*) - count(y_pred) AS n_missing,
             {msle_of("y_true", "y_pred")} FILTER (y_pred IS NOT NULL) AS msle,
             avg(abs(miss)) AS mae, sqrt(avg(miss * miss)) AS rmse, avg(miss) AS bias
@@ -55,6 +56,28 @@ WORST_FORECAST_SERIES = statement(
         FROM standing_rows LEFT JOIN actual_rows USING ({_SERIES_WEEK}) WHERE {_OBSERVED} GROUP BY ALL""",
 )
 
+ACCURACY_BY_PATTERN = statement(f"""
+    SELECT coalesce(p.pattern, 'no_demand') AS pattern, count(*) AS n_scored, {error_measures_of("y_true", "y_pred")}
+    FROM standing_rows
+        LEFT JOIN actual_rows USING ({_SERIES_WEEK})
+        LEFT JOIN named_patterns p USING (product_code, product_category)
+    WHERE {_OBSERVED} GROUP BY 1""")
+
+FORECAST_RANGES = statement(
+    f"""
+    SELECT {_SERIES_WEEK}, horizon, y_pred,
+        CASE WHEN low IS NOT NULL THEN greatest((1 + y_pred) * exp(low) - 1, 0) END AS y_low,
+        CASE WHEN high IS NOT NULL THEN greatest((1 + y_pred) * exp(high) - 1, 0) END AS y_high
+    FROM (SELECT *, {_HORIZON} FROM standing_rows) LEFT JOIN spreads USING (horizon)""",
+    surprises=f"""
+        SELECT {_HORIZON}, round(ln(1 + greatest(y_true, 0)) - ln(1 + greatest(y_pred, 0)), 2) AS surprise
+        FROM (SELECT DISTINCT * FROM forecast_archive) LEFT JOIN actual_rows USING ({_SERIES_WEEK})
+        WHERE y_pred IS NOT NULL AND {_OBSERVED}""",
+    spreads="""
+        SELECT horizon, quantile_cont(surprise, 0.1) AS low, quantile_cont(surprise, 0.9) AS high
+        FROM surprises GROUP BY horizon""",
+)
+
 STANDING_FORECASTS = statement("SELECT * FROM standing_rows")
 
 HISTORY_WITH_FORECAST = statement("""

@@ -8,6 +8,7 @@ from weekcast.columns import DEMAND, SERIES_WEEK
 from weekcast.operators.cleaning import daily_demand, valid_lines
 from weekcast.operators.features import without_copies
 from weekcast.operators.panel import demand_runs, fill_weeks, weekly_demand
+from weekcast.settings import DEFAULTS
 from weekcast.sources.tables import read_table
 
 
@@ -26,9 +27,9 @@ def read_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily_demand(read_lines(spark, data_dir))
 
 
-def read_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_runs(spark: SparkSession, data_dir: str, min_history: int = DEFAULTS.min_history) -> DataFrame:
     """The weekly panel in its compact form."""
-    return demand_runs(weekly_demand(read_lines(spark, data_dir)))
+    return demand_runs(weekly_demand(read_lines(spark, data_dir)), min_history)
 
 
 def read_panel(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -29,6 +29,13 @@ def msle_of(actual: str, predicted: str) -> str:
     return f"avg(pow(ln(1 + greatest({actual}, 0)::DOUBLE) - ln(1 + greatest({predicted}, 0)::DOUBLE), 2))"
 
 
+def error_measures_of(actual: str, predicted: str) -> str:
+    """SQL for the five error measures. Negative and null values count as 0."""
+    msle, miss = msle_of(actual, predicted), f"(greatest({predicted}, 0)::DOUBLE - greatest({actual}, 0))"
+    return f"""{msle} AS msle, sqrt({msle}) AS rmsle,
+        avg(abs({miss})) AS mae, sqrt(avg(pow({miss}, 2))) AS rmse, avg({miss}) AS bias"""
+
+
 def _cell_text(position: int) -> str:
     text = rf"regexp_replace(cells[{position}], '<[^>]*>|\n', '', 'g')"
     for entity, code in (("&lt;", 60), ("&gt;", 62), ("&#39;", 39), ("&nbsp;", 160), ("&amp;", 38)):
@@ -90,6 +97,18 @@ SUBQUERIES = {
         FROM valid_lines GROUP BY ALL""",
     "weekly_rows": _weekly_of("valid_lines"),
     "panel_rows": _panel_of("weekly_rows"),
+    "pattern_rows": """
+        SELECT product_code, product_category,
+            ((SELECT max(week_end) FROM weekly_rows) - min(week_end)) // 7 + 1 AS n_weeks,
+            count(size) AS n_demand_weeks, round(var_pop(size) / pow(avg(size), 2), 9) AS size_variation
+        FROM (SELECT *, CASE WHEN order_demand > 0 THEN order_demand END AS size FROM weekly_rows)
+        GROUP BY product_code, product_category""",
+    "named_patterns": """
+        SELECT *, n_weeks / nullif(n_demand_weeks, 0) AS mean_interval,
+            CASE WHEN n_demand_weeks = 0 THEN 'no_demand'
+                WHEN mean_interval < 1.32 THEN if(size_variation < 0.49, 'smooth', 'erratic')
+                ELSE if(size_variation < 0.49, 'intermittent', 'lumpy') END AS pattern
+        FROM pattern_rows""",
     "product_week_stats": f"""
         SELECT product_code, week_end, median(quantity::DOUBLE) AS middle, {CLIPPED_MIN} AS low, {CLIPPED_MAX} AS high
         FROM daily_rows GROUP BY ALL""",

@@ -11,6 +11,7 @@ from weekcast.models.clustering import CLUSTER
 from weekcast.models.diagnostics import ablation
 from weekcast.models.evaluation import backtest_linear, outcomes
 from weekcast.models.linear import fit_linear
+from weekcast.models.log_linear import fit_log_linear
 from weekcast.models.naive_bayes import fit_naive_bayes
 from weekcast.models.selection import random_candidates, trials_table
 from weekcast.models.store import save_model
@@ -54,6 +55,12 @@ def feature_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
     return ablation(training_set(train), test)
 
 
+def log_scale_linear_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predictions of the linear model fitted to ``ln(1 + demand)``, the scale that its error is measured on."""
+    train, test = train_test_split(read_saved_features(spark, data_dir))
+    return outcomes(fit_log_linear(train).predict(test))
+
+
 def gaussian_nb_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predictions of Gaussian naive Bayes, for which every demand value is a class."""
     return _fit_and_score(spark, data_dir, fit_naive_bayes)

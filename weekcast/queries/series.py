@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from weekcast.columns import IS_FUTURE
 from weekcast.models.clustering import add_clusters, month_profiles
-from weekcast.operators import baseline, panel
+from weekcast.operators import baseline, panel, patterns
 from weekcast.operators.legacy import legacy_weekly_demand
 from weekcast.queries.inputs import read_lines, read_panel, read_runs
 from weekcast.sources.shipments import daily_shipments
@@ -38,8 +38,13 @@ def naive_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     return baseline.baseline_errors(read_runs(spark, data_dir))
 
 
+def baseline_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The holdout errors of five simple forecasting rules, the best of which a model has to beat."""
+    return baseline.compare_rules(read_panel(spark, data_dir))
+
+
 def shipments_naive_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same panel and baseline on shipment records, whose series are very sparse."""
+    """The weekly panel and the last-week baseline on shipment records, whose series are very sparse."""
     daily = daily_shipments(read_table(spark, data_dir, "lineitem"), read_table(spark, data_dir, "part"))
     return baseline.baseline_summary(panel.demand_runs(panel.weekly_demand(daily, FIRST_SHIPMENT_YEAR)))
 
@@ -49,6 +54,11 @@ def aggregation_level_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     return baseline.errors_by_level(read_lines(spark, data_dir))
 
 
+def demand_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each series, however short, sells smoothly, erratically, intermittently or in lumps."""
+    return patterns.demand_patterns(read_runs(spark, data_dir, min_history=0))
+
+
 def seasonal_product_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Products in four clusters, by how their demand spreads over the months of the year."""
     return add_clusters(month_profiles(read_panel(spark, data_dir)), "month_profile")

@@ -1,6 +1,6 @@
 """DuckDB statements of the queries on weekly series."""
 
-from weekcast.queries.inputs_sql import SERIES_ORDER, msle_of, statement, week_of
+from weekcast.queries.inputs_sql import SERIES_ORDER, error_measures_of, msle_of, statement, week_of
 
 WEEKLY_DEMAND = statement("SELECT * FROM weekly_rows")
 
@@ -33,6 +33,31 @@ NAIVE_BASELINE = statement(
         FROM panel_rows""",
 )
 
+_RULES = {
+    "zero": "0",
+    "last_week": "sum(demand) FILTER (weeks_back = 1)",
+    "last_year": "sum(demand) FILTER (weeks_back = 52)",
+    "trailing_mean": "CASE WHEN max(weeks_back) >= 7 THEN avg(demand) FILTER (weeks_back BETWEEN 1 AND 7) END",
+    "ewma": "sum(demand * weight) / sum(weight)",
+}
+
+RULE_ERRORS = statement(
+    " UNION ALL ".join(
+        f"SELECT '{rule}' AS rule, count(*) AS n_rows, {error_measures_of('actual', rule)} FROM predicted"
+        for rule in _RULES
+    ),
+    looking_back="""
+        SELECT product_code, product_category, p.week_end, p.order_demand AS actual, earlier.order_demand AS demand,
+            (p.week_end - earlier.week_end) // 7 AS weeks_back, pow(0.75, nullif(weeks_back, 0)) AS weight
+        FROM panel_rows p JOIN panel_rows earlier USING (product_code, product_category)
+        WHERE p.week_end >= (SELECT max(week_end) - 365 FROM panel_rows) AND earlier.week_end <= p.week_end""",
+    predicted=f"""
+        SELECT actual, {", ".join(f"{value} AS {rule}" for rule, value in _RULES.items())}
+        FROM looking_back GROUP BY product_code, product_category, week_end, actual""",
+)
+
+DEMAND_PATTERNS = statement("SELECT * FROM named_patterns")
+
 SHIPMENTS_NAIVE_BASELINE = statement(
     f"""
     SELECT count(DISTINCT product) AS n_products, count(*) AS n_rows, {msle_of("demand", "previous")} AS msle

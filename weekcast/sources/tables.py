@@ -52,12 +52,17 @@ def require_columns(found: Collection[str], required: Iterable[str], location: s
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
-    """Read a table as a stream of the Parquet files that arrive in it."""
+    """Read a table of a data folder as a stream of the Parquet files that arrive in it."""
+    # A file stream refuses a plain path to a single file, but accepts a pattern that matches only that path.
+    return stream_parquet(spark, table_path(data_dir, f"{{{name}}}"), name, files_per_batch)
+
+
+def stream_parquet(spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None) -> DataFrame:
+    """Read the Parquet files that arrive in any folder as a stream of the named table."""
     reader = spark.readStream.schema(SCHEMAS[name])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    # A file stream refuses a plain path to a single file, but accepts a pattern that matches only that path.
-    return reader.parquet(table_path(data_dir, f"{{{name}}}"))
+    return reader.parquet(folder)
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
