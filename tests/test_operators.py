@@ -160,14 +160,15 @@ def test_trends_of_two_short_series(spark):
     assert legacy == pytest.approx([16, 22.714286, None, 6.428571, 10.571429])
 
 
-@pytest.mark.parametrize("n_products", [4, 60])
-def test_mean_across_a_category_is_the_same_wherever_it_is_cut(spark, unmerged_partitions, n_products):
+@pytest.mark.parametrize(("n_products", "longest"), [(4, 5), (60, 5), (60, 20)])
+def test_mean_across_a_category_is_the_same_wherever_it_is_cut(spark, unmerged_partitions, n_products, longest):
     rng = random.Random(n_products)
-    demand = {(f"p{n}", c): rng.choices(range(100), k=rng.randint(1, 5)) for n in range(n_products) for c in "ab"}
+    series = [(f"p{n}", category) for n in range(n_products) for category in "ab"]
+    demand = {key: rng.choices(range(100), k=rng.randint(1, longest)) for key in series}
     panel = panel_of(spark, demand)
     expected = panel.toPandas().sort_values(list(IN_ORDER))
     rolling = expected.groupby("product_category").order_demand.rolling(7, center=True).mean().droplevel(0)
-    result = smoothing.add_centred_mean_across_category(panel, IN_ORDER)
+    result = smoothing.add_centred_mean_across_category(panel)
     assert_same_rows(result.fillna(-1.0), expected.assign(sma_centred=rolling.fillna(-1.0)))
 
 

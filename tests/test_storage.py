@@ -1,12 +1,15 @@
 """Stored tables, the shared work folder, and the tables that are kept up to date batch by batch."""
 
+import random
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 
-from tests.support import assert_same_rows, panel_of, run_sql, values
+from tests.support import assert_same_rows, panel_of, run_sql, sunday, values
+from weekcast.operators.changes import panel_changes, panel_growth
+from weekcast.operators.panel import add_weekly_demand, demand_runs, fill_weeks
 from weekcast.plans.incremental import DailyDemandTable, WeeklyPanelTable, in_time_slices, upsert_forecasts
 from weekcast.queries.archive_sql import STANDING_FORECASTS
 from weekcast.queries.deliveries_sql import DAILY_DEMAND_WITH_DELIVERIES
@@ -133,6 +136,21 @@ def test_panel_changes_insert_update_and_delete_and_can_be_applied_twice(spark,
     assert table.changes_for(wanted).isEmpty()
 
 
+@pytest.mark.parametrize(("n_earlier", "n_added"), [(120, 60), (120, 3), (0, 60), (120, 0)])
+def test_the_growth_of_a_panel_equals_the_difference_of_whole_panels(spark, n_earlier, n_added):
+    rng = random.Random(n_added)
+
+    def weekly(n_rows: int, n_weeks: int):
+        keys = {(f"p{rng.randrange(50)}", rng.choice("aab"), sunday(rng.randrange(n_weeks))) for _ in range(n_rows)}
+        demand = [(*key, rng.choice([0, 1, -1, 7]), 1) for key in sorted(keys)]
+        schema = "product_code string, product_category string, week_end date, order_demand bigint, n_lines bigint"
+        return small_table(spark, demand, schema)
+
+    earlier, added = weekly(n_earlier, 20), weekly(n_added, 24)
+    old, new = (fill_weeks(demand_runs(side, 12)) for side in (earlier, add_weekly_demand(earlier, added)))
+    assert_same_rows(panel_growth(earlier, added, min_history=12), panel_changes(old, new))
+
+
 def test_older_replayed_or_stopped_runs_never_displace_newer_forecasts(spark, awkward_data, tmp_path, stop_at_commit):
     early, middle, late = in_time_slices(read_table(spark, awkward_data, "forecast_archive"), "issued_at", 3)
     upsert_forecasts(late, str(tmp_path))

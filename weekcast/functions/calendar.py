@@ -26,6 +26,12 @@ def add_weeks(day: Column, weeks: Column | int) -> Column:
     return F.date_add(day, weeks * 7)
 
 
+def weeks_from(first: Column, last: Column) -> Column:
+    """The array of Sundays from one to another, both included; null if the last is before the first."""
+    steps = F.when(first <= last, F.sequence(F.lit(0), weeks_between(first, last)))
+    return F.transform(steps, lambda step: add_weeks(first, step))
+
+
 def iso_year(day: Column) -> Column:
     """The year that the day's ISO week belongs to."""
     return F.extract(F.lit("YEAROFWEEK"), day)

@@ -21,16 +21,19 @@ from weekcast.columns import (
     RAW_QUANTITY,
     WAREHOUSE,
 )
+from weekcast.functions.expressions import computed_once
 from weekcast.functions.parsing import is_parenthesised, parse_day, parse_quantity
 from weekcast.operators.blocks import add_running_total
 from weekcast.operators.cleaning import has_keys, is_valid, parse_lines
 from weekcast.sources.tables import small_table
+from weekcast.sources.workspace import lookup_table
 
 HOT_KEY_LINES = 20_000
-MAX_HOT_KEYS = 1000
 COPIES_PER_CHUNK = 100_000
 SAMPLE_BUCKETS = 1024
 
+_KEY = "key_hash"
+
 
 def lines_without_day(raw: DataFrame) -> DataFrame:
     """The lines that cannot be placed in time, with ``reason``: the date is ``missing`` or ``unreadable``."""
@@ -47,23 +50,16 @@ def parenthesised_lines(raw: DataFrame) -> DataFrame:
 def duplicate_lines(raw: DataFrame, hot_lines: int = HOT_KEY_LINES) -> DataFrame:
     """Every line beyond the first of its product, warehouse, category and day, numbered by ``copy_no``.
 
-    Lines are numbered in the order of their raw quantity, nulls first. Identical lines are counted before they are
-    shuffled, and a key with about ``hot_lines`` lines or more is numbered by many tasks.
+    Lines are numbered in the order of their raw quantity, nulls first. For most keys that is one window. A key with
+    about ``hot_lines`` lines or more is numbered by many tasks, after its identical lines have been counted.
     """
-    lines = raw.withColumn(DAY, parse_day(F.col(RAW_DATE)))
-    counted = lines.groupBy(*DAILY_KEYS, RAW_QUANTITY).count()
-    key = F.xxhash64(*DAILY_KEYS)
-    hot_keys = _hot_keys(lines, key, hot_lines)
-
-    in_key = Window.partitionBy(DAY, *LINE_KEYS).orderBy(RAW_QUANTITY).rowsBetween(Window.unboundedPreceding, 0)
-    ranges = counted.where(~key.isin(hot_keys)).withColumn("last_no", F.sum("count").over(in_key))
-    if hot_keys:
-        hot = counted.where(key.isin(hot_keys))
-        ranges = ranges.unionByName(add_running_total(hot, DAILY_KEYS, RAW_QUANTITY, "count", "last_no"))
-
-    last_no = F.col("last_no")
-    first_no = F.greatest(last_no - F.col("count") + 1, F.lit(2))
-    return number_copies(ranges.where(last_no >= 2), first_no, last_no).select(*DAILY_KEYS, "copy_no", RAW_QUANTITY)
+    lines, hot_keys = _with_daily_key(raw), lookup_table(_hot_keys(raw, hot_lines))
+    if hot_keys.isEmpty():
+        numbered = _number_in_one_task(lines)
+    else:
+        ordinary, hot = (lines.join(hot_keys, _KEY, how) for how in ("left_anti", "left_semi"))
+        numbered = _number_in_one_task(ordinary).unionByName(_number_in_many_tasks(hot), allowMissingColumns=True)
+    return numbered.where(F.col("copy_no") >= 2).select(*DAILY_KEYS, "copy_no", RAW_QUANTITY)
 
 
 def number_copies(rows: DataFrame, first: Column, last: Column, chunk: int = COPIES_PER_CHUNK) -> DataFrame:
@@ -160,14 +156,26 @@ def sample_lines(raw: DataFrame, size: int = 1, seed: int = 0) -> DataFrame:
     )
 
 
-def _hot_keys(lines: DataFrame, key: Column, hot_lines: int) -> list[int]:
-    """The largest of the keys with about ``hot_lines`` lines or more.
+def _with_daily_key(raw: DataFrame) -> DataFrame:
+    return raw.select("*", computed_once({DAY: parse_day(F.col(RAW_DATE))})).withColumn(_KEY, F.xxhash64(*DAILY_KEYS))
 
-    This is an estimate that only decides how the work is divided; no result depends on it.
-    """
+
+def _hot_keys(raw: DataFrame, hot_lines: int) -> DataFrame:
+    """The keys with about ``hot_lines`` lines or more. This estimate only divides the work; no result depends on it."""
     fraction = min(20 / hot_lines, 1.0)
-    sizes = lines.sample(fraction, seed=0).groupBy(key).count().where(F.col("count") >= fraction * hot_lines)
-    return [row[0] for row in sizes.orderBy(F.desc("count")).take(MAX_HOT_KEYS)]
+    sizes = _with_daily_key(raw.sample(fraction, seed=0)).groupBy(_KEY).count()
+    return sizes.where(F.col("count") >= fraction * hot_lines).select(_KEY)
+
+
+def _number_in_one_task(lines: DataFrame) -> DataFrame:
+    in_key = Window.partitionBy(_KEY, *DAILY_KEYS).orderBy(RAW_QUANTITY)
+    return lines.withColumn("copy_no", F.row_number().over(in_key).cast("long"))
+
+
+def _number_in_many_tasks(lines: DataFrame) -> DataFrame:
+    counted = lines.groupBy(*DAILY_KEYS, RAW_QUANTITY).count()
+    ranges = add_running_total(counted, DAILY_KEYS, RAW_QUANTITY, "count", "last_no")
+    return number_copies(ranges, F.col("last_no") - F.col("count") + 1, F.col("last_no"))
 
 
 def _draws_per_bucket(pooled: DataFrame, size: int, seed: int) -> DataFrame:

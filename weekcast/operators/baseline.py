@@ -4,6 +4,7 @@ Its errors come straight from runs: a period with orders and the empty ones afte
 can be predicted wrongly, so the zero rows of the panel are counted but never built.
 """
 
+from collections.abc import Sequence
 from datetime import date
 from functools import reduce
 
@@ -85,38 +86,55 @@ def compare_rules(panel: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
 def errors_by_level(lines: DataFrame, first_year: int = DEFAULTS.first_year) -> DataFrame:
     """How sparse (``zero_share``) and how predictable (``msle``) demand is for each entity at each grain.
 
-    Each entity value runs from its first period to the latest period overall. All levels come from one scan, and the
-    three grains are windows over the same daily rows.
+    Each entity value runs from its first period to the latest period overall. All levels come from one scan, and one
+    sort of an entity's daily rows serves its three grains.
     """
     daily = between_days(lines, start=date(first_year, 1, 1)).groupBy(*DAILY_KEYS).agg(F.sum(QUANTITY).alias(DEMAND))
-    last_day = latest_in(daily, DAY)
-    # Periods count up to 0, the latest one, so every series ends just before period 1.
-    periods = {grain: period_number(F.col(DAY), grain) - period_number(F.col("last_day"), grain) for grain in GRAINS}
+    per_category = daily.groupBy(CATEGORY, DAY).agg(F.sum(DEMAND).alias(DEMAND))
+    last_day = latest_in(per_category, DAY)
 
     def errors_of(entity: str) -> DataFrame:
-        keys = ENTITIES[entity]
-        days = daily.groupBy(*keys, DAY).agg(F.sum(DEMAND).alias(DEMAND)).withColumn("last_day", last_day)
-        runs = days.withColumns(periods).select(*(_run_of_period(keys, F.col(grain)).alias(grain) for grain in GRAINS))
-        per_grain = F.array(*(F.struct(F.lit(grain).alias("grain"), *_describe_runs(F.col(grain))) for grain in GRAINS))
-        return runs.agg(per_grain.alias("grains")).select(F.lit(entity).alias("entity"), F.inline("grains"))
+        # A product has few rows a day as it is; a category would have as many as it has products.
+        days = daily if PRODUCT in ENTITIES[entity] else per_category
+        runs = _add_runs_of_grains(days.withColumn("last_day", last_day), ENTITIES[entity])
+        described = runs.agg(F.array(*map(_describe_runs, GRAINS)).alias("grains"))
+        return described.select(F.lit(entity).alias("entity"), F.inline("grains"))
 
     return reduce(DataFrame.union, map(errors_of, ENTITIES))
 
 
-def _run_of_period(keys: tuple[str, ...], period: Column) -> Column:
-    """On the last order day of a period, the run that the period starts. On its other days, a run of length 0."""
-    in_order = Window.partitionBy(*keys).orderBy(period)
-    return F.struct(
-        F.sum(DEMAND).over(in_order.rangeBetween(0, 0)).alias("demand"),
-        F.coalesce(F.sum(DEMAND).over(in_order.rangeBetween(-1, -1)), F.lit(0)).alias("previous"),
-        (F.lead(period, default=1).over(in_order) - period).alias("length"),
+def _add_runs_of_grains(days: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """On a period's last row, add the length, demand and previous demand of its run. Its other rows get length 0."""
+    # Spark sorts fastest on the leading bytes of the first key, and product codes all start alike.
+    in_order = Window.partitionBy("key_hash", *keys).orderBy(DAY)
+    so_far = F.col("so_far")
+
+    def on_run_before(value: Column) -> Column:
+        earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+        return F.coalesce(F.last(value, ignorenulls=True).over(earlier), F.lit(0))
+
+    lengths, demands, previous = {}, {}, {}
+    for grain in GRAINS:
+        this, following, last = (period_number(F.col(day), grain) for day in (DAY, "next_day", "last_day"))
+        length, demand = F.col(f"{grain}_length"), F.col(f"{grain}_demand")
+        lengths[f"{grain}_length"] = F.coalesce(following, last + 1) - this
+        demands[f"{grain}_demand"] = so_far - on_run_before(F.when(length > 0, so_far))
+        previous[f"{grain}_previous"] = on_run_before(F.when(length == 1, demand).when(length > 1, 0))
+    running_total = F.sum(DEMAND).over(in_order.rowsBetween(Window.unboundedPreceding, 0))
+    return (
+        days.withColumn("key_hash", F.hash(*keys))
+        .withColumns({"so_far": running_total, "next_day": F.lead(DAY).over(in_order)})
+        .withColumns(lengths)
+        .withColumns(demands)
+        .withColumns(previous)
     )
 
 
-def _describe_runs(run: Column) -> list[Column]:
-    n_rows, msle = _error_of_runs(run["demand"], run["previous"], run["length"], skip=F.lit(0))
-    n_periods, with_demand = F.sum(run["length"]), F.count_if((run["length"] > 0) & (run["demand"] != 0))
-    return [n_rows, F.try_divide(n_periods - with_demand, n_periods).alias("zero_share"), msle]
+def _describe_runs(grain: str) -> Column:
+    demand, previous, length = (F.col(f"{grain}_{part}") for part in ("demand", "previous", "length"))
+    n_rows, msle = _error_of_runs(demand, previous, length, skip=F.lit(0))
+    zero_share = F.try_divide(F.sum(length) - F.count_if((length > 0) & (demand != 0)), F.sum(length))
+    return F.struct(F.lit(grain).alias("grain"), n_rows, zero_share.alias("zero_share"), msle)
 
 
 def _with_previous_week(runs: DataFrame) -> DataFrame:

@@ -54,7 +54,7 @@ def legacy_weekly_demand(lines: DataFrame, first_year: int = DEFAULTS.first_year
 
 def legacy_category_trend(panel: DataFrame, size: int = DEFAULTS.trend_weeks, by: str = WEEK) -> DataFrame:
     """The category trend from a centred mean over the category's rows in the order of product and week."""
-    smoothed = add_centred_mean_across_category(panel, (PRODUCT, WEEK), size)
+    smoothed = add_centred_mean_across_category(panel, size)
     return category_trend(smoothed, CENTRED_MEAN, by=(by,)).select(CATEGORY, by, TREND)
 
 

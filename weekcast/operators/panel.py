@@ -11,14 +11,13 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from weekcast.columns import DAY, DEMAND, HORIZON, IS_FUTURE, N_LINES, PRODUCT, QUANTITY, SERIES, SERIES_WEEK, WEEK
-from weekcast.functions.calendar import add_weeks, week_end, weeks_between
+from weekcast.functions.calendar import add_weeks, week_end, weeks_between, weeks_from
 from weekcast.operators.cleaning import between_days
-from weekcast.settings import DEFAULTS
+from weekcast.settings import DEFAULTS, Settings
+from weekcast.sources.workspace import checkpoint
 
 RUN_LENGTH = "run_length"
 LAST_WEEK = "last_week"
-OLD_DEMAND = "old_demand"
-NEW_DEMAND = "new_demand"
 
 
 def series_window() -> WindowSpec:
@@ -92,9 +91,16 @@ def fill_weeks(runs: DataFrame, future_weeks: int = 0, carry: Sequence[str] = ()
     )
 
 
-def weekly_totals(panel: DataFrame) -> DataFrame:
-    """One row per week of a panel, with the demand of all its series."""
-    return panel.groupBy(WEEK).agg(F.sum(DEMAND).alias(DEMAND))
+def panel_weeks(lines: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """One row for each week of the panel of these lines. Only the first and last week of each series are shuffled."""
+    spans = checkpoint(
+        between_days(lines, start=date(settings.first_year, 1, 1))
+        .groupBy(*SERIES)
+        .agg(week_end(F.min(DAY)).alias(WEEK), week_end(F.max(DAY)).alias(LAST_WEEK))
+    )
+    kept = demand_runs(spans, settings.min_history, last_week=spans.agg(F.max(LAST_WEEK)).scalar())
+    bounds = kept.agg(F.min(WEEK).alias(WEEK), F.max(LAST_WEEK).alias(LAST_WEEK))
+    return bounds.select(F.explode(weeks_from(F.col(WEEK), F.col(LAST_WEEK))).alias(WEEK))
 
 
 def future_horizon(runs: DataFrame, horizon_weeks: int = DEFAULTS.horizon_weeks) -> DataFrame:
@@ -113,17 +119,5 @@ def future_horizon(runs: DataFrame, horizon_weeks: int = DEFAULTS.horizon_weeks)
     )
 
 
-def panel_changes(old: DataFrame, new: DataFrame) -> DataFrame:
-    """The rows in which two panels differ, with both demands and ``change_kind``: insert, update or delete."""
-    before, after = F.col(OLD_DEMAND), F.col(NEW_DEMAND)
-    kind = F.when(before.isNull(), "insert").when(after.isNull(), "delete").otherwise("update")
-    return (
-        old.withColumnRenamed(DEMAND, OLD_DEMAND)
-        .join(new.withColumnRenamed(DEMAND, NEW_DEMAND), list(SERIES_WEEK), "full")
-        .where(~before.eqNullSafe(after))
-        .select(*SERIES_WEEK, kind.alias("change_kind"), before, after)
-    )
-
-
 def _is_last_run() -> Column:
     return add_weeks(F.col(WEEK), F.col(RUN_LENGTH)) > F.col(LAST_WEEK)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from weekcast.columns import CATEGORY, DAILY_KEYS, DAY, N_LINES, PRODUCT, QUANTITY, WEEK
 from weekcast.functions.calendar import calendar_fields, week_end, weeks_between
+from weekcast.operators.cleaning import daily_demand
 
 # 2**14 registers per sketch give a standard error of 0.8%.
 SKETCH_PRECISION = 14
@@ -55,10 +56,14 @@ def select_demand(daily: DataFrame, products: Collection[str] | None = None, cat
     return daily.select(*DAILY_KEYS, QUANTITY)
 
 
-def preview(rows: DataFrame, order: Collection[str], count: int = 5) -> DataFrame:
-    """The first rows in the given order, numbered by ``row_no``. Only each task's own first rows are moved."""
-    first_rows = rows.orderBy(*order).limit(count)
-    return first_rows.select(F.row_number().over(Window.orderBy(*order)).alias("row_no"), "*")
+def preview(lines: DataFrame, count: int = 5) -> DataFrame:
+    """The first rows of daily demand in key order, numbered by ``row_no``.
+
+    They can only belong to the first ``count`` products, so the lines of no others are added up.
+    """
+    products = [row[0] for row in lines.select(PRODUCT).distinct().orderBy(PRODUCT).take(count)]
+    first_rows = select_demand(daily_demand(lines), products).orderBy(*DAILY_KEYS).limit(count)
+    return first_rows.select(F.row_number().over(Window.orderBy(*DAILY_KEYS)).alias("row_no"), "*")
 
 
 def estimate_distinct_products(lines: DataFrame) -> DataFrame:

@@ -1,17 +1,17 @@
 """Moving averages over the weekly panel, and the category trend built from them."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from weekcast.columns import CATEGORY, DEMAND, SERIES, TREND, WEEK
+from weekcast.columns import CATEGORY, DEMAND, PRODUCT, SERIES, TREND, WEEK
 from weekcast.functions.calendar import period_number
 from weekcast.operators.blocks import BLOCK, in_ordered_blocks
 from weekcast.operators.panel import series_window
 from weekcast.settings import DEFAULTS
-from weekcast.sources.workspace import materialize
+from weekcast.sources.workspace import checkpoint, materialize
 
 TRAILING_MEAN = "sma_trailing"
 CENTRED_MEAN = "sma_centred"
@@ -62,23 +62,35 @@ def category_trend(smoothed: DataFrame, mean: str = TRAILING_MEAN, by: Sequence[
     return smoothed.groupBy(CATEGORY, *by).agg(F.count(mean).alias("n_series"), F.avg(mean).alias(TREND))
 
 
-def add_centred_mean_across_category(
-    rows: DataFrame, order: Sequence[str], size: int = DEFAULTS.trend_weeks
-) -> DataFrame:
-    """Add a centred mean of ``size`` rows that runs through a whole category in ``order``, from product to product.
+def add_centred_mean_across_category(panel: DataFrame, size: int = DEFAULTS.trend_weeks) -> DataFrame:
+    """Add a centred mean of ``size`` rows that runs through a whole category, by product and then by week.
 
-    A category can hold a large part of all rows, so it is cut into ordered blocks that are averaged in parallel. Only
-    the rows at the ends of a block need neighbours from another; they are redone from the few rows around each cut.
+    A category can hold a large part of all rows, so no task sorts one. Most rows find their neighbours in their own
+    series and stay where they are. Only the rows near the ends of each series are lined up, in ordered blocks, and
+    only the rows near the ends of those blocks meet in one task.
     """
-    in_block = Window.partitionBy(CATEGORY, BLOCK).orderBy(*order)
-    row_no = F.row_number().over(in_block)
-    n_rows = F.count("*").over(in_block.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-    within_block = {CENTRED_MEAN: _centred_mean(in_block, size), "depth": F.least(row_no - 1, n_rows - row_no)}
-    blocks = materialize(in_ordered_blocks(rows, CATEGORY, *order).withColumns(within_block), "category-blocks")
-    reach, depth = size // 2, F.col("depth")
-    around_cuts = blocks.where(depth < 2 * reach)
-    redone = around_cuts.withColumn(CENTRED_MEAN, _centred_mean(Window.partitionBy(CATEGORY).orderBy(*order), size))
-    return blocks.where(depth >= reach).unionByName(redone.where(depth < reach)).drop(BLOCK, "depth")
+
+    def across_blocks(rows: DataFrame) -> DataFrame:
+        return rows.withColumn(CENTRED_MEAN, _centred_mean(Window.partitionBy(CATEGORY).orderBy(PRODUCT, WEEK), size))
+
+    def across_series(rows: DataFrame) -> DataFrame:
+        blocks = materialize(in_ordered_blocks(checkpoint(rows), CATEGORY, PRODUCT, WEEK), "category-blocks")
+        return _mean_in_pieces(blocks, Window.partitionBy(CATEGORY, BLOCK).orderBy(PRODUCT, WEEK), size, across_blocks)
+
+    return _mean_in_pieces(panel, series_window(), size, across_series, depth="depth_in_series")
+
+
+def _mean_in_pieces(
+    rows: DataFrame, in_piece: WindowSpec, size: int, across: Callable[[DataFrame], DataFrame], depth: str = "depth"
+) -> DataFrame:
+    """Add a centred mean piece by piece. ``across`` adds it to the rows around the cuts, which it gets on their own."""
+    row_no = F.row_number().over(in_piece)
+    n_rows = F.count("*").over(in_piece.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    placed = rows.withColumn(depth, F.least(row_no - 1, n_rows - row_no))
+    reach, columns = size // 2, [*rows.columns, CENTRED_MEAN]
+    inside = placed.withColumn(CENTRED_MEAN, _centred_mean(in_piece, size)).where(F.col(depth) >= reach)
+    at_ends = across(placed.where(F.col(depth) < 2 * reach)).where(F.col(depth) < reach)
+    return inside.select(columns).union(at_ends.select(columns))
 
 
 def _centred_mean(in_order: WindowSpec, size: int) -> Column:

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from weekcast.columns import DAILY_KEYS, DAY, DEMAND, N_LINES, QUANTITY, SERIES_WEEK, WEEK
 from weekcast.operators.archive import standing_forecasts
+from weekcast.operators.changes import NEW_DEMAND, panel_changes
 from weekcast.operators.cleaning import as_demand, daily_demand
 from weekcast.operators.deliveries import FILE_ID, FILE_NAME, arrival, last_arrivals, only_deliveries, parse_deliveries
-from weekcast.operators.panel import NEW_DEMAND, demand_runs, fill_weeks, panel_changes
+from weekcast.operators.panel import demand_runs, fill_weeks
 from weekcast.settings import DEFAULTS
 from weekcast.sources.stored_table import StoredTable, by_month
 from weekcast.sources.workspace import checkpoint

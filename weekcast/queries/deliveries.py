@@ -4,14 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weekcast.columns import STATUS
+from weekcast.operators.changes import panel_growth
 from weekcast.operators.cleaning import VALID, as_demand
 from weekcast.operators.deliveries import RAW_RECORD, RECEIVED_AT, current_deliveries, lateness, parse_deliveries
-from weekcast.operators.panel import add_weekly_demand, weekly_demand
+from weekcast.operators.panel import weekly_demand
 from weekcast.plans.incremental import DailyDemandTable, WeeklyPanelTable, in_time_slices
 from weekcast.plans.ingest import load_deliveries
 from weekcast.queries.inputs import read_lines
 from weekcast.sources.tables import read_table
-from weekcast.sources.workspace import checkpoint, work_folder
+from weekcast.sources.workspace import checkpoint, materialize, work_folder
 
 
 def load_order_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,10 +38,10 @@ def merge_daily_demand(spark: SparkSession, data_dir: str) -> DataFrame:
 def refresh_weekly_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that the deliveries insert into or update in the stored weekly panel."""
     table = WeeklyPanelTable(spark, work_folder(spark, "weekly-panel"))
-    exported = checkpoint(weekly_demand(read_lines(spark, data_dir)))
+    exported = materialize(weekly_demand(read_lines(spark, data_dir)), "weekly-demand")
     table.rebuild(exported)
 
     records = parse_deliveries(current_deliveries(read_table(spark, data_dir, "order_files")))
-    changes = table.changes_for(add_weekly_demand(exported, weekly_demand(as_demand(records))))
+    changes = checkpoint(panel_growth(exported, weekly_demand(as_demand(records))))
     table.apply(changes)
     return changes

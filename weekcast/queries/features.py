@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weekcast.columns import DEMAND, SERIES_WEEK, STAT_FEATURES, WEEK
+from weekcast.columns import DEMAND, SERIES_WEEK, STAT_FEATURES
 from weekcast.operators import features, smoothing
 from weekcast.operators.legacy import legacy_category_trend
-from weekcast.operators.panel import weekly_totals
+from weekcast.operators.panel import panel_weeks
 from weekcast.plans.forecast import features_from_orders
-from weekcast.queries.inputs import read_daily, read_pages, read_panel, read_raw
+from weekcast.queries.inputs import read_daily, read_lines, read_pages, read_panel, read_raw
 from weekcast.sources.feature_csv import read_feature_csv, write_feature_csv
 from weekcast.sources.tables import read_table
 from weekcast.sources.workspace import checkpoint, work_folder
@@ -26,7 +26,7 @@ def seasonal_stat_lags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cyclic_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The year, week number and month of each panel week as points on a circle."""
-    weeks = checkpoint(weekly_totals(read_panel(spark, data_dir))).select(WEEK)
+    weeks = checkpoint(panel_weeks(read_lines(spark, data_dir)))
     return features.add_cyclic_features(weeks, features.cycle_periods(weeks, ("year", "weekofyear", "month")))
 
 

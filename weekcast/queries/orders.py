@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weekcast.columns import DAILY_KEYS, DAY, N_LINES
+from weekcast.columns import DAY
 from weekcast.functions.calendar import calendar_fields
 from weekcast.operators import audit, profiling, statistics
 from weekcast.operators.cleaning import classify_lines
@@ -68,7 +68,7 @@ def select_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def preview_daily_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first five rows of daily demand in key order."""
-    return profiling.preview(read_daily(spark, data_dir).drop(N_LINES), DAILY_KEYS)
+    return profiling.preview(read_lines(spark, data_dir))
 
 
 def period_stats(spark: SparkSession, data_dir: str) -> DataFrame:
