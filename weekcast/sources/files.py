@@ -1,6 +1,8 @@
 """The few file operations the library needs, on whatever file system Spark is configured to reach."""
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -54,3 +56,12 @@ class Folder:
         self._fs.mkdirs(created)
         self._fs.deleteOnExit(created)
         return self.path(name)
+
+    @contextmanager
+    def temporary(self, prefix: str) -> Iterator[str]:
+        """Create a new subfolder with a unique name for the length of a block, and remove it afterwards."""
+        created = self.create_temporary(prefix)
+        try:
+            yield created
+        finally:
+            self._fs.delete(self._hadoop_path(created), True)

@@ -4,7 +4,8 @@ Everything goes to the shared folder that the cluster names in ``spark.checkpoin
 """
 
 import tempfile
-from collections.abc import Iterator
+import uuid
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +15,9 @@ from weekcast.session import is_single_machine
 from weekcast.sources.files import Folder
 
 MAX_BROADCAST_ROWS = 500_000
+RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+Store = Callable[[DataFrame], DataFrame]
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -34,7 +38,26 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Write rows as Parquet and read them back, so that several later scans can each prune columns and rows."""
-    path = f"{work_folder(rows.sparkSession, purpose)}/rows"
+    return _written(rows, f"{work_folder(rows.sparkSession, purpose)}/rows")
+
+
+@contextmanager
+def scratch(spark: SparkSession, purpose: str) -> Iterator[Store]:
+    """Give a block a function like ``materialize`` for tables that are removed when the block ends.
+
+    Inside the block Spark also drops the shuffle files of each finished write, so a job of many steps needs the disk
+    of its largest step and not that of all of them.
+    """
+    before = spark.conf.get(RELEASE_SHUFFLES)
+    spark.conf.set(RELEASE_SHUFFLES, "true")
+    try:
+        with Folder(spark, shared_folder(spark)).temporary(purpose) as folder:
+            yield lambda rows: _written(rows, f"{folder}/{uuid.uuid4().hex}")
+    finally:
+        spark.conf.set(RELEASE_SHUFFLES, before)
+
+
+def _written(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
