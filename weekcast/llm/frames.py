@@ -18,7 +18,10 @@ def unwrapped(rows: DataFrame, **results: Column) -> DataFrame:
     """Give back the caller's columns, then the results. A result takes the place of a column with its name."""
     names = rows.schema[ROW].dataType.names
     own = {name.lower() if name.lower() in results else name: F.col(ROW)[name] for name in names}
-    return rows.select(*(column.alias(name) for name, column in (own | results).items()))
+    # The results come first: in one select, Spark would let a lambda in them see the caller's columns.
+    computed = rows.select(ROW, *(column.alias(name) for name, column in results.items()))
+    columns = own | {name: F.col(name) for name in results}
+    return computed.select(*(column.alias(name) for name, column in columns.items()))
 
 
 def document_key() -> Column:
