@@ -5,17 +5,21 @@ from pyspark.sql import functions as F
 
 from weekcast.llm.decontamination import contamination_report
 from weekcast.llm.frames import text_bytes
+from weekcast.llm.jaccard_join import similarity_components
 from weekcast.llm.language_id import fit_languages, identify_languages
 from weekcast.llm.licenses import scan_licenses
 from weekcast.llm.line_dedup import remove_boilerplate
+from weekcast.llm.neighbours import build_index, search
 from weekcast.llm.packing import packing_plan
 from weekcast.llm.sharding import assign_shards, shard_of
+from weekcast.llm.suffix_dedup import remove_repeats
 from weekcast.llm.toxicity import DEFAULT_THRESHOLD, fit_toxicity, flag_toxic, language_thresholds, score_toxicity
 from weekcast.sources.tables import read_table
 from weekcast.sources.workspace import materialize
 
 N_SHARDS = 40
 RECORD_OVERHEAD_BYTES = 16
+QUERY_EVERY = 50
 
 
 def boilerplate_free_texts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,6 +60,11 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     return packing_plan(read_table(spark, data_dir, "documents"))
 
 
+def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near duplicates: four-word shingles, Jaccard similarity 0.85 or more."""
+    return similarity_components(read_table(spark, data_dir, "documents"), shingle_words=4, threshold=0.85)
+
+
 def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's language by the shortest code length. A quarter of the documents is held out of training."""
     docs, held_out = read_table(spark, data_dir, "documents"), _in_fold(2, n_folds=4)
@@ -76,6 +85,24 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document lies in 400-byte passages that occur twice or more, and a digest of the rest."""
+    n_bytes = F.length(text_bytes()).cast("long")
+    return remove_repeats(read_table(spark, data_dir, "documents").select("doc_id", "text")).select(
+        "doc_id",
+        n_bytes.alias("n_bytes"),
+        (n_bytes - F.length("kept")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest of all embeddings, by cosine, for every embedding whose id is divisible by 50."""
+    embeddings = read_table(spark, data_dir, "embeddings")
+    return search(build_index(embeddings), embeddings.where(F.col("vec_id") % QUERY_EVERY == 0))
+
+
 def _in_fold(fold: int, n_folds: int) -> Column:
     """Whether the checksum of ``doc_id`` puts a row into the fold. A null id is in none."""
     return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % n_folds == fold, F.lit(False))

@@ -19,6 +19,23 @@ SELECT doc_id, coalesce(len(parts), 0) AS n_lines, coalesce(len(parts), 0) - coa
 FROM split LEFT JOIN kept USING (row_no)
 """
 
+NEAR_DUPLICATE_COMPONENTS = rf"""
+WITH RECURSIVE {_NUMBERED},
+worded AS (SELECT row_no, doc_id, regexp_extract_all({_LOWERED}, '[^\x20\x09-\x0D]+') AS words FROM numbered),
+sets AS MATERIALIZED (
+    SELECT row_no, doc_id, list_distinct([
+        array_to_string(words[place:place + 3], ' ')
+        FOR place IN range(1, greatest(len(words) - 3, least(len(words), 1)) + 1)]) AS shingles
+    FROM worded),
+tokens AS MATERIALIZED (SELECT row_no, len(shingles) AS size, unnest(shingles) AS shingle FROM sets),
+links AS MATERIALIZED (
+    SELECT a.row_no AS one, b.row_no AS other FROM tokens AS a JOIN tokens AS b USING (shingle)
+    GROUP BY one, other, a.size, b.size HAVING 100 * count(*) >= 85 * (a.size + b.size - count(*))),
+reached(row_no, id) AS (SELECT row_no, doc_id FROM sets UNION SELECT other, id FROM reached JOIN links ON row_no = one)
+SELECT doc_id, len(shingles) AS n_shingles, component_id
+FROM sets JOIN (SELECT row_no, min(id) AS component_id FROM reached GROUP BY row_no) USING (row_no)
+"""
+
 BENCHMARK_CONTAMINATION = f"""
 WITH {_NUMBERED},
 worded AS (SELECT row_no, doc_id, {_WORDS} AS words FROM numbered),
