@@ -39,3 +39,7 @@ CYCLIC_FEATURES = ("sin_year", "cos_year", "sin_weekofyear", "cos_weekofyear")
 TREND = "y_avg_sma"
 N_HOLIDAYS = "n_holidays"
 FEATURES = (*LAG_FEATURES, *STAT_FEATURES, *CYCLIC_FEATURES, TREND, N_HOLIDAYS)
+
+# Further features that settings can switch on.
+MONTH_CYCLE_FEATURES = ("sin_month", "cos_month")
+MONTH_STAT_FEATURES = ("lag_median_pre_month", "lag_min_pre_month", "lag_max_pre_month")

@@ -1,5 +1,7 @@
 """Reading typed values out of the text of an order line. Unreadable text gives null and never fails a job."""
 
+import re
+from collections.abc import Sequence
 from datetime import MAXYEAR
 from functools import reduce
 from operator import or_
@@ -14,10 +16,40 @@ _NUMBERED_CODE_SHAPE = r"\A[^_]*+_ *\d{1,9} *(?:_|\z)"
 
 _MAX_LISTED_YEARS = 8
 
+# What the letters of a date spelling stand for, and the time of day that may follow such a date.
+_DATE_FIELDS = {
+    "y": r"(?<y>[1-9]\d{3})",
+    "yyyy": r"(?<y>[1-9]\d{3})",
+    "m": r"(?<m>\d\d?)",
+    "mm": r"(?<m>\d\d)",
+    "d": r"(?<d>\d\d?)",
+    "dd": r"(?<d>\d\d)",
+}
+_TIME_OF_DAY = r"(?:[ T](?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d)?"
 
-def parse_day(text: Column) -> Column:
-    """The date written as ``y/m/d`` or ``y-m-d``, with a four-digit year."""
-    return F.when(text.rlike(_DAY_SHAPE), F.replace(text, F.lit("/"), F.lit("-")).try_cast("date"))
+# The spellings seen in exports. Where day and month could be either way round, the month is taken to come first.
+COMMON_SPELLINGS = ("y/m/d", "y-m-d", "yyyymmdd", "m/d/y", "m.d.y", "m-d-y", "d/m/y", "d.m.y", "d-m-y")
+
+
+def parse_day(text: Column, spellings: Sequence[str] = ()) -> Column:
+    """The date written as ``y/m/d`` or ``y-m-d`` with a four-digit year, or by the first of ``spellings`` to fit."""
+    usual = F.when(text.rlike(_DAY_SHAPE), F.replace(text, F.lit("/"), F.lit("-")).try_cast("date"))
+    others = [
+        F.when(text.rlike(pattern), F.regexp_replace(text, pattern, "${y}-${m}-${d}").try_cast("date"))
+        for pattern in map(spelling_pattern, spellings)
+    ]
+    return F.coalesce(usual, *others)
+
+
+def spelling_pattern(spelling: str) -> str:
+    """The pattern for a spelling such as ``d.m.y`` or ``yyyymmdd``. A time of day may follow the date and is ignored.
+
+    A year has four digits, ``mm`` and ``dd`` have two, ``m`` and ``d`` one or two; anything else stands for itself.
+    """
+    parts = re.findall("y+|m+|d+|.", spelling)
+    if sorted(part[0] for part in parts if part in _DATE_FIELDS) != ["d", "m", "y"]:
+        raise ValueError(f"the date spelling {spelling!r} must name year, month and day once each")
+    return rf"\A *{''.join(_DATE_FIELDS.get(part, re.escape(part)) for part in parts)}{_TIME_OF_DAY} *\z"
 
 
 def may_be_dated(text: Column, first_year: int, last_year: int = MAXYEAR) -> Column:

@@ -4,6 +4,7 @@ Valid lines and daily demand have the same columns (product, warehouse, category
 so any step that only adds them up takes either.
 """
 
+from collections.abc import Sequence
 from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -16,9 +17,9 @@ from weekcast.functions.parsing import may_be_dated, parse_day, parse_quantity,
 VALID = "valid"
 
 
-def parse_lines(raw: DataFrame) -> DataFrame:
-    """Add ``order_day`` and ``quantity``, each null where the text is unreadable."""
-    parsed = {DAY: parse_day(F.col(RAW_DATE)), QUANTITY: parse_quantity(F.col(RAW_QUANTITY))}
+def parse_lines(raw: DataFrame, spellings: Sequence[str] = ()) -> DataFrame:
+    """Add ``order_day`` and ``quantity``, each null where the text is unreadable, also by the further ``spellings``."""
+    parsed = {DAY: parse_day(F.col(RAW_DATE), spellings), QUANTITY: parse_quantity(F.col(RAW_QUANTITY))}
     return raw.select("*", computed_once(parsed))
 
 
@@ -43,9 +44,10 @@ def line_status() -> Column:
     )
 
 
-def classify_lines(raw: DataFrame) -> DataFrame:
+def classify_lines(raw: DataFrame, spellings: Sequence[str] = ()) -> DataFrame:
     """Every raw line with its day, quantity, product number and status."""
-    return parse_lines(raw).withColumns({"product_number": product_number(F.col(PRODUCT)), STATUS: line_status()})
+    described = {"product_number": product_number(F.col(PRODUCT)), STATUS: line_status()}
+    return parse_lines(raw, spellings).withColumns(described)
 
 
 def as_demand(parsed: DataFrame, *keep: str) -> DataFrame:
@@ -53,15 +55,17 @@ def as_demand(parsed: DataFrame, *keep: str) -> DataFrame:
     return parsed.where(is_valid()).select(*keep, *DAILY_KEYS, QUANTITY, F.lit(1).cast("long").alias(N_LINES))
 
 
-def valid_lines(raw: DataFrame, start: date | None = None, end: date | None = None) -> DataFrame:
+def valid_lines(
+    raw: DataFrame, start: date | None = None, end: date | None = None, spellings: Sequence[str] = ()
+) -> DataFrame:
     """The raw lines that can be used, typed. Repeated lines are separate orders and all stay.
 
     ``start`` and ``end`` narrow them as :func:`between_days` does, but drop other years before anything is parsed.
     """
-    if start is not None:
+    if start is not None and not spellings:
         last_day = date.max if end is None else end - timedelta(days=1)
         raw = raw.where(may_be_dated(F.col(RAW_DATE), start.year, last_day.year))
-    return between_days(as_demand(parse_lines(raw)), start, end)
+    return between_days(as_demand(parse_lines(raw, spellings)), start, end)
 
 
 def between_days(lines: DataFrame, start: date | None = None, end: date | None = None) -> DataFrame:

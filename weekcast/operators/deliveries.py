@@ -1,5 +1,7 @@
 """Delivered order files: CSV texts that may be sent again, and whose last delivery replaces the earlier ones."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -51,7 +53,7 @@ def mark_current(deliveries: DataFrame) -> DataFrame:
     return deliveries.join(current, FILE_ID, "left").fillna({"is_current": False})
 
 
-def parse_deliveries(deliveries: DataFrame, *keep: str) -> DataFrame:
+def parse_deliveries(deliveries: DataFrame, *keep: str, spellings: Sequence[str] = ()) -> DataFrame:
     """One typed row per record, with its ``file_id``, ``status``, ``raw_record`` and any columns named in ``keep``.
 
     Each file is read by its own header against the declared order columns. A record is ``malformed``, and has no
@@ -74,7 +76,8 @@ def parse_deliveries(deliveries: DataFrame, *keep: str) -> DataFrame:
         .select("*", computed_once(raw_columns))
     )
     status = F.when(well_formed, line_status()).otherwise(MALFORMED)
-    return parse_lines(records).select(FILE_ID, *keep, *DAILY_KEYS, QUANTITY, status.alias(STATUS), RAW_RECORD)
+    parsed = parse_lines(records, spellings)
+    return parsed.select(FILE_ID, *keep, *DAILY_KEYS, QUANTITY, status.alias(STATUS), RAW_RECORD)
 
 
 def accepted_records(records: DataFrame) -> DataFrame:

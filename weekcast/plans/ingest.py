@@ -1,6 +1,7 @@
 """Loading delivered order files and stored holiday pages into tables, setting aside what cannot be used."""
 
 import logging
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -27,9 +28,9 @@ class LoadedHolidays(NamedTuple):
     missing_pages: DataFrame
 
 
-def load_deliveries(deliveries: DataFrame, output: str) -> LoadedOrders:
+def load_deliveries(deliveries: DataFrame, output: str, spellings: Sequence[str] = ()) -> LoadedOrders:
     """Parse each file's current delivery into the tables ``orders`` and ``quarantine``, replacing earlier loads."""
-    with cached(parse_deliveries(current_deliveries(deliveries))) as records:
+    with cached(parse_deliveries(current_deliveries(deliveries), spellings=spellings)) as records:
         return LoadedOrders(
             orders=store(accepted_records(records), f"{output}/orders"),
             quarantine=store(rejected_records(records), f"{output}/quarantine"),

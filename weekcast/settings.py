@@ -3,6 +3,9 @@
 from dataclasses import dataclass
 from datetime import date
 
+from weekcast.columns import FEATURES, MONTH_CYCLE_FEATURES, MONTH_STAT_FEATURES
+from weekcast.functions.parsing import spelling_pattern
+
 
 @dataclass(frozen=True)
 class Settings:
@@ -20,6 +23,14 @@ class Settings:
         share_end: The day after the last of those orders.
         country: Whose holidays count.
         use_product_number: Whether models get the number in the product code as an input.
+        svr_landmarks: How many training rows stand in for the radial kernel. More follow it more closely, and a pass
+            over the rows costs about their square.
+        ewma_trend: Whether the category trend averages exponentially weighted means in place of moving averages.
+        month_cycle: Whether the month, as a point on a circle, is a feature.
+        month_stats: Whether the median and range of daily demand in the same month last year are features.
+        date_spellings: Further ways of writing an order date, such as ``d.m.y``, tried in this order where a date is
+            neither ``y/m/d`` nor ``y-m-d``.
+        table_prefix: Final results are published in the catalog under this plus their name; it may name a database.
     """
 
     first_year: int = 2012
@@ -33,17 +44,30 @@ class Settings:
     share_end: date = date(2017, 1, 1)
     country: str = "norway"
     use_product_number: bool = True
+    svr_landmarks: int = 256
+    ewma_trend: bool = False
+    month_cycle: bool = False
+    month_stats: bool = False
+    date_spellings: tuple[str, ...] = ()
+    table_prefix: str = "weekcast_"
 
     def __post_init__(self) -> None:
-        if self.trend_weeks < 1:
-            raise ValueError("trend_weeks must be at least 1")
+        if min(self.trend_weeks, self.svr_landmarks) < 1:
+            raise ValueError("trend_weeks and svr_landmarks must be at least 1")
         if not 1 <= self.horizon_weeks <= self.season_weeks:
             raise ValueError("horizon_days must cover at least one week and at most one season")
+        for spelling in self.date_spellings:
+            spelling_pattern(spelling)
 
     @property
     def horizon_weeks(self) -> int:
         """How many future weeks are forecast."""
         return self.horizon_days // 7
 
+    @property
+    def features(self) -> tuple[str, ...]:
+        """The feature columns that are built and that models learn from."""
+        return FEATURES + MONTH_CYCLE_FEATURES * self.month_cycle + MONTH_STAT_FEATURES * self.month_stats
+
 
 DEFAULTS = Settings()
