@@ -9,12 +9,12 @@ import pytest
 
 from tests.support import assert_same_rows, panel_of, run_sql, sunday, values
 from weekcast.operators.changes import panel_changes, panel_growth
-from weekcast.operators.panel import add_weekly_demand, demand_runs, fill_weeks
+from weekcast.operators.panel import demand_runs, fill_weeks
 from weekcast.plans.incremental import DailyDemandTable, WeeklyPanelTable, in_time_slices, upsert_forecasts
 from weekcast.queries.archive_sql import STANDING_FORECASTS
 from weekcast.queries.deliveries_sql import DAILY_DEMAND_WITH_DELIVERIES
 from weekcast.queries.inputs import read_lines
-from weekcast.sources import workspace
+from weekcast.sources import stored_table, workspace
 from weekcast.sources.stored_table import StoredTable, by_month, month_partitions, read_stored
 from weekcast.sources.tables import read_table, small_table
 from weekcast.sources.versions import Versions
@@ -44,7 +44,7 @@ def test_versions_count_up_and_cannot_be_taken_twice(spark, tmp_path):
     assert versions.note(10) == {"text": "é"}
 
 
-def test_an_upsert_rewrites_only_its_partitions_and_spares_earlier_readers(monthly, rows):
+def test_an_upsert_leaves_other_partitions_alone_and_spares_earlier_readers(monthly, rows):
     before = monthly.read()
     monthly.upsert(rows((FEBRUARY, 20)), ["day"])
     assert values(monthly.read(), "value", "day") == [1, 20]
@@ -52,6 +52,47 @@ def test_an_upsert_rewrites_only_its_partitions_and_spares_earlier_readers(month
     assert set(monthly.read(month_partitions([JANUARY])).inputFiles()) < set(before.inputFiles())
 
 
+@pytest.mark.parametrize("write", ["append", "add", "upsert"])
+def test_fifty_batches_leave_few_folders_and_never_rewrite_the_large_one(spark, tmp_path, rows, write):
+    table, rng = StoredTable(spark, str(tmp_path), by_month("day")), random.Random(0)
+    history = spark.range(30_000).selectExpr(f"DATE '{JANUARY}' AS day", "xxhash64(id) AS key", "1L AS value")
+    table.replace(history, batch=0)
+    large = set(table.read().inputFiles())
+    changes = [(JANUARY, rng.randrange(5), rng.choice([-1, 1])) for _ in range(50)]
+    for batch, change in enumerate(changes, start=1):
+        keys = [] if write == "append" else [["day", "key"]]
+        getattr(table, write)(small_table(spark, [change], "day date, key bigint, value bigint"), *keys, batch)
+
+    totals = {key: sum(value for _, own, value in changes if own == key) for key in range(5)}
+    expected = {
+        "append": changes,
+        "add": [(JANUARY, key, total) for key, total in totals.items() if total],
+        "upsert": {change[1]: change for change in changes}.values(),
+    }
+    stored = read_stored(spark, str(tmp_path))
+    assert sorted(map(tuple, stored.exceptAll(history).collect())) == sorted(expected[write])
+    assert stored.count() == 30_000 + len(expected[write]) and large < set(stored.inputFiles())
+    assert len({Path(name).parent for name in stored.inputFiles()}) <= stored_table.MAX_FOLDERS_PER_PARTITION
+
+
+def test_a_published_name_shows_only_the_current_rows(spark, monthly, rows):
+    monthly.publish("published")
+    monthly.merge(rows((JANUARY, 10)), lambda stored, changes: changes)
+    assert values(spark.newSession().table("published"), "value", "day") == [1, 2]
+    monthly.publish("published")
+    assert_same_rows(spark.newSession().table("published"), rows((JANUARY, 10), (FEBRUARY, 2)))
+    monthly.replace(rows())
+    monthly.publish("published")
+    assert spark.table("published").isEmpty() and spark.table("published").dtypes == rows().dtypes
+
+
+def test_scratch_tables_last_as_long_as_their_block(spark):
+    with workspace.scratch(spark, "test") as store:
+        (written,) = (Path(name.removeprefix("file:")) for name in store(spark.range(3, numPartitions=1)).inputFiles())
+        assert written.exists()
+    assert not written.exists() and spark.conf.get(workspace.RELEASE_SHUFFLES) == "false"
+
+
 def test_a_merge_can_empty_a_partition(monthly, rows):
     monthly.merge(rows((JANUARY, 0)), lambda stored, changes: stored.join(changes, "day", "left_anti"))
     assert values(monthly.read(), "value") == [2]
@@ -147,7 +188,8 @@ def test_the_growth_of_a_panel_equals_the_difference_of_whole_panels(spark, n_ea
         return small_table(spark, demand, schema)
 
     earlier, added = weekly(n_earlier, 20), weekly(n_added, 24)
-    old, new = (fill_weeks(demand_runs(side, 12)) for side in (earlier, add_weekly_demand(earlier, added)))
+    both = earlier.union(added).groupBy(earlier.columns[:3]).sum().toDF(*earlier.columns)
+    old, new = (fill_weeks(demand_runs(side, 12)) for side in (earlier, both))
     assert_same_rows(panel_growth(earlier, added, min_history=12), panel_changes(old, new))
 
 

@@ -10,6 +10,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests import brute_force
+from tests.made_up_tables import write_rows
 from tests.support import assert_same_rows, run_sql
 from weekcast.models.linear import fit_linear
 from weekcast.models.store import save_model
@@ -91,6 +92,29 @@ def test_scoring(spark, interrupted_stream, awkward_data, tmp_path):
     assert_same_rows(result, expected_scores(awkward_data), tolerance=1e-6)
 
 
+@pytest.mark.parametrize(
+    ("job", "tables"), [(track_weekly_demand, ["weekly"]), (track_next_week_lags, ["weekly", "lags"])]
+)
+def test_a_late_batch_writes_only_the_rows_that_it_changes(spark, given_data, tmp_path, job, tables):
+    def catch_up() -> list[int]:
+        job(stream_table(spark, tmp_path, "order_lines"), f"{tmp_path}/out")
+        files = [(tmp_path / "out" / name).rglob("*.parquet") for name in tables]
+        return [sum(pq.read_metadata(file).num_rows for file in own) for own in files]
+
+    inbox = tmp_path / "order_lines.parquet"
+    inbox.mkdir()
+    shutil.copy(table_path(given_data, "order_lines"), inbox)
+    written = catch_up()
+    expected = run_sql(series_sql.WEEKLY_DEMAND, given_data).sort_values("week_end")
+    late = expected.drop_duplicates("product_code").head(3)
+    lines = [(row.product_code, "A", row.product_category, str(row.week_end), "5") for row in late.itertuples()]
+    write_rows(inbox / "late.parquet", "order_lines", lines)
+
+    assert catch_up() == [count + 3 for count in written]
+    expected.loc[late.index, ["order_demand", "n_lines"]] += [5, 1]
+    assert_same_rows(read_stored(spark, f"{tmp_path}/out/weekly"), expected)
+
+
 def test_scoring_a_whole_table(spark, given_data):
     assert_same_rows(streams.stream_model_scoring(spark, given_data), expected_scores(given_data), tolerance=1e-6)
 

@@ -1,7 +1,7 @@
 """Keeping stored tables up to date batch by batch. Any batch may be repeated, and any job stopped and started again."""
 
+from collections.abc import Sequence
 from datetime import timedelta
-from functools import reduce
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,10 +34,11 @@ class DailyDemandTable:
     """Daily demand from an order export, kept current as new, late and corrected order files arrive.
 
     A batch of deliveries is first booked in a journal: what each accepted delivery adds, and, negated, what the
-    delivery it replaces had added. Journal batches are then merged into the months they touch, each exactly once.
+    delivery it replaces had added. Journal batches are then added to the daily table, each exactly once.
     """
 
-    def __init__(self, spark: SparkSession, location: str):
+    def __init__(self, spark: SparkSession, location: str, spellings: Sequence[str] = ()):
+        self._spellings = spellings
         self._journal = StoredTable(spark, f"{location}/journal")
         self._daily = StoredTable(spark, f"{location}/daily", by_month(DAY))
 
@@ -50,10 +51,10 @@ class DailyDemandTable:
         """Take in a batch of deliveries. One that is not newer than its file's current delivery changes nothing."""
         if not self._daily.exists():
             raise RuntimeError("start the table from an order export before applying deliveries")
-        self._journal.append(self._entries_for(deliveries))
+        self._journal.append(self._entries_for(deliveries).withColumn(_BOOKED_IN, F.lit(self._journal.version + 1)))
         for version in range(max(self._daily.last_batch, 0) + 1, self._journal.version + 1):
-            entries = self._journal.written_by(version).dropna(subset=DAY)
-            self._daily.merge(entries.select(*DAILY_KEYS, QUANTITY, N_LINES), _add_daily_demand, batch=version)
+            entries = self._journal.read().where(F.col(_BOOKED_IN) == version).dropna(subset=DAY)
+            self._daily.add(daily_demand(entries), DAILY_KEYS, batch=version)
 
     def read(self) -> DataFrame:
         """The table as it stands."""
@@ -61,21 +62,20 @@ class DailyDemandTable:
 
     def _entries_for(self, deliveries: DataFrame) -> DataFrame:
         """A batch's journal entries. Besides its demand, an accepted delivery gets a receipt: an entry with no day."""
-        receipts = last_arrivals(deliveries).withColumn(_BOOKED_IN, F.lit(self._journal.version + 1))
+        receipts = last_arrivals(deliveries)
         if not self._journal.exists():
-            return _with_demand(checkpoint(receipts), deliveries)
+            return _with_demand(checkpoint(receipts), deliveries, self._spellings)
 
         earlier = self._journal.read().where(F.col(DAY).isNull())
-        current = earlier.groupBy(FILE_NAME).agg(F.max(arrival()).alias("current"), F.max(_BOOKED_IN).alias("version"))
+        current = earlier.groupBy(FILE_NAME).agg(F.max(arrival()).alias("current"), F.max(_BOOKED_IN).alias(_BOOKED_IN))
         is_newer = F.col("current").isNull() | (arrival() > F.col("current"))
         accepted = checkpoint(receipts.join(current, FILE_NAME, "left").where(is_newer))
-        additions = _with_demand(accepted.select(receipts.columns), deliveries)
+        additions = _with_demand(accepted.select(receipts.columns), deliveries, self._spellings)
 
-        replaced = accepted.select(F.col("current")[FILE_ID].alias(FILE_ID), "version").dropna()
-        versions = [self._journal.written_by(row.version) for row in replaced.select("version").distinct().collect()]
-        if not versions:
-            return additions
-        withdrawn = reduce(DataFrame.union, versions).dropna(subset=DAY).join(replaced, FILE_ID, "left_semi")
+        replaced = accepted.select(F.col("current")[FILE_ID].alias(FILE_ID), _BOOKED_IN).dropna()
+        versions = [row[0] for row in replaced.select(_BOOKED_IN).distinct().collect()]
+        booked = self._journal.read().where(F.col(_BOOKED_IN).isin(versions)).dropna(subset=DAY)
+        withdrawn = booked.join(replaced, [FILE_ID, _BOOKED_IN], "left_semi").drop(_BOOKED_IN)
         return additions.unionByName(withdrawn.withColumns({QUANTITY: -F.col(QUANTITY), N_LINES: -F.col(N_LINES)}))
 
 
@@ -123,11 +123,7 @@ def upsert_forecasts(runs: DataFrame, location: str) -> None:
     table.merge(standing_forecasts(runs), lambda stored, new: standing_forecasts(stored.unionByName(new)))
 
 
-def _with_demand(receipts: DataFrame, deliveries: DataFrame) -> DataFrame:
+def _with_demand(receipts: DataFrame, deliveries: DataFrame, spellings: Sequence[str]) -> DataFrame:
     """The receipts, followed by the daily demand in each of their deliveries."""
-    records = parse_deliveries(only_deliveries(deliveries, receipts))
+    records = parse_deliveries(only_deliveries(deliveries, receipts), spellings=spellings)
     return receipts.unionByName(daily_demand(as_demand(records, FILE_ID), FILE_ID), allowMissingColumns=True)
-
-
-def _add_daily_demand(stored: DataFrame, changes: DataFrame) -> DataFrame:
-    return daily_demand(stored.unionByName(changes)).where(F.col(N_LINES) > 0)

@@ -20,6 +20,14 @@ class Folder:
         """The location of an entry of this folder."""
         return f"{self.location}/{name}"
 
+    def url(self, name: str) -> str:
+        """The same with its file system, so that it means the same to a reader in another working directory."""
+        return self._fs.makeQualified(self._hadoop_path(self._root, name)).toString()
+
+    def size(self, name: str) -> int:
+        """The bytes of all files in an entry."""
+        return self._fs.getContentSummary(self._hadoop_path(self._root, name)).getLength()
+
     def names(self) -> list[str]:
         """The sorted names of the entries; none if the folder does not exist."""
         if not self._fs.exists(self._root):

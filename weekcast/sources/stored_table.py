@@ -1,7 +1,7 @@
-"""Parquet tables that jobs can replace, append to and merge into without ever showing a half-written state."""
+"""Parquet tables that jobs can replace, append to and change by key without ever showing a half-written state."""
 
 from collections.abc import Callable, Iterable, Sequence
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,11 +9,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from weekcast.sources.files import Folder
-from weekcast.sources.versions import Versions, data_folder_name
-from weekcast.sources.workspace import cached
+from weekcast.sources.versions import Versions, data_folder_name, version_of_file
+from weekcast.sources.workspace import cached, lookup_table
+
+MAX_FOLDERS_PER_PARTITION = 8
 
 _PART = "part"
 _WHOLE_TABLE = "all"
+_VERSION = "written_in_version"
 
 
 def by_month(date_column: str) -> Column:
@@ -28,22 +31,33 @@ def month_partitions(days: Iterable[date]) -> set[str]:
 
 @dataclass(frozen=True)
 class _State:
+    """A version. With ``keys``, a partition's later folders hold changes: amounts to add, or rows that take over."""
+
     number: int = 0
     schema: dict | None = None
     last_batch: int = -1
     folders: dict[str, list[str]] = field(default_factory=dict)
+    keys: Sequence[str] = ()
+    adds_up: bool = False
 
-    @property
-    def all_folders(self) -> set[str]:
-        return {name for names in self.folders.values() for name in names}
+    def resolve(self, rows: DataFrame) -> DataFrame:
+        """One row per key, from rows that name their version."""
+        columns = rows.drop(_VERSION).columns
+        values = [name for name in columns if name not in self.keys]
+        if self.adds_up:
+            rows = rows.groupBy(*self.keys).agg(*(F.sum(name).alias(name) for name in values))
+            rows = rows.where(" OR ".join(f"{name} != 0" for name in values))
+        elif self.keys:
+            rows = rows.groupBy(*self.keys).agg(*(F.max_by(name, _VERSION).alias(name) for name in values))
+        return rows.select(columns)
 
 
 class StoredTable:
     """A table at a location, optionally split by ``partition``, a never-null date or integer expression.
 
-    A write costs only the partitions it touches; the others are carried into the new version by name. Writers that
-    number their batches pass ``batch``, and a batch that the table has already taken is ignored, which makes retries
-    safe. Readers need only the location.
+    ``append``, ``add`` and ``upsert`` write only the rows they are given. Once a partition has too many folders, its
+    newest ones of similar size are folded into the next write. Writers that number their batches pass ``batch``, and a
+    batch that the table has already taken is ignored, which makes retries safe. Readers need only the location.
     """
 
     def __init__(self, spark: SparkSession, location: str, partition: Column | None = None):
@@ -61,36 +75,52 @@ class StoredTable:
         """The highest batch number taken so far, or -1."""
         return self._state().last_batch
 
+    @property
+    def partitions(self) -> list[str]:
+        """The values of the partition expression, as sorted text."""
+        return sorted(self._state().folders)
+
     def exists(self) -> bool:
         """Whether anything, even no rows, has been committed."""
         return self.version > 0
 
-    def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
-        """The rows as they stand now, of all or some partitions. Later writes do not change the returned frame."""
-        state = _State(**self._versions.note(self.version))
-        wanted = state.folders if partitions is None else set(partitions)
-        return self._scan(state, {name for key in wanted for name in state.folders.get(key, [])})
+    def read(self, partitions: Iterable[str] | None = None, only: DataFrame | None = None) -> DataFrame:
+        """The rows as they stand now, of all or some partitions. Later writes do not change the returned frame.
 
-    def written_by(self, version: int) -> DataFrame:
-        """The rows that one version wrote; for an append, the rows it added."""
-        state = _State(**self._versions.note(version))
-        return self._scan(state, state.all_folders - self._state(version - 1).all_folders)
+        ``only`` has some of the key columns, and narrows the rows to its values before any are shuffled.
+        """
+        state = _State(**self._versions.note(self.version))
+        chosen = [state.folders.get(key, []) for key in (state.folders if partitions is None else set(partitions))]
+        changed = {name for names in chosen if state.keys and len(names) > 1 for name in names}
+        settled = self._scan(state, {name for names in chosen for name in names} - changed, only).drop(_VERSION)
+        return settled.union(state.resolve(self._scan(state, changed, only))) if changed else settled
 
     def read_alongside(self, rows: DataFrame) -> DataFrame:
         """The stored rows of the partitions that ``rows`` belong to."""
         return self.read(self._partitions_of(rows))
 
     def new_among(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """Those of ``rows`` whose keys are not in the table. Only the partitions they belong to are searched."""
-        return rows.join(self.read_alongside(rows), list(keys), "left_anti") if self.exists() else rows
+        """Those of ``rows`` whose keys are not in the table. Only these keys, in their partitions, are looked for."""
+        if not self.exists():
+            return rows
+        known = self.read(self._partitions_of(rows), only=lookup_table(rows.select(*keys)))
+        return rows.join(known, list(keys), "left_anti")
 
     def replace(self, rows: DataFrame, batch: int | None = None) -> None:
         """Make ``rows`` the whole table."""
-        self._commit(self._state(), rows, batch, keep=lambda key: False)
+        self._commit(replace(self._state(), folders={}), rows, batch)
 
     def append(self, rows: DataFrame, batch: int | None = None) -> None:
         """Add ``rows`` to the table."""
-        self._commit(self._state(), rows, batch, keep=lambda key: True)
+        self._commit(self._state(), rows, batch)
+
+    def add(self, amounts: DataFrame, keys: Sequence[str], batch: int | None = None) -> None:
+        """Add one row of amounts per key to those stored. A row whose amounts all come to 0 goes."""
+        self._commit(replace(self._state(), keys=keys, adds_up=True), amounts, batch)
+
+    def upsert(self, changes: DataFrame, keys: Sequence[str], batch: int | None = None) -> None:
+        """Insert one changed row per key, each in the place of the stored one. A table takes this or ``add``."""
+        self._commit(replace(self._state(), keys=keys, adds_up=False), changes, batch)
 
     def merge(
         self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], batch: int | None = None
@@ -100,46 +130,68 @@ class StoredTable:
         ``changes`` has the table's columns, and becomes the table if there is none yet.
         """
         state = self._state()
-        if _already_taken(state, batch):
-            return
-        if state.number == 0:
-            self._commit(state, changes, batch, keep=lambda key: False)
+        if state.number == 0 or _already_taken(state, batch):
+            self._commit(state, changes, batch)
             return
         with cached(changes):
             touched = self._partitions_of(changes)
-            self._commit(state, combine(self.read(touched), changes), batch, keep=lambda key: key not in touched)
+            others = {key: names for key, names in state.folders.items() if key not in touched}
+            self._commit(replace(state, folders=others), combine(self.read(touched), changes), batch)
 
-    def upsert(self, changes: DataFrame, keys: Sequence[str], batch: int | None = None) -> None:
-        """Insert the changed rows, each replacing the stored row with the same non-null keys."""
-        self.merge(changes, lambda stored, new: new.unionByName(stored.join(new, list(keys), "left_anti")), batch)
+    def publish(self, name: str) -> None:
+        """Point a catalog view at the current files, in one step, for readers that have only Spark."""
+        state = _State(**self._versions.note(self.version))
+        if state.keys:
+            raise ValueError("a table that is changed by key has to be copied with store before it can be published")
+        fields = StructType.fromJson(state.schema).fields
+        nothing = ", ".join(f"CAST(NULL AS {column.dataType.simpleString()}) AS `{column.name}`" for column in fields)
+        paths = [self._versions.folder.url(folder) for names in state.folders.values() for folder in names]
+        selects = [f"SELECT * FROM parquet.`{path.replace('`', '``')}`" for path in paths]
+        query = " UNION ALL ".join(selects) or f"SELECT {nothing} LIMIT 0"
+        self._spark.sql(f"CREATE OR REPLACE VIEW {name} AS {query}")
 
     def superseded_folders(self) -> list[str]:
         """Folders that the current version does not use, for a retention job to expire once no one reads them."""
-        in_use = {name.split("/")[0] for name in self._state().all_folders}
+        in_use = {name.split("/")[0] for names in self._state().folders.values() for name in names}
         return [self._versions.folder.path(name) for name in self._versions.data_folders() if name not in in_use]
 
-    def _state(self, version: int | None = None) -> _State:
-        version = self.version if version is None else version
+    def _state(self) -> _State:
+        version = self.version
         return _State(**self._versions.note(version)) if version else _State()
 
-    def _scan(self, state: _State, folders: set[str]) -> DataFrame:
+    def _scan(self, state: _State, folders: Iterable[str], only: DataFrame | None = None) -> DataFrame:
         paths = map(self._versions.folder.path, sorted(folders))
-        return self._spark.read.schema(StructType.fromJson(state.schema)).parquet(*paths)
+        rows = self._spark.read.schema(StructType.fromJson(state.schema)).parquet(*paths)
+        rows = rows.withColumn(_VERSION, version_of_file())
+        return rows if only is None else rows.join(only, only.columns, "left_semi").select(rows.columns)
 
     def _partitions_of(self, rows: DataFrame) -> set[str]:
         if self._partition is None:
             return {_WHOLE_TABLE}
         return {str(row[0]) for row in rows.select(self._partition).distinct().collect()}
 
-    def _commit(self, state: _State, rows: DataFrame, batch: int | None, keep: Callable[[str], bool]) -> None:
+    def _commit(self, state: _State, rows: DataFrame, batch: int | None) -> None:
+        """Commit ``state`` with ``rows`` added to its folders as the next version."""
         if _already_taken(state, batch):
             return
-        number = state.number + 1
-        folders = {key: names for key, names in state.folders.items() if keep(key)}
+        number, schema = state.number + 1, rows.schema.jsonValue()
+        if folded := {name for names in state.folders.values() for name in self._to_fold(names)}:
+            rows = state.resolve(rows.withColumn(_VERSION, F.lit(number)).unionByName(self._scan(state, folded)))
+            rows = rows.hint("rebalance")
+        folders = {key: kept for key, names in state.folders.items() if (kept := [n for n in names if n not in folded])}
         for key, name in self._write(rows, data_folder_name(number)).items():
             folders[key] = [*folders.get(key, []), name]
         last_batch = state.last_batch if batch is None else batch
-        self._versions.commit(number, asdict(_State(number, rows.schema.jsonValue(), last_batch, folders)))
+        self._versions.commit(number, asdict(_State(number, schema, last_batch, folders, state.keys, state.adds_up)))
+
+    def _to_fold(self, names: list[str]) -> list[str]:
+        """Of a full partition, the newest folders back to one that outweighs them. Large ones are seldom rewritten."""
+        if len(names) < MAX_FOLDERS_PER_PARTITION:
+            return []
+        sizes, first = [self._versions.folder.size(name) for name in names], len(names) - 1
+        while first > 0 and sizes[first - 1] <= 2 * sum(sizes[first:]):
+            first -= 1
+        return names[first:]
 
     def _write(self, rows: DataFrame, name: str) -> dict[str, str]:
         """Write rows into a new folder and return the subfolder of each partition."""
@@ -158,10 +210,15 @@ def read_stored(spark: SparkSession, location: str) -> DataFrame:
     return StoredTable(spark, location).read()
 
 
-def store(rows: DataFrame, location: str) -> DataFrame:
-    """Make ``rows`` the table at a location, in place of any earlier one, and return them as stored."""
+def store(rows: DataFrame, location: str, name: str | None = None) -> DataFrame:
+    """Make ``rows`` the table at a location, in place of any earlier one, and return them as stored.
+
+    With a ``name`` they are also published, so that ``spark.table(name)`` reads them.
+    """
     table = StoredTable(rows.sparkSession, location)
     table.replace(rows)
+    if name:
+        table.publish(name)
     return table.read()
 
 

@@ -9,7 +9,8 @@ import re
 import uuid
 from bisect import bisect_left
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
 
 from weekcast.sources.files import Folder
 
@@ -51,5 +52,10 @@ def data_folder_name(number: int) -> str:
     return f"v{number:06d}-{uuid.uuid4().hex[:12]}"
 
 
+def version_of_file() -> Column:
+    """In a file scan, the number of the version that wrote a row."""
+    return F.regexp_extract("_metadata.file_path", r".*/v(\d{6,})-[0-9a-f]{12}/", 1).cast("long")
+
+
 def _note_name(number: int) -> str:
     return f"{number:08d}.json"

@@ -71,7 +71,12 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 def lookup_table(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Compute the narrow side of a join and count it. It is broadcast up to ``max_rows`` and shuffled beyond that."""
     stored = checkpoint(rows)
-    return F.broadcast(stored) if stored.count() <= max_rows else stored
+    return broadcast_if_small(stored, stored.count(), max_rows)
+
+
+def broadcast_if_small(rows: DataFrame, n_rows: int, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """The same choice for a narrow table that is known to have at most ``n_rows``."""
+    return F.broadcast(rows) if n_rows <= max_rows else rows
 
 
 @contextmanager

@@ -11,11 +11,11 @@ from weekcast.functions.metrics import log_error
 from weekcast.operators.archive import standing_forecasts
 from weekcast.operators.cleaning import valid_lines
 from weekcast.operators.features import SHORT_LAGS
-from weekcast.operators.panel import add_weekly_demand, weekly_demand
+from weekcast.operators.panel import weekly_demand
 from weekcast.operators.smoothing import TRAILING_MEAN
 from weekcast.settings import DEFAULTS, Settings
 from weekcast.sources.stored_table import StoredTable, by_month, month_partitions
-from weekcast.sources.workspace import cached, checkpoint, materialize
+from weekcast.sources.workspace import cached, checkpoint, lookup_table, materialize
 from weekcast.streaming.runner import run_stream
 
 FIRST_WEEK = "first_week"
@@ -29,9 +29,9 @@ def track_weekly_demand(
     weekly = StoredTable(raw.sparkSession, f"{output}/weekly", by_month(WEEK))
 
     def handle(lines: DataFrame, batch: int) -> None:
-        weekly.merge(weekly_demand(lines, settings.first_year), add_weekly_demand, batch)
+        weekly.add(weekly_demand(lines, settings.first_year), SERIES_WEEK, batch)
 
-    run_stream(valid_lines(raw), handle, output, interval)
+    run_stream(valid_lines(raw, spellings=settings.date_spellings), handle, output, interval)
     return weekly.read()
 
 
@@ -40,26 +40,33 @@ def track_next_week_lags(
 ) -> DataFrame:
     """Keep each series' lags and trailing mean for the coming week ready in the table ``lags``, and return it.
 
-    Weekly demand is kept in ``weekly``; a refresh reads only the few months that the lags look back to.
+    Weekly demand is kept in ``weekly``. A batch recomputes only its own series, from the few months that the lags look
+    back to. All series are recomputed only when the coming week moves on.
     """
     weekly = StoredTable(raw.sparkSession, f"{output}/weekly", by_month(WEEK))
-    lags = StoredTable(raw.sparkSession, f"{output}/lags")
+    lags = StoredTable(raw.sparkSession, f"{output}/lags", F.col(NEXT_WEEK))
     weeks_back = {settings.season_weeks, *SHORT_LAGS.values(), *range(1, settings.trend_weeks + 1)}
 
     def handle(lines: DataFrame, batch: int) -> None:
         with cached(weekly_demand(lines, settings.first_year)) as arrived:
-            starts = arrived.select(*SERIES, F.col(WEEK).alias(FIRST_WEEK), F.date_add(WEEK, 7).alias(NEXT_WEEK))
-            if lags.exists():
-                starts = starts.unionByName(lags.read().select(starts.columns))
+            weekly.add(arrived, SERIES_WEEK, batch)
+            ready_for = [date.fromisoformat(week) for week in lags.partitions]
             # Until there is a series, any date gives the same empty table.
-            next_week = starts.agg(F.max(NEXT_WEEK)).first()[0] or date(settings.first_year, 1, 1)
-            needed = [next_week - timedelta(weeks=weeks) for weeks in weeks_back]
-
-            # The coming week only moves forward, so weeks before the oldest lag will never be asked for.
-            weekly.merge(arrived.where(F.col(WEEK) >= min(needed)), add_weekly_demand, batch)
-            lags.replace(_lags_for(next_week, starts, weekly.read(month_partitions(needed)), settings), batch)
-
-    run_stream(valid_lines(raw), handle, output, interval)
+            after_batch = arrived.agg(F.date_add(F.max(WEEK), 7)).first()[0] or date(settings.first_year, 1, 1)
+            next_week = max([after_batch, *ready_for])
+            touched = lookup_table(arrived.select(*SERIES).distinct()) if next_week in ready_for else None
+
+            starts = arrived.select(*SERIES, F.col(WEEK).alias(FIRST_WEEK))
+            if ready_for:
+                starts = starts.unionByName(lags.read(only=touched).select(starts.columns))
+            months = month_partitions(next_week - timedelta(weeks=weeks) for weeks in weeks_back)
+            fresh = _lags_for(next_week, starts, weekly.read(months, only=touched), settings)
+            if touched is None:
+                lags.replace(fresh, batch)
+            else:
+                lags.upsert(fresh, SERIES, batch)
+
+    run_stream(valid_lines(raw, spellings=settings.date_spellings), handle, output, interval)
     return lags.read().drop(FIRST_WEEK)
 
 

@@ -1,7 +1,7 @@
 """Running a stream into stored tables exactly once.
 
 Order lines may come months late and none may be dropped, so there is no watermark to bound streaming state. Running
-totals therefore live in the stored tables, where a batch touches only the months it has lines for. After a stop Spark
+totals therefore live in the stored tables, where a batch writes only the keys that it changes. After a stop Spark
 delivers the unfinished batch again under the same number, and each table ignores a number it has already taken.
 The numbers belong to the stream's progress, so keep or discard an output location as a whole.
 """

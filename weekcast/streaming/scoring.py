@@ -2,10 +2,11 @@
 
 from pyspark.sql import DataFrame
 
-from weekcast.columns import SERIES_WEEK, WEEK
+from weekcast.columns import PREDICTED, SERIES_WEEK, WEEK
+from weekcast.models.store import load_model
 from weekcast.operators.features import without_copies
-from weekcast.plans.training import score_features
 from weekcast.sources.stored_table import StoredTable, by_month
+from weekcast.sources.workspace import cached
 from weekcast.streaming.runner import run_stream
 
 
@@ -15,9 +16,12 @@ def score_stream(features: DataFrame, model_location: str, output: str, interval
     The model is loaded once, before the stream starts. A row that arrives again, however much later, is not added.
     """
     predictions = StoredTable(features.sparkSession, f"{output}/predictions", by_month(WEEK))
+    model = load_model(features.sparkSession, model_location)
 
-    def handle(scored: DataFrame, batch: int) -> None:
-        predictions.append(predictions.new_among(without_copies(scored), SERIES_WEEK), batch)
+    def handle(rows: DataFrame, batch: int) -> None:
+        with cached(without_copies(rows)) as arrived:
+            scored = model.predict(predictions.new_among(arrived, SERIES_WEEK))
+            predictions.append(scored.select(*SERIES_WEEK, PREDICTED), batch)
 
-    run_stream(score_features(features, model_location), handle, output, interval)
+    run_stream(features, handle, output, interval)
     return predictions.read()
