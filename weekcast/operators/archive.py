@@ -51,7 +51,11 @@ def add_actuals(forecasts: DataFrame, raw: DataFrame) -> DataFrame:
     Raw order lines of the years before the first forecast are not parsed.
     """
     first_monday = forecasts.agg(F.date_sub(F.min(WEEK), 6)).first()[0]
-    actuals = checkpoint(weekly_demand(valid_lines(raw, start=first_monday), first_year=None))
+    return with_actuals(forecasts, checkpoint(weekly_demand(valid_lines(raw, start=first_monday), first_year=None)))
+
+
+def with_actuals(forecasts: DataFrame, actuals: DataFrame) -> DataFrame:
+    """The same, from weekly demand that is already at hand."""
     return (
         forecasts.where(F.col(WEEK) <= latest_in(actuals))
         .join(actuals.select(*SERIES_WEEK, F.col(DEMAND).alias(ACTUAL)), list(SERIES_WEEK), "left")

@@ -5,35 +5,53 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from weekcast.columns import ACTUAL, HORIZON, PREDICTED
+from weekcast.columns import ACTUAL, HORIZON, ORIGIN, PREDICTED, WEEK
 from weekcast.functions.metrics import clip_negative, log_demand, log_error
-from weekcast.sources.workspace import lookup_table
+from weekcast.sources.workspace import checkpoint, lookup_table
 
-# Log errors are rounded to steps of about one percent of demand, which bounds how many distinct ones a group has.
-ERROR_DECIMALS = 2
+SIZE_BAND = "size_band"
+
+
+def size_band(bands_per_decade: int) -> Column:
+    """The order of magnitude of a forecast, in so many steps for every factor of ten."""
+    return F.floor(F.log10(1 + clip_negative(F.col(PREDICTED))) * bands_per_decade)
 
 
 def add_ranges(
-    forecasts: DataFrame, outcomes: DataFrame, coverage: float = 0.8, by: Sequence[str] = (HORIZON,)
+    forecasts: DataFrame,
+    outcomes: DataFrame,
+    coverage: float = 0.8,
+    by: Sequence[str] = (HORIZON,),
+    bands_per_decade: int = 2,
+    error_decimals: int = 3,
 ) -> DataFrame:
     """Add ``y_low`` and ``y_high``, between which demand fell in a share ``coverage`` of comparable ``outcomes``.
 
-    ``outcomes`` are earlier forecasts with their ``y_true``, and are comparable if they agree in the columns ``by``.
-    The range is relative to the forecast, so large and small series can share it. It is null without such outcomes.
+    ``outcomes`` are forecasts with their ``y_true``. They are comparable if they agree in the columns ``by``, are of
+    similar size, since small and large series miss in different ways, and were known when the forecast was made: their
+    week is not after its ``origin_week``. The range is null without such outcomes.
+
+    Log errors are rounded to ``error_decimals``, which bounds how many distinct ones a group has; 3 means steps of a
+    thousandth of demand.
     """
     if not 0 < coverage < 1:
         raise ValueError("coverage must lie between 0 and 1")
-    surprise = F.round(-log_error(F.col(ACTUAL), F.col(PREDICTED)), ERROR_DECIMALS)
+    group, band = [*by, SIZE_BAND], size_band(bands_per_decade)
+    banded = checkpoint(forecasts.withColumn(SIZE_BAND, band))
+    surprise = F.round(-log_error(F.col(ACTUAL), F.col(PREDICTED)), error_decimals)
     ends = F.array(F.lit((1 - coverage) / 2), F.lit((1 + coverage) / 2))
     spreads = (
-        outcomes.groupBy(*by, surprise.alias("surprise"))
+        outcomes.withColumn(SIZE_BAND, band)
+        .groupBy(*group, WEEK, surprise.alias("surprise"))
         .count()
-        .groupBy(*by)
+        .join(lookup_table(banded.select(*group, ORIGIN).distinct()), group)
+        .where(F.col(WEEK) <= F.col(ORIGIN))
+        .groupBy(*group, ORIGIN)
         .agg(F.percentile("surprise", ends, F.col("count")).alias("spread"))
     )
 
     def bound(end: int) -> Column:
         return clip_negative(F.expm1(log_demand(F.col(PREDICTED)) + F.col("spread")[end]))
 
-    joined = forecasts.join(lookup_table(spreads), list(by), "left")
+    joined = banded.join(lookup_table(spreads), [*group, ORIGIN], "left")
     return joined.select(*forecasts.columns, bound(0).alias("y_low"), bound(1).alias("y_high"))

@@ -2,14 +2,15 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from weekcast.columns import HORIZON, PREDICTED, SERIES_WEEK
+from weekcast.columns import HORIZON, ORIGIN, PREDICTED, SERIES_WEEK
 from weekcast.operators import allocation, archive, patterns, ranges
+from weekcast.operators.panel import demand_runs, weekly_demand
 from weekcast.plans.incremental import in_time_slices, upsert_forecasts
-from weekcast.queries.inputs import read_lines, read_raw, read_runs
+from weekcast.queries.inputs import read_daily, read_lines, read_raw, read_runs
 from weekcast.settings import DEFAULTS
 from weekcast.sources.stored_table import read_stored, store
 from weekcast.sources.tables import read_table
-from weekcast.sources.workspace import work_folder
+from weekcast.sources.workspace import materialize, work_folder
 
 
 def forecast_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,15 +26,16 @@ def worst_forecast_series(spark: SparkSession, data_dir: str) -> DataFrame:
 def accuracy_by_demand_pattern(spark: SparkSession, data_dir: str) -> DataFrame:
     """The errors of the standing forecasts for smooth, erratic, intermittent and lumpy series."""
     standing = archive.standing_forecasts(read_table(spark, data_dir, "forecast_archive"))
-    outcomes = archive.add_actuals(standing, read_raw(spark, data_dir))
-    return patterns.accuracy_by_pattern(outcomes, patterns.demand_patterns(read_runs(spark, data_dir, min_history=0)))
+    daily = materialize(read_daily(spark, data_dir), "daily-demand")
+    outcomes = archive.with_actuals(standing, weekly_demand(daily, first_year=None))
+    return patterns.accuracy_by_pattern(outcomes, patterns.demand_patterns(demand_runs(weekly_demand(daily), 0)))
 
 
 def forecast_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each standing forecast with the range in which demand fell for 80% of past forecasts of its horizon."""
+    """Each standing forecast with the range in which demand fell for 80% of earlier ones of its horizon and size."""
     runs = read_table(spark, data_dir, "forecast_archive")
-    standing = archive.add_horizon(archive.standing_forecasts(runs)).select(*SERIES_WEEK, HORIZON, PREDICTED)
-    return ranges.add_ranges(standing, archive.archived_outcomes(runs, read_raw(spark, data_dir)))
+    standing = archive.add_horizon(archive.standing_forecasts(runs)).select(*SERIES_WEEK, ORIGIN, HORIZON, PREDICTED)
+    return ranges.add_ranges(standing, archive.archived_outcomes(runs, read_raw(spark, data_dir))).drop(ORIGIN)
 
 
 def upsert_latest_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,9 +47,10 @@ def upsert_latest_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def history_with_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each product's actual demand followed by its forecast, stored as a table for a dashboard."""
+    """Each product's actual demand followed by its forecast, published as a table for a dashboard."""
     standing = archive.standing_forecasts(read_table(spark, data_dir, "forecast_archive"))
-    return store(archive.timeline(read_runs(spark, data_dir), standing), work_folder(spark, "timeline"))
+    timeline = archive.timeline(read_runs(spark, data_dir), standing)
+    return store(timeline, work_folder(spark, "timeline"), f"{DEFAULTS.table_prefix}timeline")
 
 
 def warehouse_weights(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ from weekcast.queries.inputs_sql import error_measures_of, msle_of, statement
 _SERIES_WEEK = "product_code, product_category, week_end"
 _OBSERVED = "week_end <= (SELECT max(week_end) FROM valid_lines)"
 _HORIZON = "((week_end - origin_week) // 7)::INT AS horizon"
+_SIZE_BAND = "floor(2 * log10(1 + greatest(y_pred, 0))) AS size_band"
 
 _WEEK_SHARES = """
     SELECT *, quantity / nullif(sum(quantity) OVER (PARTITION BY product_code, iso_week), 0) AS weight
@@ -68,14 +69,18 @@ FORECAST_RANGES = statement(
     SELECT {_SERIES_WEEK}, horizon, y_pred,
         CASE WHEN low IS NOT NULL THEN greatest((1 + y_pred) * exp(low) - 1, 0) END AS y_low,
         CASE WHEN high IS NOT NULL THEN greatest((1 + y_pred) * exp(high) - 1, 0) END AS y_high
-    FROM (SELECT *, {_HORIZON} FROM standing_rows) LEFT JOIN spreads USING (horizon)""",
+    FROM (SELECT *, {_HORIZON}, {_SIZE_BAND} FROM standing_rows)
+        LEFT JOIN spreads USING (horizon, size_band, origin_week)""",
     surprises=f"""
-        SELECT {_HORIZON}, round(ln(1 + greatest(y_true, 0)) - ln(1 + greatest(y_pred, 0)), 2) AS surprise
+        SELECT {_HORIZON}, {_SIZE_BAND}, week_end,
+            round(ln(1 + greatest(y_true, 0)) - ln(1 + greatest(y_pred, 0)), 3) AS surprise
         FROM (SELECT DISTINCT * FROM forecast_archive) LEFT JOIN actual_rows USING ({_SERIES_WEEK})
         WHERE y_pred IS NOT NULL AND {_OBSERVED}""",
     spreads="""
-        SELECT horizon, quantile_cont(surprise, 0.1) AS low, quantile_cont(surprise, 0.9) AS high
-        FROM surprises GROUP BY horizon""",
+        SELECT horizon, size_band, origin_week,
+            quantile_cont(surprise, 0.1) AS low, quantile_cont(surprise, 0.9) AS high
+        FROM surprises JOIN (SELECT DISTINCT origin_week FROM forecast_archive) ON week_end <= origin_week
+        GROUP BY ALL""",
 )
 
 STANDING_FORECASTS = statement("SELECT * FROM standing_rows")
