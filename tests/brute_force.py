@@ -34,7 +34,8 @@ def product_number(code: str) -> int:
 
 def raw_inputs(rows: pd.DataFrame, train: pd.DataFrame) -> pd.DataFrame:
     indicators = {f"category={name}": rows.product_category == name for name in sorted(set(train.product_category))[1:]}
-    return rows[list(FEATURES)].assign(**indicators, product=rows.product_code.map(product_number)).astype(float)
+    features = rows[[*FEATURES, *rows.filter(like="extra_")]]
+    return features.assign(**indicators, product=rows.product_code.map(product_number)).astype(float)
 
 
 def scaled_inputs(rows: pd.DataFrame, train: pd.DataFrame, keep=lambda term: True) -> np.ndarray:
@@ -98,15 +99,26 @@ def feature_table(data_dir: str) -> pd.DataFrame:
 
 
 def forecast(data_dir: str, predict=linear_predictions) -> pd.DataFrame:
+    return roll_forward(feature_table(data_dir), predict)
+
+
+def trailing_mean(demand) -> pd.Series:
+    return sum(demand.shift(weeks) for weeks in range(1, 8)) / 7
+
+
+def weighted_mean(demand) -> pd.Series:
+    return demand.transform(lambda own: own.ewm(span=7).mean().shift(1))
+
+
+def roll_forward(table: pd.DataFrame, predict=linear_predictions, recent_level=trailing_mean) -> pd.DataFrame:
     """Horizons 0 to 4, recomputing the lags and trend over the whole table before every step."""
-    table = feature_table(data_dir)
     history = table[~table.is_future].copy()
     table["order_demand"] = table.order_demand.where(~table.is_future).astype(float)
     steps = []
     for horizon in range(5):
         demand = table.groupby(SERIES).order_demand
         table["y_lag_pre_oneweek"], table["y_lag_pre_twoweek"] = demand.shift(1).fillna(0), demand.shift(2).fillna(0)
-        trailing = sum(demand.shift(weeks) for weeks in range(1, 8)) / 7
+        trailing = recent_level(demand)
         table["y_avg_sma"] = trailing.groupby([table.product_category, table.week_end]).transform("mean").fillna(0)
 
         due = table.week_end == history.week_end.max() + timedelta(weeks=horizon)

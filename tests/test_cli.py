@@ -30,7 +30,9 @@ def test_every_setting_is_an_option(inputs):
     assert args.min_history == Settings().min_history
 
 
-@pytest.mark.parametrize("setting", ["--horizon-days=6", "--horizon-days=400", "--trend-weeks=0"])
+@pytest.mark.parametrize(
+    "setting", ["--horizon-days=6", "--horizon-days=400", "--trend-weeks=0", "--date-spellings=d.m"]
+)
 def test_impossible_settings_are_refused(inputs, setting, capsys):
     with pytest.raises(SystemExit):
         main(["forecast", *inputs, "--output", "unused", setting])
@@ -49,16 +51,19 @@ def test_forecast(spark, inputs, tmp_path):
 
 
 def test_champion_of_chosen_families(spark, inputs, tmp_path):
-    main(["champion", *inputs, "--output", str(tmp_path), "--families", "linear", "log_linear"])
-    assert read_stored(spark, f"{tmp_path}/trials").count() == 2
+    main(["champion", *inputs, "--output", str(tmp_path), "--families", "linear", "log_linear", "--folds", "3"])
+    assert read_stored(spark, f"{tmp_path}/trials").count() == 6
     assert set(values(read_stored(spark, f"{tmp_path}/predictions"), "model_family")) == {"log_linear"}
 
 
-def test_a_searched_model_can_score_a_stream(spark, awkward_data, tmp_path):
+def test_a_search_can_be_reported_on_and_its_models_can_score_a_stream(spark, awkward_data, tmp_path, capsys):
     (tmp_path / "inbox").mkdir()
     features = shutil.copy(table_path(awkward_data, "saved_features"), tmp_path / "inbox")
     main(["search", "--features", features, "--output", str(tmp_path)])
     assert read_stored(spark, f"{tmp_path}/trials").count() == 12
+    shown = capsys.readouterr().out
+    main(["report", "--trials", f"{tmp_path}/trials"])
+    assert "fold_errors" in shown and capsys.readouterr().out == shown
 
     main(["stream-scores", "--inbox", f"{tmp_path}/inbox", "--model", f"{tmp_path}/svm", "--output", str(tmp_path)])
     scored = read_stored(spark, f"{tmp_path}/predictions")
@@ -97,6 +102,14 @@ def test_update_takes_only_what_is_new_when_run_again(spark, awkward_data, tmp_p
         assert_same_rows(stored, run_sql(sql, awkward_data)[stored.columns])
 
 
+def test_the_timeline_is_published_and_replaced(spark, given_data, awkward_data, tmp_path):
+    for data in (given_data, awkward_data):
+        sources = ["--orders", table_path(data, "order_lines"), "--archive", table_path(data, "forecast_archive")]
+        main(["timeline", *sources, "--output", str(tmp_path), "--table-prefix", "shop_"])
+    expected = run_sql(archive_sql.HISTORY_WITH_FORECAST, awkward_data)
+    assert_same_rows(spark.newSession().table("shop_timeline"), expected)
+
+
 def test_upsert(spark, awkward_data, tmp_path):
     main(["upsert", "--archive", table_path(awkward_data, "forecast_archive"), "--output", str(tmp_path)])
     assert_same_rows(read_stored(spark, str(tmp_path)), run_sql(archive_sql.STANDING_FORECASTS, awkward_data))

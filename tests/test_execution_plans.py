@@ -1,11 +1,16 @@
 """What keeps the queries cheap at scale, read from the plans that Spark actually ran."""
 
+import json
+from collections import Counter
+
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from weekcast.models import summary
 from weekcast.operators.deliveries import current_deliveries
 from weekcast.operators.profiling import select_demand
-from weekcast.queries import archive, features, models, orders, series
+from weekcast.queries import archive, features, forecasts, models, orders, series
 from weekcast.queries.inputs import read_daily
 from weekcast.sources.tables import read_table
 
@@ -27,6 +32,27 @@ def executed_nodes(result: DataFrame) -> list:
     return walk(result._jdf.queryExecution().executedPlan())
 
 
+def rows_read_by_stage(spark, folder, job) -> list[int]:
+    """Run a job with an event log of its own, and list how many input rows each of its stages read."""
+    context, jvm = spark._jsc.sc(), spark._jvm
+    conf = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
+    location = jvm.java.net.URI(folder.as_uri())
+    log = jvm.org.apache.spark.scheduler.EventLoggingListener("events", jvm.scala.Option.empty(), location, conf)
+    log.start()
+    context.addSparkListener(log)
+    try:
+        job()
+    finally:
+        context.listenerBus().waitUntilEmpty()
+        context.removeSparkListener(log)
+        log.stop()
+    rows = Counter()
+    for event in map(json.loads, (folder / "events").read_text().splitlines()):
+        if "Task Metrics" in event:
+            rows[event["Stage ID"]] += event["Task Metrics"]["Input Metrics"]["Records Read"]
+    return list(rows.values())
+
+
 def describe(nodes: list, name: str) -> list[str]:
     return [node.simpleString(100) for node in nodes if node.nodeName().startswith(name)]
 
@@ -56,6 +82,30 @@ def test_order_lines_are_scanned_and_parsed_once_and_stay_in_the_jvm(spark, give
     assert not [node for node in nodes if any(word in node.nodeName() for word in ("Python", "Cartesian", "Join"))]
 
 
+@pytest.mark.parametrize(
+    ("query", "table"),
+    [
+        (forecasts.forecast_end_to_end, "order_lines"),
+        (forecasts.warehouse_forecast, "order_lines"),
+        (features.category_trend_legacy, "order_lines"),
+        (archive.accuracy_by_demand_pattern, "order_lines"),
+        (orders.unforecast_products, "order_lines"),
+        (models.train_linear_model, "saved_features"),
+    ],
+)
+def test_a_job_of_many_steps_scans_its_large_table_once(spark, given_data, tmp_path, query, table):
+    rows_read = rows_read_by_stage(spark, tmp_path, lambda: query(spark, given_data).collect())
+    assert rows_read.count(read_table(spark, given_data, table).count()) == 1
+
+
+def test_summaries_of_many_tasks_merge_along_a_tree(spark, monkeypatch):
+    monkeypatch.setattr(summary, "FAN_IN", 2)
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 8)
+    rows = spark.range(1001, numPartitions=8)
+    assert len(describe(executed_nodes(summary.summary_table(rows, [F.col("id")], [F.lit(0)])), "Exchange")) == 3
+    assert summary.summarise(rows, ["id"]).mean == pytest.approx([500])
+
+
 def test_a_choice_of_products_reaches_the_scan(spark, given_data):
     plan = select_demand(read_daily(spark, given_data), products=["a", "b"])._jdf.queryExecution().sparkPlan()
     assert "In(product_code, [a,b])" in plan.collectLeaves().head().metadata().apply("PushedFilters")

@@ -3,9 +3,11 @@
 import csv
 from datetime import timedelta
 
+import numpy as np
 import pandas as pd
 import pyarrow.parquet as pq
 import pytest
+from numpy.testing import assert_allclose
 
 from tests import brute_force
 from tests.brute_force import KEYS, SERIES, linear_predictions, msle, split_last_year
@@ -57,6 +59,7 @@ def test_run_from_csv_reports_errors_and_replaces_its_outputs(spark, given_data,
     run_forecast(spark, orders, pages, output, "csv")
     assert load_model(spark, f"{output}/model").encoding.with_product
     assert_same_forecast(read_stored(spark, f"{output}/predictions"), brute_force.forecast(given_data))
+    assert_same_rows(spark.newSession().table("weekcast_predictions"), read_stored(spark, f"{output}/predictions"))
     assert_same_rows(read_stored(spark, f"{output}/evaluation"), forecasts.forecast_evaluation(spark, given_data))
 
 
@@ -87,6 +90,20 @@ def test_warehouses_share_each_product_forecast(spark, data_dir):
         expected += [(product, week, site, basis, total * part / sum(sums.values())) for site, part in sums.items()]
     columns = ["product_code", "week_end", "warehouse", "basis", "y_pred"]
     assert_same_forecast(forecasts.warehouse_forecast(spark, data_dir), pd.DataFrame(expected, columns=columns))
+    assert_same_forecast(spark.newSession().table("weekcast_by_warehouse"), pd.DataFrame(expected, columns=columns))
+
+
+def test_an_explanation_adds_up_from_the_features_that_were_scored(spark, data_dir):
+    result = brute_force.in_key_order(forecasts.explain_forecast(spark, data_dir))
+    assert_same_forecast(result[[*KEYS, "horizon", "y_pred"]], brute_force.forecast(data_dir))
+    history = brute_force.feature_table(data_dir).query("not is_future")
+    effects = brute_force.scaled_inputs(result, history) * brute_force.linear_weights(history)
+    groups = {"lags": 0, "statistics": 3, "cyclic": 6, "trend": 10, "holidays": 11, "category": 12, "product": -1}
+    for group, part in zip(groups, np.split(effects, list(groups.values())[1:], axis=1), strict=True):
+        assert_allclose(result[f"effect_{group}"], part.sum(axis=1), rtol=1e-6, atol=1e-5)
+    assert_allclose(result.base_demand, history.order_demand.mean())
+    assert_allclose(result.y_raw.clip(lower=0), result.y_pred, atol=1e-6)
+    assert spark.newSession().table("weekcast_explained").count() == len(result)
 
 
 def test_replay_sees_no_line_after_its_origin(spark, data_dir, tmp_path):
@@ -109,12 +126,28 @@ def test_champion_is_the_best_of_all_grids(spark, given_data, tmp_path):
     result = forecast_with_champion(raw, pages, str(tmp_path)).toPandas()
     trials = read_stored(spark, f"{tmp_path}/trials").toPandas()
     errors = trials.groupby(["model_family", "params"]).msle.mean()
-    assert len(errors) == 28 and errors.notna().all()
+    assert (len(errors), len(trials)) == (28, 56) and trials.notna().all(axis=None)
     assert errors[result.model_family[0], result.params[0]] == errors.min()
     assert_same_rows(result[[*KEYS, "horizon"]], brute_force.forecast(given_data).drop(columns="y_pred"))
     assert (result.y_pred >= 0).all()
 
 
+def test_trials_show_bias_and_the_error_of_a_recursive_forecast(spark, given_data, tmp_path):
+    raw, pages = read_raw(spark, given_data), read_pages(spark, given_data)
+    forecast_with_champion(raw, pages, str(tmp_path), grid_candidates({"linear": {}, "log_linear": {}}))
+    history = brute_force.feature_table(given_data).query("not is_future")
+    for trial in read_stored(spark, f"{tmp_path}/trials").where("model_family = 'linear'").collect():
+        end = history.week_end.max() - timedelta(days=365 * (trial.fold_no + 1))
+        table = history[history.week_end <= end + timedelta(days=365)].assign(is_future=history.week_end > end)
+        train, valid = table[~table.is_future], table[table.is_future]
+        assert trial.bias == pytest.approx((linear_predictions(train, valid) - valid.order_demand.clip(lower=0)).mean())
+
+        begun = table.merge(train[SERIES].drop_duplicates())
+        replay = brute_force.roll_forward(begun).query("horizon > 0").merge(history)
+        assert trial.recursive_msle == pytest.approx(msle(replay.order_demand, replay.y_pred))
+        assert trial.recursive_bias == pytest.approx((replay.y_pred - replay.order_demand.clip(lower=0)).mean())
+
+
 def test_any_family_can_forecast_recursively(spark, awkward_data, tmp_path):
     def most_probable(train, rows):
         return brute_force.log_posteriors(train, rows, 1.0).idxmax(axis=1).clip(lower=0).to_numpy(dtype=float)
@@ -167,12 +200,14 @@ def test_new_input_starts_a_new_run_that_replaces_only_its_own_origin(spark, awk
     superseded, other_origin, redone = run(awkward_data), run(given_data), run(awkward_data, min_history=200)
     assert redone.count() < superseded.count()
     assert_same_rows(read_stored(spark, output), other_origin.union(redone))
+    assert_same_rows(spark.newSession().table("weekcast_forecasts"), other_origin.union(redone))
 
 
 @pytest.mark.parametrize(
     "query",
     [
         forecasts.forecast_end_to_end,
+        forecasts.explain_forecast,
         forecasts.warehouse_forecast,
         forecasts.champion_forecast,
         forecasts.scheduled_forecast_run,

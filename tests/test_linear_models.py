@@ -195,10 +195,9 @@ def test_flat_indicator_columns_equal_the_model_inputs(spark, data_dir):
     assert_allclose(in_key_order(preparation.one_hot(spark, data_dir)).filter(like="product_category_"), expected)
 
 
-def test_too_many_categories_are_refused(spark, given_data, monkeypatch):
-    monkeypatch.setattr(encoding, "MAX_CATEGORIES", 3)
-    with pytest.raises(ValueError, match="more than 3 distinct values"):
-        training_set(read_saved_features(spark, given_data))
+def test_a_flat_table_cannot_be_widened_without_end(spark, given_data):
+    with pytest.raises(ValueError, match="more than 3 columns"):
+        encoding.indicator_values(read_saved_features(spark, given_data), "product_category", max_columns=3)
 
 
 def test_missing_inputs_are_refused(spark, given_data):

@@ -9,13 +9,15 @@ from pyspark.sql import functions as F
 
 from tests import brute_force
 from tests.brute_force import in_key_order, saved_rows, scaled_inputs, split_last_year
-from tests.support import assert_same_rows, run_sql, values
+from tests.made_up_tables import write_tables
+from tests.support import assert_same_rows, run_sql, sunday, values
 from weekcast.models import naive_bayes, svr
 from weekcast.models.clustering import add_clusters
 from weekcast.models.linear import fit_linear
 from weekcast.models.log_linear import fit_log_linear
 from weekcast.models.store import load_model, save_model
-from weekcast.models.svr import Loss, fit_linear_svr, fit_radial_svr, fit_small_svr
+from weekcast.models.svr import fit_linear_svr, fit_radial_svr, fit_small_svr
+from weekcast.models.svr_descent import Loss
 from weekcast.models.training import TrainingSet, training_set
 from weekcast.models.trees import fit_boosted_trees, fit_forest
 from weekcast.operators.splits import train_test_split
@@ -52,14 +54,66 @@ def test_naive_bayes_picks_the_most_probable_class(spark, data_dir):
     assert_most_probable(result.y_pred, brute_force.log_posteriors(train, test, 1.0))
 
 
-def test_naive_bayes_with_little_smoothing_and_classes_in_several_shares(awkward_data, awkward_split, monkeypatch):
+def test_naive_bayes_with_little_smoothing_and_in_several_blocks(awkward_data, awkward_split, monkeypatch):
     training, test_rows = awkward_split
     model = replace(naive_bayes.fit_naive_bayes(training), var_smoothing=10**-4.5)
-    monkeypatch.setattr(naive_bayes, "MAX_BROADCAST_CELLS", model.n_classes * len(model.encoding.terms) // 3)
+    monkeypatch.setattr(naive_bayes, "CLASSES_PER_BLOCK", 2)
+    monkeypatch.setattr(naive_bayes, "ROWS_PER_BLOCK", 100)
     posteriors = brute_force.log_posteriors(*split_last_year(saved_rows(awkward_data)), 10**-4.5)
     assert_most_probable(in_key_order(model.predict(test_rows)).y_pred, posteriors)
 
 
+def test_naive_bayes_with_thousands_of_classes(spark, tmp_path):
+    rng = np.random.default_rng(0)
+    weeks = [(product, week) for product in range(100) for week in (*range(70), 200)]
+    rows = [
+        (f"P_{product}", f"c{product % 4}", sunday(week), row % 5000, *rng.normal(size=11).tolist(), row % 3)
+        for row, (product, week) in enumerate(weeks)
+    ]
+    data = write_tables(tmp_path, {"saved_features": rows})
+    posteriors = brute_force.log_posteriors(*split_last_year(saved_rows(data)), 1.0)
+    assert posteriors.shape[1] > 2 * naive_bayes.CLASSES_PER_BLOCK
+    assert_most_probable(in_key_order(models.gaussian_nb_fit(spark, data)).y_pred, posteriors)
+
+
+def lot_size_problem(seed: int) -> tuple[np.ndarray, np.ndarray]:
+    """Demand that is either nothing or one lot, which leaves the objective nearly flat."""
+    rng = np.random.default_rng(seed)
+    inputs = rng.normal(size=(300, 12))
+    inputs[:, -1] = (inputs[:, -1] * 1000).round()
+    return inputs, (rng.random(300) < 0.5) * 1000
+
+
+def test_svr_keeps_its_bound_on_demand_of_one_lot_or_none():
+    for seed in range(100):
+        inputs, labels = lot_size_problem(seed)
+        inputs = (inputs - inputs.mean(axis=0)) / inputs.std(axis=0)
+        intercept, *weights = fit_small_svr(inputs, labels, Loss())
+        objective = brute_force.svr_objective(inputs, labels, intercept, np.array(weights), 1, 0.1)
+        assert objective <= 1.01 * brute_force.svr_dual(inputs @ inputs.T, labels, 1, 0.1)
+
+
+def test_the_svr_query_keeps_its_bound_on_demand_of_one_lot_or_none(spark, tmp_path):
+    inputs, labels = (values.tolist() for values in lot_size_problem(98))
+    rows = [("P_1", "c", sunday(week), labels[week], *inputs[week][:-1], int(inputs[week][-1])) for week in range(300)]
+    data = write_tables(tmp_path, {"saved_features": [*rows, ("P_1", "c", sunday(400), *rows[0][3:])]})
+    test_linear_svr_is_within_one_percent_of_the_minimum(spark, data)
+
+
+def test_svr_warns_when_its_passes_run_out(awkward_split, monkeypatch):
+    monkeypatch.setattr(svr, "MAX_PASSES", 2)
+    with pytest.warns(svr.ConvergenceWarning, match="after 2 passes"):
+        fit_linear_svr(awkward_split[0])
+
+
+@pytest.mark.parametrize("query", [models.svr_rbf_fit, models.tree_ensemble_fit, models.boosted_trees_fit])
+def test_held_out_labels_influence_no_prediction(spark, awkward_data, tmp_path, query):
+    train, test = split_last_year(saved_rows(awkward_data))
+    rows = [*train.itertuples(index=False), *test.assign(order_demand=10**6).itertuples(index=False)]
+    altered = write_tables(tmp_path, {"saved_features": rows})
+    assert_same_rows(query(spark, altered).drop("y_true"), query(spark, awkward_data).drop("y_true"), 1e-6, 1e-6)
+
+
 def test_linear_svr_is_within_one_percent_of_the_minimum(spark, data_dir):
     train, _ = split_last_year(saved_rows(data_dir))
     inputs, labels = scaled_inputs(train, train), train.order_demand.to_numpy()

@@ -99,6 +99,7 @@ def test_ranges_learned_on_some_forecasts_cover_their_share_of_others(spark):
     rows = spark.range(40_000, numPartitions=4).selectExpr(
         "id", "id % 2 + 1 AS horizon", "1000 * exp(4 * rand(1)) AS y_pred", "y_pred * exp(horizon * randn(9)) AS y_true"
     )
+    rows = rows.withColumns({"week_end": F.lit(sunday(0)), "origin_week": F.lit(sunday(0))})
     earlier, later = rows.where("id < 20000"), rows.where("id >= 20000")
     covered = F.avg(F.col("y_true").between(F.col("y_low"), F.col("y_high")).cast("int")).alias("covered")
     shares = ranges.add_ranges(later, earlier, coverage=0.9).groupBy("horizon").agg(covered)
@@ -106,6 +107,15 @@ def test_ranges_learned_on_some_forecasts_cover_their_share_of_others(spark):
     assert ranges.add_ranges(later, earlier.limit(0)).where("y_low IS NULL AND y_high IS NULL").count() == 20_000
 
 
+def test_a_range_comes_only_from_similar_forecasts_known_at_its_origin(spark):
+    schema = "horizon int, origin_week date, week_end date, y_pred double, y_true bigint"
+    known = [(1, 1, 4.0, 9), (1, 1, 499.0, 249), (2, 1, 4.0, 0), (1, 2, 4.0, 10**6)]
+    outcomes = small_table(spark, [(horizon, None, sunday(week), *pair) for horizon, week, *pair in known], schema)
+    asked = [(1, sunday(origin), sunday(origin + 1), size, None) for origin, size in ((0, 4.0), (1, 5.0), (1, 599.0))]
+    result = ranges.add_ranges(small_table(spark, asked, schema), outcomes, error_decimals=9)
+    assert values(result, "y_low", "y_pred") == values(result, "y_high", "y_pred") == pytest.approx([None, 11, 299])
+
+
 def test_allocation_falls_back_from_week_to_year_to_no_warehouse(spark, january):
     quantities = share_quantities(january)
     weights = values(warehouse_weights(quantities), "weight", "product_code", "iso_week", "warehouse")
@@ -184,13 +194,13 @@ def test_ewma_follows_pandas_over_sixty_years_and_after_a_huge_order(spark, span
 def test_a_weeks_orders_change_no_feature_up_to_that_week(spark, awkward_data):
     raw, pages = read_raw(spark, awkward_data), read_pages(spark, awkward_data)
     changed = raw.union(table(spark, "order_lines", [("Product_0001", "A", "c1", "2015/12/30", "70000")]))
-    before, after = (features_from_orders(lines, pages).drop("order_demand") for lines in (raw, changed))
+    before, after = (features_from_orders(lines, pages).rows.drop("order_demand") for lines in (raw, changed))
     assert min(values(after.exceptAll(before), "week_end")) == sunday(1)
 
 
 def test_a_year_ending_in_zero_has_no_cycle_and_one_without_holidays_is_reported(spark, caplog):
     raw, no_pages = table(spark, "order_lines", [("p", "A", "c", "2020/6/1", "1")]), table(spark, "holiday_pages", [])
-    features = features_from_orders(raw, no_pages, Settings(min_history=0))
+    features = features_from_orders(raw, no_pages, Settings(min_history=0)).rows
     assert features.select("sin_year", "cos_year").collect() == [(0, 0)] * 5
     assert "no holidays are known for the weeks of [2020]" in caplog.text
 

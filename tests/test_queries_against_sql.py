@@ -38,6 +38,8 @@ STATEMENTS = {
     orders.preview_daily_demand: orders_sql.PREVIEW_DAILY_DEMAND,
     orders.period_stats: orders_sql.PERIOD_STATS,
     orders.category_week_stats: orders_sql.CATEGORY_WEEK_STATS,
+    orders.recover_order_dates: orders_sql.RECOVERED_DAILY_DEMAND,
+    orders.unforecast_products: orders_sql.PRODUCTS_WITHOUT_FORECAST,
     series.weekly_demand: series_sql.WEEKLY_DEMAND,
     series.weekly_demand_legacy: series_sql.WEEKLY_DEMAND_LEGACY,
     series.weekly_panel: series_sql.WEEKLY_PANEL,

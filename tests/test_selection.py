@@ -19,10 +19,12 @@ from weekcast.models.selection import (
     trials_table,
 )
 from weekcast.models.store import load_model
+from weekcast.models.training import partitions_for
 from weekcast.operators.trials import leaderboard
 from weekcast.plans.training import hold_competition, store_family_winners
 from weekcast.queries import models
 from weekcast.queries.inputs import read_saved_features
+from weekcast.settings import Settings
 
 
 def test_full_grids_hold_every_combination():
@@ -70,6 +72,32 @@ def test_competition_scores_two_points_of_three_families_on_two_folds(spark, awk
             assert trial.msle == pytest.approx(msle(valid.order_demand, classes))
 
 
+def test_the_report_on_a_fresh_search_agrees_with_its_trials_and_the_holdout(spark, awkward_data):
+    train, test = split_last_year(saved_rows(awkward_data))
+    trials = models.model_competition(spark, awkward_data).toPandas().sort_values("fold_no")
+    report = models.search_and_report(spark, awkward_data).orderBy("place").collect()
+    means = trials.groupby(["model_family", "candidate_no"]).msle.mean()
+    best_first = sorted(means.groupby(level=0).idxmin(), key=means.get)
+    assert [(row.model_family, row.candidate_no) for row in report] == best_first
+    for row in report:
+        own = trials[(trials.model_family == row.model_family) & (trials.candidate_no == row.candidate_no)]
+        assert (row.params, row.n_test) == (own.params.iloc[0], len(test))
+        assert row.fold_errors == pytest.approx(list(own.msle))
+        assert row.linear_msle == pytest.approx(msle(test.order_demand, brute_force.linear_predictions(train, test)))
+        if row.model_family == "naive":
+            classes = brute_force.log_posteriors(train, test, **json.loads(row.params)).idxmax(axis=1).clip(lower=0)
+            assert row.test_msle == pytest.approx(msle(test.order_demand, classes))
+            assert row.test_bias == pytest.approx(classes.mean() - test.order_demand.clip(lower=0).mean())
+
+
+def test_a_search_arranges_its_rows_once_and_takes_the_number_of_landmarks(spark, awkward_data):
+    radial = grid_candidates({"svm": {"C": [1.0], "epsilon": [0.1], "kernel": ["rbf"]}})
+    competition = hold_competition(read_saved_features(spark, awkward_data), radial, settings=Settings(svr_landmarks=9))
+    assert {len(trial.model.landmarks) for trial in competition.trials} == {9}
+    assert "Exchange" not in competition.all_rows.examples()._jdf.queryExecution().executedPlan().toString()
+    assert [partitions_for(n_rows) for n_rows in (0, 200_000, 4_000_000, 10**9)] == [1, 8, 32, 2000]
+
+
 def test_the_planted_best_model_wins_and_each_family_is_stored(spark, given_data, tmp_path):
     rows = read_saved_features(spark, given_data)
     rows = rows.withColumn("order_demand", (rows.y_lag_pre_oneweek * 2 + 5).cast("long"))

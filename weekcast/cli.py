@@ -9,16 +9,25 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from weekcast.columns import IS_FUTURE
-from weekcast.models.selection import GRIDS, grid_candidates, random_candidates, trials_table
+from weekcast.models.selection import GRIDS, grid_candidates, random_candidates
 from weekcast.models.store import save_model
+from weekcast.operators import archive
 from weekcast.operators.cleaning import valid_lines
 from weekcast.operators.features import history_rows, without_copies
-from weekcast.operators.panel import weekly_demand
-from weekcast.plans.forecast import features_from_orders, forecast_by_warehouse, forecast_with_champion, run_forecast
+from weekcast.operators.panel import demand_runs, weekly_demand
+from weekcast.operators.trials import search_report
+from weekcast.plans.forecast import (
+    CHAMPION_FOLDS,
+    features_from_orders,
+    forecast_by_warehouse,
+    forecast_with_champion,
+    forecast_with_explanation,
+    run_forecast,
+)
 from weekcast.plans.incremental import DailyDemandTable, WeeklyPanelTable, upsert_forecasts
 from weekcast.plans.ingest import load_deliveries
 from weekcast.plans.scheduled import run_scheduled_forecast
-from weekcast.plans.training import hold_competition, score_features, store_family_winners, train_linear
+from weekcast.plans.training import hold_competition, log_search, score_features, store_family_winners, train_linear
 from weekcast.queries.catalogue import available_queries
 from weekcast.session import build_session
 from weekcast.settings import Settings
@@ -43,6 +52,7 @@ LOCATIONS = {
     "inbox": "folder in which Parquet files arrive",
     "archive": "Parquet table of the forecasts of earlier runs",
     "model": "stored model",
+    "trials": "stored trials of a search",
     "work": "where the stages of each run are kept",
     "output": "where results are stored",
 }
@@ -53,6 +63,18 @@ def forecast(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return run_forecast(spark, args.orders, args.holiday_pages, args.output, args.format, args.settings)
 
 
+def explain(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Forecast with the linear model, and show what each group of inputs adds to each forecast."""
+    return forecast_with_explanation(*_orders_and_pages(spark, args), args.output, args.settings)
+
+
+def timeline(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Publish each product's actual demand followed by its standing forecast, for a dashboard."""
+    runs = demand_runs(weekly_demand(_valid_lines(spark, args), args.settings.first_year), args.settings.min_history)
+    standing = archive.standing_forecasts(read_parquet(spark, args.archive, "forecast_archive"))
+    return store(archive.timeline(runs, standing), args.output, f"{args.settings.table_prefix}timeline")
+
+
 def warehouses(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Forecast the coming weeks for each product at each warehouse."""
     return forecast_by_warehouse(*_orders_and_pages(spark, args), args.output, args.settings)
@@ -61,7 +83,7 @@ def warehouses(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 def champion(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Tune the model families and forecast with the winner."""
     candidates = grid_candidates({family: GRIDS[family] for family in args.families})
-    return forecast_with_champion(*_orders_and_pages(spark, args), args.output, candidates, settings=args.settings)
+    return forecast_with_champion(*_orders_and_pages(spark, args), args.output, candidates, args.folds, args.settings)
 
 
 def scheduled(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -72,7 +94,7 @@ def scheduled(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def features(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Write the feature table to a new folder of CSV files."""
-    table = features_from_orders(*_orders_and_pages(spark, args), args.settings)
+    table = features_from_orders(*_orders_and_pages(spark, args), args.settings).rows
     write_feature_csv(table, args.output)
     return table
 
@@ -85,11 +107,16 @@ def train(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def search(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """Try random parameters on a feature table; store the trials and each family's best model."""
-    candidates = random_candidates(seed=args.seed)
-    competition = hold_competition(checkpoint(_labelled_rows(spark, args)), candidates, settings=args.settings)
+    """Try random parameters on a feature table; store the trials and each family's best model, and report."""
+    rows, candidates = checkpoint(_labelled_rows(spark, args)), random_candidates(seed=args.seed)
+    competition = hold_competition(rows, candidates, args.folds, settings=args.settings)
     store_family_winners(competition, args.output)
-    return store(trials_table(spark, competition.trials), f"{args.output}/trials")
+    return search_report(log_search(competition, f"{args.output}/trials"))
+
+
+def report(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Show each family's best candidate and its place from the stored trials of a search, without fitting again."""
+    return search_report(read_stored(spark, args.trials))
 
 
 def score(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -104,8 +131,8 @@ def load(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def update(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Merge new and corrected deliveries into the stored daily demand, and refresh the weekly panel."""
-    daily = DailyDemandTable(spark, args.output)
-    daily.start_from(valid_lines(read_orders(spark, args.orders, args.format)))
+    daily = DailyDemandTable(spark, args.output, args.settings.date_spellings)
+    daily.start_from(_valid_lines(spark, args))
     daily.apply(read_parquet(spark, args.order_files, "order_files"))
     panel = WeeklyPanelTable(spark, f"{args.output}/panel", args.settings.min_history)
     panel.refresh(weekly_demand(daily.read(), args.settings.first_year))
@@ -140,8 +167,8 @@ def stream_lags(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def stream_errors(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Compare arriving order lines with the standing forecasts."""
-    archive = read_parquet(spark, args.archive, "forecast_archive")
-    return track_forecast_errors(_arriving(spark, args, "order_lines"), archive, args.output, args.interval)
+    runs = read_parquet(spark, args.archive, "forecast_archive")
+    return track_forecast_errors(_arriving(spark, args, "order_lines"), runs, args.output, args.interval)
 
 
 def stream_scores(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -175,13 +202,18 @@ def build_parser() -> argparse.ArgumentParser:
             _add_settings(command)
         return command
 
-    for job in (forecast, warehouses, features):
+    for job in (forecast, explain, warehouses, features):
         add(job, "orders", "holiday-pages", "output")
     command = add(champion, "orders", "holiday-pages", "output")
     command.add_argument("--families", nargs="+", choices=GRIDS, default=list(GRIDS), help="default: all")
+    command.add_argument("--folds", type=int, default=CHAMPION_FOLDS, help="of holdout length; default: %(default)s")
+    add(timeline, "orders", "archive", "output")
     add(scheduled, "orders", "order-files", "holiday-pages", "work", "output")
     add(train, "features", "model")
-    add(search, "features", "output").add_argument("--seed", type=int, default=1, help="default: %(default)s")
+    command = add(search, "features", "output")
+    command.add_argument("--seed", type=int, default=0, help="default: %(default)s")
+    command.add_argument("--folds", type=int, default=2, help="of four weeks; default: %(default)s")
+    add(report, "trials", with_settings=False)
     add(score, "features", "model", "output", with_settings=False)
     add(load, "folder", "output", with_settings=False)
     add(update, "orders", "order-files", "output")
@@ -216,8 +248,12 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def _add_settings(command: argparse.ArgumentParser) -> None:
     group = command.add_argument_group("settings")
+    parsing = {
+        bool: {"action": argparse.BooleanOptionalAction},
+        date: {"type": date.fromisoformat},
+        tuple[str, ...]: {"type": lambda text: tuple(text.split(",")), "metavar": "A,B,..."},
+    }
     for setting in fields(Settings):
-        parsing = {bool: {"action": argparse.BooleanOptionalAction}, date: {"type": date.fromisoformat}}
         options = parsing.get(setting.type, {"type": setting.type})
         flag = "--" + setting.name.replace("_", "-")
         group.add_argument(flag, default=setting.default, help="default: %(default)s", **options)
@@ -227,6 +263,10 @@ def _orders_and_pages(spark: SparkSession, args: argparse.Namespace) -> tuple[Da
     return read_orders(spark, args.orders, args.format), read_parquet(spark, args.holiday_pages, "holiday_pages")
 
 
+def _valid_lines(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    return valid_lines(read_orders(spark, args.orders, args.format), spellings=args.settings.date_spellings)
+
+
 def _feature_rows(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     rows = read_feature_csv(spark, args.features) if args.format == "csv" else spark.read.parquet(args.features)
     return without_copies(rows)

@@ -35,3 +35,9 @@ def error_measures(actual: Column, predicted: Column) -> list[Column]:
         F.sqrt(F.avg(error**2)).alias("rmse"),
         F.avg(error).alias("bias"),
     ]
+
+
+def msle_and_bias(actual: Column, predicted: Column) -> list[Column]:
+    """Of those, the measure that models are chosen by, and the one that shows whether they forecast too little."""
+    mean_squared_log, *_, bias = error_measures(actual, predicted)
+    return [mean_squared_log, bias]

@@ -4,11 +4,11 @@ from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
 from typing import Any, ClassVar, Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from weekcast.columns import DEMAND, PREDICTED
-from weekcast.functions.metrics import clip_negative, msle
+from weekcast.functions.metrics import clip_negative, msle_and_bias
 
 
 class Model(ABC):
@@ -17,7 +17,7 @@ class Model(ABC):
     kind: ClassVar[str]
 
     def predict(self, rows: DataFrame, output: str = PREDICTED) -> DataFrame:
-        """Add the predicted demand, which is never negative. The rows need no label and may be a stream."""
+        """Add the predicted demand, which is never negative. The rows need no label."""
         return self.estimate(rows, output).withColumn(output, clip_negative(F.col(output)))
 
     @abstractmethod
@@ -34,10 +34,11 @@ class Model(ABC):
         """Undo :meth:`export`."""
 
 
-def score_models(models: Sequence[Model], rows: DataFrame) -> tuple[int, list[float | None]]:
-    """The number of labelled rows and each model's MSLE on them, from one pass."""
+def score_models(models: Sequence[Model], rows: DataFrame) -> tuple[int, list[Row]]:
+    """The number of labelled rows, and each model's ``msle`` and ``bias`` on them."""
     outputs = [f"prediction_{index}" for index in range(len(models))]
     for model, output in zip(models, outputs, strict=True):
         rows = model.estimate(rows, output)
-    n_rows, *errors = rows.agg(F.count("*"), *(msle(F.col(DEMAND), F.col(output)) for output in outputs)).first()
+    measures = [F.struct(*msle_and_bias(F.col(DEMAND), F.col(output))) for output in outputs]
+    n_rows, *errors = rows.agg(F.count("*"), *measures).first()
     return n_rows, errors

@@ -1,19 +1,31 @@
-"""Which features carry information: correlations, principal components, and the cost of leaving each group out."""
+"""Which features carry information: correlations, principal components, and what each group of inputs adds."""
 
+from dataclasses import replace
 from itertools import combinations
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from weekcast.columns import CYCLIC_FEATURES, DEMAND, FEATURES, LAG_FEATURES, N_HOLIDAYS, STAT_FEATURES, TREND
-from weekcast.models.encoding import CATEGORY_PREFIX, PRODUCT_TERM
+from weekcast import columns
+from weekcast.columns import DEMAND, FEATURES
+from weekcast.models.encoding import PRODUCT_TERM, product_input
 from weekcast.models.evaluation import MODEL_NO, errors_by_model
-from weekcast.models.linear import fit_linear
+from weekcast.models.linear import LinearModel, fit_linear
 from weekcast.models.summary import summarise
 from weekcast.models.training import TrainingSet
 from weekcast.sources.tables import small_table
 
+INPUT_GROUPS = {
+    "lags": columns.LAG_FEATURES,
+    "statistics": (*columns.STAT_FEATURES, *columns.MONTH_STAT_FEATURES),
+    "cyclic": (*columns.CYCLIC_FEATURES, *columns.MONTH_CYCLE_FEATURES),
+    "trend": (columns.TREND,),
+    "holidays": (columns.N_HOLIDAYS,),
+    "category": (columns.CATEGORY,),
+    "product": (PRODUCT_TERM,),
+}
+
 
 def correlations(rows: DataFrame) -> DataFrame:
     """Pearson's coefficient for every two of demand and the features; null if either is constant."""
@@ -46,17 +58,30 @@ def principal_components(rows: DataFrame) -> DataFrame:
 
 def ablation(training: TrainingSet, test_rows: DataFrame) -> DataFrame:
     """The linear model's test error without each group of inputs. All refits come from the one training summary."""
-    groups = {
-        "none": (),
-        "lags": LAG_FEATURES,
-        "statistics": STAT_FEATURES,
-        "cyclic": CYCLIC_FEATURES,
-        "trend": (TREND,),
-        "holidays": (N_HOLIDAYS,),
-        "category": {CATEGORY_PREFIX + category for category in training.encoding.categories},
-        "product": (PRODUCT_TERM,),
-    }
+    groups = {"none": (), **INPUT_GROUPS}
     models = [fit_linear(training, left_out) for left_out in groups.values()]
     errors = errors_by_model(test_rows.withColumn(MODEL_NO, F.explode(F.lit(list(range(len(models)))))), models)
     names = small_table(test_rows.sparkSession, enumerate(groups), f"{MODEL_NO} int, left_out string")
     return names.join(errors, MODEL_NO, "left").select("left_out", "msle")
+
+
+def add_explanation(rows: DataFrame, model: LinearModel) -> DataFrame:
+    """Add ``base_demand``, an ``effect_`` column for each group of inputs, and their sum ``y_raw``, the model's value.
+
+    An input's effect is its weight times its standardised value: what it adds by being above or below its usual level.
+    """
+    inputs = {name: F.col(name) for name in model.encoding.features} | {PRODUCT_TERM: product_input()}
+    terms = zip(model.encoding.terms, model.scaling.mean, (model.weights * model.scaling.factors).tolist(), strict=True)
+    by_term = {term: (inputs[term] - mean) * slope for term, mean, slope in terms if term in inputs}
+    effects = {
+        f"effect_{group}": sum((by_term[term] for term in members if term in by_term), F.lit(0.0))
+        for group, members in INPUT_GROUPS.items()
+    }
+    # The indicators alone make a model of their own, which scores listed and tabled categories alike.
+    weights = tuple(0.0 if term in inputs else weight for term, weight in zip(model.encoding.terms, model.weights))
+    base = model.base_value()
+    indicators = replace(model, weights=weights, intercept=model.intercept - base)
+    effects["effect_category"] = F.col("effect_category")
+    explained = indicators.estimate(rows, "effect_category").withColumns({"base_demand": F.lit(base), **effects})
+    total = sum(map(F.col, effects), F.col("base_demand"))
+    return explained.select(*rows.columns, "base_demand", *effects, total.alias("y_raw"))

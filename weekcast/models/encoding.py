@@ -1,7 +1,7 @@
 """Turning feature rows into the numbers a model sees. Whatever is learned here is learned on training rows only."""
 
 import re
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import Any, Self
 
@@ -13,10 +13,15 @@ from weekcast.columns import CATEGORY, FEATURES, PRODUCT
 from weekcast.functions.expressions import constant
 from weekcast.functions.parsing import product_number
 from weekcast.models.summary import summarise
+from weekcast.operators.blocks import add_running_total
+from weekcast.sources.workspace import checkpoint, lookup_table
 
-# Every category is an input, and a model's inputs have to fit in each task.
+# Up to this many categories are listed in a model and its expressions. More stay in a table and are joined.
 MAX_CATEGORIES = 4096
 
+# A flat table names every indicator in its schema, which no tool can widen without end.
+MAX_FLAT_COLUMNS = 16_384
+
 PRODUCT_TERM = "product"
 CATEGORY_PREFIX = "category="
 
@@ -27,31 +32,22 @@ class Encoding:
 
     categories: tuple[str, ...] = ()
     with_product: bool = True
-
-    @classmethod
-    def for_categories(cls, categories: Iterable[str], with_product: bool = True) -> Self:
-        """Give an indicator to all categories but the first by name, which the intercept stands for."""
-        return cls(_all_but_first(categories), with_product)
-
-    @classmethod
-    def learn(cls, training_rows: DataFrame, with_product: bool = True) -> Self:
-        """The encoding for the categories found in the training rows."""
-        return cls(indicator_values(training_rows, CATEGORY), with_product)
+    features: tuple[str, ...] = FEATURES
 
     @classmethod
     def from_json(cls, values: Mapping[str, Any]) -> Self:
         """The encoding whose fields were stored as JSON values."""
-        return cls(tuple(values["categories"]), values["with_product"])
+        return cls(tuple(values["categories"]), values["with_product"], tuple(values.get("features", FEATURES)))
 
     @property
     def terms(self) -> list[str]:
         """The name of each input."""
         indicators = [CATEGORY_PREFIX + category for category in self.categories]
-        return [*FEATURES, *indicators, *([PRODUCT_TERM] if self.with_product else [])]
+        return [*self.features, *indicators, *([PRODUCT_TERM] if self.with_product else [])]
 
     def numeric_inputs(self) -> list[Column]:
         """The inputs other than the indicators."""
-        return [*map(F.col, FEATURES), *([product_input()] if self.with_product else [])]
+        return [*map(F.col, self.features), *([product_input()] if self.with_product else [])]
 
     def indicator_no(self) -> Column:
         """Which indicator a row sets, counted from 1; 0 for the first category and for unknown ones."""
@@ -60,11 +56,16 @@ class Encoding:
 
     def inputs(self) -> Column:
         """A row's inputs, unscaled, as an array of doubles."""
+        return self.inputs_with(self.indicator_no(), len(self.categories))
+
+    def inputs_with(self, indicator_no: Column, n_indicators: int) -> Column:
+        """The same for any number of indicators, given which of them a row sets."""
         # Every row of indicators is a window on one constant array, which keeps the code short for many categories.
-        zeros = [0.0] * len(self.categories)
-        start = len(zeros) + 2 - self.indicator_no()
-        indicators = F.slice(constant([*zeros, 1.0, *zeros], "array<double>"), start, len(zeros))
-        return in_term_order(self.numeric_inputs(), indicators)
+        zeros = F.array_repeat(F.lit(0.0), n_indicators)
+        indicators = F.slice(F.concat(zeros, F.lit([1.0]), zeros), n_indicators + 2 - indicator_no, n_indicators)
+        numeric, at = self.numeric_inputs(), len(self.features)
+        parts = F.array(*numeric[:at]), indicators, F.array(*numeric[at:])
+        return F.concat(*(part.cast("array<double>") for part in parts))
 
 
 @dataclass(frozen=True)
@@ -95,16 +96,20 @@ def product_input() -> Column:
     return F.coalesce(product_number(F.col(PRODUCT)), F.lit(0))
 
 
-def in_term_order(numeric: Sequence[Column | str], indicators: Column) -> Column:
-    """One array of doubles from a value for each numeric input and an array for the indicators."""
-    parts = F.array(*numeric[: len(FEATURES)]), indicators, F.array(*numeric[len(FEATURES) :])
-    return F.concat(*(part.cast("array<double>") for part in parts))
+def add_inputs(rows: DataFrame, training_rows: DataFrame) -> DataFrame:
+    """Add ``inputs``, with an indicator for all training categories but the first, however many there are."""
+    categories = checkpoint(training_rows.select(CATEGORY).dropna().distinct())
+    numbered = add_running_total(categories.withColumn("one", F.lit(1)), ["one"], CATEGORY, "one", "category_no")
+    inputs = Encoding().inputs_with(F.zeroifnull(F.col("category_no") - 1).cast("int"), max(categories.count() - 1, 0))
+    return rows.join(lookup_table(numbered), CATEGORY, "left").select(*rows.columns, inputs.alias("inputs"))
 
 
-def indicator_values(training_rows: DataFrame, column: str) -> tuple[str, ...]:
-    """The values of a text column that get an indicator: all but the first, in code point order."""
-    values = training_rows.select(column).dropna().distinct().take(MAX_CATEGORIES + 1)
-    return _all_but_first(row[0] for row in values)
+def indicator_values(training_rows: DataFrame, column: str, max_columns: int = MAX_FLAT_COLUMNS) -> tuple[str, ...]:
+    """The values of a text column that get a column of their own: all but the first, in code point order."""
+    values = training_rows.select(column).dropna().distinct().take(max_columns + 2)
+    if len(values) > max_columns + 1:
+        raise ValueError(f"{column} would need more than {max_columns} columns; add_inputs takes any number of values")
+    return tuple(sorted(row[0] for row in values)[1:])
 
 
 def add_indicators(rows: DataFrame, column: str, values: Sequence[str]) -> DataFrame:
@@ -126,10 +131,3 @@ def standardise(rows: DataFrame, training_rows: DataFrame, columns: Sequence[str
             for name, mean, std in zip(columns, summary.mean.tolist(), summary.std.tolist(), strict=True)
         }
     )
-
-
-def _all_but_first(values: Iterable[str]) -> tuple[str, ...]:
-    ordered = sorted(set(values))
-    if len(ordered) > MAX_CATEGORIES:
-        raise ValueError(f"more than {MAX_CATEGORIES} distinct values cannot each be a model input")
-    return tuple(ordered[1:])

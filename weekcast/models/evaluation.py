@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from weekcast.columns import ACTUAL, DEMAND, LAG_ONE_WEEK, PREDICTED, SERIES_WEEK
 from weekcast.functions.metrics import msle
-from weekcast.models.linear import LinearModel, fit_linear, value_of_chosen
+from weekcast.models.linear import LinearModel, add_chosen_value, fit_linear
 from weekcast.models.training import training_sets
 from weekcast.operators.splits import Fold
 from weekcast.sources.tables import small_table
@@ -44,10 +44,10 @@ def holdout_report(history: DataFrame, holdout: Fold, model: LinearModel) -> Dat
     errors = F.array(
         error("last_week", "all", F.col(LAG_ONE_WEEK)),
         error("last_week", "holdout", F.when(held_out, F.col(LAG_ONE_WEEK))),
-        error("model", "holdout", F.col(PREDICTED)),
+        error("model", "holdout", F.when(held_out, F.col(PREDICTED))),
     )
     return (
-        history.withColumn(PREDICTED, F.when(held_out, model.value))
+        model.estimate(history)
         .agg(errors.alias("errors"))
         .select(F.inline("errors"))
         .withColumn("rmsle", F.sqrt("msle"))
@@ -78,7 +78,7 @@ def backtest_linear(rows: DataFrame, folds: Sequence[Fold]) -> DataFrame:
 def errors_by_model(rows: DataFrame, models: Sequence[LinearModel]) -> DataFrame:
     """Score each row with the model at its ``model_no``; per model, the rows, their MSLE and the baseline's."""
     return (
-        rows.withColumn(PREDICTED, value_of_chosen(models, F.col(MODEL_NO)))
+        add_chosen_value(rows, models, F.col(MODEL_NO))
         .groupBy(MODEL_NO)
         .agg(
             F.count("*").alias("n_valid"),

@@ -16,7 +16,8 @@ from weekcast.models.clustering import CLUSTER, N_CLUSTERS, add_clusters
 from weekcast.models.encoding import Scaling
 from weekcast.models.linear import least_squares
 from weekcast.models.summary import RowSummary, as_matrix, summarise_groups
-from weekcast.models.svr import Loss, fit_small_svr
+from weekcast.models.svr import fit_small_svr
+from weekcast.models.svr_descent import Loss
 from weekcast.sources.tables import small_table
 from weekcast.sources.workspace import lookup_table
 

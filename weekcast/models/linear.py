@@ -5,21 +5,23 @@ and does not say which solution it returns when inputs are collinear.
 """
 
 from collections.abc import Collection, Mapping, Sequence
-from dataclasses import asdict, dataclass
-from functools import cached_property
+from dataclasses import asdict, dataclass, replace
+from functools import reduce
 from typing import Any, Self
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weekcast.columns import FEATURES, PREDICTED
+from weekcast.columns import CATEGORY, PREDICTED
 from weekcast.functions.expressions import constant
 from weekcast.models.base import Model
+from weekcast.models.category_effects import EFFECT, SHARE, fit_with_effects, mean_effect
 from weekcast.models.encoding import CATEGORY_PREFIX, PRODUCT_TERM, Encoding, Scaling, product_input
 from weekcast.models.summary import RowSummary
 from weekcast.models.training import TrainingSet
 from weekcast.sources.tables import small_table
+from weekcast.sources.workspace import lookup_table
 
 # Directions in which the standardised inputs vary less than this, relative to the widest, count as collinear.
 RANK_TOLERANCE = 1e-10
@@ -27,7 +29,10 @@ RANK_TOLERANCE = 1e-10
 
 @dataclass(frozen=True)
 class LinearModel(Model):
-    """An intercept plus a weighted sum of standardised inputs. Scoring is a plain column expression."""
+    """An intercept plus a weighted sum of standardised inputs. Scoring is a plain column expression.
+
+    Categories too many to list in the encoding are in the table ``effects`` instead, which scoring joins.
+    """
 
     kind = "linear"
 
@@ -35,11 +40,11 @@ class LinearModel(Model):
     scaling: Scaling
     weights: tuple[float, ...]
     intercept: float
+    effects: DataFrame | None = None
 
-    @cached_property
-    def value(self) -> Column:
-        """The model's value for a feature row."""
-        return value_of_chosen([self], F.lit(0))
+    def base_value(self) -> float:
+        """The model's value when every input, indicators included, is at its training mean."""
+        return self.intercept + (0.0 if self.effects is None else mean_effect(self.effects))
 
     def unscaled(self, terms: Sequence[str]) -> list[float]:
         """The constant and the slope of each term when inputs are not standardised; 0 for a term the model lacks."""
@@ -48,43 +53,76 @@ class LinearModel(Model):
         return [self.intercept - float(slopes @ self.scaling.mean), *(slope.get(term, 0.0) for term in terms)]
 
     def estimate(self, rows: DataFrame, output: str = PREDICTED) -> DataFrame:
-        return rows.withColumn(output, self.value)
+        return add_chosen_value(rows, [self], F.lit(0), output)
 
     def describe(self, spark: SparkSession) -> DataFrame:
         """One row per input with its scaling and its weight on the standardised scale, and one for the intercept."""
         inputs = zip(self.encoding.terms, self.scaling.mean, self.scaling.std, self.weights, strict=True)
-        rows = [*inputs, ("intercept", None, None, self.intercept)]
-        return small_table(spark, rows, "term string, input_mean double, input_std double, weight double")
+        rows = [*inputs, ("intercept", None, None, self.base_value())]
+        listed = small_table(spark, rows, "term string, input_mean double, input_std double, weight double")
+        if self.effects is None:
+            return listed
+        term, std = F.concat(F.lit(CATEGORY_PREFIX), CATEGORY), F.sqrt(F.col(SHARE) * (1 - F.col(SHARE)))
+        return listed.union(self.effects.select(term, SHARE, std, std * F.col(EFFECT)))
 
     def export(self, folder: str) -> dict[str, Any]:
-        return asdict(self)
+        if self.effects is not None:
+            self.effects.write.parquet(folder)
+        return asdict(replace(self, effects=None)) | {"effects": self.effects is not None}
 
     @classmethod
     def restore(cls, spark: SparkSession, folder: str, values: Mapping[str, Any]) -> Self:
         encoding, scaling = Encoding.from_json(values["encoding"]), Scaling.from_json(values["scaling"])
-        return cls(encoding, scaling, tuple(values["weights"]), values["intercept"])
+        effects = spark.read.parquet(folder) if values.get("effects") else None
+        return cls(encoding, scaling, tuple(values["weights"]), values["intercept"], effects)
 
 
-def value_of_chosen(models: Sequence[LinearModel], choice: Column, features: Sequence[Column] = ()) -> Column:
-    """For each row, the value of the model at position ``choice``, from its feature columns or the given ``features``.
+def add_chosen_value(
+    rows: DataFrame,
+    models: Sequence[LinearModel],
+    choice: Column,
+    output: str = PREDICTED,
+    transformed: Mapping[str, Column] | None = None,
+) -> DataFrame:
+    """Add the value of the model at position ``choice``. Features named in ``transformed`` are taken from there.
 
     The coefficients are one constant array, and the indicators one lookup in it, so the generated code is equally
     short for any number of models and categories.
     """
     categories = tuple(sorted({category for model in models for category in model.encoding.categories}))
-    inputs = [F.lit(1), *(features or map(F.col, FEATURES)), product_input()]
+    features = list(dict.fromkeys(name for model in models for name in model.encoding.features))
+    product = product_input() if any(model.encoding.with_product for model in models) else F.lit(0)
+    inputs = [F.lit(1), *((transformed or {}).get(name, F.col(name)) for name in features), product]
     # No model has the term in the middle, which gives rows without an indicator a coefficient of 0 to look up.
-    terms = [*FEATURES, PRODUCT_TERM, "no indicator", *(CATEGORY_PREFIX + category for category in categories)]
+    terms = [*features, PRODUCT_TERM, "no indicator", *(CATEGORY_PREFIX + category for category in categories)]
     coefficients = constant([model.unscaled(terms) for model in models], "array<array<double>>")[choice]
     offset = coefficients[Encoding(categories).indicator_no() + len(inputs)]
-    return sum((coefficients[index] * column for index, column in enumerate(inputs)), offset)
+    value = sum((coefficients[index] * column for index, column in enumerate(inputs)), offset)
+
+    tables = [
+        model.effects.select(F.lit(position).alias("effect_of"), F.col(CATEGORY).alias("effect_for"), EFFECT)
+        for position, model in enumerate(models)
+        if model.effects is not None
+    ]
+    if not tables:
+        return rows.withColumn(output, value)
+    effects = lookup_table(reduce(DataFrame.union, tables))
+    joined = rows.join(effects, (F.col("effect_of") == choice) & (F.col("effect_for") == F.col(CATEGORY)), "left")
+    return joined.withColumn(output, value + F.zeroifnull(EFFECT)).drop(*effects.columns)
 
 
 def fit_linear(training: TrainingSet, left_out: Collection[str] = ()) -> LinearModel:
-    """Fit from the training summary alone, without another pass. The terms in ``left_out`` get weight 0."""
-    used = np.array([term not in left_out for term in training.encoding.terms])
-    weights = least_squares(training.summary, used)
-    return LinearModel(training.encoding, training.scaling, tuple(weights.tolist()), float(training.summary.mean[-1]))
+    """Fit from the training summary, without another pass unless the categories are too many to list.
+
+    The terms in ``left_out`` get weight 0; the name of the category column stands for all indicators.
+    """
+    terms = [CATEGORY if term.startswith(CATEGORY_PREFIX) else term for term in training.encoding.terms]
+    used = np.array([term not in left_out for term in terms])
+    if training.many_categories and CATEGORY not in left_out:
+        weights, intercept, effects = fit_with_effects(training, used, RANK_TOLERANCE)
+    else:
+        weights, intercept, effects = least_squares(training.summary, used), float(training.summary.mean[-1]), None
+    return LinearModel(training.encoding, training.scaling, tuple(weights.tolist()), intercept, effects)
 
 
 def least_squares(summary: RowSummary, used: np.ndarray | bool = True) -> np.ndarray:

@@ -5,6 +5,7 @@ decomposed again (tall-and-skinny QR; Demmel, Grigori, Hoemmen and Langou, 2012)
 precision when columns are nearly collinear or a few orders are huge.
 """
 
+import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import islice
@@ -18,6 +19,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import BinaryType, StructField, StructType
 
 MAX_GROUPS = 50_000
+FAN_IN = 32
 BATCHES_PER_BLOCK = 5
 
 
@@ -102,7 +104,18 @@ def summarise(rows: DataFrame, columns: Sequence[str]) -> RowSummary:
 
 
 def summarise_groups(rows: DataFrame, columns: Sequence[Column], by: Sequence[Column]) -> dict[tuple, RowSummary]:
-    """Summarise numeric columns per group in one pass. Only summaries are shuffled, so groups may be of any size."""
+    """The summaries of a few groups, by their keys."""
+    merged = summary_table(rows, columns, by).limit(MAX_GROUPS + 1).collect()
+    if len(merged) > MAX_GROUPS:
+        raise ValueError(f"cannot hold summaries of more than {MAX_GROUPS} groups; use summary_table")
+    return {tuple(key): RowSummary.from_bytes(packed, len(columns)) for *key, packed in merged}
+
+
+def summary_table(rows: DataFrame, columns: Sequence[Column], by: Sequence[Column]) -> DataFrame:
+    """Summarise numeric columns in one pass: a row per group with ``key_0``, ``key_1``, ... and its ``summary``.
+
+    Only summaries are shuffled, so groups may be of any size. On a large cluster they are merged along a tree.
+    """
     keys, width = [f"key_{index}" for index in range(len(by))], len(columns)
     table = rows.select(*by, F.array(*columns).cast("array<double>")).toDF(*keys, "row")
     schema = StructType([*table.schema[:-1], StructField("summary", BinaryType())])
@@ -118,7 +131,7 @@ def summarise_groups(rows: DataFrame, columns: Sequence[Column], by: Sequence[Co
 
     def from_summaries(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple, RowSummary]]:
         for batch in batches:
-            for *key, packed in (row.values() for row in batch.to_pylist()):
+            for *key, packed in (row.values() for row in batch.select(schema.names).to_pylist()):
                 yield tuple(key), RowSummary.from_bytes(packed, width)
 
     def merge(parts: Iterator[tuple[tuple, RowSummary]]) -> Iterator[pa.RecordBatch]:
@@ -128,15 +141,15 @@ def summarise_groups(rows: DataFrame, columns: Sequence[Column], by: Sequence[Co
         records = [dict(zip(keys, key, strict=True), summary=total.to_bytes()) for key, total in totals.items()]
         yield pa.RecordBatch.from_pylist(records, arrow_schema)
 
-    merged = (
-        table.mapInArrow(lambda batches: merge(from_rows(batches)), schema)
-        .repartition(*keys)
-        .mapInArrow(lambda batches: merge(from_summaries(batches)), schema)
-        .take(MAX_GROUPS + 1)
-    )
-    if len(merged) > MAX_GROUPS:
-        raise ValueError(f"cannot hold summaries of more than {MAX_GROUPS} groups")
-    return {tuple(key): RowSummary.from_bytes(packed, width) for *key, packed in merged}
+    def merged_by(parts: DataFrame, *branch: Column) -> DataFrame:
+        return parts.repartition(*keys, *branch).mapInArrow(lambda batches: merge(from_summaries(batches)), schema)
+
+    parts = table.mapInArrow(lambda batches: merge(from_rows(batches)), schema)
+    n_branches = rows.sparkSession.sparkContext.defaultParallelism
+    while n_branches > FAN_IN:
+        n_branches = math.ceil(n_branches / FAN_IN)
+        parts = merged_by(parts.withColumn("branch", F.spark_partition_id() % n_branches), F.col("branch"))
+    return merged_by(parts)
 
 
 def as_matrix(arrays: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:

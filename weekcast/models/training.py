@@ -1,30 +1,44 @@
 """Training rows together with what every model family needs to know about them, gathered in a single pass."""
 
+import logging
 import math
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
+from typing import Self
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from weekcast.columns import CATEGORY, DEMAND, FEATURES, SERIES, SERIES_WEEK, WEEK
-from weekcast.models.encoding import Encoding, Scaling
-from weekcast.models.summary import RowSummary, summarise_groups, triangular_factor
+from weekcast.models.encoding import MAX_CATEGORIES, Encoding, Scaling
+from weekcast.models.summary import RowSummary, summarise_groups, summary_table, triangular_factor
+from weekcast.sources.workspace import checkpoint
+
+log = logging.getLogger(__name__)
 
 # Last days that lie before and after any week.
 NO_WEEKS = date(1000, 1, 1)
 ALL_WEEKS = date.max
 
+FREQUENT_CATEGORIES = 256
+
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """Feature rows, their encoding, and a summary of their inputs followed by their label."""
+    """Feature rows, their encoding, and a summary of their inputs followed by their label.
+
+    With ``many_categories`` there are too many to list, so the encoding and the summary leave the indicators out.
+    ``arranged_in`` is the number of partitions if the rows already lie as :meth:`examples` wants them.
+    """
 
     rows: DataFrame
     encoding: Encoding
     summary: RowSummary
+    last_day: date = ALL_WEEKS
+    many_categories: bool = False
+    arranged_in: int | None = None
 
     @property
     def n_rows(self) -> int:
@@ -34,31 +48,47 @@ class TrainingSet:
     @property
     def n_partitions(self) -> int:
         """How many partitions :meth:`examples` has."""
-        return partitions_for(self.n_rows)
+        return self.arranged_in or partitions_for(self.n_rows)
 
     @property
     def scaling(self) -> Scaling:
         """The mean and deviation of each input."""
         return Scaling(tuple(self.summary.mean[:-1].tolist()), tuple(self.summary.std[:-1].tolist()))
 
+    def arranged_rows(self) -> DataFrame:
+        """The rows in even partitions that, like the order within them, are fixed by the keys."""
+        if self.arranged_in:
+            return self.rows
+        return self.rows.repartition(self.n_partitions, *SERIES_WEEK).sortWithinPartitions(WEEK, *SERIES)
+
     def examples(self) -> DataFrame:
-        """The label and the array of ``inputs`` of every row, for a fit that makes many passes.
+        """The label and the array of ``inputs`` of every row, arranged so that a seeded fit is repeatable."""
+        return self.arranged_rows().select(F.col(DEMAND).cast("double"), self.encoding.inputs().alias("inputs"))
+
+    def with_dense_inputs(self) -> Self:
+        """The set for a family that spells out every indicator in every row.
 
-        Partitions are even and, like the order within them, fixed by the keys, so that a seeded fit is repeatable.
+        With ``many_categories`` that is out of reach, so the most frequent keep theirs and the others share the
+        intercept. All rows are still fitted.
         """
-        return (
-            self.rows.repartition(self.n_partitions, *SERIES_WEEK)
-            .sortWithinPartitions(WEEK, *SERIES)
-            .select(F.col(DEMAND).cast("double"), self.encoding.inputs().alias("inputs"))
-        )
+        if not self.many_categories:
+            return self
+        log.warning("this model family tells only the %d most frequent categories apart", FREQUENT_CATEGORIES)
+        sizes = self.rows.where(F.col(CATEGORY) != "").groupBy(CATEGORY).count()
+        frequent = [row[0] for row in sizes.orderBy(F.desc("count"), CATEGORY).take(FREQUENT_CATEGORIES)]
+        pooled = self.rows.withColumn(CATEGORY, F.when(F.col(CATEGORY).isin(frequent), F.col(CATEGORY)).otherwise(""))
+        dense = training_set(pooled, self.encoding.with_product, self.encoding.features)
+        return replace(self, encoding=dense.encoding, summary=dense.summary, many_categories=False)
 
 
-def training_set(rows: DataFrame, with_product: bool = True) -> TrainingSet:
+def training_set(rows: DataFrame, with_product: bool = True, features: Sequence[str] = FEATURES) -> TrainingSet:
     """Prepare all of ``rows`` for training."""
-    return training_sets(rows, [ALL_WEEKS], with_product)[0]
+    return training_sets(rows, [ALL_WEEKS], with_product, features)[0]
 
 
-def training_sets(rows: DataFrame, last_days: Sequence[date | None], with_product: bool = True) -> list[TrainingSet]:
+def training_sets(
+    rows: DataFrame, last_days: Sequence[date | None], with_product: bool = True, features: Sequence[str] = FEATURES
+) -> list[TrainingSet]:
     """Prepare the rows up to each of ``last_days``; None selects no rows.
 
     One pass summarises the rows by category and by the stretch between two of those days. Every set, with its own
@@ -67,8 +97,14 @@ def training_sets(rows: DataFrame, last_days: Sequence[date | None], with_produc
     ends = [day or NO_WEEKS for day in last_days]
     bounds = sorted(set(ends))
     stretch = sum((F.col(WEEK) > bound).cast("int") for bound in bounds)
-    columns = [*Encoding(with_product=with_product).numeric_inputs(), F.col(DEMAND)]
-    groups = summarise_groups(rows.where(F.col(WEEK) <= bounds[-1]), columns, by=[stretch, F.col(CATEGORY)])
+    numeric, known = Encoding((), with_product, tuple(features)), rows.where(F.col(WEEK) <= bounds[-1])
+    columns = [*numeric.numeric_inputs(), F.col(DEMAND)]
+    found = summary_table(known, columns, by=[stretch, F.col(CATEGORY)]).take(MAX_CATEGORIES * len(bounds) + 1)
+    many_categories = len({category for _, category, _ in found}) > MAX_CATEGORIES
+    if many_categories:
+        groups = summarise_groups(known, columns, by=[stretch, F.lit("")])
+    else:
+        groups = {tuple(key): RowSummary.from_bytes(packed, len(columns)) for *key, packed in found}
 
     def up_to(end: date) -> TrainingSet:
         parts: dict[str, list[RowSummary]] = {}
@@ -76,18 +112,29 @@ def training_sets(rows: DataFrame, last_days: Sequence[date | None], with_produc
             if bounds[stretch_no] <= end:
                 parts.setdefault(category, []).append(groups[stretch_no, category])
         by_category = {category: RowSummary.merged(summaries, len(columns)) for category, summaries in parts.items()}
-        encoding = Encoding.for_categories(by_category, with_product)
-        return TrainingSet(rows.where(F.col(WEEK) <= end), encoding, _with_indicators(by_category, encoding))
+        encoding = replace(numeric, categories=tuple(sorted(by_category)[1:]))
+        summary = _with_indicators(by_category, encoding)
+        return TrainingSet(rows.where(F.col(WEEK) <= end), encoding, summary, end, many_categories and bool(parts))
 
     return [up_to(end) for end in ends]
 
 
+def arranged_once(trainings: Sequence[TrainingSet]) -> list[TrainingSet]:
+    """Shuffle and sort the rows of several folds of one table a single time, for all the fits of a search."""
+    largest = max(trainings, key=lambda training: training.last_day)
+    rows = checkpoint(largest.arranged_rows())
+    return [
+        replace(training, rows=rows.where(F.col(WEEK) <= training.last_day), arranged_in=largest.n_partitions)
+        for training in trainings
+    ]
+
+
 def partitions_for(n_rows: int) -> int:
-    """How many partitions an iterative fit uses: a few for a small table, then one per half a million rows.
+    """How many partitions an iterative fit uses. Their number and size grow together, up to half a million rows each.
 
     It depends on the data alone, so that seeded fits come out the same on any cluster.
     """
-    return max(min(math.ceil(n_rows / 2_500), 8), math.ceil(n_rows / 500_000), 1)
+    return max(math.ceil(math.sqrt(n_rows / 4_000)), math.ceil(n_rows / 500_000), 1)
 
 
 def _with_indicators(by_category: Mapping[str, RowSummary], encoding: Encoding) -> RowSummary:
@@ -102,7 +149,7 @@ def _with_indicators(by_category: Mapping[str, RowSummary], encoding: Encoding)
     stacked = np.vstack([first_rows, triangular_factor(np.vstack([part.factor[1:] for part in parts]))])
     indicators = (np.eye(len(stacked), len(parts)) * first_rows[:, 0])[:, 1:]
 
-    at = len(FEATURES)
+    at = len(encoding.features)
     return RowSummary(
         sum(part.n_rows for part in parts),
         triangular_factor(np.hstack([stacked[:, : at + 1], indicators, stacked[:, at + 1 :]])),

@@ -5,6 +5,8 @@ A feature of a week is computed from earlier weeks only, so history and future r
 
 import logging
 from collections.abc import Mapping, Sequence
+from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -13,24 +15,25 @@ from weekcast.columns import (
     CATEGORY,
     DAY,
     DEMAND,
-    FEATURES,
     IS_FUTURE,
     LAG_ONE_WEEK,
     LAG_TWO_WEEKS,
     LAG_YEAR,
+    MONTH_STAT_FEATURES,
     PRODUCT,
-    QUANTITY,
+    SERIES,
     SERIES_WEEK,
     STAT_FEATURES,
     WEEK,
 )
-from weekcast.functions.calendar import cycle_positions, on_circle, week_end
+from weekcast.functions.calendar import add_weeks, cycle_positions, on_circle, week_end
 from weekcast.operators.holidays import add_holidays, years_without_holidays
+from weekcast.operators.levels import SERIES_LEVEL, Level
 from weekcast.operators.panel import demand_runs, fill_weeks, latest_in, series_window, weekly_demand
-from weekcast.operators.smoothing import add_trailing_mean, category_trend
-from weekcast.operators.statistics import median_and_range
+from weekcast.operators.smoothing import TRAILING_MEAN, add_ewma, add_trailing_mean, category_trend
+from weekcast.operators.statistics import median_and_range, owner_statistics
 from weekcast.settings import DEFAULTS, Settings
-from weekcast.sources.workspace import checkpoint, lookup_table, materialize
+from weekcast.sources.workspace import broadcast_if_small, checkpoint, materialize
 
 log = logging.getLogger(__name__)
 
@@ -38,36 +41,64 @@ log = logging.getLogger(__name__)
 SHORT_LAGS = {LAG_ONE_WEEK: 1, LAG_TWO_WEEKS: 2}
 
 
-def add_demand_lags(panel: DataFrame, season_weeks: int = DEFAULTS.season_weeks) -> DataFrame:
+class FeatureTable(NamedTuple):
+    """The rows of a feature table, and the last week of its history, which is None if there are none."""
+
+    rows: DataFrame
+    origin: date | None
+
+
+def add_demand_lags(
+    panel: DataFrame, season_weeks: int = DEFAULTS.season_weeks, keys: Sequence[str] = SERIES
+) -> DataFrame:
     """Add the series' demand of a season, one week and two weeks before; null before the series starts."""
     lags = {LAG_YEAR: season_weeks, **SHORT_LAGS}
     return panel.withColumns(
-        {name: F.lag(DEMAND, weeks).over(series_window()).cast("double") for name, weeks in lags.items()}
+        {name: F.lag(DEMAND, weeks).over(series_window(keys)).cast("double") for name, weeks in lags.items()}
     )
 
 
-def panel_with_statistics(daily: DataFrame, settings: Settings = DEFAULTS, future_weeks: int = 0) -> DataFrame:
+def panel_with_statistics(
+    daily: DataFrame, settings: Settings = DEFAULTS, future_weeks: int = 0, level: Level = SERIES_LEVEL
+) -> DataFrame:
     """The weekly panel, with the median and clipped range of the product's daily demand a season before each week.
 
     They are null if the product had no orders then, or if the series had not yet started. The daily rows are
     partitioned by product once; the statistics then travel with the weeks, so no further shuffle or join is needed.
+    At a level above products one task must not get all of an owner's daily rows, so there the statistics are joined.
     """
-    statistics = median_and_range([week_end(F.col(DAY))], settings.clip_sigmas)
-    described = daily.repartition(PRODUCT).withColumns(dict(zip(STAT_FEATURES, statistics, strict=True)))
-    weekly = weekly_demand(described, settings.first_year, carry=STAT_FEATURES)
-    runs = demand_runs(weekly, settings.min_history, last_week=week_end(latest_in(daily, DAY, QUANTITY)))
+    week = week_end(F.col(DAY))
+    if PRODUCT in level.owner:
+        statistics = median_and_range([week], settings.clip_sigmas, level)
+        described = daily.repartition(*level.owner).withColumns(dict(zip(STAT_FEATURES, statistics, strict=True)))
+        weekly = weekly_demand(described, settings.first_year, STAT_FEATURES, level)
+    else:
+        statistics = owner_statistics(daily, week, STAT_FEATURES, level, settings.clip_sigmas)
+        weekly = weekly_demand(daily, settings.first_year, level=level)
+        weekly = weekly.join(statistics.withColumnRenamed("period", WEEK), [*level.owner, WEEK])
+    runs = demand_runs(weekly, settings.min_history, week_end(latest_in(daily, DAY, level.value)), level)
     # A series also gets the statistics of weeks in which its product sold only under another category.
-    product_week = Window.partitionBy(PRODUCT, WEEK)
+    owner_week = Window.partitionBy(*level.owner, WEEK)
     return (
-        fill_weeks(runs, future_weeks, carry=STAT_FEATURES)
-        .withColumns({name: F.max(name).over(product_week) for name in STAT_FEATURES})
-        .transform(lag_statistics, settings.season_weeks)
+        fill_weeks(runs, future_weeks, STAT_FEATURES, level.keys)
+        .withColumns({name: F.max(name).over(owner_week) for name in STAT_FEATURES})
+        .transform(lag_statistics, settings.season_weeks, level.keys)
     )
 
 
-def lag_statistics(panel: DataFrame, season_weeks: int = DEFAULTS.season_weeks) -> DataFrame:
+def lag_statistics(
+    panel: DataFrame, season_weeks: int = DEFAULTS.season_weeks, keys: Sequence[str] = SERIES
+) -> DataFrame:
     """Replace each week's own statistics by those its series had a season before."""
-    return panel.withColumns({name: F.lag(name, season_weeks).over(series_window()) for name in STAT_FEATURES})
+    return panel.withColumns({name: F.lag(name, season_weeks).over(series_window(keys)) for name in STAT_FEATURES})
+
+
+def add_month_statistics(panel: DataFrame, daily: DataFrame, settings: Settings, level: Level) -> DataFrame:
+    """To a panel with lags, add the statistics of the calendar month a season before, if the series had begun."""
+    statistics = owner_statistics(daily, F.trunc(DAY, "month"), MONTH_STAT_FEATURES, level, settings.clip_sigmas)
+    dated = panel.withColumn("period", F.trunc(add_weeks(F.col(WEEK), -settings.season_weeks), "month"))
+    joined = dated.join(statistics, [*level.owner, "period"], "left").drop("period")
+    return joined.withColumns({name: F.when(F.isnotnull(LAG_YEAR), F.col(name)) for name in MONTH_STAT_FEATURES})
 
 
 def cycle_periods(weeks: DataFrame, cycles: Sequence[str] = ("year", "weekofyear")) -> dict[str, int | None]:
@@ -88,26 +119,42 @@ def add_cyclic_features(rows: DataFrame, periods: Mapping[str, int | None]) -> D
 def build_features(daily: DataFrame, calendar: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """The model's table: every panel row, then the weeks to forecast (``is_future``), with missing values as 0.
 
-    ``daily`` is daily demand and ``calendar`` has ``n_holidays`` per week. What belongs to a series is computed once
-    and stored; what belongs to a category and week is computed on that much smaller table and joined back.
+    ``daily`` is daily demand and ``calendar`` has ``n_holidays`` per week.
     """
-    per_series = materialize(
-        panel_with_statistics(daily, settings, settings.horizon_weeks)
-        .drop("is_filled")
-        .transform(add_demand_lags, settings.season_weeks)
-        .transform(add_trailing_mean, settings.trend_weeks),
-        "series-features",
-    )
-    trend = checkpoint(category_trend(per_series, by=(WEEK, IS_FUTURE)))
-    per_category_week = lookup_table(
-        trend.drop(IS_FUTURE)
-        .transform(add_cyclic_features, cycle_periods(history_rows(trend)))
-        .transform(add_holidays, calendar)
-    )
-    if years := years_without_holidays(per_category_week):
+    return feature_table(daily, calendar, settings).rows
+
+
+def feature_table(
+    daily: DataFrame, calendar: DataFrame, settings: Settings = DEFAULTS, level: Level = SERIES_LEVEL
+) -> FeatureTable:
+    """The same table with its last observed week, for any level whose keys include the category.
+
+    What belongs to a series is computed once and stored; what belongs to a category and week is computed on that much
+    smaller table and joined back.
+    """
+    panel = panel_with_statistics(daily, settings, settings.horizon_weeks, level).drop("is_filled")
+    panel = add_recent_level(add_demand_lags(panel, settings.season_weeks, level.keys), settings, level.keys)
+    if settings.month_stats:
+        panel = add_month_statistics(panel, daily, settings, level)
+    per_series = materialize(panel, "series-features")
+
+    trend = checkpoint(add_holidays(category_trend(per_series, by=(WEEK, IS_FUTURE)), calendar))
+    observed = F.when(~F.col(IS_FUTURE), F.col(WEEK))
+    periods = F.struct(*(F.max(position).alias(cycle) for cycle, position in cycle_positions(observed).items()))
+    n_rows, origin, periods, years = trend.agg(F.count("*"), F.max(observed), periods, years_without_holidays()).first()
+    if years:
         log.warning("no holidays are known for the weeks of %s; check the country and its pages", years)
+    per_category_week = broadcast_if_small(add_cyclic_features(trend.drop(IS_FUTURE), periods.asDict()), n_rows)
     features = per_series.join(per_category_week, [CATEGORY, WEEK])
-    return features.select(*SERIES_WEEK, IS_FUTURE, DEMAND, *FEATURES).fillna(0)
+    return FeatureTable(features.select(*level.keys, WEEK, IS_FUTURE, DEMAND, *settings.features).fillna(0), origin)
+
+
+def add_recent_level(panel: DataFrame, settings: Settings, keys: Sequence[str] = SERIES) -> DataFrame:
+    """Add what the category trend averages: a series' trailing mean, or its weighted mean up to the week before."""
+    if not settings.ewma_trend:
+        return add_trailing_mean(panel, settings.trend_weeks, keys)
+    before = F.lag(F.when(F.isnotnull(DEMAND), F.col("ewma"))).over(series_window(keys))
+    return add_ewma(panel, settings.trend_weeks, keys).select(*panel.columns, before.alias(TRAILING_MEAN))
 
 
 def history_rows(features: DataFrame) -> DataFrame:

@@ -10,9 +10,10 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from weekcast.columns import DAY, DEMAND, HORIZON, IS_FUTURE, N_LINES, PRODUCT, QUANTITY, SERIES, SERIES_WEEK, WEEK
+from weekcast.columns import DAY, DEMAND, HORIZON, IS_FUTURE, N_LINES, SERIES, WEEK
 from weekcast.functions.calendar import add_weeks, week_end, weeks_between, weeks_from
 from weekcast.operators.cleaning import between_days
+from weekcast.operators.levels import SERIES_LEVEL, Level
 from weekcast.settings import DEFAULTS, Settings
 from weekcast.sources.workspace import checkpoint
 
@@ -20,31 +21,28 @@ RUN_LENGTH = "run_length"
 LAST_WEEK = "last_week"
 
 
-def series_window() -> WindowSpec:
+def series_window(keys: Sequence[str] = SERIES) -> WindowSpec:
     """Each series in time order. A partition holds at most one row per week, however many lines the series has."""
-    return Window.partitionBy(*SERIES).orderBy(WEEK)
+    return Window.partitionBy(*keys).orderBy(WEEK)
 
 
 def weekly_demand(
-    lines: DataFrame, first_year: int | None = DEFAULTS.first_year, carry: Sequence[str] = ()
+    lines: DataFrame,
+    first_year: int | None = DEFAULTS.first_year,
+    carry: Sequence[str] = (),
+    level: Level = SERIES_LEVEL,
 ) -> DataFrame:
-    """Demand and number of lines per series and week, across warehouses, from ``first_year`` on.
+    """Demand and number of lines per series of the level and week, from ``first_year`` on.
 
     ``carry`` names further columns to keep, which must not vary within a series and week.
     """
     if first_year is not None:
         lines = between_days(lines, start=date(first_year, 1, 1))
-    return lines.groupBy(*SERIES, week_end(F.col(DAY)).alias(WEEK)).agg(
-        F.sum(QUANTITY).alias(DEMAND), F.sum(N_LINES).alias(N_LINES), *(F.max(name).alias(name) for name in carry)
+    return lines.groupBy(*level.keys, week_end(F.col(DAY)).alias(WEEK)).agg(
+        F.sum(level.value).alias(DEMAND), F.sum(N_LINES).alias(N_LINES), *(F.max(name).alias(name) for name in carry)
     )
 
 
-def add_weekly_demand(weekly: DataFrame, more: DataFrame) -> DataFrame:
-    """The weekly demand of the lines behind both tables."""
-    both = weekly.unionByName(more)
-    return both.groupBy(*SERIES_WEEK).agg(F.sum(DEMAND).alias(DEMAND), F.sum(N_LINES).alias(N_LINES))
-
-
 def latest_in(totals: DataFrame, time: str = WEEK, total: str = DEMAND) -> Column:
     """The latest time in a table of sums, as a scalar subquery."""
     # Reading the sums as well makes the subquery's shuffle identical to the table's own, so Spark reuses that shuffle
@@ -53,26 +51,31 @@ def latest_in(totals: DataFrame, time: str = WEEK, total: str = DEMAND) -> Colum
 
 
 def demand_runs(
-    weekly: DataFrame, min_history: int = DEFAULTS.min_history, last_week: Column | None = None
+    weekly: DataFrame,
+    min_history: int = DEFAULTS.min_history,
+    last_week: Column | None = None,
+    level: Level = SERIES_LEVEL,
 ) -> DataFrame:
-    """The panel in compact form, partitioned by product.
+    """The panel in compact form, partitioned by product, or by whatever else owns the series of the level.
 
     Each week with orders gets its ``run_length``, counting itself and the empty weeks after it, and the panel's
     ``last_week``, by default the latest of all. A product stays if its runs, over all its categories, cover more than
     ``min_history`` weeks.
     """
-    next_start = F.coalesce(F.lead(WEEK).over(series_window()), add_weeks(F.col(LAST_WEEK), 1))
+    next_start = F.coalesce(F.lead(WEEK).over(series_window(level.keys)), add_weeks(F.col(LAST_WEEK), 1))
     return (
-        weekly.repartition(PRODUCT)
+        weekly.repartition(*level.owner)
         .withColumn(LAST_WEEK, latest_in(weekly) if last_week is None else last_week)
         .withColumn(RUN_LENGTH, weeks_between(F.col(WEEK), next_start))
-        .withColumn("history", F.sum(RUN_LENGTH).over(Window.partitionBy(PRODUCT)))
+        .withColumn("history", F.sum(RUN_LENGTH).over(Window.partitionBy(*level.owner)))
         .where(F.col("history") > min_history)
         .drop("history")
     )
 
 
-def fill_weeks(runs: DataFrame, future_weeks: int = 0, carry: Sequence[str] = ()) -> DataFrame:
+def fill_weeks(
+    runs: DataFrame, future_weeks: int = 0, carry: Sequence[str] = (), keys: Sequence[str] = SERIES
+) -> DataFrame:
     """Expand runs to one row per series and week, without a shuffle.
 
     A week without orders has demand 0 and ``is_filled``. Each series goes on for ``future_weeks`` past the last week,
@@ -82,7 +85,7 @@ def fill_weeks(runs: DataFrame, future_weeks: int = 0, carry: Sequence[str] = ()
     last_step = F.col(RUN_LENGTH) - 1 + F.when(_is_last_run(), future_weeks).otherwise(0)
     is_future = step >= F.col(RUN_LENGTH)
     return runs.withColumn("step", F.explode(F.sequence(F.lit(0), last_step))).select(
-        *SERIES,
+        *keys,
         add_weeks(F.col(WEEK), step).alias(WEEK),
         F.when(step == 0, F.col(DEMAND)).when(~is_future, 0).alias(DEMAND),
         ((step > 0) & ~is_future).alias("is_filled"),

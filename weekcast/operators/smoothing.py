@@ -20,9 +20,9 @@ CENTRED_MEAN = "sma_centred"
 _LOG_WEIGHT_RANGE = 300
 
 
-def add_trailing_mean(panel: DataFrame, weeks: int = DEFAULTS.trend_weeks) -> DataFrame:
+def add_trailing_mean(panel: DataFrame, weeks: int = DEFAULTS.trend_weeks, keys: Sequence[str] = SERIES) -> DataFrame:
     """Add the series' mean demand over the preceding weeks, null unless all are known. Safe to train on."""
-    return panel.withColumn(TRAILING_MEAN, _mean_if_full(series_window(), -weeks, -1))
+    return panel.withColumn(TRAILING_MEAN, _mean_if_full(series_window(keys), -weeks, -1))
 
 
 def add_centred_mean(panel: DataFrame, weeks: int = DEFAULTS.trend_weeks) -> DataFrame:
@@ -30,22 +30,27 @@ def add_centred_mean(panel: DataFrame, weeks: int = DEFAULTS.trend_weeks) -> Dat
     return panel.withColumn(CENTRED_MEAN, _centred_mean(series_window(), weeks))
 
 
-def add_ewma(panel: DataFrame, span: float = DEFAULTS.trend_weeks) -> DataFrame:
+def ewma_decay(span: float) -> float:
+    """What a week weighs in an exponentially weighted mean, relative to the week after it."""
+    if span <= 1:
+        raise ValueError("span must be greater than 1")
+    return 1 - 2 / (span + 1)
+
+
+def add_ewma(panel: DataFrame, span: float = DEFAULTS.trend_weeks, keys: Sequence[str] = SERIES) -> DataFrame:
     """Add ``ewma``: the mean of all of the series' demand so far, a week ``i`` steps back weighing ``decay ** i``.
 
     ``decay`` is ``1 - 2 / (span + 1)``. Dividing each demand by ``decay ** position`` turns the weighted sum into a
     plain running sum. So that this cannot overflow, positions restart in blocks (twenty years long for span 7), and
     each block starts from the total of the one before.
     """
-    if span <= 1:
-        raise ValueError("span must be greater than 1")
-    decay = 1 - 2 / (span + 1)
+    decay = ewma_decay(span)
     block_weeks = int(_LOG_WEIGHT_RANGE / -math.log(decay))
     week_no, position = period_number(F.col(WEEK), "week"), F.col("position")
 
     # Both windows are served by the same sort.
-    in_block = Window.partitionBy(*SERIES, "block").orderBy(position).rowsBetween(Window.unboundedPreceding, 0)
-    in_series = Window.partitionBy(*SERIES).orderBy("block", position)
+    in_block = Window.partitionBy(*keys, "block").orderBy(position).rowsBetween(Window.unboundedPreceding, 0)
+    in_series = Window.partitionBy(*keys).orderBy("block", position)
     block_total = F.when(position == block_weeks - 1, F.col("running") * decay**block_weeks)
     carried = F.last(block_total, ignorenulls=True).over(in_series.rowsBetween(Window.unboundedPreceding, -1))
     weighted_sum = (F.col("running") + F.coalesce(carried, F.lit(0.0))) * F.pow(decay, position)

@@ -11,7 +11,7 @@ from weekcast.columns import ACTUAL, DEMAND, HORIZON, ORIGIN, PREDICTED, SERIES,
 from weekcast.concurrency import run_together
 from weekcast.functions.metrics import msle
 from weekcast.operators.cleaning import between_days, daily_demand, valid_lines
-from weekcast.operators.features import build_features
+from weekcast.operators.features import feature_table
 from weekcast.operators.holidays import holiday_calendar
 from weekcast.operators.panel import weekly_demand
 from weekcast.operators.splits import latest_week
@@ -27,7 +27,7 @@ def replay_forecasts(
 
     Each origin lies some weeks before the latest order. Its series, features and model see no later line.
     """
-    daily = materialize(daily_demand(valid_lines(raw)), "daily-demand")
+    daily = materialize(daily_demand(valid_lines(raw, spellings=settings.date_spellings)), "daily-demand")
     calendar = checkpoint(holiday_calendar(pages, settings.country))
     weekly = weekly_demand(daily, first_year=None)
     # Without any orders, any origin gives the same empty report.
@@ -36,7 +36,7 @@ def replay_forecasts(
 
     def forecast_from(origin: date) -> DataFrame:
         known = between_days(daily, end=origin + timedelta(days=1))
-        forecast = linear_forecast(build_features(known, calendar, settings), settings)
+        forecast = linear_forecast(feature_table(known, calendar, settings), settings)
         return forecast.where(F.col(HORIZON) > 0).withColumn(ORIGIN, F.lit(origin))
 
     forecasts = reduce(DataFrame.unionByName, run_together(raw.sparkSession, forecast_from, origins))

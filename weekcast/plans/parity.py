@@ -8,7 +8,7 @@ from weekcast.concurrency import run_together
 from weekcast.models.linear import fit_linear
 from weekcast.models.training import training_set
 from weekcast.operators.cleaning import daily_demand, valid_lines
-from weekcast.operators.features import build_features
+from weekcast.operators.features import feature_table
 from weekcast.operators.holidays import COUNTRY, days_off, holidays_per_week
 from weekcast.operators.legacy import LEGACY_WEEK, build_legacy_features
 from weekcast.plans.forecast import linear_forecast
@@ -28,11 +28,11 @@ def compare_with_legacy(raw: DataFrame, pages: DataFrame, settings: Settings = D
     Rows are matched by horizon, since the legacy dates are off. ``legacy_rows`` says how often the legacy output has
     the row, and ``legacy_y_pred`` is the mean of these. A series that only one run forecasts has nulls for the other.
     """
-    daily = materialize(daily_demand(valid_lines(raw)), "daily-demand")
+    daily = materialize(daily_demand(valid_lines(raw, spellings=settings.date_spellings)), "daily-demand")
     holidays = checkpoint(days_off(pages, settings.country))
 
     def current() -> DataFrame:
-        return linear_forecast(build_features(daily, holidays_per_week(holidays).drop(COUNTRY), settings), settings)
+        return linear_forecast(feature_table(daily, holidays_per_week(holidays).drop(COUNTRY), settings), settings)
 
     def legacy() -> DataFrame:
         return (

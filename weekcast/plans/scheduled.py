@@ -41,6 +41,7 @@ def run_scheduled_forecast(
 ) -> DataFrame:
     """Run or resume a forecast and return the rows it published to the table at ``output``.
 
+    The catalog shows that table, with the forecasts of all origin weeks, under ``table_prefix`` plus ``forecasts``.
     ``run_id`` names the run's folder below ``work``. By default it follows from the input files and the settings, so
     that starting again resumes, while new input begins a new run.
     """
@@ -59,7 +60,8 @@ def run_scheduled_forecast(
     def compute_features() -> DataFrame:
         delivered = as_demand(read_stored(spark, f"{folder}/orders"))
         calendar = holiday_calendar(read_parquet(spark, holiday_pages, "holiday_pages"), settings.country)
-        return build_features(daily_demand(valid_lines(exported).unionByName(delivered)), calendar, settings)
+        lines = valid_lines(exported, spellings=settings.date_spellings).unionByName(delivered)
+        return build_features(daily_demand(lines), calendar, settings)
 
     def compute_forecast() -> DataFrame:
         future = forecast_weeks(features, load_model(spark, f"{folder}/model"), settings).where(F.col(HORIZON) > 0)
@@ -67,14 +69,16 @@ def run_scheduled_forecast(
 
     # A step with several outputs is done once the last of them is there.
     if is_pending("quarantine"):
-        load_deliveries(read_parquet(spark, order_files, "order_files"), folder)
-    stage("export_quarantine", lambda: classify_lines(exported).where(~is_valid()))
+        load_deliveries(read_parquet(spark, order_files, "order_files"), folder, settings.date_spellings)
+    stage("export_quarantine", lambda: classify_lines(exported, settings.date_spellings).where(~is_valid()))
     features = stage("features", compute_features)
     if is_pending("model"):
         train_and_report(features, folder, settings)
     forecast = stage("forecast", compute_forecast)
     origins = stage("published", lambda: publish(forecast, output))
-    return _forecast_table(spark, output).read_alongside(origins)
+    forecasts = _forecast_table(spark, output)
+    forecasts.publish(f"{settings.table_prefix}forecasts")
+    return forecasts.read_alongside(origins)
 
 
 def publish(forecast: DataFrame, location: str) -> DataFrame:

@@ -6,12 +6,12 @@ from pyspark.sql import functions as F
 from weekcast.columns import DEMAND, SERIES_WEEK, STAT_FEATURES
 from weekcast.operators import features, smoothing
 from weekcast.operators.legacy import legacy_category_trend
-from weekcast.operators.panel import panel_weeks
+from weekcast.operators.panel import demand_runs, fill_weeks, panel_weeks, weekly_demand
 from weekcast.plans.forecast import features_from_orders
 from weekcast.queries.inputs import read_daily, read_lines, read_pages, read_panel, read_raw
 from weekcast.sources.feature_csv import read_feature_csv, write_feature_csv
 from weekcast.sources.tables import read_table
-from weekcast.sources.workspace import checkpoint, work_folder
+from weekcast.sources.workspace import checkpoint, materialize, work_folder
 
 
 def demand_lags(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,12 +47,13 @@ def category_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def category_trend_legacy(spark: SparkSession, data_dir: str) -> DataFrame:
     """The category trend as older feature tables have it: a centred mean that runs through the whole category."""
-    return legacy_category_trend(read_panel(spark, data_dir))
+    weekly = materialize(weekly_demand(read_lines(spark, data_dir)), "weekly-demand")
+    return legacy_category_trend(fill_weeks(demand_runs(weekly)).select(*SERIES_WEEK, DEMAND))
 
 
 def build_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model's table of history and future weeks, which is also written as CSV."""
-    table = features_from_orders(read_raw(spark, data_dir), read_pages(spark, data_dir))
+    table = features_from_orders(read_raw(spark, data_dir), read_pages(spark, data_dir)).rows
     write_feature_csv(table, f"{work_folder(spark, 'feature-table')}/csv")
     return table
 

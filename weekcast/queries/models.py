@@ -19,14 +19,20 @@ from weekcast.models.svr import fit_linear_svr, fit_radial_svr
 from weekcast.models.training import TrainingSet, training_set
 from weekcast.models.trees import fit_boosted_trees, fit_forest
 from weekcast.operators.splits import latest_week, rolling_folds, train_test_split
-from weekcast.plans.training import hold_competition, score_features, store_family_winners, train_linear
+from weekcast.plans.training import (
+    hold_competition,
+    score_features,
+    search_and_judge,
+    store_family_winners,
+    train_linear,
+)
 from weekcast.queries.inputs import read_saved_features
 from weekcast.sources.workspace import checkpoint, work_folder
 
 
 def train_linear_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The linear model's holdout predictions and error. It is then refitted on all rows and stored."""
-    training = train_linear(read_saved_features(spark, data_dir))
+    training = train_linear(checkpoint(read_saved_features(spark, data_dir)))
     save_model(spark, training.model, work_folder(spark, "linear-model"))
     return training.holdout_results()
 
@@ -93,7 +99,12 @@ def model_competition(spark: SparkSession, data_dir: str) -> DataFrame:
     train, _ = train_test_split(read_saved_features(spark, data_dir))
     competition = hold_competition(checkpoint(train), random_candidates())
     store_family_winners(competition, work_folder(spark, "competition"))
-    return trials_table(spark, competition.trials)
+    return trials_table(spark, competition.trials).drop("bias", "recursive_msle", "recursive_bias")
+
+
+def search_and_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same search, logged, with each family's best candidate judged on the last year next to the linear model."""
+    return search_and_judge(read_saved_features(spark, data_dir), random_candidates(), work_folder(spark, "search"))
 
 
 def per_product_models(spark: SparkSession, data_dir: str) -> DataFrame:

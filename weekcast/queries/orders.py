@@ -1,14 +1,18 @@
 """Cleaning, auditing and profiling order lines."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weekcast.columns import DAY
 from weekcast.functions.calendar import calendar_fields
-from weekcast.operators import audit, profiling, statistics
+from weekcast.operators import audit, omissions, profiling, statistics
 from weekcast.operators.cleaning import classify_lines
 from weekcast.queries.inputs import read_daily, read_lines, read_raw
 
+log = logging.getLogger(__name__)
+
 
 def clean_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw line with its typed values and, if it cannot be used, the reason."""
@@ -89,3 +93,15 @@ def approx_distinct_products(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_demand_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated median and upper quantiles of daily demand per category and year."""
     return profiling.estimate_quantiles(read_daily(spark, data_dir))
+
+
+def recover_order_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily demand that lines add which were dropped only for how their date is spelt."""
+    recovered = omissions.recover_dates(read_raw(spark, data_dir))
+    log.info("%d lines still have no day", recovered.n_without_day)
+    return recovered.daily
+
+
+def unforecast_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The products that get no forecast, why, and how much of last year's demand they stand for."""
+    return omissions.products_without_forecast(read_raw(spark, data_dir))

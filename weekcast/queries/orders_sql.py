@@ -84,3 +84,47 @@ CATEGORY_WEEK_STATS = statement(f"""
         min(quantity) AS min_demand, max(quantity) AS max_demand,
         {CLIPPED_MIN} AS clipped_min, {CLIPPED_MAX} AS clipped_max
     FROM daily_rows GROUP BY ALL""")
+
+_YEAR, _NUMBER = "([1-9][0-9]{3})", "([0-9][0-9]?)"
+_TIME = "(?:[ T](?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9])?"
+_SPELLINGS = [
+    *((f"{_YEAR}{mark}{_NUMBER}{mark}{_NUMBER}", r"\1-\2-\3") for mark in "/-"),
+    (f"{_YEAR}([0-9][0-9])([0-9][0-9])", r"\1-\2-\3"),
+    *((f"{_NUMBER}[{mark}]{_NUMBER}[{mark}]{_YEAR}", to) for to in (r"\3-\1-\2", r"\3-\2-\1") for mark in "/.-"),
+]
+_REREAD_DAY = ", ".join(
+    f"""CASE WHEN regexp_full_match(spelt, '{shape}{_TIME}')
+        THEN try_cast(regexp_replace(spelt, '^{shape}.*', '{to}') AS DATE) END"""
+    for shape, to in _SPELLINGS
+)
+
+RECOVERED_DAILY_DEMAND = statement(
+    """
+    SELECT product_code, warehouse, product_category, order_day, n_recovered, recovered_quantity,
+        recovered_quantity + coalesce(quantity, 0) AS quantity
+    FROM reread LEFT JOIN daily_rows USING (product_code, warehouse, product_category, order_day)
+    WHERE order_day IS NOT NULL""",
+    reread=f"""
+        SELECT product_code, warehouse, product_category, coalesce({_REREAD_DAY}) AS order_day,
+            count(*) AS n_recovered, sum(quantity)::BIGINT AS recovered_quantity
+        FROM (SELECT * EXCLUDE (order_day), trim(order_date, ' ') AS spelt FROM typed_lines)
+        WHERE status = 'bad_date' AND quantity IS NOT NULL GROUP BY ALL""",
+)
+
+PRODUCTS_WITHOUT_FORECAST = statement(
+    """
+    SELECT product_code,
+        CASE WHEN product_code NOT IN (SELECT product_code FROM valid_lines) THEN 'no_valid_line'
+            WHEN weeks IS NULL THEN 'before_2012' ELSE 'short_history' END AS reason,
+        coalesce(weeks, 0)::INT AS n_weeks, coalesce(recent, 0)::BIGINT AS recent_quantity,
+        coalesce(recent, 0) / (SELECT nullif(sum(recent), 0) FROM per_product) AS recent_share
+    FROM (SELECT product_code FROM order_lines WHERE product_code <> '' EXCEPT SELECT product_code FROM panel_rows)
+        LEFT JOIN per_product USING (product_code)""",
+    per_product="""
+        SELECT product_code, sum(weeks) AS weeks, sum(recent) AS recent
+        FROM (
+            SELECT product_code, max(age) // 7 + 1 AS weeks, sum(order_demand) FILTER (age <= 365) AS recent
+            FROM (SELECT *, max(week_end) OVER () - week_end AS age FROM weekly_rows)
+            GROUP BY product_code, product_category
+        ) GROUP BY product_code""",
+)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from weekcast.columns import ACTUAL, CATEGORY, DEMAND, FEATURES, SERIES_WEEK
 from weekcast.models import diagnostics
-from weekcast.models.encoding import Encoding, add_indicators, indicator_values, standardise
+from weekcast.models.encoding import add_indicators, add_inputs, indicator_values, standardise
 from weekcast.operators import splits
 from weekcast.operators.splits import IS_TEST
 from weekcast.queries.inputs import read_saved_features
@@ -25,8 +25,8 @@ def rolling_origin_folds(spark: SparkSession, data_dir: str) -> DataFrame:
 def model_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each row's label and numeric inputs, with category indicators learned on the training rows."""
     rows = splits.mark_test_rows(read_saved_features(spark, data_dir))
-    encoding = Encoding.learn(rows.where(~F.col(IS_TEST)))
-    return rows.select(*SERIES_WEEK, IS_TEST, F.col(DEMAND).alias(ACTUAL), encoding.inputs().alias("inputs"))
+    encoded = add_inputs(rows, rows.where(~F.col(IS_TEST)))
+    return encoded.select(*SERIES_WEEK, IS_TEST, F.col(DEMAND).alias(ACTUAL), "inputs")
 
 
 def one_hot(spark: SparkSession, data_dir: str) -> DataFrame:
