@@ -20,6 +20,7 @@ from weekcast.llm.words import run_starts
 
 SAMPLES_PER_BUCKET = 96
 MAX_BUCKETS = 1 << 15
+BUCKETS_PER_TASK = 3
 NOTE_TO_SELF = -1
 
 Kinds = list[np.ndarray]
@@ -33,16 +34,17 @@ class BlockSorter:
 
     n_blocks: int
     max_records: int
+    records_per_bucket: int
 
     @property
     def n_buckets(self) -> int:
-        """The number of value ranges."""
-        return min(max(1, self.n_blocks), MAX_BUCKETS)
+        """The number of value ranges. It follows the records, so many small blocks do not make many buckets."""
+        return min(math.ceil(self.max_records / self.records_per_bucket), self.n_blocks, MAX_BUCKETS) or 1
 
     @property
     def rank_bytes(self) -> int:
         """The width of a rank."""
-        return math.ceil((self.n_buckets * self.max_records + 1).bit_length() / 8)
+        return math.ceil((self.max_records + 1).bit_length() / 8)
 
     def rank(
         self, blocks: DataFrame, records_of: Callable[[dict, int | None], tuple[Kinds, bytes]], ordering: Ordering
@@ -62,12 +64,13 @@ class BlockSorter:
         def receive(replies: pa.Table) -> pa.Table:
             return self._collect_ranks(replies)
 
+        n_tasks = math.ceil(self.n_buckets / BUCKETS_PER_TASK)
         return (
-            blocks.mapInArrow(send, "address long, bucket long, block long, data binary")
-            .repartition(self.n_buckets, "address")
+            blocks.mapInArrow(send, "block long, address long, bucket long, before long, data binary")
+            .repartition(n_tasks, "address")
             .groupBy("address")
-            .applyInArrow(lambda messages: _merge_bucket(messages, ordering), "bucket long, block long, data binary")
-            .repartition(self.n_buckets, "block")
+            .applyInArrow(lambda sent: _merge_bucket(sent, ordering), "block long, bucket long, before long, data binary")
+            .repartition(n_tasks, "block")
             .groupBy("block")
             .applyInArrow(receive, "block long, ranks binary, tied binary, note binary")
         )
@@ -80,7 +83,7 @@ class BlockSorter:
             for row in rows_of(batches):
                 yield pa.record_batch({"data": [pickle.dumps(records_of(row, SAMPLES_PER_BUCKET // len(ordering))[0])]})
 
-        drawn = blocks.sample(self.n_buckets / self.n_blocks, seed=0).mapInArrow(draw, "data binary").collect()
+        drawn = blocks.sample(min(1.0, MAX_BUCKETS / self.n_blocks), seed=0).mapInArrow(draw, "data binary").collect()
         samples = zip(*(pickle.loads(row.data) for row in drawn), strict=True)
         kinds, _ = _sorted_distinct([np.concatenate(parts) for parts in samples], ordering)
         ranks = _merged_ranks(kinds, ordering)
@@ -96,19 +99,19 @@ class BlockSorter:
         for own, records in enumerate(kinds):
             cuts = [_count_smaller(records, own, others, other, ordering) for other, others in enumerate(splitters)]
             shares.append(np.split(records, np.sort(np.concatenate(cuts)) if cuts else []))
-        messages = [
-            {"address": bucket, "bucket": bucket, "block": block, "data": pickle.dumps(share)}
-            for bucket, share in enumerate(zip(*shares, strict=True))
-            if any(map(len, share))
-        ]
+        messages, n_before = [], 0
+        for bucket, share in enumerate(zip(*shares, strict=True)):
+            messages.append({"address": bucket, "bucket": bucket, "before": n_before, "data": pickle.dumps(share)})
+            n_before += sum(map(len, share))
         # Where each record went travels along, so that the ranks can be put back without sorting again.
-        reminder = {"bucket": NOTE_TO_SELF, "block": block, "data": pickle.dumps((places, note))}
-        return pa.RecordBatch.from_pylist([*messages, {"address": hash((block,)) % self.n_buckets, **reminder}])
+        reminder = {"bucket": NOTE_TO_SELF, "before": 0, "data": pickle.dumps((places, note))}
+        messages.append({"address": hash((block,)) % self.n_buckets, **reminder})
+        return pa.RecordBatch.from_pylist([{"block": block, **message} for message in messages])
 
     def _collect_ranks(self, replies: pa.Table) -> pa.Table:
         reminder, *answers = sorted(rows_of(replies.to_batches()), key=lambda reply: reply["bucket"])
         places, note = pickle.loads(reminder["data"])
-        offsets = [2 * answer["bucket"] * self.max_records for answer in answers]
+        offsets = [2 * answer["before"] for answer in answers]
         coded = []
         for own, parts in zip(places, zip(*(pickle.loads(a["data"]) for a in answers), strict=True), strict=True):
             distinct = np.concatenate([part + np.int64(offset) for part, offset in zip(parts, offsets, strict=True)])
@@ -125,7 +128,10 @@ def rows_of(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
 
 
 def _merge_bucket(messages: pa.Table, ordering: Ordering) -> pa.Table:
-    """Answer each request with twice the rank of each of its records, plus 1 if an adjacent record is equal."""
+    """Answer each request with twice the rank of each of its records, plus 1 if an adjacent record is equal.
+
+    Ranks count within the bucket; ``before`` becomes the number of records that all blocks sent to lower buckets.
+    """
     rows = list(rows_of(messages.drop("address").to_batches()))
     requests = [row for row in rows if row["bucket"] != NOTE_TO_SELF]
     if requests:
@@ -135,8 +141,9 @@ def _merge_bucket(messages: pa.Table, ordering: Ordering) -> pa.Table:
         ranks = [merged[own] for merged, own in zip(_merged_ranks(kinds, ordering), places, strict=True)]
         is_tied = np.bincount(np.concatenate(ranks)) > 1
         coded = [np.split((2 * own + is_tied[own]).astype(np.uint32), cuts[:-1]) for own, cuts in zip(ranks, ends, strict=True)]
+        n_before = sum(request["before"] for request in requests)
         for request, answer in zip(requests, zip(*coded, strict=True), strict=True):
-            request["data"] = pickle.dumps(answer)
+            request.update(before=n_before, data=pickle.dumps(answer))
     return pa.Table.from_pylist(rows)
 
 

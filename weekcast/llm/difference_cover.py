@@ -31,14 +31,14 @@ SHIFTS = ((1, 2), (0, 1), (0, 2))
 LONGEST_SORTED_DIRECTLY = 16
 
 
-def sort_suffixes(blocks: DataFrame, length: int, keep: Store) -> DataFrame:
+def sort_suffixes(blocks: DataFrame, length: int, keep: Store, bucket_bytes: int) -> DataFrame:
     """Sort the wanted suffixes of stored blocks of bytes by their first ``length`` bytes, and ``keep`` the result.
 
     It has each block's ``ranks``, a share of the inverse suffix array, and ``tied``, as ``BlockSorter.rank`` gives
-    them. They are listed in the order of ``suffix_starts``.
+    them. They are listed in the order of ``suffix_starts``. One merge takes about ``bucket_bytes`` of the text.
     """
     n_blocks, n_bytes = blocks.agg(F.count("*"), F.sum(8 * F.length("wanted"))).first()
-    return _sort(blocks, length, 1, BlockSorter(n_blocks, n_bytes or 0), keep)
+    return _sort(blocks, length, 1, BlockSorter(n_blocks, n_bytes or 0, bucket_bytes), keep)
 
 
 def suffix_starts(wanted: bytes) -> list[np.ndarray]:

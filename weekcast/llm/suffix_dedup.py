@@ -25,7 +25,7 @@ from weekcast.llm.spans import number_runs, or_no_spans, span_list, without_span
 from weekcast.sources.workspace import Store, materialize, scratch
 
 PASSAGE_BYTES = 400
-BLOCK_BYTES = 2 << 20
+BLOCK_BYTES = 1 << 20
 
 
 def remove_repeats(docs: DataFrame, passage_bytes: int = PASSAGE_BYTES, block_bytes: int = BLOCK_BYTES) -> DataFrame:
@@ -42,9 +42,8 @@ def remove_repeats(docs: DataFrame, passage_bytes: int = PASSAGE_BYTES, block_by
     with scratch(docs.sparkSession, "repeats") as store:
         distinct = store(texts.groupBy(_digest(F.col("text")).alias("digest"), F.length("text").alias("end")).count())
         blocks = _candidate_blocks(texts, distinct.agg(F.sum("end")).first()[0] or 0, passage_bytes, block_bytes, store)
-        ties = sort_suffixes(
-            blocks.select("block", "symbols", "wanted"), passage_bytes, lambda ranked: store(ranked.drop("ranks"))
-        )
+        unsorted = blocks.select("block", "symbols", "wanted")
+        ties = sort_suffixes(unsorted, passage_bytes, lambda ranked: store(ranked.drop("ranks")), block_bytes // 2)
         found = (
             ties.join(blocks.select("block", "wanted", "origins"), "block")
             .mapInArrow(partial(_tied_spans, length=passage_bytes), "digest binary, start long, end long")
