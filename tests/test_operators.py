@@ -1,5 +1,6 @@
 """Operators on examples small enough to work out by hand, and properties that must hold on any input."""
 
+import os
 import random
 import statistics
 from collections import Counter
@@ -13,6 +14,7 @@ from tests.made_up_tables import write_tables
 from tests.support import assert_same_rows, panel_of, run_sql, sunday, table, values
 from weekcast.operators import audit, blocks, patterns, profiling, ranges, smoothing, splits
 from weekcast.operators.allocation import allocate, share_quantities, warehouse_weights
+from weekcast.operators.archive import add_actuals
 from weekcast.operators.baseline import baseline_errors
 from weekcast.operators.cleaning import daily_demand, valid_lines
 from weekcast.operators.legacy import legacy_category_trend
@@ -20,6 +22,7 @@ from weekcast.operators.panel import demand_runs, fill_weeks, future_horizon, we
 from weekcast.operators.statistics import large_group_statistics, product_statistics
 from weekcast.plans.forecast import features_from_orders
 from weekcast.queries import orders
+from weekcast.queries.archive import forecast_ranges
 from weekcast.queries.inputs import read_daily, read_pages, read_raw
 from weekcast.queries.inputs_sql import statement
 from weekcast.queries.orders_sql import AUDIT_DUPLICATES
@@ -110,12 +113,21 @@ def test_ranges_learned_on_some_forecasts_cover_their_share_of_others(spark):
 def test_a_range_comes_only_from_similar_forecasts_known_at_its_origin(spark):
     schema = "horizon int, origin_week date, week_end date, y_pred double, y_true bigint"
     known = [(1, 1, 4.0, 9), (1, 1, 499.0, 249), (2, 1, 4.0, 0), (1, 2, 4.0, 10**6)]
-    outcomes = small_table(spark, [(horizon, None, sunday(week), *pair) for horizon, week, *pair in known], schema)
+    outcomes = small_table(spark, [(horizon, None, sunday(week), *pair) for horizon, week, *pair in known] * 10, schema)
     asked = [(1, sunday(origin), sunday(origin + 1), size, None) for origin, size in ((0, 4.0), (1, 5.0), (1, 599.0))]
     result = ranges.add_ranges(small_table(spark, asked, schema), outcomes, error_decimals=9)
     assert values(result, "y_low", "y_pred") == values(result, "y_high", "y_pred") == pytest.approx([None, 11, 299])
 
 
+def test_ranges_cover_their_share_of_small_and_of_large_given_forecasts(spark):
+    data = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    judged = add_actuals(forecast_ranges(spark, data).dropna(), read_raw(spark, data))
+    covered = F.avg(F.greatest("y_true", F.lit(0)).between(F.col("y_low"), F.col("y_high")).cast("int"))
+    magnitude = F.floor(F.log10(1 + F.col("y_pred")))
+    by_size = judged.groupBy(magnitude).agg(covered.alias("covered"), F.count("*").alias("n"))
+    assert values(by_size.where("n > 300"), "covered") == pytest.approx([0.8] * 3, abs=0.04)
+
+
 def test_allocation_falls_back_from_week_to_year_to_no_warehouse(spark, january):
     quantities = share_quantities(january)
     weights = values(warehouse_weights(quantities), "weight", "product_code", "iso_week", "warehouse")

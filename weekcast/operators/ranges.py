@@ -7,10 +7,13 @@ from pyspark.sql import functions as F
 
 from weekcast.columns import ACTUAL, HORIZON, ORIGIN, PREDICTED, WEEK
 from weekcast.functions.metrics import clip_negative, log_demand, log_error
-from weekcast.sources.workspace import checkpoint, lookup_table
+from weekcast.sources.workspace import broadcast_if_small, checkpoint, lookup_table
 
 SIZE_BAND = "size_band"
 
+# No log error of 64-bit demand is this large.
+BEYOND = 1000.0
+
 
 def size_band(bands_per_decade: int) -> Column:
     """The order of magnitude of a forecast, in so many steps for every factor of ten."""
@@ -29,7 +32,7 @@ def add_ranges(
 
     ``outcomes`` are forecasts with their ``y_true``. They are comparable if they agree in the columns ``by``, are of
     similar size, since small and large series miss in different ways, and were known when the forecast was made: their
-    week is not after its ``origin_week``. The range is null without such outcomes.
+    week is not after its ``origin_week``. The range is null if they are too few to support that coverage.
 
     Log errors are rounded to ``error_decimals``, which bounds how many distinct ones a group has; 3 means steps of a
     thousandth of demand.
@@ -40,14 +43,20 @@ def add_ranges(
     banded = checkpoint(forecasts.withColumn(SIZE_BAND, band))
     surprise = F.round(-log_error(F.col(ACTUAL), F.col(PREDICTED)), error_decimals)
     ends = F.array(F.lit((1 - coverage) / 2), F.lit((1 + coverage) / 2))
+    groups = checkpoint(banded.select(*group, ORIGIN).distinct())
+    # The next miss may be larger than any so far. One stand-in beyond either end leaves room for that in a small group.
+    unseen = groups.select("*", F.explode(F.lit([-BEYOND, BEYOND])).alias("surprise"), F.lit(1).alias("count"))
     spreads = (
         outcomes.withColumn(SIZE_BAND, band)
         .groupBy(*group, WEEK, surprise.alias("surprise"))
         .count()
-        .join(lookup_table(banded.select(*group, ORIGIN).distinct()), group)
+        .join(broadcast_if_small(groups, groups.count()), group)
         .where(F.col(WEEK) <= F.col(ORIGIN))
+        .drop(WEEK)
+        .unionByName(unseen)
         .groupBy(*group, ORIGIN)
-        .agg(F.percentile("surprise", ends, F.col("count")).alias("spread"))
+        .agg(F.percentile("surprise", ends, F.col("count")).alias("spread"), F.sum("count").alias("n"))
+        .where(F.col("n") - 2 >= round(2 / (1 - coverage), 6))
     )
 
     def bound(end: int) -> Column:

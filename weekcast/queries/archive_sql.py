@@ -79,8 +79,11 @@ FORECAST_RANGES = statement(
     spreads="""
         SELECT horizon, size_band, origin_week,
             quantile_cont(surprise, 0.1) AS low, quantile_cont(surprise, 0.9) AS high
-        FROM surprises JOIN (SELECT DISTINCT origin_week FROM forecast_archive) ON week_end <= origin_week
-        GROUP BY ALL""",
+        FROM (
+            SELECT horizon, size_band, origin_week, unnest(list(surprise) || [-1000, 1000]) AS surprise
+            FROM surprises JOIN (SELECT DISTINCT origin_week FROM forecast_archive) ON week_end <= origin_week
+            GROUP BY horizon, size_band, origin_week HAVING count(*) >= 10
+        ) GROUP BY ALL""",
 )
 
 STANDING_FORECASTS = statement("SELECT * FROM standing_rows")
