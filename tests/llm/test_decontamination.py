@@ -12,7 +12,14 @@ from weekcast.llm.decontamination import contamination_report, cut_contaminated,
 from weekcast.sources.tables import small_table
 
 BENCHMARK = "item_id bigint, text string"
-ITEMS = [(10, "One two three four."), (9, "two three four five"), (9, "Café olé"), (None, "nameless"), (3, None), (4, "?")]
+ITEMS = [
+    (10, "One two three four."),
+    (9, "two three four five"),
+    (9, "Café olé"),
+    (None, "nameless"),
+    (3, None),
+    (4, "?"),
+]
 TEXTS = [
     "é ONE, two;\nthree four five! six, one two three",
     "one two four three",
@@ -36,7 +43,7 @@ def test_query_matches_its_sql(spark, given_data):
 
 
 @pytest.mark.parametrize(("max_hashes", "sieve_bits"), [(1000, 28), (0, 6)])
-def test_hits_are_verified_also_when_only_a_crowded_sieve_is_broadcast(spark, benchmark, monkeypatch, max_hashes, sieve_bits):
+def test_hits_are_verified_also_behind_a_crowded_sieve(spark, benchmark, monkeypatch, max_hashes, sieve_bits):
     monkeypatch.setattr(decontamination, "MAX_SIEVE_BITS", sieve_bits)
     report = contamination_report(documents(spark, ROWS), benchmark, window_words=3, max_hashes=max_hashes)
     assert counted(report, "doc_id", "n_words") == Counter((row[0], len(brute_force.words(row[1]))) for row in ROWS)

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from tests.llm import brute_force
 from weekcast.llm import exchange
+from weekcast.llm.arrays import mix
 from weekcast.llm.components import connected_components
 from weekcast.llm.frames import salted_join
-from weekcast.llm.words import LETTERS_AND_DIGITS, Words, mix
+from weekcast.llm.words import LETTERS_AND_DIGITS, Words
 from weekcast.sources.tables import small_table
 
 

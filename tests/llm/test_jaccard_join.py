@@ -62,7 +62,8 @@ def hard_rows() -> list[tuple]:
         *("a b", "A  B", "a b c", "b a", "a b a b a b", "a b a b a b a b", "é", "É"),
     ]
     random.Random(0).shuffle(texts)
-    return [*numbered(texts), *odd_rows(), (None, base, None, None), (7777, edited(prose(7, 60_000), 1, 500), "en", "a")]
+    long_copy = (7777, edited(prose(7, 60_000), 1, 500), "en", "a")
+    return [*numbered(texts), *odd_rows(), (None, base, None, None), long_copy]
 
 
 @pytest.mark.parametrize(("size", "threshold", "block_shingles"), [(4, "0.85", 1_000_000), (5, "0.8", 6000)])

@@ -19,7 +19,9 @@ BASE_COLUMNS = "doc_id", "n_words", "n_base", "first_word", "last_word", "base_l
 def base_findings(doc_id, text) -> tuple:
     words = brute_force.words(text)
     phrases = [(phrase.split(), label) for phrase, label in PHRASES.items()]
-    found = [(at, label) for at in range(len(words)) for phrase, label in phrases if words[at : at + len(phrase)] == phrase]
+    found = [
+        (at, label) for at in range(len(words)) for phrase, label in phrases if words[at : at + len(phrase)] == phrase
+    ]
     starts, labels = [at for at, _ in found], ",".join(sorted({label for _, label in found}))
     return doc_id, len(words), len(found), min(starts, default=None), max(starts, default=None), labels
 
@@ -43,7 +45,7 @@ def test_the_filters_lose_no_match(spark, threshold):
         return " ".join(rng.choices(vocabulary, [1 / rank for rank in range(1, 41)], k=count))
 
     templates, texts = {f"t{size}": [draw(size)] for size in range(3, 14)}, [draw(size) for size in range(0, 200, 3)]
-    result = scan_licenses(documents(spark, numbered(texts)), templates, {}, float(threshold)).orderBy("doc_id").collect()
+    result = sorted(scan_licenses(documents(spark, numbered(texts)), templates, {}, float(threshold)).collect())
     expected = [all_matches(text, templates, Fraction(threshold)) for text in texts]
     assert any(expected) and [list(map(tuple, row.matches)) for row in result] == expected
 
@@ -51,7 +53,8 @@ def test_the_filters_lose_no_match(spark, threshold):
 def test_a_reworded_and_rewrapped_notice_is_found_wherever_it_stands(spark):
     notice = TEMPLATES["mit"][-1].replace("any person", "anyone").replace(", ", ",\n * ")
     texts = [f"{prose(before, before)} {notice} {prose(1, 50)}" for before in range(0, 130, 7)]
-    assert counted(scan_licenses(documents(spark, numbered(texts))), "labels", "base_labels") == {("mit", ""): len(texts)}
+    result = scan_licenses(documents(spark, numbered(texts)))
+    assert counted(result, "labels", "base_labels") == {("mit", ""): len(texts)}
 
 
 def test_phrases_labels_and_odd_rows(spark):

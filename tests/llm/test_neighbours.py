@@ -25,7 +25,8 @@ def ranked(found) -> dict:
 
 def recall(found: dict, truth: dict) -> float:
     scores = {(query, vec_id): score for (query, _), (vec_id, score) in found.items()}
-    return np.mean([scores.get((query, vec_id)) == pytest.approx(score, abs=1e-12) for (query, _), (vec_id, score) in truth.items()])
+    wanted = {(query, vec_id): score for (query, _), (vec_id, score) in truth.items()}
+    return np.mean([scores.get(pair) == pytest.approx(score, abs=1e-12) for pair, score in wanted.items()])
 
 
 def test_far_candidates_are_abandoned_without_reading_later_blocks():
@@ -51,7 +52,8 @@ def test_recall_with_and_without_clusters_when_lists_and_queries_are_split(spark
     monkeypatch.setattr(neighbours, "QUERIES_PER_BATCH", 100)
     monkeypatch.setattr(neighbours, "MEASURED_QUERIES", 64)
     rng = np.random.default_rng(1)
-    vectors = dict(enumerate((rng.normal(size=(12, 40))[np.arange(3000) % 12] + spread * rng.normal(size=(3000, 40))).tolist()))
+    centres = rng.normal(size=(12, 40))[np.arange(3000) % 12]
+    vectors = dict(enumerate((centres + spread * rng.normal(size=(3000, 40))).tolist()))
     rows = embeddings(spark, vectors.items())
     index, asked = build_index(rows, shard_numbers=48 * 70), rows.where("vec_id < 300")
     result = search(index, asked)

@@ -60,7 +60,8 @@ def test_both_encoders_class_every_character_alike_and_take_long_runs(tokenizer,
 def test_other_kinds_of_tokenizer_run_as_they_are():
     other = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
     assert merge_ranks(other) is None
-    assert encoder(other.to_str(), None)("Some Text").tolist() == other.encode("Some Text", add_special_tokens=False).ids
+    expected = other.encode("Some Text", add_special_tokens=False).ids
+    assert encoder(other.to_str(), None)("Some Text").tolist() == expected
 
 
 def test_an_item_goes_into_the_fullest_bin_with_room():

@@ -10,7 +10,8 @@ ITEM = prose(1000, 20)
 
 
 def write_inputs(spark, folder, rows: list[tuple]) -> None:
-    small_table(spark, [(*row, len(row[1] or "")) for row in rows], DOCUMENTS).write.parquet(table_path(folder, "documents"))
+    docs = small_table(spark, [(*row, len(row[1] or "")) for row in rows], DOCUMENTS)
+    docs.write.parquet(table_path(folder, "documents"))
     small_table(spark, [(1, ITEM)], "item_id bigint, text string").write.parquet(table_path(folder, "benchmark"))
 
 

@@ -61,7 +61,7 @@ def test_slots_are_gapless_across_blocks_with_a_hot_key_and_odd_rows(spark, tmp_
 
 
 def test_slots_do_not_depend_on_the_layout_of_the_input(keys):
-    first, second = (assign_shards(rows, 5) for rows in (keys, keys.repartition(3).sortWithinPartitions(F.desc("doc_id"))))
+    first, second = assign_shards(keys, 5), assign_shards(keys.repartition(3).sortWithinPartitions(F.desc("doc_id")), 5)
     assert first.exceptAll(second).isEmpty()
 
 

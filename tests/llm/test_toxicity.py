@@ -95,7 +95,8 @@ def test_each_language_gets_the_best_threshold_nearest_the_default(spark):
     levels = {"timid": (0.1, 0.25), "bold": (0.75, 0.9), "fair": (0.0, 1.0), None: (0.1, 0.25)}
     rows = [(lang, pair[label], label) for lang, pair in levels.items() for label in (0, 1) for _ in range(10)]
     rows += [("rare", 0.2, 1), ("rare", 0.1, 0)]
-    table = small_table(spark, [(at, *row) for at, row in enumerate(rows)], "doc_id long, lang string, score double, toxic int")
+    schema = "doc_id long, lang string, score double, toxic int"
+    table = small_table(spark, [(at, *row) for at, row in enumerate(rows)], schema)
     flagged = flag_toxic(table, language_thresholds(table, table))
     assert set(counted(flagged.where("toxic = 1"), "lang", "threshold", "flagged")) == {
         ("timid", 0.25, True),
@@ -113,7 +114,8 @@ def test_query_ignores_held_out_labels_and_everything_but_the_text(spark, given_
     labels.assign(toxic=labels.toxic.mask(held_out, 1 - labels.toxic)).to_parquet(tmp_path / "labels.parquet")
     docs.assign(lang="xx", source="elsewhere").to_parquet(tmp_path / "documents.parquet")
 
-    result, altered = (queries.toxicity_scores(spark, data).orderBy("doc_id").toPandas() for data in (given_data, tmp_path))
+    result = queries.toxicity_scores(spark, given_data).orderBy("doc_id").toPandas()
+    altered = queries.toxicity_scores(spark, tmp_path).orderBy("doc_id").toPandas()
     assert_allclose(altered.score, result.score, atol=1e-6)
     judged = labels.merge(result)
     assert len(result) == len(docs) and list(judged.held_out) == list(held_out)

@@ -11,17 +11,20 @@ import math
 import pickle
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import permutations
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from weekcast.llm.words import run_starts
+from weekcast.llm.arrays import rows_of, run_starts
 
 SAMPLES_PER_BUCKET = 96
 MAX_BUCKETS = 1 << 15
 BUCKETS_PER_TASK = 3
 NOTE_TO_SELF = -1
+REQUEST = "block long, address long, bucket long, before long, data binary"
+REPLY = "block long, bucket long, before long, data binary"
 
 Kinds = list[np.ndarray]
 Ordering = list[list[list[slice]]]
@@ -66,10 +69,10 @@ class BlockSorter:
 
         n_tasks = math.ceil(self.n_buckets / BUCKETS_PER_TASK)
         return (
-            blocks.mapInArrow(send, "block long, address long, bucket long, before long, data binary")
+            blocks.mapInArrow(send, REQUEST)
             .repartition(n_tasks, "address")
             .groupBy("address")
-            .applyInArrow(lambda sent: _merge_bucket(sent, ordering), "block long, bucket long, before long, data binary")
+            .applyInArrow(lambda requests: _merge_bucket(requests, ordering), REPLY)
             .repartition(n_tasks, "block")
             .groupBy("block")
             .applyInArrow(receive, "block long, ranks binary, tied binary, note binary")
@@ -118,13 +121,8 @@ class BlockSorter:
             coded.append((distinct | (np.bincount(own) > 1))[own])
         coded = np.concatenate(coded)
         ranks = (coded >> 1).astype(">u8").view(np.uint8).reshape(-1, 8)[:, -self.rank_bytes :]
-        tied = np.packbits(coded & 1)
-        return pa.table({"block": [reminder["block"]], "ranks": [ranks.tobytes()], "tied": [tied.tobytes()], "note": [note]})
-
-
-def rows_of(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-    """Large rows as Python values, converted one at a time."""
-    return (batch.slice(row, 1).to_pylist()[0] for batch in batches for row in range(len(batch)))
+        tied = np.packbits(coded & 1).tobytes()
+        return pa.table({"block": [reminder["block"]], "ranks": [ranks.tobytes()], "tied": [tied], "note": [note]})
 
 
 def _merge_bucket(messages: pa.Table, ordering: Ordering) -> pa.Table:
@@ -140,7 +138,10 @@ def _merge_bucket(messages: pa.Table, ordering: Ordering) -> pa.Table:
         kinds, places = _sorted_distinct([np.concatenate(by_kind.pop(0)) for _ in ends], ordering)
         ranks = [merged[own] for merged, own in zip(_merged_ranks(kinds, ordering), places, strict=True)]
         is_tied = np.bincount(np.concatenate(ranks)) > 1
-        coded = [np.split((2 * own + is_tied[own]).astype(np.uint32), cuts[:-1]) for own, cuts in zip(ranks, ends, strict=True)]
+        coded = [
+            np.split((2 * own + is_tied[own]).astype(np.uint32), cuts[:-1])
+            for own, cuts in zip(ranks, ends, strict=True)
+        ]
         n_before = sum(request["before"] for request in requests)
         for request, answer in zip(requests, zip(*coded, strict=True), strict=True):
             request.update(before=n_before, data=pickle.dumps(answer))
@@ -165,14 +166,15 @@ def _sorted_distinct(kinds: Kinds, ordering: Ordering) -> tuple[Kinds, list[np.n
     return distinct, places
 
 
-def _count_smaller(ordered: np.ndarray, kind: int, probes: np.ndarray, probe_kind: int, ordering: Ordering) -> np.ndarray:
+def _count_smaller(
+    ordered: np.ndarray, kind: int, probes: np.ndarray, probe_kind: int, ordering: Ordering
+) -> np.ndarray:
     return np.searchsorted(_keys(ordered, ordering[kind][probe_kind]), _keys(probes, ordering[probe_kind][kind]))
 
 
 def _merged_ranks(kinds: Kinds, ordering: Ordering) -> list[np.ndarray]:
     """Merge sorted kinds: a record's rank is the number of smaller ones, so equal records of any kinds share it."""
-    return [
-        np.arange(len(records))
-        + sum(_count_smaller(others, other, records, own, ordering) for other, others in enumerate(kinds) if other != own)
-        for own, records in enumerate(kinds)
-    ]
+    ranks = [np.arange(len(records)) for records in kinds]
+    for own, other in permutations(range(len(kinds)), 2):
+        ranks[own] += _count_smaller(kinds[other], other, kinds[own], own, ordering)
+    return ranks

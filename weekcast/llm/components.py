@@ -18,7 +18,7 @@ LINKS_PER_TASK = 500_000
 
 
 def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
-    """For stored links between nodes ``a`` and ``b``: each ``node`` with the ``root`` of its component, but no roots."""
+    """For stored links between nodes ``a`` and ``b``: each ``node`` with its component's ``root``, roots left out."""
     spark = links.sparkSession
     n_shares = max(1, math.ceil(links.count() / links_per_task))
     shares = links.withColumn("share", F.pmod(F.xxhash64("a", "b"), F.lit(n_shares))).groupBy("share")

@@ -79,13 +79,14 @@ def _shared_tokens(sets: list[np.ndarray], sizes: np.ndarray) -> tuple[list[np.n
     is_shared = frequency[numbers] > 1
     owners, numbers = np.repeat(np.arange(len(sets)), sizes)[is_shared], numbers[is_shared]
     n_groups = min(max(len(numbers) // len(sets), MIN_GROUPS), MAX_GROUPS)
-    counts = np.bincount(owners * n_groups + (tokens % n_groups).astype(np.intp)[numbers], minlength=len(sets) * n_groups)
+    groups = (tokens % n_groups).astype(np.intp)[numbers]
+    counts = np.bincount(owners * n_groups + groups, minlength=len(sets) * n_groups)
     points = counts.astype(np.min_scalar_type(counts.max())).reshape(len(sets), n_groups)
     return np.split(numbers, np.searchsorted(owners, np.arange(1, len(sets)))), points, len(tokens)
 
 
 def _nearby_together(points: np.ndarray, members: np.ndarray) -> np.ndarray:
-    """Order members so that consecutive ones make small boxes: split on the widest coordinate, between full subtrees."""
+    """Order members so that consecutive ones make small boxes: split on the widest coordinate, between subtrees."""
     if len(members) <= FANOUT:
         return members
     members = members[np.argsort(points[members, points[members].var(axis=0).argmax()], kind="stable")]

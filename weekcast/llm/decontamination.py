@@ -15,15 +15,18 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from weekcast.llm.arrays import find
 from weekcast.llm.frames import document_key, salted_join, unwrapped, wrapped
 from weekcast.llm.spans import number_runs, or_no_spans, span_list, without_spans
-from weekcast.llm.words import LETTERS_AND_DIGITS, Words, find, per_text, window_hashes
+from weekcast.llm.words import LETTERS_AND_DIGITS, Words, per_text, window_hashes
 from weekcast.sources.workspace import materialize, scratch
 
 WINDOW_WORDS = 10
 MAX_BROADCAST_HASHES = 4_000_000
 MAX_SIEVE_BITS = 28
 HIT = "struct<first_word: long, end_word: long, start: long, end: long, window: binary>"
+SCAN = f"struct<n_words: long, hits: array<{HIT}>>"
+WINDOWS = "array<struct<hash: long, size: int, window: binary>>"
 
 
 def contamination_report(
@@ -31,10 +34,10 @@ def contamination_report(
 ) -> DataFrame:
     """One row for each row of ``docs``: ``doc_id``, ``n_words``, ``n_hit``, ``items`` and ``spans``.
 
-    ``n_hit`` counts the words inside any occurrence of a window, ``spans`` gives their bytes, and ``items`` the distinct
-    ids of the items concerned, as sorted strings. Repeated rows and null ids are reported like any other, and other
-    columns are ignored. With an empty benchmark nothing is hit. A benchmark of more than ``max_hashes`` windows is
-    broadcast only as a bit sieve of at most 32 MB; more hits then need verifying, and the result is the same.
+    ``n_hit`` counts the words inside any occurrence of a window, ``spans`` gives their bytes, and ``items`` the
+    distinct ids of the items concerned, as sorted strings. Repeated rows and null ids are reported like any other, and
+    other columns are ignored. With an empty benchmark nothing is hit. A benchmark of more than ``max_hashes`` windows
+    is broadcast only as a bit sieve of at most 32 MB; more hits then need verifying, and the result is the same.
     """
     scanned, findings = _scan(docs, benchmark, window_words, max_hashes)
     return scanned.join(findings, "key", "left").select(
@@ -65,12 +68,12 @@ def _scan(docs: DataFrame, benchmark: DataFrame, window_words: int, max_hashes:
     if window_words < 1:
         raise ValueError("a window needs at least one word")
     with scratch(docs.sparkSession, "benchmark-windows") as store:
-        cut = per_text(lambda: partial(_item_windows, size=window_words), "array<struct<hash long, size int, window binary>>")
+        cut = per_text(lambda: partial(_item_windows, size=window_words), WINDOWS)
         items = benchmark.select(F.col("item_id").cast("string"), cut("text").alias("windows"))
         windows = store(items.select("item_id", F.inline("windows")))
         window_set = docs.sparkSession.sparkContext.broadcast(_window_set(windows, max_hashes))
 
-        look_up = per_text(lambda: partial(_possible_hits, **window_set.value), f"struct<n_words long, hits array<{HIT}>>")
+        look_up = per_text(lambda: partial(_possible_hits, **window_set.value), SCAN)
         scanned = docs.select(document_key().alias("key"), look_up("text").alias("scan")).select("key", "scan.*")
         scanned = materialize(scanned, "contamination-scan")
 

@@ -10,8 +10,8 @@ This is DC3 (Kärkkäinen, Sanders and Burkhardt, 2006), with every sort done ac
 Suffixes are ordered by a prefix of fixed length, so the depth of the recursion depends on that length and not on the
 size of the text, and adjacent suffixes tie exactly if their prefixes are equal.
 
-A block is a row with ``block``, its ``symbols`` and ``wanted``, a bit for each symbol that begins a suffix to be sorted.
-Every block must have one, and the prefix of each must lie within the block.
+A block is a row with ``block``, its ``symbols`` and ``wanted``, a bit for each symbol that begins a suffix to be
+sorted. Every block must have one, and the prefix of each must lie within the block.
 """
 
 from collections.abc import Iterator
@@ -23,7 +23,8 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from weekcast.llm.block_sort import BY_ALL_COLUMNS, BlockSorter, Kinds, Ordering, rows_of
+from weekcast.llm.arrays import rows_of
+from weekcast.llm.block_sort import BY_ALL_COLUMNS, BlockSorter, Kinds, Ordering
 from weekcast.sources.workspace import Store, scratch
 
 # By position modulo 3, the two shifts that lead to sampled positions.
@@ -85,7 +86,8 @@ def _needed_samples(block: dict, width: int) -> np.ndarray:
     """Which sampled suffixes the merge will ask for: first those at 1 modulo 3, then those at 2."""
     n_padded = 3 * (len(block["symbols"]) // width // 3 + 1)
     wanted = np.unpackbits(np.frombuffer(block["wanted"], np.uint8), count=n_padded).view(bool).reshape(-1, 3)
-    return np.concatenate([wanted[:, 0] | wanted[:, 1] | np.roll(wanted[:, 2], 1), wanted[:, 0] | wanted[:, 1] | wanted[:, 2]])
+    at_zero, at_one, at_two = wanted.T
+    return np.concatenate([at_zero | at_one | np.roll(at_two, 1), at_zero | at_one | at_two])
 
 
 def _whole_prefixes(block: dict, about: int | None, width: int, length: int) -> tuple[Kinds, bytes]:

@@ -9,7 +9,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from weekcast.llm.words import run_starts
+from weekcast.llm.arrays import run_starts
 
 BLOCK_DIMENSIONS = 16
 SIGNIFICANCE = 2.1
@@ -55,7 +55,7 @@ def survivors(queries: np.ndarray, candidates: np.ndarray, limits: np.ndarray) -
     return query, candidate
 
 
-def scan(queries: Vectors, floors: np.ndarray, candidates: Vectors, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def scan(queries: Vectors, floors: np.ndarray, candidates: Vectors, k: int) -> tuple[np.ndarray, ...]:
     """Query ids, candidate ids and exact cosines of each query's k best that reach its floor, never its own id.
 
     Candidates are taken in strips, and each strip is tested against the k-th best found so far.

@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from weekcast.llm.words import mix, run_starts
+from weekcast.llm.arrays import mix, run_starts
 
 KEYS_PER_CHUNK = 1 << 19
 KEYS_PER_BUCKET = 1 << 19

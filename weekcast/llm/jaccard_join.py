@@ -50,12 +50,16 @@ def similarity_components(
     Documents are linked if their sets have a Jaccard similarity of at least ``threshold``; ``component_id`` is the
     smallest id that links lead to, the document's own included. A null text or one without words links with nothing.
     Rows count by their text, so repeated rows share a component, and rows with one id but different texts need not. A
-    null id links like any other but names no component. Other columns are ignored.
+    null id links like any other but names no component. Texts count whole, a pair right at the threshold is linked,
+    other columns are ignored, and an empty table gives an empty result.
     """
-    return _classified(docs, shingle_words, threshold, block_shingles).select("key.doc_id", "n_shingles", "component_id")
+    classified = _classified(docs, shingle_words, threshold, block_shingles)
+    return classified.select("key.doc_id", "n_shingles", "component_id")
 
 
-def drop_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, threshold: float = THRESHOLD) -> DataFrame:
+def drop_near_duplicates(
+    docs: DataFrame, shingle_words: int = SHINGLE_WORDS, threshold: float = THRESHOLD
+) -> DataFrame:
     """One row of each component, with all its columns: the one with the smallest id, a null id counting as largest.
 
     Documents without words all stay. Of rows that agree in both id and text, one stays.
@@ -101,7 +105,9 @@ def _first_key() -> Column:
     return F.min(F.struct(F.isnull("key.doc_id"), "key"))["key"]
 
 
-def _neighbourhoods(docs: DataFrame, nodes: DataFrame, shingle_words: int, threshold: Fraction, keep: Store) -> DataFrame:
+def _neighbourhoods(
+    docs: DataFrame, nodes: DataFrame, shingle_words: int, threshold: Fraction, keep: Store
+) -> DataFrame:
     """Rows ``leader``, ``node``, ``weight``, such that any two similar nodes have a leader in common."""
     spark, signer, texts = docs.sparkSession, Signer(threshold), docs.select("text")
     expected = int((nodes.agg(F.sum("n_shingles")).first()[0] or 0) * 1.5 * (1 / threshold - 1))
@@ -114,7 +120,7 @@ def _neighbourhoods(docs: DataFrame, nodes: DataFrame, shingle_words: int, thres
         for shingles in sets_of(batch):
             yield set_digest(shingles)[0], np.concatenate([signatures for signatures, _, _ in signer.groups(shingles)])
 
-    # Boilerplate makes some signatures common. Any order of the groups is exact, so a sample is enough to put those last.
+    # Boilerplate makes some signatures common. Any order of the groups is exact, so a sample will do to put those last.
     sampled = texts.sample(SHARE_SEARCHED_FOR_COMMON, seed=0)
     counted = shared_keys(sampled, all_groups, int(2 * expected * SHARE_SEARCHED_FOR_COMMON)).groupBy("key").count()
     frequent = counted.where(F.col("count") > 2).orderBy(F.desc("count"), "key").limit(MAX_COMMON_SIGNATURES)
@@ -141,7 +147,9 @@ def _sets(docs: DataFrame, nodes: DataFrame, shingle_words: int) -> DataFrame:
     return texts.select("node", per_text(lambda: packed, "binary")("text").alias("shingles"))
 
 
-def _components(members: DataFrame, sets: DataFrame, threshold: Fraction, block_shingles: int, store: Store) -> DataFrame:
+def _components(
+    members: DataFrame, sets: DataFrame, threshold: Fraction, block_shingles: int, store: Store
+) -> DataFrame:
     def links(tiles: DataFrame) -> DataFrame:
         filled = tiles.select("leader", "block", "share", "node", "label", "is_probe", "is_target").join(sets, "node")
         grouped = filled.groupBy("leader", "block", "share")

@@ -18,8 +18,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from weekcast.llm.arrays import LOW_BYTES, ODD, find, lanes, run_starts
 from weekcast.llm.frames import unwrapped, wrapped
-from weekcast.llm.words import LETTERS, LOW_BYTES, ODD, SPACE, find, in_chunks, lanes, per_text, run_starts
+from weekcast.llm.words import LETTERS, SPACE, in_chunks, per_text
 from weekcast.sources.workspace import scratch
 
 UNDETERMINED = "und"
@@ -90,8 +91,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Add ``lang_pred``, ``score`` (its probability if all languages are equally likely) and ``bits_per_byte``.
 
     Only the whole ``text`` is looked at. A null text, one without a letter, or a model without languages gives ``und``,
-    0 and null. Ties go to the first language by name. Every row comes back, and other columns pass through unless they
-    have the name of a result.
+    0 and null. Ties go to the first language by name. Every row comes back, also repeated ones, and an empty table
+    stays empty. Other columns pass through unless they have the name of a result.
     """
     shipped = docs.sparkSession.sparkContext.broadcast((model.order, model.trees))
     guess = per_text(lambda: Coder(*shipped.value).guess, "struct<lang string, score double, bits_per_byte double>")
@@ -203,7 +204,7 @@ def normalised(text: bytes) -> bytes:
 
 
 def gram_slices(texts: list[bytes], order: int, size: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Each coded byte with its context, as a number, in slices of bounded size, and where each text lies in the slice."""
+    """Each coded byte with its context, as a number, in slices of bounded size, and where each text lies there."""
     parts = [TEXT_START + normalised(text) for text in texts]
     grams = [lanes(part, ">u8")[1:] for part in parts]
     bounds = np.cumsum([0, *map(len, grams)])

@@ -47,7 +47,8 @@ def scan_licenses(
       among the matches, 0 without any.
 
     Blocks overlap so that any passage up to a quarter longer than the longest template lies whole in one of them.
-    Null and empty texts have no words. Repeated rows and null ids are scanned like any other; other columns are ignored.
+    Null and empty texts have no words. Repeated rows and null ids are scanned like any other, other columns are
+    ignored, and an empty table gives an empty result.
     """
     if not 0 < min_containment <= 1:
         raise ValueError("min_containment must be above 0 and at most 1")
@@ -164,7 +165,8 @@ def _matches(
         .where(is_long_enough & (still_possible >= F.col("needed")))
         .withColumn("shared", F.array_intersect("template", "tokens"))
         .where(is_first_meeting & (F.size("shared") >= F.col("needed")))
-        .select("row_no", "block_start", "label", "shared", (F.size("shared") / F.size("template")).alias("containment"))
+        .withColumn("containment", F.size("shared") / F.size("template"))
+        .select("row_no", "block_start", "label", "shared", "containment")
     )
 
 

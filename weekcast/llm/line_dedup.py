@@ -27,7 +27,8 @@ def remove_boilerplate(
     Lines end at line feeds and are compared without the spaces, tabs and carriage returns around them. Blank lines
     always stay. A null site counts as no site, but its documents are cleaned like any other. Every row comes back,
     also repeated ones and those with a null ``doc_id``: a null text as null with no lines, and a text made of
-    boilerplate alone as empty. Other columns pass through unless they have the name of a result.
+    boilerplate alone as empty. Texts may be of any length, and an empty table gives an empty result. Other columns
+    pass through unless they have the name of a result.
     """
     if min_sites < 1:
         raise ValueError("min_sites must be at least 1")

@@ -5,9 +5,9 @@ It then scans its other probed lists in parallel, where that score rules out mos
 dimensions (``dimension_scan``). How many lists to probe is measured against brute force, so recall holds on data
 without clusters too, at the price of more probes.
 
-A table has ``vec_id`` and ``embedding``; other columns are ignored. Rows with a null id, and vectors that are null, zero
-or hold a null or non-finite component, take no part. Shorter vectors are padded with zeros. Of rows with one id, that
-with the lexicographically smallest vector counts.
+A table has ``vec_id`` and ``embedding``; other columns are ignored. Rows with a null id, and vectors that are null,
+zero or hold a null or non-finite component, take no part. Shorter vectors are padded with zeros. Of rows with one id,
+that with the lexicographically smallest vector counts. Without queries or candidates, nothing is found.
 """
 
 import math
@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from weekcast.llm.block_sort import rows_of
+from weekcast.llm.arrays import rows_of
 from weekcast.llm.dimension_scan import BLOCK_DIMENSIONS, Vectors, column_blocks, scan, unit
 from weekcast.sources.workspace import materialize, scratch
 
@@ -37,7 +37,7 @@ NO_FLOOR = -2.0
 
 @dataclass(frozen=True)
 class VectorIndex:
-    """A rotation, the lists' centroids, and a stored row for each shard of a list, with its vectors in column blocks."""
+    """A rotation, the lists' centroids, and a stored row for each shard of a list, its vectors in column blocks."""
 
     rotation: np.ndarray
     centroids: np.ndarray
@@ -97,7 +97,9 @@ def search(
     return _top(first.drop("rank").unionByName(others), k)
 
 
-def measure_recall(index: VectorIndex, queries: DataFrame, found: DataFrame, k: int = N_NEIGHBOURS, seed: int = 1) -> float:
+def measure_recall(
+    index: VectorIndex, queries: DataFrame, found: DataFrame, k: int = N_NEIGHBOURS, seed: int = 1
+) -> float:
     """The share of true neighbours that ``found`` has or ties with, over a fresh sample of ``MEASURED_QUERIES``."""
     _, truth = _brute_force(index, usable_vectors(queries), k, seed)
     bars = truth.groupBy("query_id").agg(F.min("score").alias("bar"), F.count("*").alias("n_true"))
@@ -140,9 +142,9 @@ def _sample(vectors: DataFrame, n_rows: int, size: int, seed: int) -> pa.Table:
 
 def _nearest_first(units: np.ndarray, centroids: np.ndarray, count: int) -> np.ndarray:
     parts = (part @ centroids.T for part in np.split(units, range(1024, len(units), 1024)))
-    return np.concatenate(
-        [part.argmax(axis=1)[:, None] if count == 1 else np.argsort(-part, axis=1, kind="stable")[:, :count] for part in parts]
-    )
+    if count == 1:
+        return np.concatenate([part.argmax(axis=1)[:, None] for part in parts])
+    return np.concatenate([np.argsort(-part, axis=1, kind="stable")[:, :count].copy() for part in parts])
 
 
 def _spherical_kmeans(units: np.ndarray, n_lists: int) -> np.ndarray:

@@ -50,7 +50,8 @@ phrased AS (
         [array_to_string(words[place:place + size - 1], ' ') FOR place IN range(1, len(words) - size + 2)] AS phrases
     FROM worded, (SELECT DISTINCT size FROM items)),
 runs AS (SELECT row_no, size, unnest(phrases) AS phrase, generate_subscripts(phrases, 1) AS place FROM phrased),
-hit_words AS (SELECT row_no, item, unnest(range(place, place + size)) AS word FROM runs JOIN item_windows USING (phrase)),
+hit_words AS (
+    SELECT row_no, item, unnest(range(place, place + size)) AS word FROM runs JOIN item_windows USING (phrase)),
 found AS (
     SELECT row_no, count(DISTINCT word) AS n_hit, count(DISTINCT item) AS n_items,
         string_agg(DISTINCT item, ',' ORDER BY item) AS listed

@@ -11,7 +11,8 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-from weekcast.llm.words import ODD, find, in_chunks, lanes, mix, ranges
+from weekcast.llm.arrays import ODD, find, lanes, mix, ranges
+from weekcast.llm.words import in_chunks
 
 ANCHORS_PER_PASSAGE = 12
 SUFFIXES_PER_REGION = 1 << 17
@@ -74,7 +75,8 @@ def regions(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Recor
                 text = np.searchsorted(anchors.bounds, first, "right") - 1
                 for start in range(first, last + 1, SUFFIXES_PER_REGION):
                     end = min(start + SUFFIXES_PER_REGION - 1, last) + length
-                    family = hashes[slice(*np.searchsorted(anchors.places, [start, end - anchors.size + 1]))].min(initial=0)
+                    inside = slice(*np.searchsorted(anchors.places, [start, end - anchors.size + 1]))
+                    family = hashes[inside].min(initial=0)
                     found.append((family, digests[text], start - anchors.bounds[text], anchors.data[start:end]))
             digests = digests[len(texts) :]
         yield pa.RecordBatch.from_struct_array(pa.array(found, pa.struct(REGION)))

@@ -14,7 +14,8 @@ from fractions import Fraction
 import numpy as np
 import xxhash
 
-from weekcast.llm.words import NOT_WHITESPACE, Words, find, mix, run_starts, window_hashes
+from weekcast.llm.arrays import find, mix, run_starts
+from weekcast.llm.words import NOT_WHITESPACE, Words, window_hashes
 
 SIZE_CLASS_GROWTH = 1.5
 SPARE_GROUPS = 1.25
@@ -53,7 +54,8 @@ class Signer:
             return
         sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(shingles)])
         smallest_partner, largest_partner = -(-size * self.shared // self.whole), size * self.whole // self.shared
-        for above in range(bisect_right(self.class_starts, smallest_partner), bisect_right(self.class_starts, size) + 1):
+        lowest, own = (bisect_right(self.class_starts, count) for count in (smallest_partner, size))
+        for above in range(lowest, own + 1):
             largest = self.class_starts[above] - 1
             n_groups = math.ceil(SPARE_GROUPS * (largest * spare // self.shared + 1))
             lowest_hashes = np.arange(n_groups, dtype=np.uint64) * np.uint64(2**64 // n_groups)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from weekcast.llm import repeat_candidates as candidates
-from weekcast.llm.block_sort import rows_of
+from weekcast.llm.arrays import rows_of
 from weekcast.llm.difference_cover import sort_suffixes, suffix_starts
 from weekcast.llm.exchange import shared_keys
 from weekcast.llm.frames import salted_join, text_bytes, unwrapped, wrapped
@@ -34,7 +34,8 @@ def remove_repeats(docs: DataFrame, passage_bytes: int = PASSAGE_BYTES, block_by
     A byte is repeated if it lies in a string of ``passage_bytes`` that also starts anywhere else, in the same text or
     another, overlapping or not. Every occurrence goes, and strings never cross texts. ``kept`` is binary because a
     span can end inside a character. A null text is empty. Every row comes back; repeated rows repeat each other, and
-    ids may be null. Other columns pass through unless they have the name of a result.
+    ids may be null. A long text is sorted in overlapping parts, with the same result, and an empty table gives an
+    empty one. Other columns pass through unless they have the name of a result.
     """
     if passage_bytes < 8:
         raise ValueError("passages must have at least 8 bytes")

@@ -10,7 +10,8 @@ from dataclasses import dataclass
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
-from weekcast.llm.words import LETTERS_AND_DIGITS, ODD, Words, mix, run_starts
+from weekcast.llm.arrays import ODD, mix, run_starts
+from weekcast.llm.words import LETTERS_AND_DIGITS, Words
 
 TABLE_ROWS = 1 << 19
 DIMENSIONS = 8

@@ -55,8 +55,9 @@ def fit_toxicity(
 def score_toxicity(docs: DataFrame, model: TextCnn) -> DataFrame:
     """Add ``score``, the probability from 0 to 1 that the whole ``text`` is toxic. Null is scored like an empty text.
 
-    Every row comes back, and other columns pass through unless they have the name of the result. The model has a fixed
-    size of 17 MB and is broadcast.
+    A long text is read in slices, with the same result. Every row comes back, also repeated ones, and an empty table
+    stays empty. Other columns pass through unless they have the name of the result. The model has a fixed size of
+    17 MB and is broadcast.
     """
     weights = docs.sparkSession.sparkContext.broadcast(vars(model))
     return docs.withColumn("score", per_text(lambda: TextCnn(**weights.value).probabilities, "double")("text"))
