@@ -9,7 +9,7 @@ from tests.brute_force import in_key_order, saved_rows, split_last_year
 from tests.made_up_tables import write_tables
 from tests.support import assert_same_rows, sunday
 from weekcast.models import training
-from weekcast.models.trees import fit_forest
+from weekcast.models.extra_trees import fit_forest
 from weekcast.queries import forecasts, models, preparation
 from weekcast.queries.inputs import read_saved_features
 

@@ -11,15 +11,16 @@ from tests import brute_force
 from tests.brute_force import in_key_order, saved_rows, scaled_inputs, split_last_year
 from tests.made_up_tables import write_tables
 from tests.support import assert_same_rows, run_sql, sunday, values
-from weekcast.models import naive_bayes, svr
+from weekcast.models import naive_bayes, passes, svr
 from weekcast.models.clustering import add_clusters
+from weekcast.models.extra_trees import fit_forest
 from weekcast.models.linear import fit_linear
 from weekcast.models.log_linear import fit_log_linear
 from weekcast.models.store import load_model, save_model
 from weekcast.models.svr import fit_linear_svr, fit_radial_svr, fit_small_svr
 from weekcast.models.svr_descent import Loss
 from weekcast.models.training import TrainingSet, training_set
-from weekcast.models.trees import fit_boosted_trees, fit_forest
+from weekcast.models.trees import fit_boosted_trees
 from weekcast.operators.splits import train_test_split
 from weekcast.queries import models, series
 from weekcast.queries.inputs import read_saved_features
@@ -100,6 +101,17 @@ def test_the_svr_query_keeps_its_bound_on_demand_of_one_lot_or_none(spark, tmp_p
     test_linear_svr_is_within_one_percent_of_the_minimum(spark, data)
 
 
+def test_every_leaf_predicts_the_mean_of_its_rows_and_a_cut_forest_is_a_smaller_one(awkward_data, awkward_split):
+    train, _ = split_last_year(saved_rows(awkward_data))
+    columns = np.ascontiguousarray(brute_force.raw_inputs(train, train).T, np.float32)
+    forest = fit_forest(awkward_split[0], n_trees=3, max_depth=5)
+    for tree, means in enumerate(forest.means):
+        leaves = forest.leaves(tree, columns)
+        assert len(set(leaves)) > 8
+        assert_allclose(means[leaves], train.order_demand.groupby(leaves).transform("mean"))
+    assert_allclose(forest.cut_to(2, 3).means, fit_forest(awkward_split[0], n_trees=2, max_depth=3).means)
+
+
 def test_svr_warns_when_its_passes_run_out(awkward_split, monkeypatch):
     monkeypatch.setattr(svr, "MAX_PASSES", 2)
     with pytest.warns(svr.ConvergenceWarning, match="after 2 passes"):
@@ -147,7 +159,7 @@ def test_radial_svr_with_every_row_as_a_landmark_solves_the_exact_problem(awkwar
 
 def test_svr_sums_along_a_tree_give_the_same_model(awkward_split, monkeypatch):
     (direct,) = fit_linear_svr(awkward_split[0])
-    monkeypatch.setattr(svr, "FAN_IN", 2)
+    monkeypatch.setattr(passes, "FAN_IN", 2)
     monkeypatch.setattr(TrainingSet, "n_partitions", 5)
     assert_allclose(fit_linear_svr(awkward_split[0])[0].weights, direct.weights, atol=1e-6)
 

@@ -10,6 +10,7 @@ from weekcast.models.base import Model
 from weekcast.models.clustering import CLUSTER
 from weekcast.models.diagnostics import ablation
 from weekcast.models.evaluation import backtest_linear, outcomes
+from weekcast.models.extra_trees import fit_forest
 from weekcast.models.linear import fit_linear
 from weekcast.models.log_linear import fit_log_linear
 from weekcast.models.naive_bayes import fit_naive_bayes
@@ -17,7 +18,7 @@ from weekcast.models.selection import random_candidates, trials_table
 from weekcast.models.store import save_model
 from weekcast.models.svr import fit_linear_svr, fit_radial_svr
 from weekcast.models.training import TrainingSet, training_set
-from weekcast.models.trees import fit_boosted_trees, fit_forest
+from weekcast.models.trees import fit_boosted_trees
 from weekcast.operators.splits import latest_week, rolling_folds, train_test_split
 from weekcast.plans.training import (
     hold_competition,
