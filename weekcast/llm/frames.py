@@ -1,12 +1,14 @@
 """DataFrame helpers that the corpus operators share: keeping a caller's columns apart, and joining on hot keys."""
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ROW = "row"
 ROWS_PER_SALT = 128
 MAX_SALTS = 16_384
-MAX_HOT_KEYS = 20_000
+MAX_HOT_KEYS = 10_000
 
 
 def wrapped(rows: DataFrame, **columns: Column) -> DataFrame:
@@ -40,22 +42,18 @@ def salted_join(
     """Join ``rows`` to a stored ``table`` that has one row per key, without sending a hot key to a single task.
 
     The table's column ``matches`` says about how many rows have the key. The rows of the hottest keys are dealt out by
-    the hash of ``spread``, and the table's row follows each share. Only the hashes of those keys are broadcast, and
-    there are at most ``MAX_HOT_KEYS`` of them, so any other key holds less than that fraction of the rows.
+    the hash of ``spread``, and the table's row follows each share. The hashes of those keys become part of the plan.
+    There are at most ``MAX_HOT_KEYS`` of them, so any other key holds less than that fraction of the rows.
     """
-    hottest = (
-        table.where(F.col(matches) > ROWS_PER_SALT)
-        .groupBy(F.xxhash64(key).alias("hot_key"))
-        .agg(F.max(matches).alias("heat"))
-        .orderBy(F.desc("heat"), "hot_key")
-        .limit(MAX_HOT_KEYS)
-    )
-    n_salts = F.least(F.ceil(F.coalesce("heat", F.lit(1)) / ROWS_PER_SALT), F.lit(MAX_SALTS))
-
-    def salted(side: DataFrame, salt: Column) -> DataFrame:
-        marked = side.withColumn("hot_key", F.xxhash64(key)).join(F.broadcast(hottest), "hot_key", "left")
-        return marked.withColumn("salt", salt).drop("hot_key", "heat")
-
-    shares = salted(rows, F.pmod(F.xxhash64(spread), n_salts))
-    copies = salted(table, F.explode(F.sequence(F.lit(0), n_salts - 1)))
+    hot = table.where(F.col(matches) > ROWS_PER_SALT).select(F.xxhash64(key).alias("hash"), matches)
+    hashes_by_salts: dict[int, list[str]] = {}
+    for key_hash, heat in hot.orderBy(F.desc(matches), "hash").take(MAX_HOT_KEYS):
+        count = min(4 ** math.ceil(math.log(heat / ROWS_PER_SALT, 4)), MAX_SALTS)
+        hashes_by_salts.setdefault(count, []).append(f"{key_hash}L")
+    n_salts = F.lit(1)
+    for count, hashes in hashes_by_salts.items():
+        n_salts = F.when(F.expr(f"xxhash64(`{key}`) IN ({', '.join(hashes)})"), count).otherwise(n_salts)
+
+    shares = rows.withColumn("salt", F.pmod(F.hash(spread), n_salts))
+    copies = table.withColumn("salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
     return shares.join(copies, [key, "salt"], how).drop("salt")
