@@ -30,6 +30,7 @@ MIN_SCORE = 0.9
 MAX_BITS_PER_BYTE = 8.0
 
 TEXT_START = b"\xff" * 7 + b" "
+FLOORS_PER_DOUBLING = 4
 SLICE_BYTES = 1 << 16
 COUNTING_BYTES = 1 << 21
 CACHED_LENGTHS = 1 << 22
@@ -71,8 +72,8 @@ def fit_languages(labelled: DataFrame, order: int = ORDER, max_nodes: int = MAX_
         # A context is never rarer than its extensions, so a floor on the counts keeps every kept node's shorter ones.
         at_least_as_frequent = F.sum("count").over(Window.partitionBy("lang").orderBy(F.desc("n")))
         floors = (
-            nodes.groupBy("lang", "n")
-            .count()
+            nodes.groupBy("lang", F.floor(F.log2("n") * FLOORS_PER_DOUBLING))
+            .agg(F.count("*").alias("count"), F.min("n").alias("n"))
             .withColumn("count", at_least_as_frequent)
             .where(F.col("count") <= share)
             .groupBy("lang")
