@@ -11,7 +11,7 @@ from tests.llm import brute_force
 from weekcast.llm import exchange
 from weekcast.llm.arrays import mix
 from weekcast.llm.components import connected_components
-from weekcast.llm.frames import salted_join
+from weekcast.llm.frames import hashed_sample, heaviest, salted_join
 from weekcast.llm.words import LETTERS_AND_DIGITS, Words
 from weekcast.sources.tables import small_table
 
@@ -45,6 +45,13 @@ def test_a_salted_join_spreads_a_hot_key_and_loses_nothing(spark):
     assert result[result.key == 0].task.value_counts().max() < 15_000 / 3
 
 
+def test_the_heaviest_rows_and_a_hashed_sample_keep_their_bounds(spark):
+    rows = spark.range(1, 128)
+    assert [heaviest(rows, "id", limit).agg(F.min("id")).first()[0] for limit in (63, 100, 127)] == [None, 32, 1]
+    drawn = [hashed_sample(table, "id", 127, 9, seed=0).collect() for table in (rows, rows.repartition(5))]
+    assert len(drawn[0]) == 9 and drawn[0] == drawn[1]
+
+
 def test_components_of_long_paths_and_a_hub_split_over_many_tasks(spark):
     order = random.Random(0).sample(range(300), 300)
     links = [*zip(order[:59], order[1:60], strict=True), *((order[100], node) for node in order[101:250]), (7, 7)]

@@ -36,6 +36,26 @@ def text_bytes() -> Column:
     return F.coalesce("text", F.lit("")).cast("binary")
 
 
+def heaviest(table: DataFrame, weight: str, limit: int) -> DataFrame:
+    """At most ``limit`` rows of a stored table, those of largest positive ``weight``, down to a power of two.
+
+    The cut comes from a histogram. Sorting with a limit would have every task send that many rows to one place.
+    """
+    bands = table.groupBy(F.floor(F.log2(weight))).agg(F.min(weight), F.count("*")).collect()
+    floor, n_rows = None, 0
+    for _, lightest, count in sorted(bands, reverse=True):
+        n_rows += count
+        floor = lightest if n_rows <= limit else floor
+    return table.where(F.col(weight) >= F.lit(floor))
+
+
+def hashed_sample(rows: DataFrame, key: str, n_rows: int, size: int, seed: int) -> DataFrame:
+    """Of ``n_rows`` rows with distinct keys, the ``size`` with the smallest hashes. Most others go in a filter."""
+    turn = F.pmod(F.xxhash64(key, F.lit(seed)), F.lit(2**40))
+    likely = rows.where(turn < 2**40 * (size + 8 * math.sqrt(size) + 20) / max(n_rows, 1))
+    return likely.orderBy(turn, key).limit(size)
+
+
 def salted_join(
     rows: DataFrame, table: DataFrame, key: str, matches: str, spread: Column, how: str = "inner"
 ) -> DataFrame:
@@ -43,11 +63,11 @@ def salted_join(
 
     The table's column ``matches`` says about how many rows have the key. The rows of the hottest keys are dealt out by
     the hash of ``spread``, and the table's row follows each share. The hashes of those keys become part of the plan.
-    There are at most ``MAX_HOT_KEYS`` of them, so any other key holds less than that fraction of the rows.
+    There are at most ``MAX_HOT_KEYS`` of them, and no other key has more than twice that fraction of the rows.
     """
     hot = table.where(F.col(matches) > ROWS_PER_SALT).select(F.xxhash64(key).alias("hash"), matches)
     hashes_by_salts: dict[int, list[str]] = {}
-    for key_hash, heat in hot.orderBy(F.desc(matches), "hash").take(MAX_HOT_KEYS):
+    for key_hash, heat in heaviest(hot, matches, MAX_HOT_KEYS).collect():
         count = min(4 ** math.ceil(math.log(heat / ROWS_PER_SALT, 4)), MAX_SALTS)
         hashes_by_salts.setdefault(count, []).append(f"{key_hash}L")
     n_salts = F.lit(1)

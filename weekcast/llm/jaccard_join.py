@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from weekcast.llm.components import connected_components
 from weekcast.llm.count_tree import spanning_links
 from weekcast.llm.exchange import shared_keys
-from weekcast.llm.frames import document_key, salted_join, unwrapped, wrapped
+from weekcast.llm.frames import document_key, heaviest, salted_join, unwrapped, wrapped
 from weekcast.llm.shingles import Signer, set_digest, shingle_sets
 from weekcast.llm.words import in_chunks, per_text
 from weekcast.sources.workspace import Store, materialize, scratch
@@ -123,7 +123,7 @@ def _neighbourhoods(
     # Boilerplate makes some signatures common. Any order of the groups is exact, so a sample will do to put those last.
     sampled = texts.sample(SHARE_SEARCHED_FOR_COMMON, seed=0)
     counted = shared_keys(sampled, all_groups, int(2 * expected * SHARE_SEARCHED_FOR_COMMON)).groupBy("key").count()
-    frequent = counted.where(F.col("count") > 2).orderBy(F.desc("count"), "key").limit(MAX_COMMON_SIGNATURES)
+    frequent = heaviest(keep(counted.where(F.col("count") > 2)), "count", MAX_COMMON_SIGNATURES)
     common = spark.sparkContext.broadcast(np.sort(frequent.toArrow()["key"].to_numpy().view(np.uint64)))
 
     def shown(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray]]:

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from weekcast.llm.arrays import rows_of
 from weekcast.llm.dimension_scan import BLOCK_DIMENSIONS, Vectors, column_blocks, scan, unit
+from weekcast.llm.frames import hashed_sample
 from weekcast.sources.workspace import materialize, scratch
 
 N_NEIGHBOURS = 5
@@ -55,7 +56,8 @@ def build_index(rows: DataFrame, shard_numbers: int = SHARD_NUMBERS, seed: int =
         n_rows, longest = vectors.agg(F.count("*"), F.max(F.size("vector"))).first()
         dimensions = BLOCK_DIMENSIONS * math.ceil((longest or 1) / BLOCK_DIMENSIONS)
         n_lists = min(MAX_LISTS, max(1, math.isqrt(n_rows) // 2))
-        sample = _sample(vectors, n_rows, min(n_lists * SAMPLE_ROWS_PER_LIST, SAMPLE_NUMBERS // dimensions), seed)
+        sample_size = min(n_lists * SAMPLE_ROWS_PER_LIST, SAMPLE_NUMBERS // dimensions)
+        sample = hashed_sample(vectors, "vec_id", n_rows, sample_size, seed).toArrow()
         centroids = _spherical_kmeans(unit(_matrix(sample["vector"], dimensions)), n_lists)
         rotation = np.linalg.qr(random.standard_normal((dimensions, dimensions)))[0]
 
@@ -98,7 +100,7 @@ def search(
 
 
 def measure_recall(
-    index: VectorIndex, queries: DataFrame, found: DataFrame, k: int = N_NEIGHBOURS, seed: int = 1
+    index: VectorIndex, queries: DataFrame, found: DataFrame, k: int = N_NEIGHBOURS, seed: int = 2
 ) -> float:
     """The share of true neighbours that ``found`` has or ties with, over a fresh sample of ``MEASURED_QUERIES``."""
     _, truth = _brute_force(index, usable_vectors(queries), k, seed)
@@ -134,12 +136,6 @@ def _unpacked(shard: dict) -> Vectors:
     return Vectors(ids, np.frombuffer(shard["originals"]).reshape(len(ids), -1), blocks)
 
 
-def _sample(vectors: DataFrame, n_rows: int, size: int, seed: int) -> pa.Table:
-    """The ``size`` rows with the smallest hashes. The filter keeps each task from offering that many."""
-    turn = F.pmod(F.xxhash64("vec_id", F.lit(seed)), F.lit(2**40))
-    return vectors.where(turn < 2**40 * (size + 6 * size**0.5) / max(n_rows, 1)).orderBy(turn).limit(size).toArrow()
-
-
 def _nearest_first(units: np.ndarray, centroids: np.ndarray, count: int) -> np.ndarray:
     parts = (part @ centroids.T for part in np.split(units, range(1024, len(units), 1024)))
     if count == 1:
@@ -201,7 +197,7 @@ def _top(found: DataFrame, k: int) -> DataFrame:
 
 def _brute_force(index: VectorIndex, queries: DataFrame, k: int, seed: int) -> tuple[pa.Table, DataFrame]:
     """A bounded sample of the queries, and their true neighbours among all indexed rows with the lists these are in."""
-    sample = _sample(queries, queries.count(), MEASURED_QUERIES, seed)
+    sample = hashed_sample(queries, "vec_id", queries.count(), MEASURED_QUERIES, seed).toArrow()
     asked = sample["vec_id"].to_numpy(), unit(_matrix(sample["vector"], len(index.rotation)))
     shipped = queries.sparkSession.sparkContext.broadcast(asked)
 
@@ -219,7 +215,8 @@ def _brute_force(index: VectorIndex, queries: DataFrame, k: int, seed: int) -> t
 
 
 def _probes_needed(index: VectorIndex, queries: DataFrame, k: int, target_recall: float) -> int:
-    sample, truth = _brute_force(index, queries, k, seed=0)
+    # Not the seed of the centroids' sample, whose rows lie closer to their centroids than other rows do.
+    sample, truth = _brute_force(index, queries, k, seed=1)
     units = unit(_matrix(sample["vector"], len(index.rotation)))
     turns = np.argsort(_nearest_first(units, index.centroids, len(index.centroids)), axis=1)
     turn_of = dict(zip(sample["vec_id"].to_pylist(), turns, strict=True))

@@ -8,7 +8,7 @@ import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from weekcast.llm.frames import text_bytes, unwrapped, wrapped
+from weekcast.llm.frames import hashed_sample, text_bytes, unwrapped, wrapped
 from weekcast.llm.text_cnn import TextCnn, train
 from weekcast.llm.words import per_text
 from weekcast.sources.workspace import lookup_table, scratch
@@ -35,8 +35,8 @@ def fit_toxicity(
         n_labels, n_toxic = known.agg(F.count("*"), F.count_if(F.col("toxic") == 1)).first()
         n_chosen = min(n_toxic, int(sample_rows * TOXIC_SHARE_OF_SAMPLE))
         toxic, clean = (
-            known.where(F.col("toxic") == label).orderBy(F.xxhash64("doc_id", F.lit(seed)), "doc_id").limit(count)
-            for label, count in ((1, n_chosen), (0, sample_rows - n_chosen))
+            hashed_sample(known.where(F.col("toxic") == label), "doc_id", n_rows, size, seed)
+            for label, n_rows, size in ((1, n_toxic, n_chosen), (0, n_labels - n_toxic, sample_rows - n_chosen))
         )
         chosen = store(
             docs.select("doc_id", text_bytes().alias("text"))
