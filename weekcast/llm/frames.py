@@ -1,6 +1,7 @@
 """DataFrame helpers that the corpus operators share: keeping a caller's columns apart, and joining on hot keys."""
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -36,6 +37,11 @@ def text_bytes() -> Column:
     return F.coalesce("text", F.lit("")).cast("binary")
 
 
+def using(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)`` with the value computed once. Spark would compute or copy it anew in every turn of a lambda."""
+    return F.transform(F.array(value), body)[0]
+
+
 def heaviest(table: DataFrame, weight: str, limit: int) -> DataFrame:
     """At most ``limit`` rows of a stored table, those of largest positive ``weight``, down to a power of two.
 

@@ -11,7 +11,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from weekcast.llm.frames import document_key, salted_join, unwrapped, wrapped
+from weekcast.llm.frames import document_key, salted_join, unwrapped, using, wrapped
 from weekcast.sources.workspace import Store, materialize, scratch
 
 MIN_SITES = 10
@@ -41,7 +41,7 @@ def remove_boilerplate(
     marked = wrapped(docs, key=document_key()).join(removals, "key", "left")
     marked = marked.withColumn("lines", F.split("row.text", "\n"))
     kept = F.array_except(F.sequence(F.lit(0), F.array_size("lines") - 1), "removed")
-    cleaned = F.array_join(F.transform(kept, lambda position: F.get("lines", position)), "\n")
+    cleaned = using(F.col("lines"), lambda lines: F.array_join(F.transform(kept, lambda at: lines[at]), "\n"))
     return unwrapped(
         marked,
         text=F.when(F.isnull("removed"), F.col("row.text")).otherwise(cleaned),

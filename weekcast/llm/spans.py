@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from weekcast.llm.frames import using
+
 SPANS = "array<struct<start: long, end: long>>"
 
 
@@ -28,5 +30,8 @@ def without_spans(data: Column, spans: Column) -> Column:
     """The bytes of ``data`` that lie outside an ordered list of disjoint spans."""
     starts = F.concat(F.array(F.lit(0)), spans["end"])
     ends = F.concat(spans["start"], F.array(F.length(data)))
-    kept = F.zip_with(starts, ends, lambda start, end: F.substring(data, start + 1, end - start).cast("string"))
-    return F.when(F.size(spans) > 0, F.array_join(kept, "").cast("binary")).otherwise(data)
+
+    def kept(whole: Column) -> Column:
+        return F.zip_with(starts, ends, lambda start, end: F.substring(whole, start + 1, end - start).cast("string"))
+
+    return F.when(F.size(spans) > 0, F.array_join(using(data, kept), "").cast("binary")).otherwise(data)

@@ -15,6 +15,7 @@ from weekcast.sources.workspace import lookup_table, scratch
 
 SAMPLE_ROWS = 12_000
 SAMPLE_BYTES = 32 << 20
+LONGEST_SAMPLED_TEXT = 256 << 10
 TOXIC_SHARE_OF_SAMPLE = 0.25
 DEFAULT_THRESHOLD = 0.5
 THRESHOLD_STEPS = 256
@@ -22,13 +23,19 @@ MIN_CALIBRATION_ROWS = 10
 
 
 def fit_toxicity(
-    docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS, sample_bytes: int = SAMPLE_BYTES, seed: int = 0
+    docs: DataFrame,
+    labels: DataFrame,
+    sample_rows: int = SAMPLE_ROWS,
+    sample_bytes: int = SAMPLE_BYTES,
+    longest_text: int = LONGEST_SAMPLED_TEXT,
+    seed: int = 0,
 ) -> TextCnn:
     """Train on whole texts whose ``doc_id`` has a ``toxic`` of 0 or 1 in ``labels``.
 
-    The sample holds at most ``sample_rows`` distinct texts and ``sample_bytes`` bytes, picked by hash. Toxic documents
-    are rare, so a quarter of the rows is reserved for them. A document or text with conflicting labels counts as toxic.
-    Without examples of both labels, the model gives every text the smoothed share of toxic labels.
+    The sample holds at most ``sample_rows`` distinct texts and ``sample_bytes`` bytes, picked by hash among the
+    texts of up to ``longest_text`` bytes. Toxic documents are rare, so a quarter of the rows is reserved for them. A
+    document or text with conflicting labels counts as toxic. Without examples of both labels, the model gives every
+    text the smoothed share of toxic labels.
     """
     with scratch(docs.sparkSession, "toxicity-sample") as store:
         known = store(_one_label_each(labels).join(docs.select("doc_id").distinct(), "doc_id"))
@@ -44,7 +51,7 @@ def fit_toxicity(
             .groupBy("text")
             .agg(F.max("toxic").alias("toxic"))
             .withColumns({"turn": F.xxhash64("text", F.lit(seed)), "size": F.length("text")})
-            .where(F.col("size") <= sample_bytes)
+            .where(F.col("size") <= longest_text)
         )
         sizes = chosen.select("turn", "size").orderBy("turn").limit(sample_rows).toArrow()
         turns = sizes["turn"].to_numpy()[np.cumsum(sizes["size"].to_numpy()) <= sample_bytes]
