@@ -54,7 +54,8 @@ class DailyDemandTable:
         self._journal.append(self._entries_for(deliveries).withColumn(_BOOKED_IN, F.lit(self._journal.version + 1)))
         for version in range(max(self._daily.last_batch, 0) + 1, self._journal.version + 1):
             entries = self._journal.read().where(F.col(_BOOKED_IN) == version).dropna(subset=DAY)
-            self._daily.add(daily_demand(entries), DAILY_KEYS, batch=version)
+            changes = daily_demand(entries).where((F.col(QUANTITY) != 0) | (F.col(N_LINES) != 0))
+            self._daily.add(changes, DAILY_KEYS, batch=version)
 
     def read(self) -> DataFrame:
         """The table as it stands."""

@@ -127,5 +127,5 @@ def product_model_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _fit_and_score(spark: SparkSession, data_dir: str, fit: Callable[[TrainingSet], Model]) -> DataFrame:
-    train, test = train_test_split(read_saved_features(spark, data_dir))
-    return outcomes(fit(training_set(checkpoint(train))).predict(test))
+    train, test = train_test_split(checkpoint(read_saved_features(spark, data_dir)))
+    return outcomes(fit(training_set(train)).predict(test))

@@ -188,7 +188,7 @@ class StoredTable:
         """Of a full partition, the newest folders back to one that outweighs them. Large ones are seldom rewritten."""
         if len(names) < MAX_FOLDERS_PER_PARTITION:
             return []
-        sizes, first = [self._versions.folder.size(name) for name in names], len(names) - 1
+        sizes, first = [self._versions.folder.size(name) for name in names], len(names) - 2
         while first > 0 and sizes[first - 1] <= 2 * sum(sizes[first:]):
             first -= 1
         return names[first:]

@@ -27,7 +27,7 @@ def shared_folder(spark: SparkSession) -> str:
     if context.getCheckpointDir() is None:
         if not configured and not is_single_machine(context.master):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="weekcast-"))
+        context.setCheckpointDir(configured or Folder(spark, tempfile.gettempdir()).create_temporary("weekcast"))
     return configured or context.getCheckpointDir()
 
 
