@@ -1,7 +1,8 @@
-"""Ranking millions of short records per block among the records of all blocks: a sample sort over packed arrays.
+"""Ranking the many short records of a block among those of all blocks of its part: a sample sort over packed arrays.
 
 Each block sorts its records, keeps one of each, and cuts them at common splitters. Every range of values is merged by
 one task, which tells the blocks the ranks. A record that is frequent thus reaches its task once from each block.
+Parts are independent sorts that run in the same stages.
 
 Records are rows of bytes and may be of several kinds. ``ordering[a][b]`` lists the columns by which a record of kind a
 is compared with one of kind b; together these comparisons must make one total order.
@@ -12,19 +13,22 @@ import pickle
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import permutations
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from weekcast.llm.arrays import rows_of, run_starts
+from weekcast.sources.workspace import materialize
 
-SAMPLES_PER_BUCKET = 96
-MAX_BUCKETS = 1 << 15
+SAMPLES_PER_BLOCK = 96
 BUCKETS_PER_TASK = 3
 NOTE_TO_SELF = -1
-REQUEST = "block long, address long, bucket long, before long, data binary"
-REPLY = "block long, bucket long, before long, data binary"
+REQUEST = "part long, block long, address long, bucket long, before long, data binary"
+REPLY = "part long, block long, bucket long, before long, data binary"
+RANKED = "part long, block long, ranks binary, tied binary, note binary"
 
 Kinds = list[np.ndarray]
 Ordering = list[list[list[slice]]]
@@ -33,96 +37,100 @@ BY_ALL_COLUMNS: Ordering = [[[slice(None)]]]
 
 @dataclass(frozen=True)
 class BlockSorter:
-    """Sorts the records of ``n_blocks`` blocks, which have at most ``max_records`` together."""
+    """Sorts the records of each ``part`` of the blocks. ``parts`` says into how many buckets each is cut."""
 
-    n_blocks: int
-    max_records: int
-    records_per_bucket: int
+    parts: DataFrame
+    n_buckets: int
+    rank_bytes: int
 
-    @property
-    def n_buckets(self) -> int:
-        """The number of value ranges. It follows the records, so many small blocks do not make many buckets."""
-        return min(math.ceil(self.max_records / self.records_per_bucket), self.n_blocks, MAX_BUCKETS) or 1
-
-    @property
-    def rank_bytes(self) -> int:
-        """The width of a rank."""
-        return math.ceil((self.max_records + 1).bit_length() / 8)
+    @classmethod
+    def for_blocks(cls, blocks: DataFrame, max_records: Column, records_per_bucket: int) -> Self:
+        """Plan for blocks that have at most ``max_records`` each. Many small blocks do not make many buckets."""
+        n_buckets = F.least(F.ceil(F.sum(max_records) / records_per_bucket), F.count("*"))
+        parts = blocks.groupBy("part").agg(n_buckets.alias("n_buckets"), F.sum(max_records).alias("n_records"))
+        parts = materialize(parts, "sort-plan")
+        total, largest = parts.agg(F.sum("n_buckets"), F.max("n_records")).first()
+        return cls(parts, total or 1, math.ceil((largest or 1).bit_length() / 8))
 
     def rank(
         self, blocks: DataFrame, records_of: Callable[[dict, int | None], tuple[Kinds, bytes]], ordering: Ordering
     ) -> DataFrame:
-        """A row per ``block`` about its records, kind after kind in their own order.
+        """A row per ``part`` and ``block`` about its records, kind after kind in their own order.
 
-        ``ranks`` holds big-endian numbers that compare like the records, with gaps between them. ``tied`` has a bit
-        for each record that equals its neighbour in the sorted order. ``records_of`` gets a block's row and, for a
-        sample, about how many records of a kind will do; the bytes it gives besides come back as ``note``.
+        ``ranks`` holds big-endian numbers that compare like the records of the part, with gaps between them. ``tied``
+        has a bit for each record that equals its neighbour in the sorted order. ``records_of`` gets a block's row and,
+        for a sample, about how many records of a kind will do; the bytes it gives besides come back as ``note``.
         """
-        splitters = blocks.sparkSession.sparkContext.broadcast(self._splitters(blocks, records_of, ordering))
 
         def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for row in rows_of(batches):
-                yield self._requests(row["block"], *records_of(row, None), splitters.value, ordering)
-
-        def receive(replies: pa.Table) -> pa.Table:
-            return self._collect_ranks(replies)
+            return (_requests(block, *records_of(block, None), ordering) for block in rows_of(batches))
 
-        n_tasks = math.ceil(self.n_buckets / BUCKETS_PER_TASK)
+        n_tasks, rank_bytes = math.ceil(self.n_buckets / BUCKETS_PER_TASK), self.rank_bytes
         return (
-            blocks.mapInArrow(send, REQUEST)
-            .repartition(n_tasks, "address")
-            .groupBy("address")
+            self._with_splitters(blocks, records_of, ordering)
+            .mapInArrow(send, REQUEST)
+            .repartition(n_tasks, "part", "address")
+            .groupBy("part", "address")
             .applyInArrow(lambda requests: _merge_bucket(requests, ordering), REPLY)
             .repartition(n_tasks, "block")
             .groupBy("block")
-            .applyInArrow(receive, "block long, ranks binary, tied binary, note binary")
+            .applyInArrow(lambda replies: _collect_ranks(replies, rank_bytes), RANKED)
         )
 
-    def _splitters(self, blocks: DataFrame, records_of: Callable, ordering: Ordering) -> Kinds:
+    def _with_splitters(self, blocks: DataFrame, records_of: Callable, ordering: Ordering) -> DataFrame:
         if self.n_buckets == 1:
-            return []
+            return blocks.withColumn("splitters", F.lit(pickle.dumps([])))
 
         def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for row in rows_of(batches):
-                yield pa.record_batch({"data": [pickle.dumps(records_of(row, SAMPLES_PER_BUCKET // len(ordering))[0])]})
-
-        drawn = blocks.sample(min(1.0, MAX_BUCKETS / self.n_blocks), seed=0).mapInArrow(draw, "data binary").collect()
-        samples = zip(*(pickle.loads(row.data) for row in drawn), strict=True)
-        kinds, _ = _sorted_distinct([np.concatenate(parts) for parts in samples], ordering)
-        ranks = _merged_ranks(kinds, ordering)
-        in_order = np.argsort(np.concatenate(ranks))
-        is_chosen = np.zeros(len(in_order), bool)
-        is_chosen[in_order[np.arange(1, self.n_buckets) * len(in_order) // self.n_buckets]] = True
-        chosen = np.split(is_chosen, np.cumsum([len(records) for records in kinds[:-1]], dtype=np.intp))
-        return [records[picked] for records, picked in zip(kinds, chosen, strict=True)]
-
-    def _requests(self, block: int, kinds: Kinds, note: bytes, splitters: Kinds, ordering: Ordering) -> pa.RecordBatch:
-        kinds, places = _sorted_distinct(kinds, ordering)
-        shares = []
-        for own, records in enumerate(kinds):
-            cuts = [_count_smaller(records, own, others, other, ordering) for other, others in enumerate(splitters)]
-            shares.append(np.split(records, np.sort(np.concatenate(cuts)) if cuts else []))
-        messages, n_before = [], 0
-        for bucket, share in enumerate(zip(*shares, strict=True)):
-            messages.append({"address": bucket, "bucket": bucket, "before": n_before, "data": pickle.dumps(share)})
-            n_before += sum(map(len, share))
-        # Where each record went travels along, so that the ranks can be put back without sorting again.
-        reminder = {"bucket": NOTE_TO_SELF, "before": 0, "data": pickle.dumps((places, note))}
-        messages.append({"address": hash((block,)) % self.n_buckets, **reminder})
-        return pa.RecordBatch.from_pylist([{"block": block, **message} for message in messages])
-
-    def _collect_ranks(self, replies: pa.Table) -> pa.Table:
-        reminder, *answers = sorted(rows_of(replies.to_batches()), key=lambda reply: reply["bucket"])
-        places, note = pickle.loads(reminder["data"])
-        offsets = [2 * answer["before"] for answer in answers]
-        coded = []
-        for own, parts in zip(places, zip(*(pickle.loads(a["data"]) for a in answers), strict=True), strict=True):
-            distinct = np.concatenate([part + np.int64(offset) for part, offset in zip(parts, offsets, strict=True)])
-            coded.append((distinct | (np.bincount(own) > 1))[own])
-        coded = np.concatenate(coded)
-        ranks = (coded >> 1).astype(">u8").view(np.uint8).reshape(-1, 8)[:, -self.rank_bytes :]
-        tied = np.packbits(coded & 1).tobytes()
-        return pa.table({"block": [reminder["block"]], "ranks": [ranks.tobytes()], "tied": [tied], "note": [note]})
+            for block in rows_of(batches):
+                sample, _ = records_of(block, SAMPLES_PER_BLOCK // len(ordering))
+                yield pa.record_batch({"part": [block["part"]], "sample": [pickle.dumps(sample)]})
+
+        samples = blocks.mapInArrow(draw, "part long, sample binary").join(self.parts, "part").groupBy("part")
+        splitters = samples.applyInArrow(lambda drawn: _splitters(drawn, ordering), "part long, splitters binary")
+        return blocks.join(materialize(splitters, "splitters"), "part")
+
+
+def _splitters(drawn: pa.Table, ordering: Ordering) -> pa.Table:
+    """Records, by kind, that cut a part's sample into equal shares."""
+    samples, n_buckets = map(pickle.loads, drawn["sample"].to_pylist()), drawn["n_buckets"][0].as_py()
+    kinds, _ = _sorted_distinct([np.concatenate(parts) for parts in zip(*samples, strict=True)], ordering)
+    in_order = np.argsort(np.concatenate(_merged_ranks(kinds, ordering)), kind="stable")
+    is_chosen = np.zeros(len(in_order), bool)
+    is_chosen[in_order[np.arange(1, n_buckets) * len(in_order) // n_buckets]] = True
+    chosen = np.split(is_chosen, np.cumsum([len(records) for records in kinds[:-1]], dtype=np.intp))
+    splitters = [records[picked] for records, picked in zip(kinds, chosen, strict=True)]
+    return pa.table({"part": drawn["part"][:1], "splitters": [pickle.dumps(splitters)]})
+
+
+def _requests(block: dict, kinds: Kinds, note: bytes, ordering: Ordering) -> pa.RecordBatch:
+    kinds, places = _sorted_distinct(kinds, ordering)
+    splitters, shares = pickle.loads(block["splitters"]), []
+    for own, records in enumerate(kinds):
+        cuts = [_count_smaller(records, own, others, other, ordering) for other, others in enumerate(splitters)]
+        shares.append(np.split(records, np.sort(np.concatenate(cuts)) if cuts else []))
+    messages, n_before = [], 0
+    for bucket, share in enumerate(zip(*shares, strict=True)):
+        messages.append({"address": bucket, "bucket": bucket, "before": n_before, "data": pickle.dumps(share)})
+        n_before += sum(map(len, share))
+    # Where each record went travels along, so that the ranks can be put back without sorting again.
+    reminder = {"bucket": NOTE_TO_SELF, "before": 0, "data": pickle.dumps((places, note))}
+    messages.append({"address": hash((block["block"],)) % len(messages), **reminder})
+    return pa.RecordBatch.from_pylist([{"part": block["part"], "block": block["block"], **sent} for sent in messages])
+
+
+def _collect_ranks(replies: pa.Table, rank_bytes: int) -> pa.Table:
+    reminder, *answers = sorted(rows_of(replies.to_batches()), key=lambda reply: reply["bucket"])
+    places, note = pickle.loads(reminder["data"])
+    offsets = [2 * answer["before"] for answer in answers]
+    coded = []
+    for own, shares in zip(places, zip(*(pickle.loads(a["data"]) for a in answers), strict=True), strict=True):
+        distinct = np.concatenate([share + np.int64(offset) for share, offset in zip(shares, offsets, strict=True)])
+        coded.append((distinct | (np.bincount(own) > 1))[own])
+    coded = np.concatenate(coded)
+    ranks = (coded >> 1).astype(">u8").view(np.uint8).reshape(-1, 8)[:, -rank_bytes:]
+    ranked = {"ranks": ranks.tobytes(), "tied": np.packbits(coded & 1).tobytes(), "note": note}
+    return pa.Table.from_pylist([{"part": reminder["part"], "block": reminder["block"], **ranked}])
 
 
 def _merge_bucket(messages: pa.Table, ordering: Ordering) -> pa.Table:

@@ -1,6 +1,6 @@
 """Sorting the suffixes of a text that is spread over many blocks, by the difference cover {1, 2} modulo 3.
 
-This is DC3 (Kärkkäinen, Sanders and Burkhardt, 2006), with every sort done across all blocks:
+This is DC3 (Kärkkäinen, Sanders and Burkhardt, 2006), with every sort done across blocks:
 
 1. Sort the triples of symbols at the sampled positions, those not divisible by 3, and name each by its rank.
 2. Recurse on the string of names, which is two thirds as long. That ranks the sampled suffixes.
@@ -11,7 +11,8 @@ Suffixes are ordered by a prefix of fixed length, so the depth of the recursion
 size of the text, and adjacent suffixes tie exactly if their prefixes are equal.
 
 A block is a row with ``block``, its ``symbols`` and ``wanted``, a bit for each symbol that begins a suffix to be
-sorted. Every block must have one, and the prefix of each must lie within the block.
+sorted. Every block must have one, and the prefix of each must lie within the block. The blocks of one ``part`` make
+one text with one suffix array.
 """
 
 from collections.abc import Iterator
@@ -30,6 +31,7 @@ from weekcast.sources.workspace import Store, scratch
 # By position modulo 3, the two shifts that lead to sampled positions.
 SHIFTS = ((1, 2), (0, 1), (0, 2))
 LONGEST_SORTED_DIRECTLY = 16
+BLOCKS = "part long, block long, symbols binary, wanted binary"
 
 
 def sort_suffixes(blocks: DataFrame, length: int, keep: Store, bucket_bytes: int) -> DataFrame:
@@ -38,8 +40,7 @@ def sort_suffixes(blocks: DataFrame, length: int, keep: Store, bucket_bytes: int
     It has each block's ``ranks``, a share of the inverse suffix array, and ``tied``, as ``BlockSorter.rank`` gives
     them. They are listed in the order of ``suffix_starts``. One merge takes about ``bucket_bytes`` of the text.
     """
-    n_blocks, n_bytes = blocks.agg(F.count("*"), F.sum(8 * F.length("wanted"))).first()
-    return _sort(blocks, length, 1, BlockSorter(n_blocks, n_bytes or 0, bucket_bytes), keep)
+    return _sort(blocks, length, 1, BlockSorter.for_blocks(blocks, 8 * F.length("wanted"), bucket_bytes), keep)
 
 
 def suffix_starts(wanted: bytes) -> list[np.ndarray]:
@@ -60,10 +61,10 @@ def _sort(blocks: DataFrame, length: int, width: int, sorter: BlockSorter, keep:
 def _sort_samples(blocks: DataFrame, length: int, width: int, sorter: BlockSorter, keep: Store) -> DataFrame:
     if 3 * width <= sorter.rank_bytes:
         # A triple that is no wider than a rank can be its own name.
-        named = blocks.mapInArrow(partial(_triples_as_names, width=width), "block long, symbols binary, wanted binary")
+        named = blocks.mapInArrow(partial(_triples_as_names, width=width), BLOCKS)
     else:
         ranked = sorter.rank(blocks, partial(_sampled_triples, width=width), BY_ALL_COLUMNS)
-        named = ranked.select("block", F.col("ranks").alias("symbols"), F.col("note").alias("wanted"))
+        named = ranked.select("part", "block", F.col("ranks").alias("symbols"), F.col("note").alias("wanted"))
     with scratch(blocks.sparkSession, "names") as store:
         return _sort(store(named), _n_triples(length), min(3 * width, sorter.rank_bytes), sorter, keep)
 
@@ -104,7 +105,8 @@ def _sampled_triples(block: dict, about: int | None, width: int) -> tuple[Kinds,
 def _triples_as_names(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
     for block in rows_of(batches):
         (triples,), needed = _sampled_triples(block, None, width)
-        yield pa.record_batch({"block": [block["block"]], "symbols": [triples.tobytes()], "wanted": [needed]})
+        named = {"part": block["part"], "block": block["block"], "symbols": triples.tobytes(), "wanted": needed}
+        yield pa.RecordBatch.from_pylist([named])
 
 
 def _merge_records(block: dict, about: int | None, width: int, length: int, rank_bytes: int) -> tuple[Kinds, bytes]:

@@ -7,20 +7,25 @@ lets more text through.
 """
 
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 
-from weekcast.llm.arrays import ODD, find, lanes, mix, ranges
+from weekcast.llm.arrays import ODD, find, lanes, mix, ranges, run_starts
 from weekcast.llm.words import in_chunks
 
 ANCHORS_PER_PASSAGE = 12
 SUFFIXES_PER_REGION = 1 << 17
 ODD_32 = np.uint32(0x9E3779B1)
 
-REGION = pa.schema({"family": pa.int64(), "digest": pa.binary(), "start": pa.int64(), "text": pa.binary()})
+REGION = pa.schema(
+    {"part": pa.int64(), "family": pa.int64(), "digest": pa.binary(), "start": pa.int64(), "text": pa.binary()}
+)
 STRETCHES = pa.list_(pa.struct({"digest": pa.binary(), "start": pa.int64(), "end": pa.int64()}))
-BLOCK = pa.schema({"symbols": pa.binary(), "wanted": pa.binary(), "origins": STRETCHES, "copies": STRETCHES})
+BLOCK = pa.schema(
+    {"part": pa.int64(), "symbols": pa.binary(), "wanted": pa.binary(), "origins": STRETCHES, "copies": STRETCHES}
+)
 
 
 class Anchors:
@@ -77,11 +82,28 @@ def regions(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Recor
                     end = min(start + SUFFIXES_PER_REGION - 1, last) + length
                     inside = slice(*np.searchsorted(anchors.places, [start, end - anchors.size + 1]))
                     family = hashes[inside].min(initial=0)
-                    found.append((family, digests[text], start - anchors.bounds[text], anchors.data[start:end]))
+                    found.append((0, family, digests[text], start - anchors.bounds[text], anchors.data[start:end]))
             digests = digests[len(texts) :]
         yield pa.RecordBatch.from_struct_array(pa.array(found, pa.struct(REGION)))
 
 
+def split_into_parts(batches: Iterator[pa.RecordBatch], length: int, n_parts: int) -> Iterator[pa.RecordBatch]:
+    """Deal the passages of regions into parts that can be sorted independently, since equal ones share their part.
+
+    The part follows from the smallest hash among a passage's shorter strings (Roberts et al., 2004). Neighbouring
+    passages mostly have the same one and stay together as a shorter region.
+    """
+    for batch in batches:
+        found = []
+        for region in batch.to_pylist():
+            parts = mix(_smallest_hashes(region["text"], length)) % n_parts
+            firsts = np.flatnonzero(run_starts(parts)).tolist()
+            for first, end in pairwise([*firsts, len(parts)]):
+                text = region["text"][first : end + length - 1]
+                found.append((int(parts[first]), region["family"], region["digest"], region["start"] + first, text))
+        yield pa.RecordBatch.from_struct_array(pa.array(found, pa.struct(REGION)))
+
+
 def blocks(batches: Iterator[pa.RecordBatch], length: int, block_bytes: int) -> Iterator[pa.RecordBatch]:
     """Lay regions end to end in blocks for the suffix sort, which ``origins`` traces back to the texts.
 
@@ -89,11 +111,11 @@ def blocks(batches: Iterator[pa.RecordBatch], length: int, block_bytes: int) ->
     """
     pending, size = [], 0
     for region in (region for batch in batches for region in batch.to_pylist()):
-        pending.append(region)
-        size += len(region["text"])
-        if size >= block_bytes:
+        if pending and (size >= block_bytes or region["part"] != pending[0]["part"]):
             yield _block(pending, length)
             pending, size = [], 0
+        pending.append(region)
+        size += len(region["text"])
     if pending:
         yield _block(pending, length)
 
@@ -111,6 +133,18 @@ def covered_spans(starts: np.ndarray, length: int, origins: list[dict]) -> list[
     ]
 
 
+def _smallest_hashes(text: bytes, length: int) -> np.ndarray:
+    """For each passage, the smallest hash of the strings in it that have about a third of its length."""
+    hashes, size = mix(lanes(text)), 8
+    while 4 * size <= length:
+        hashes, size = mix(hashes[:-size] * ODD + hashes[size:]), 2 * size
+    reach, n_strings = 1, length - size + 1
+    while reach < n_strings:
+        step = min(reach, n_strings - reach)
+        hashes, reach = np.minimum(hashes[:-step], hashes[step:]), reach + step
+    return hashes
+
+
 def _covered(starts: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
     """Join passages that overlap. Those that only touch stay apart, since they may come from different texts."""
     opens = np.diff(starts, prepend=-length) >= length
@@ -136,6 +170,7 @@ def _block(members: list[dict], length: int) -> pa.RecordBatch:
     wanted[sorted_starts] = True
     kept = [slice(start, end) for start, end in zip(*_covered(sorted_starts, length), strict=True)]
     block = {
+        "part": members[0]["part"],
         "symbols": b"".join(anchors.data[stretch] for stretch in kept),
         "wanted": np.packbits(np.concatenate([wanted[stretch] for stretch in kept])).tobytes(),
         "origins": covered_spans(sorted_starts, length, origins),

@@ -3,6 +3,9 @@
 Equal passages begin adjacent suffixes. The suffixes are sorted by the distributed difference-cover algorithm
 (``difference_cover``), and each whose prefix equals its neighbour's marks a repeated passage. Two exact reductions come
 first (``repeat_candidates``): text that provably occurs once is left out, and identical copies are sorted only once.
+
+In one sort every block writes to every bucket. So that this never grows with the square of a large corpus, its passages
+are dealt into parts of bounded size, equal ones together, and each part gets its own suffix array.
 """
 
 import math
@@ -26,6 +29,8 @@ from weekcast.sources.workspace import Store, materialize, scratch
 
 PASSAGE_BYTES = 400
 BLOCK_BYTES = 1 << 20
+BLOCKS_PER_TASK = 4
+BLOCKS_PER_PART = 256
 
 
 def remove_repeats(docs: DataFrame, passage_bytes: int = PASSAGE_BYTES, block_bytes: int = BLOCK_BYTES) -> DataFrame:
@@ -43,7 +48,7 @@ def remove_repeats(docs: DataFrame, passage_bytes: int = PASSAGE_BYTES, block_by
     with scratch(docs.sparkSession, "repeats") as store:
         distinct = store(texts.groupBy(_digest(F.col("text")).alias("digest"), F.length("text").alias("end")).count())
         blocks = _candidate_blocks(texts, distinct.agg(F.sum("end")).first()[0] or 0, passage_bytes, block_bytes, store)
-        unsorted = blocks.select("block", "symbols", "wanted")
+        unsorted = blocks.select("part", "block", "symbols", "wanted")
         ties = sort_suffixes(unsorted, passage_bytes, lambda ranked: store(ranked.drop("ranks")), block_bytes // 2)
         found = (
             ties.join(blocks.select("block", "wanted", "origins"), "block")
@@ -83,10 +88,15 @@ def _candidate_blocks(texts: DataFrame, n_bytes: int, length: int, block_bytes:
             .withColumns({"digest": _digest(text_bytes()), "text": text_bytes()})
             .mapInArrow(partial(candidates.regions, length=length), from_arrow_schema(candidates.REGION))
         )
-        n_tasks = math.ceil((regions.agg(F.sum(F.length("text"))).first()[0] or 1) / (4 * block_bytes))
-        related_together = "family", "digest", "start"
+        n_blocks = (regions.agg(F.sum(F.length("text"))).first()[0] or 1) / block_bytes
+        if n_blocks > BLOCKS_PER_PART:
+            # Shorter regions overlap more, which about triples their bytes.
+            n_blocks *= 3
+            split = partial(candidates.split_into_parts, length=length, n_parts=math.ceil(n_blocks / BLOCKS_PER_PART))
+            regions = store(regions.mapInArrow(split, regions.schema))
+        related_together = "part", "family", "digest", "start"
         return keep(
-            regions.repartitionByRange(n_tasks, *related_together)
+            regions.repartitionByRange(math.ceil(n_blocks / BLOCKS_PER_TASK), *related_together)
             .sortWithinPartitions(*related_together)
             .mapInArrow(
                 partial(candidates.blocks, length=length, block_bytes=block_bytes), from_arrow_schema(candidates.BLOCK)
