@@ -12,6 +12,7 @@ from tests.brute_force import in_key_order, saved_rows, scaled_inputs, split_las
 from tests.made_up_tables import write_tables
 from tests.support import assert_same_rows, run_sql, sunday, values
 from weekcast.models import naive_bayes, passes, svr
+from weekcast.models.base import Model
 from weekcast.models.clustering import add_clusters
 from weekcast.models.extra_trees import fit_forest
 from weekcast.models.linear import fit_linear
@@ -204,6 +205,14 @@ def test_fit_ignores_row_order_and_survives_storage(spark, tmp_path, awkward_spl
     assert_same_rows(load_model(spark, tmp_path).predict(unlabelled), expected, rel=1e-6, tolerance=1e-6)
 
 
+@pytest.mark.parametrize("fit", [fit_linear_svr, fit_radial_svr])
+def test_each_row_can_choose_among_models_of_one_kind(awkward_split, fit):
+    training, test_rows = awkward_split
+    fitted, choice = fit(training, LOSSES), F.weekofyear("week_end") % len(LOSSES)
+    together = type(fitted[0]).estimate_chosen(test_rows, fitted, choice, "y_pred")
+    assert_same_rows(together, Model.estimate_chosen(test_rows, fitted, choice, "y_pred"))
+
+
 @pytest.mark.parametrize("family", FITS)
 def test_without_training_rows_everything_is_predicted_as_zero(awkward_split, family):
     training, test_rows = awkward_split

@@ -2,13 +2,18 @@
 
 from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
+from functools import reduce
 from typing import Any, ClassVar, Self
 
-from pyspark.sql import DataFrame, Row, SparkSession
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from weekcast.columns import DEMAND, PREDICTED
 from weekcast.functions.metrics import clip_negative, msle_and_bias
+from weekcast.models.encoding import Encoding
+from weekcast.models.summary import as_matrix
 
 
 class Model(ABC):
@@ -24,6 +29,12 @@ class Model(ABC):
     def estimate(self, rows: DataFrame, output: str = PREDICTED) -> DataFrame:
         """Add the model's value as it is."""
 
+    @classmethod
+    def estimate_chosen(cls, rows: DataFrame, models: Sequence[Self], choice: Column, output: str) -> DataFrame:
+        """Add to each row the value of the model at position ``choice``. The models share their training set."""
+        scored = (model.estimate(rows.where(choice == position), output) for position, model in enumerate(models))
+        return reduce(DataFrame.unionByName, scored)
+
     @abstractmethod
     def export(self, folder: str) -> dict[str, Any]:
         """Write any large parts below ``folder`` and return the rest as JSON values."""
@@ -34,6 +45,33 @@ class Model(ABC):
         """Undo :meth:`export`."""
 
 
+class MatrixModel(Model):
+    """A model that is evaluated in numpy, on batches of rows."""
+
+    encoding: Encoding
+
+    @abstractmethod
+    def values(self, inputs: np.ndarray) -> np.ndarray:
+        """The model's value for each row of unscaled inputs."""
+
+    def estimate(self, rows: DataFrame, output: str = PREDICTED) -> DataFrame:
+        return self.estimate_chosen(rows, [self], F.lit(0), output)
+
+    @classmethod
+    def estimate_chosen(cls, rows: DataFrame, models: Sequence[Self], choice: Column, output: str) -> DataFrame:
+        encoding = models[0].encoding
+
+        @F.arrow_udf("double")
+        def chosen_values(inputs: pa.Array, choices: pa.Array) -> pa.Array:
+            matrix, values = as_matrix(inputs, len(encoding.terms)), np.empty(len(inputs))
+            for position, model in enumerate(models):
+                is_chosen = choices.to_numpy() == position
+                values[is_chosen] = model.values(matrix[is_chosen])
+            return pa.array(values)
+
+        return rows.withColumn(output, chosen_values(encoding.inputs(), choice))
+
+
 def score_models(models: Sequence[Model], rows: DataFrame) -> tuple[int, list[Row]]:
     """The number of labelled rows, and each model's ``msle`` and ``bias`` on them."""
     outputs = [f"prediction_{index}" for index in range(len(models))]

@@ -55,6 +55,10 @@ class LinearModel(Model):
     def estimate(self, rows: DataFrame, output: str = PREDICTED) -> DataFrame:
         return add_chosen_value(rows, [self], F.lit(0), output)
 
+    @classmethod
+    def estimate_chosen(cls, rows: DataFrame, models: Sequence[Self], choice: Column, output: str) -> DataFrame:
+        return add_chosen_value(rows, models, choice, output)
+
     def describe(self, spark: SparkSession) -> DataFrame:
         """One row per input with its scaling and its weight on the standardised scale, and one for the intercept."""
         inputs = zip(self.encoding.terms, self.scaling.mean, self.scaling.std, self.weights, strict=True)
