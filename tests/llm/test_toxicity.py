@@ -54,7 +54,8 @@ def test_scores_equal_a_plain_forward_pass_whatever_the_neighbours(model, monkey
     for text in texts:
         embedded = model.embeddings[text_cnn.table_rows([text])[0]].sum(axis=0)
         responses = [model.filters @ embedded[at : at + 3].ravel() for at in range(len(embedded) - 2)]
-        logit = np.maximum(np.max(responses, axis=0) + model.filter_bias, 0) @ model.weights + model.bias
+        largest = np.sort(responses, axis=0)[::-1][: text_cnn.MAXIMA].T
+        logit = (np.maximum(largest + model.filter_bias, 0) * model.weights[:, : len(responses)]).sum() + model.bias
         expected.append(1 / (1 + np.exp(-logit)))
     assert_allclose(model.probabilities(texts), expected, atol=1e-5)
 
@@ -66,6 +67,16 @@ def test_wider_filters_learn_word_order():
     assert ((trained.probabilities(texts[700:]) >= 0.5) == labels[700:]).mean() >= 0.95
 
 
+def test_a_stray_word_is_told_from_repeated_ones():
+    labels = np.arange(900) % 2
+    texts = [
+        " ".join(planted(3 * seed + part, "zork" if label or part == 1 else "", 9) for part in range(3)).encode()
+        for seed, label in enumerate(labels)
+    ]
+    trained = text_cnn.train(texts[:700], labels[:700], base_rate=0.5)
+    assert ((trained.probabilities(texts[700:]) >= 0.5) == labels[700:]).mean() >= 0.95
+
+
 def test_odd_rows_all_get_a_score(spark, model):
     result = score_toxicity(documents(spark, odd_rows()), model)
     scores = {row.text: row.score for row in result.collect()}

@@ -2,7 +2,8 @@
 
 A word's embedding is the sum of three rows of one table: two chosen by its hash, so that a collision in one of them
 does not turn it into another word, and one by its first bytes, which inflected forms share. Filters of several widths
-slide over the whole text, each keeps its largest response, and a logistic layer weighs those.
+slide over the whole text, each keeps its few largest responses (k-max pooling; Kalchbrenner et al., 2014), and a
+logistic layer weighs those. The runners-up tell a stray word from repeated abuse, which the maximum alone cannot.
 """
 
 from dataclasses import dataclass
@@ -17,6 +18,7 @@ TABLE_ROWS = 1 << 19
 DIMENSIONS = 8
 WIDTHS = (1, 2, 3)
 FILTERS_PER_WIDTH = 8
+MAXIMA = 3
 STEM_BYTES = 4
 REACH = max(WIDTHS)
 PADDING = 0
@@ -52,7 +54,7 @@ class TextCnn:
 
     def probabilities(self, texts: list[bytes]) -> np.ndarray:
         """The probability of label 1 for each whole text."""
-        pooled = np.full((len(texts), len(self.filters)), -np.inf, np.float32)
+        pooled = np.full((len(texts), len(self.filters), MAXIMA), -np.inf, np.float32)
         rows, bounds = table_rows(texts)
         # Of the windows that begin in the padding, only the first does not reach into the next text.
         is_mixed = np.zeros(bounds[-1], bool)
@@ -62,8 +64,8 @@ class TextCnn:
             end = start + responses.shape[1]
             responses[:, np.flatnonzero(is_mixed[start:end])] = -np.inf
             clipped = np.clip(bounds, start, end) - start
-            present = np.flatnonzero(np.diff(clipped))
-            pooled[present] = np.maximum(pooled[present], np.maximum.reduceat(responses, clipped[present], axis=1).T)
+            for text in np.flatnonzero(np.diff(clipped)):
+                pooled[text], _ = _largest(np.hstack([pooled[text], responses[:, clipped[text] : clipped[text + 1]]]))
         return self.output(np.maximum(pooled + self.filter_bias, 0))
 
     def windows(self, rows: np.ndarray) -> np.ndarray:
@@ -73,7 +75,7 @@ class TextCnn:
 
     def output(self, features: np.ndarray) -> np.ndarray:
         """The logistic layer."""
-        return (1 + np.tanh(((features * self.weights).sum(axis=-1, dtype=float) + self.bias) / 2)) / 2
+        return (1 + np.tanh(((features * self.weights).sum(axis=(-2, -1), dtype=float) + self.bias) / 2)) / 2
 
 
 def train(texts: list[bytes], labels: np.ndarray, base_rate: float, seed: int = 0) -> TextCnn:
@@ -86,8 +88,8 @@ def train(texts: list[bytes], labels: np.ndarray, base_rate: float, seed: int =
     model = TextCnn(
         embeddings=0.02 * random.standard_normal((TABLE_ROWS, DIMENSIONS), np.float32),
         filters=0.2 * random.standard_normal(in_width.shape, np.float32) * in_width,
-        filter_bias=np.zeros(len(in_width), np.float32),
-        weights=np.zeros(len(in_width), np.float32),
+        filter_bias=np.zeros((len(in_width), 1), np.float32),
+        weights=np.zeros((len(in_width), MAXIMA), np.float32),
         bias=np.zeros((), np.float32),
     )
     model.embeddings[PADDING] = 0
@@ -127,14 +129,25 @@ def _evidence(examples: list[np.ndarray], labels: np.ndarray) -> np.ndarray:
 def _learn_from(model: TextCnn, rows: np.ndarray, label: int) -> list[np.ndarray]:
     """Move the embeddings of the words that the pooling picked, and give the gradients of the other weights."""
     windows = model.windows(rows)
-    picked = (model.filters @ windows.T).argmax(axis=1)
-    features = np.maximum((model.filters * windows[picked]).sum(axis=1) + model.filter_bias, 0)
+    pooled, picked = _largest(model.filters @ windows.T)
+    features = np.maximum(pooled + model.filter_bias, 0)
     error = np.float32(model.output(features) - label)
     pull = error * model.weights * (features > 0)
-    words = rows[:, picked[:, None] + np.arange(REACH)]
-    np.add.at(model.embeddings, words, (-EMBEDDING_RATE * pull[:, None] * model.filters).reshape(-1, REACH, DIMENSIONS))
+    words = rows[:, picked[..., None] + np.arange(REACH)]
+    steps = -EMBEDDING_RATE * pull[..., None] * model.filters[:, None]
+    np.add.at(model.embeddings, words, steps.reshape(*picked.shape, REACH, DIMENSIONS))
     model.embeddings[PADDING] = 0
-    return [pull[:, None] * windows[picked], pull, error * features, error]
+    return [(pull[..., None] * windows[picked]).sum(axis=1), pull.sum(axis=1, keepdims=True), error * features, error]
+
+
+def _largest(responses: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Take out each filter's ``MAXIMA`` largest responses, largest first, and their places. Missing ones are -inf."""
+    filters, values, places = np.arange(len(responses)), [], []
+    for _ in range(MAXIMA):
+        places.append(responses.argmax(axis=1))
+        values.append(responses[filters, places[-1]])
+        responses[filters, places[-1]] = -np.inf
+    return np.array(values).T, np.array(places).T
 
 
 class _Adam:
