@@ -4,7 +4,7 @@ from collections import Counter
 
 import pytest
 
-from tests.llm.corpus import assert_passed_through, counted, documents, odd_rows
+from tests.llm.corpus import assert_passed_through, counted, documents, odd_rows, prose
 from tests.support import assert_same_rows, run_sql
 from weekcast.llm import queries, queries_sql
 from weekcast.llm.line_dedup import remove_boilerplate
@@ -40,5 +40,19 @@ def test_lines_near_the_threshold_are_counted_exactly(spark, sketch_bits):
     assert result.where("doc_id = 0").first().text.split("\n") == [f"on {n}" for n in spreads if n < 600]
 
 
-def test_an_empty_table(spark):
-    assert remove_boilerplate(documents(spark, [])).isEmpty()
+def test_spared_copies_keep_their_body_and_lose_the_menu(spark):
+    article = "\n".join(prose(seed, 20) for seed in range(100, 104))
+    bodies = [*(prose(seed, 30) for seed in range(20, 23)), article, article, f"{article}\nown remark"]
+    rows = [(doc_id, f"Menu\n{body}", "en", f"site{doc_id % 3}") for doc_id, body in enumerate(bodies)]
+    docs = documents(spark, [*rows * 100, (6, "Menu", "en", "site0"), *odd_rows()])
+    assert remove_boilerplate(docs, min_sites=3).where("doc_id = 3").first().text == ""
+
+    result = remove_boilerplate(docs, min_sites=3, spare_copies=True)
+    expected = Counter([*enumerate(bodies)] * 100 + [(6, "")] + [row[:2] for row in odd_rows()])
+    assert counted(result, "doc_id", "text") == expected
+    assert_passed_through(result, "n_removed")
+
+
+@pytest.mark.parametrize("spare_copies", [False, True])
+def test_an_empty_table(spark, spare_copies):
+    assert remove_boilerplate(documents(spark, []), spare_copies=spare_copies).isEmpty()

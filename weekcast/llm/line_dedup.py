@@ -17,10 +17,15 @@ from weekcast.sources.workspace import Store, materialize, scratch
 MIN_SITES = 10
 SKETCH_BITS = 12
 DOUBT_IN_STANDARD_ERRORS = 6
+WIDESPREAD_SHARE_OF_A_COPY = 0.5
 
 
 def remove_boilerplate(
-    docs: DataFrame, min_sites: int = MIN_SITES, site: str = "source", sketch_bits: int = SKETCH_BITS
+    docs: DataFrame,
+    min_sites: int = MIN_SITES,
+    site: str = "source",
+    sketch_bits: int = SKETCH_BITS,
+    spare_copies: bool = False,
 ) -> DataFrame:
     """Take out of ``text`` every line found on at least ``min_sites`` sites, and add ``n_lines`` and ``n_removed``.
 
@@ -29,6 +34,11 @@ def remove_boilerplate(
     also repeated ones and those with a null ``doc_id``: a null text as null with no lines, and a text made of
     boilerplate alone as empty. Texts may be of any length, and an empty table gives an empty result. Other columns
     pass through unless they have the name of a result.
+
+    An article that many sites reprint is as widespread as a footer, and would vanish from all of them. With
+    ``spare_copies``, a document of which widespread lines make up half or more is taken for such a copy and does not
+    count towards any line's sites. It keeps its body, for near-duplicate removal to judge, and still loses the lines
+    that enough sites put around texts of their own.
     """
     if min_sites < 1:
         raise ValueError("min_sites must be at least 1")
@@ -36,6 +46,8 @@ def remove_boilerplate(
         lines = store(_hashed_lines(docs, site))
         widespread = _widespread_lines(lines, min_sites, sketch_bits, store)
         found = salted_join(lines, widespread, "line_hash", "n_places", F.struct("key", "position"))
+        if spare_copies:
+            found = _without_bodies_of_copies(store(found.distinct()), min_sites, store)
         removals = materialize(found.groupBy("key").agg(F.collect_set("position").alias("removed")), "boilerplate")
 
     marked = wrapped(docs, key=document_key()).join(removals, "key", "left")
@@ -51,14 +63,16 @@ def remove_boilerplate(
 
 
 def _hashed_lines(docs: DataFrame, site: str) -> DataFrame:
-    """A narrow row for each line that is not blank."""
+    """A narrow row for each line that is not blank, with its size and that of its text in bytes."""
     site_hash = F.when(F.isnotnull(site), F.xxhash64(site))
     return (
         docs.select(document_key().alias("key"), site_hash.alias("site"), "text")
-        .select("key", "site", F.posexplode(F.split("text", "\n")).alias("position", "line"))
+        .withColumn("text_size", F.octet_length("text"))
+        .select("key", "site", "text_size", F.posexplode(F.split("text", "\n")).alias("position", "line"))
         .withColumn("line", F.btrim("line", F.lit(" \t\r")))
         .where(F.col("line") != "")
-        .select("key", "position", "site", F.xxhash64("line").alias("line_hash"))
+        .withColumns({"line_hash": F.xxhash64("line"), "size": F.octet_length("line")})
+        .drop("line")
     )
 
 
@@ -79,3 +93,17 @@ def _widespread_lines(lines: DataFrame, min_sites: int, sketch_bits: int, store:
         .where(F.col("n_sites") >= min_sites)
     )
     return store(possible.where(is_certain).drop("estimate").unionByName(counted.drop("n_sites")))
+
+
+def _without_bodies_of_copies(found: DataFrame, min_sites: int, store: Store) -> DataFrame:
+    """Of the places of widespread lines, those whose line enough sites have in documents that are no copies."""
+    framing = store(
+        found.groupBy("key", "site", "text_size")
+        .agg(F.sum("size").alias("size"), F.collect_set(F.struct("line_hash", "n_places")).alias("lines"))
+        .where(F.col("size") < WIDESPREAD_SHARE_OF_A_COPY * F.col("text_size"))
+        .select("site", F.inline("lines"))
+        .groupBy("line_hash", "n_places")
+        .agg(F.count_distinct("site").alias("n_sites"))
+        .where(F.col("n_sites") >= min_sites)
+    )
+    return salted_join(found.drop("n_places"), framing, "line_hash", "n_places", F.struct("key", "position"))
