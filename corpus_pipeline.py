@@ -24,8 +24,12 @@ def language_id(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove lines that many sources share, recount ``n_chars``, and drop the documents that had nothing else."""
-    cleaned = remove_boilerplate(wrapped(docs, **{name: F.col(name) for name in ("doc_id", "text", "source")}))
+    """Remove lines that many sources share, recount ``n_chars``, and drop the documents that had nothing else.
+
+    Reprinted articles keep their body, so that the next stage can keep one of each.
+    """
+    pages = wrapped(docs, **{name: F.col(name) for name in ("doc_id", "text", "source")})
+    cleaned = remove_boilerplate(pages, spare_copies=True)
     kept = cleaned.where((F.col("n_removed") == 0) | F.col("text").rlike(r"\S"))
     return unwrapped(kept, text=F.col("text"), n_chars=F.length("text").cast("long"))
 
