@@ -35,6 +35,13 @@ def test_every_stage_takes_effect(spark, tmp_path):
     assert {row.doc_id for row in corpus_pipeline.packing(spark, docs, str(tmp_path)).collect()} == set(range(12))
 
 
+def test_one_copy_of_a_widely_reprinted_article_is_packed(spark, tmp_path):
+    article = "\n".join(prose(seed, 40) for seed in range(5))
+    texts = [article] * 12 + [f"{article}\nremark {number}" for number in range(12)]
+    write_inputs(spark, tmp_path, [(doc_id, text, "en", f"site{doc_id}") for doc_id, text in enumerate(texts)])
+    assert {row.doc_id for row in corpus_pipeline.run(spark, str(tmp_path)).collect()} == {0}
+
+
 def test_odd_rows_run_through(spark, tmp_path):
     write_inputs(spark, tmp_path, odd_rows())
     firsts = [row.doc_id for row in corpus_pipeline.run(spark, str(tmp_path)).where("piece = 0").collect()]
