@@ -6,6 +6,7 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, panel_of, run_sql, sunday, values
 from weekcast.operators.changes import panel_changes, panel_growth
@@ -75,6 +76,16 @@ def test_fifty_batches_leave_few_folders_and_never_rewrite_the_large_one(spark,
     assert len({Path(name).parent for name in stored.inputFiles()}) <= stored_table.MAX_FOLDERS_PER_PARTITION
 
 
+def test_a_deleted_key_stays_deleted_when_its_folder_is_folded(spark, tmp_path):
+    table = StoredTable(spark, str(tmp_path))
+    table.replace(spark.range(30_000).selectExpr("id AS key", "xxhash64(id) AS value"))
+    n_deleted = stored_table.MAX_FOLDERS_PER_PARTITION + 1
+    for change in [*((key, None) for key in range(n_deleted)), (1, 7)]:
+        table.upsert(small_table(spark, [change], "key bigint, value bigint"), ["key"])
+    assert table.read().where(f"key < {n_deleted}").collect() == [(1, 7)]
+    assert table.read().count() == 30_001 - n_deleted
+
+
 def test_a_published_name_shows_only_the_current_rows(spark, monthly, rows):
     monthly.publish("published")
     monthly.merge(rows((JANUARY, 10)), lambda stored, changes: changes)
@@ -177,6 +188,29 @@ def test_panel_changes_insert_update_and_delete_and_can_be_applied_twice(spark,
     assert table.changes_for(wanted).isEmpty()
 
 
+def rows_ever_written(spark, location: Path) -> int:
+    return spark.read.parquet(*map(str, location.rglob("part-*.parquet"))).count()
+
+
+def test_a_panel_refresh_writes_only_its_changes(spark, tmp_path):
+    table = WeeklyPanelTable(spark, str(tmp_path), min_history=0)
+    series = {(f"p{number}", "c"): [1, 2, 3] for number in range(20)}
+    table.rebuild(panel_of(spark, series))
+    table.refresh(panel_of(spark, series | {("p0", "c"): [1, 9, 3]}))
+    assert rows_ever_written(spark, tmp_path) == 61 and table.read().count() == 60
+
+
+def test_only_newer_forecasts_are_written(spark, given_data, tmp_path):
+    archive = read_table(spark, given_data, "forecast_archive")
+    upsert_forecasts(archive, str(tmp_path))
+    before = read_stored(spark, str(tmp_path))
+    later = {"issued_at": F.expr("issued_at + INTERVAL 1 DAY"), "y_pred": F.lit(0.125)}
+    redone = workspace.checkpoint(before.limit(3).withColumns(later))
+    upsert_forecasts(archive.unionByName(redone), str(tmp_path))
+    assert rows_ever_written(spark, tmp_path) == before.count() + 3
+    assert_same_rows(read_stored(spark, str(tmp_path)).exceptAll(before), redone)
+
+
 @pytest.mark.parametrize(("n_earlier", "n_added"), [(120, 60), (120, 3), (0, 60), (120, 0)])
 def test_the_growth_of_a_panel_equals_the_difference_of_whole_panels(spark, n_earlier, n_added):
     rng = random.Random(n_added)

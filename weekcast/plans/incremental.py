@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weekcast.columns import DAILY_KEYS, DAY, DEMAND, N_LINES, QUANTITY, SERIES_WEEK, WEEK
-from weekcast.operators.archive import standing_forecasts
+from weekcast.operators.archive import ISSUED_AT, standing_forecasts
 from weekcast.operators.changes import NEW_DEMAND, panel_changes
 from weekcast.operators.cleaning import as_demand, daily_demand
 from weekcast.operators.deliveries import FILE_ID, FILE_NAME, arrival, last_arrivals, only_deliveries, parse_deliveries
@@ -92,7 +92,7 @@ class WeeklyPanelTable:
         self._table.replace(self._panel_of(weekly))
 
     def refresh(self, weekly: DataFrame) -> None:
-        """Make the stored panel that of the given weekly demand, rewriting only the months that differ."""
+        """Make the stored panel that of the given weekly demand, writing only the rows that differ."""
         if self._table.exists():
             self.apply(self.changes_for(weekly))
         else:
@@ -103,12 +103,8 @@ class WeeklyPanelTable:
         return checkpoint(panel_changes(self.read(), self._panel_of(weekly)))
 
     def apply(self, changes: DataFrame) -> None:
-        """Upsert changes into the months they touch. Applying them again has no effect."""
-
-        def upsert(stored: DataFrame, changed: DataFrame) -> DataFrame:
-            return stored.join(changed, list(SERIES_WEEK), "left_anti").unionByName(changed.dropna(subset=DEMAND))
-
-        self._table.merge(changes.select(*SERIES_WEEK, F.col(NEW_DEMAND).alias(DEMAND)), upsert)
+        """Write the inserts, updates and deletes, and no other row. Applying them again has no effect."""
+        self._table.upsert(changes.select(*SERIES_WEEK, F.col(NEW_DEMAND).alias(DEMAND)), SERIES_WEEK)
 
     def read(self) -> DataFrame:
         """The panel as it stands."""
@@ -119,9 +115,17 @@ class WeeklyPanelTable:
 
 
 def upsert_forecasts(runs: DataFrame, location: str) -> None:
-    """Fold archived runs into the table of standing forecasts. An older or replayed run never displaces a newer one."""
-    table = StoredTable(runs.sparkSession, location, by_month(WEEK))
-    table.merge(standing_forecasts(runs), lambda stored, new: standing_forecasts(stored.unionByName(new)))
+    """Fold archived runs into the table of standing forecasts.
+
+    Only forecasts that are newer than the stored ones are written, so an older or replayed run displaces nothing.
+    """
+    table, offered = StoredTable(runs.sparkSession, location, by_month(WEEK)), standing_forecasts(runs)
+    if table.exists():
+        offered = checkpoint(offered)
+        standing = table.read_matching(offered, SERIES_WEEK).select(*SERIES_WEEK, F.col(ISSUED_AT).alias("standing"))
+        is_newer = F.col("standing").isNull() | (F.col(ISSUED_AT) > F.col("standing"))
+        offered = offered.join(standing, list(SERIES_WEEK), "left").where(is_newer).drop("standing")
+    table.upsert(offered, SERIES_WEEK)
 
 
 def _with_demand(receipts: DataFrame, deliveries: DataFrame, spellings: Sequence[str]) -> DataFrame:

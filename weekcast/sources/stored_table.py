@@ -51,6 +51,11 @@ class _State:
             rows = rows.groupBy(*self.keys).agg(*(F.max_by(name, _VERSION).alias(name) for name in values))
         return rows.select(columns)
 
+    def without_deleted(self, rows: DataFrame) -> DataFrame:
+        """Leave out the rows that mark a deleted key. Folding keeps them, since an older folder may hold the key."""
+        values = [name for name in rows.columns if name not in self.keys]
+        return rows.dropna(how="all", subset=values) if self.keys and values else rows
+
 
 class StoredTable:
     """A table at a location, optionally split by ``partition``, a never-null date or integer expression.
@@ -93,18 +98,20 @@ class StoredTable:
         chosen = [state.folders.get(key, []) for key in (state.folders if partitions is None else set(partitions))]
         changed = {name for names in chosen if state.keys and len(names) > 1 for name in names}
         settled = self._scan(state, {name for names in chosen for name in names} - changed, only).drop(_VERSION)
-        return settled.union(state.resolve(self._scan(state, changed, only))) if changed else settled
+        current = settled.union(state.resolve(self._scan(state, changed, only))) if changed else settled
+        return state.without_deleted(current)
 
     def read_alongside(self, rows: DataFrame) -> DataFrame:
         """The stored rows of the partitions that ``rows`` belong to."""
         return self.read(self._partitions_of(rows))
 
+    def read_matching(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """The stored rows with the keys of ``rows``. Only these keys, in their partitions, are looked for."""
+        return self.read(self._partitions_of(rows), only=lookup_table(rows.select(*keys)))
+
     def new_among(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """Those of ``rows`` whose keys are not in the table. Only these keys, in their partitions, are looked for."""
-        if not self.exists():
-            return rows
-        known = self.read(self._partitions_of(rows), only=lookup_table(rows.select(*keys)))
-        return rows.join(known, list(keys), "left_anti")
+        """Those of ``rows`` whose keys are not in the table."""
+        return rows.join(self.read_matching(rows, keys), list(keys), "left_anti") if self.exists() else rows
 
     def replace(self, rows: DataFrame, batch: int | None = None) -> None:
         """Make ``rows`` the whole table."""
@@ -119,7 +126,10 @@ class StoredTable:
         self._commit(replace(self._state(), keys=keys, adds_up=True), amounts, batch)
 
     def upsert(self, changes: DataFrame, keys: Sequence[str], batch: int | None = None) -> None:
-        """Insert one changed row per key, each in the place of the stored one. A table takes this or ``add``."""
+        """Insert one changed row per key, each in the place of the stored one. A table takes this or ``add``.
+
+        A row that is null in all other columns deletes its key.
+        """
         self._commit(replace(self._state(), keys=keys, adds_up=False), changes, batch)
 
     def merge(
