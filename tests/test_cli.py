@@ -56,6 +56,15 @@ def test_champion_of_chosen_families(spark, inputs, tmp_path):
     assert set(values(read_stored(spark, f"{tmp_path}/predictions"), "model_family")) == {"log_linear"}
 
 
+def test_champion_by_the_error_of_a_whole_forecast(spark, inputs, tmp_path):
+    options = ["--families", "naive", "linear", "--measure", "recursive_msle"]
+    main(["champion", *inputs, "--output", str(tmp_path), *options])
+    trials = read_stored(spark, f"{tmp_path}/trials").toPandas()
+    errors = trials.groupby(["model_family", "params"]).recursive_msle.mean()
+    chosen = read_stored(spark, f"{tmp_path}/predictions").first()
+    assert errors[chosen.model_family, chosen.params] == errors.min()
+
+
 def test_a_search_can_be_reported_on_and_its_models_can_score_a_stream(spark, awkward_data, tmp_path, capsys):
     (tmp_path / "inbox").mkdir()
     features = shutil.copy(table_path(awkward_data, "saved_features"), tmp_path / "inbox")

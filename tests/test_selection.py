@@ -52,6 +52,15 @@ def test_ties_go_by_family_and_number_and_unscored_candidates_come_last():
     assert order == [("naive", 0), ("naive", 1), ("svm", 0), ("extratr", 0)]
 
 
+def test_the_measure_decides_between_a_good_first_week_and_a_good_forecast(spark):
+    trials = [
+        Trial(Candidate("linear", 0, {}), 0, 10, 5, 1.0, 0.1, recursive_msle=4.0),
+        Trial(Candidate("svm", 0, {}), 0, 10, 5, 2.0, 0.1, recursive_msle=3.0),
+    ]
+    for measure, winner in (("msle", "linear"), ("recursive_msle", "svm")):
+        assert trials_table(spark, trials, measure).where("is_winner").select("model_family").collect() == [(winner,)]
+
+
 def test_competition_scores_two_points_of_three_families_on_two_folds(spark, awkward_data):
     rows, _ = split_last_year(saved_rows(awkward_data))
     result = models.model_competition(spark, awkward_data).toPandas()

@@ -9,7 +9,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from weekcast.columns import IS_FUTURE
-from weekcast.models.selection import GRIDS, grid_candidates, random_candidates
+from weekcast.models.selection import GRIDS, MEASURES, grid_candidates, random_candidates
 from weekcast.models.store import save_model
 from weekcast.operators import archive
 from weekcast.operators.cleaning import valid_lines
@@ -83,7 +83,8 @@ def warehouses(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 def champion(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Tune the model families and forecast with the winner."""
     candidates = grid_candidates({family: GRIDS[family] for family in args.families})
-    return forecast_with_champion(*_orders_and_pages(spark, args), args.output, candidates, args.folds, args.settings)
+    raw, pages = _orders_and_pages(spark, args)
+    return forecast_with_champion(raw, pages, args.output, candidates, args.folds, args.settings, args.measure)
 
 
 def scheduled(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -207,6 +208,7 @@ def build_parser() -> argparse.ArgumentParser:
     command = add(champion, "orders", "holiday-pages", "output")
     command.add_argument("--families", nargs="+", choices=GRIDS, default=list(GRIDS), help="default: all")
     command.add_argument("--folds", type=int, default=CHAMPION_FOLDS, help="of holdout length; default: %(default)s")
+    command.add_argument("--measure", choices=MEASURES, default="msle", help="picks the winner; default: %(default)s")
     add(timeline, "orders", "archive", "output")
     add(scheduled, "orders", "order-files", "holiday-pages", "work", "output")
     add(train, "features", "model")
