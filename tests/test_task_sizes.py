@@ -13,6 +13,7 @@ from weekcast.sources import sizing
 # Each query with the least number of its stages whose tasks have to follow the size of the input.
 SIZED_STAGES = [
     ("forecast_level_backtest", 4),
+    ("build_feature_table", 1),
 ]
 
 
