@@ -14,6 +14,7 @@ from weekcast.sources import sizing
 SIZED_STAGES = [
     ("forecast_level_backtest", 4),
     ("build_feature_table", 1),
+    ("candidate_feature_backtest", 4),
 ]
 
 
