@@ -15,6 +15,7 @@ SIZED_STAGES = [
     ("forecast_level_backtest", 4),
     ("build_feature_table", 1),
     ("candidate_feature_backtest", 4),
+    ("warehouse_forecast", 1),
 ]
 
 
