@@ -16,6 +16,7 @@ SIZED_STAGES = [
     ("build_feature_table", 1),
     ("candidate_feature_backtest", 4),
     ("warehouse_forecast", 1),
+    ("explain_forecast", 1),
 ]
 
 
