@@ -17,6 +17,7 @@ SIZED_STAGES = [
     ("candidate_feature_backtest", 4),
     ("warehouse_forecast", 1),
     ("explain_forecast", 1),
+    ("forecast_end_to_end", 1),
 ]
 
 
