@@ -18,6 +18,7 @@ SIZED_STAGES = [
     ("warehouse_forecast", 1),
     ("explain_forecast", 1),
     ("forecast_end_to_end", 1),
+    ("forecast_evaluation", 1),
 ]
 
 
