@@ -19,6 +19,7 @@ SIZED_STAGES = [
     ("explain_forecast", 1),
     ("forecast_end_to_end", 1),
     ("forecast_evaluation", 1),
+    ("legacy_forecast_parity", 6),
 ]
 
 

@@ -35,6 +35,7 @@ from weekcast.operators.panel import demand_runs, fill_weeks, future_horizon
 from weekcast.operators.smoothing import CENTRED_MEAN, add_centred_mean_across_category, category_trend
 from weekcast.operators.statistics import product_statistics
 from weekcast.settings import DEFAULTS, Settings
+from weekcast.sources.sizing import spread, tasks_for
 from weekcast.sources.workspace import checkpoint, lookup_table, materialize
 
 LEGACY_WEEK = "legacy_week"
@@ -64,7 +65,8 @@ def build_legacy_features(
     """The legacy feature tables of the history and of the horizon, from stored daily demand."""
     weekly = legacy_weekly_demand(daily, settings.first_year).withColumnRenamed(LEGACY_WEEK, WEEK)
     runs = materialize(demand_runs(weekly, settings.min_history), "legacy-runs")
-    week_keys = _year_and_week(DAY)
+    week_keys, n_tasks = _year_and_week(DAY), tasks_for(daily)
+    daily, runs = spread(daily, n_tasks, PRODUCT), spread(runs, n_tasks, PRODUCT)
     statistics = product_statistics(daily.withColumns(week_keys), list(week_keys), settings.clip_sigmas)
     statistics = materialize(statistics.drop("n_rows").toDF(PRODUCT, *week_keys, *STAT_FEATURES), "legacy-statistics")
     frames = [fill_weeks(runs).select(*SERIES, WEEK, DEMAND), future_horizon(runs, settings.horizon_weeks)]
@@ -81,9 +83,10 @@ def _add_features(frame: DataFrame, statistics: DataFrame, days_off: DataFrame,
     per_category_week = add_holidays(add_cyclic_features(trend, cycle_periods(trend)), _holiday_rows(days_off, trend))
 
     week_keys = _year_and_week(WEEK)
+    keys, n_tasks = [*week_keys, PRODUCT], tasks_for(statistics)
+    joined = spread(frame.withColumns(week_keys), n_tasks, *keys).join(spread(statistics, n_tasks, *keys), keys, "left")
     return (
-        frame.withColumns(week_keys)
-        .join(statistics, [*week_keys, PRODUCT], "left")
+        spread(joined, n_tasks, *SERIES)
         .transform(lag_statistics, settings.season_weeks)
         .transform(add_demand_lags, settings.season_weeks)
         .drop(WEEK, *week_keys)
