@@ -20,6 +20,7 @@ SIZED_STAGES = [
     ("forecast_end_to_end", 1),
     ("forecast_evaluation", 1),
     ("legacy_forecast_parity", 6),
+    ("recursive_backtest", 2),
 ]
 
 
