@@ -21,6 +21,7 @@ SIZED_STAGES = [
     ("forecast_evaluation", 1),
     ("legacy_forecast_parity", 6),
     ("recursive_backtest", 2),
+    ("scheduled_forecast_run", 1),
 ]
 
 
