@@ -22,6 +22,7 @@ SIZED_STAGES = [
     ("legacy_forecast_parity", 6),
     ("recursive_backtest", 2),
     ("scheduled_forecast_run", 1),
+    ("seasonal_stat_lags", 1),
 ]
 
 
