@@ -23,6 +23,7 @@ SIZED_STAGES = [
     ("recursive_backtest", 2),
     ("scheduled_forecast_run", 1),
     ("seasonal_stat_lags", 1),
+    ("baseline_comparison", 1),
 ]
 
 
