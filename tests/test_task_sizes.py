@@ -24,6 +24,7 @@ SIZED_STAGES = [
     ("scheduled_forecast_run", 1),
     ("seasonal_stat_lags", 1),
     ("baseline_comparison", 1),
+    ("history_with_forecast", 1),
 ]
 
 
