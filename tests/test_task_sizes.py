@@ -25,6 +25,7 @@ SIZED_STAGES = [
     ("seasonal_stat_lags", 1),
     ("baseline_comparison", 1),
     ("history_with_forecast", 1),
+    ("period_stats", 1),
 ]
 
 
