@@ -26,6 +26,7 @@ SIZED_STAGES = [
     ("baseline_comparison", 1),
     ("history_with_forecast", 1),
     ("period_stats", 1),
+    ("shipments_naive_baseline", 1),
 ]
 
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from weekcast.columns import CATEGORY, DAY, N_LINES, PRODUCT, QUANTITY
+from weekcast.sources.sizing import partitioned_by
 
 
 def daily_shipments(lineitem: DataFrame, part: DataFrame) -> DataFrame:
@@ -20,4 +21,4 @@ def daily_shipments(lineitem: DataFrame, part: DataFrame) -> DataFrame:
     )
     daily = items.dropna().groupBy(PRODUCT, DAY).agg(F.sum(QUANTITY).alias(QUANTITY), F.count("*").alias(N_LINES))
     types = part.select(F.col("p_partkey").alias(PRODUCT), F.col("p_type").alias(CATEGORY))
-    return daily.repartition(PRODUCT).join(types.where(F.col(CATEGORY) != ""), PRODUCT)
+    return partitioned_by(daily, PRODUCT).join(types.where(F.col(CATEGORY) != ""), PRODUCT)
