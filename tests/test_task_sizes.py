@@ -27,6 +27,7 @@ SIZED_STAGES = [
     ("history_with_forecast", 1),
     ("period_stats", 1),
     ("shipments_naive_baseline", 1),
+    ("daily_demand", 1),
 ]
 
 
@@ -74,3 +75,9 @@ def test_an_input_that_counts_as_large_gives_the_same_rows_from_more_tasks(
     stages = filter(None, map(tracker.getStageInfo, stage_ids))
     assert sum(stage.numCompletedTasks >= n_tasks for stage in stages) >= n_stages
     assert_same_rows(actual, expected, rel=1e-6, tolerance=1e-6)
+
+
+@pytest.mark.parametrize(("wanted", "given"), [(150, 150), (1000, 200), (8000, 1000)])
+def test_tasks_of_plain_sums_grow_within_bounds_before_the_shuffle_is_buffered(spark, wanted, given):
+    plan = sizing.spread_for_sums(spark.range(1), wanted, "id")._jdf.queryExecution().analyzed()
+    assert plan.numPartitions() == max(given, spark.sparkContext.defaultParallelism)
