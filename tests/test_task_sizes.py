@@ -28,6 +28,7 @@ SIZED_STAGES = [
     ("period_stats", 1),
     ("shipments_naive_baseline", 1),
     ("daily_demand", 1),
+    ("merge_daily_demand", 2),
 ]
 
 

@@ -14,6 +14,7 @@ from weekcast.operators.cleaning import as_demand, daily_demand
 from weekcast.operators.deliveries import FILE_ID, FILE_NAME, arrival, last_arrivals, only_deliveries, parse_deliveries
 from weekcast.operators.panel import demand_runs, fill_weeks
 from weekcast.settings import DEFAULTS
+from weekcast.sources.sizing import tasks_for
 from weekcast.sources.stored_table import StoredTable, by_month
 from weekcast.sources.workspace import checkpoint
 
@@ -45,7 +46,7 @@ class DailyDemandTable:
     def start_from(self, lines: DataFrame) -> None:
         """Write the table from the valid lines of the export, unless that has been done."""
         if not self._daily.exists():
-            self._daily.replace(daily_demand(lines))
+            self._daily.replace(daily_demand(lines), n_tasks=tasks_for(lines))
 
     def apply(self, deliveries: DataFrame) -> None:
         """Take in a batch of deliveries. One that is not newer than its file's current delivery changes nothing."""
