@@ -29,6 +29,7 @@ SIZED_STAGES = [
     ("shipments_naive_baseline", 1),
     ("daily_demand", 1),
     ("merge_daily_demand", 2),
+    ("stream_order_audit", 2),
 ]
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from weekcast.columns import DAILY_KEYS, DAY, WAREHOUSE
 from weekcast.operators.audit import dirt_counts
 from weekcast.operators.cleaning import parse_lines
+from weekcast.sources.sizing import spread_for_sums, tasks_for_count
 from weekcast.sources.stored_table import StoredTable, by_month
 from weekcast.sources.workspace import cached
 from weekcast.streaming.runner import run_stream
@@ -21,7 +22,9 @@ def track_order_quality(raw: DataFrame, output: str, interval: str | None = None
     seen = StoredTable(raw.sparkSession, f"{output}/seen", by_month(DAY))
     counters = dirt_counts()
 
-    def handle(lines: DataFrame, batch: int) -> None:
+    def handle(arrived: DataFrame, batch: int) -> None:
+        n_tasks = tasks_for_count(arrived)
+        lines = spread_for_sums(parse_lines(arrived).fillna({WAREHOUSE: ""}), n_tasks, *DAILY_KEYS)
         per_day = lines.groupBy(*DAILY_KEYS).agg(*(count.alias(name) for name, count in counters.items()))
         with cached(per_day):
             first_seen = seen.new_among(per_day.where(F.col("n_valid") > 0).select(*DAILY_KEYS), DAILY_KEYS)
@@ -34,7 +37,7 @@ def track_order_quality(raw: DataFrame, output: str, interval: str | None = None
             sums = [F.sum(name).alias(name) for name in (*counters, "n_duplicates")]
             # The counts go first: they must be taken from what had been seen before this batch, also on a retry.
             counts.replace(additions.groupBy(WAREHOUSE).agg(*sums), batch)
-            seen.append(first_seen, batch)
+            seen.append(first_seen, batch, n_tasks)
 
-    run_stream(parse_lines(raw).fillna({WAREHOUSE: ""}), handle, output, interval)
+    run_stream(raw, handle, output, interval)
     return counts.read()
