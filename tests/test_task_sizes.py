@@ -30,6 +30,7 @@ SIZED_STAGES = [
     ("daily_demand", 1),
     ("merge_daily_demand", 2),
     ("stream_order_audit", 2),
+    ("category_trend_legacy", 1),
 ]
 
 
