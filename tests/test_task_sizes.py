@@ -31,6 +31,7 @@ SIZED_STAGES = [
     ("merge_daily_demand", 2),
     ("stream_order_audit", 2),
     ("category_trend_legacy", 1),
+    ("approx_demand_quantiles", 1),
 ]
 
 
