@@ -35,7 +35,7 @@ from weekcast.operators.panel import demand_runs, fill_weeks, future_horizon
 from weekcast.operators.smoothing import CENTRED_MEAN, add_centred_mean_across_category, category_trend
 from weekcast.operators.statistics import product_statistics
 from weekcast.settings import DEFAULTS, Settings
-from weekcast.sources.sizing import spread, tasks_for
+from weekcast.sources.sizing import small_splits, spread, tasks_for
 from weekcast.sources.workspace import checkpoint, lookup_table, materialize
 
 LEGACY_WEEK = "legacy_week"
@@ -64,11 +64,14 @@ def build_legacy_features(
 ) -> tuple[DataFrame, DataFrame]:
     """The legacy feature tables of the history and of the horizon, from stored daily demand."""
     weekly = legacy_weekly_demand(daily, settings.first_year).withColumnRenamed(LEGACY_WEEK, WEEK)
-    runs = materialize(demand_runs(weekly, settings.min_history), "legacy-runs")
+    with small_splits(daily.sparkSession):
+        runs = materialize(demand_runs(weekly, settings.min_history), "legacy-runs")
     week_keys, n_tasks = _year_and_week(DAY), tasks_for(daily)
     daily, runs = spread(daily, n_tasks, PRODUCT), spread(runs, n_tasks, PRODUCT)
     statistics = product_statistics(daily.withColumns(week_keys), list(week_keys), settings.clip_sigmas)
-    statistics = materialize(statistics.drop("n_rows").toDF(PRODUCT, *week_keys, *STAT_FEATURES), "legacy-statistics")
+    statistics = statistics.drop("n_rows").toDF(PRODUCT, *week_keys, *STAT_FEATURES)
+    with small_splits(daily.sparkSession):
+        statistics = materialize(statistics, "legacy-statistics")
     frames = [fill_weeks(runs).select(*SERIES, WEEK, DEMAND), future_horizon(runs, settings.horizon_weeks)]
     history, horizon = run_together(
         daily.sparkSession, lambda frame: _add_features(frame, statistics, days_off, settings), frames
