@@ -46,7 +46,7 @@ def baseline_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 def shipments_naive_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weekly panel and the last-week baseline on shipment records, whose series are very sparse."""
     daily = daily_shipments(read_table(spark, data_dir, "lineitem"), read_table(spark, data_dir, "part"))
-    return baseline.baseline_summary(panel.demand_runs(panel.weekly_demand(daily, FIRST_SHIPMENT_YEAR)))
+    return baseline.baseline_summary(panel.demand_runs(panel.weekly_demand(daily, FIRST_SHIPMENT_YEAR, gathered=True)))
 
 
 def aggregation_level_errors(spark: SparkSession, data_dir: str) -> DataFrame:
