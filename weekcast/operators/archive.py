@@ -20,6 +20,7 @@ from weekcast.functions.calendar import weeks_between
 from weekcast.functions.metrics import clip_negative, error_measures, msle
 from weekcast.operators.cleaning import valid_lines
 from weekcast.operators.panel import LAST_WEEK, fill_weeks, latest_in, weekly_demand
+from weekcast.sources.sizing import spread_for_sums, tasks_for
 from weekcast.sources.workspace import checkpoint
 
 ISSUED_AT = "issued_at"
@@ -32,6 +33,8 @@ def standing_forecasts(archive: DataFrame) -> DataFrame:
     archive's columns, so it can be combined with further runs and reduced again.
     """
     usable = archive.where(F.col(PREDICTED).isNotNull() & (F.col(WEEK) > F.col(ORIGIN)))
+    # Picking a text per group takes a sort, which ahead of the shuffle would hold a whole file split.
+    usable = spread_for_sums(usable, tasks_for(archive), PRODUCT, WEEK)
     return usable.groupBy(*SERIES_WEEK).agg(
         F.max(ISSUED_AT).alias(ISSUED_AT),
         F.max_by(FAMILY, ISSUED_AT).alias(FAMILY),
