@@ -55,8 +55,9 @@ def legacy_weekly_demand(lines: DataFrame, first_year: int = DEFAULTS.first_year
 
 def legacy_category_trend(panel: DataFrame, size: int = DEFAULTS.trend_weeks, by: str = WEEK) -> DataFrame:
     """The category trend from a centred mean over the category's rows in the order of product and week."""
-    smoothed = add_centred_mean_across_category(panel, size)
-    return category_trend(smoothed, CENTRED_MEAN, by=(by,)).select(CATEGORY, by, TREND)
+    with small_splits(panel.sparkSession):
+        smoothed = add_centred_mean_across_category(panel, size)
+        return checkpoint(category_trend(smoothed, CENTRED_MEAN, by=(by,)).select(CATEGORY, by, TREND))
 
 
 def build_legacy_features(
@@ -81,8 +82,7 @@ def build_legacy_features(
 
 def _add_features(frame: DataFrame, statistics: DataFrame, days_off: DataFrame, settings: Settings) -> DataFrame:
     frame = frame.fillna({DEMAND: 0}).withColumn("relabelled", legacy_week_end(F.col(WEEK)))
-    trend = legacy_category_trend(frame, settings.trend_weeks, by="relabelled")
-    trend = checkpoint(trend.withColumnRenamed("relabelled", WEEK))
+    trend = legacy_category_trend(frame, settings.trend_weeks, by="relabelled").withColumnRenamed("relabelled", WEEK)
     per_category_week = add_holidays(add_cyclic_features(trend, cycle_periods(trend)), _holiday_rows(days_off, trend))
 
     week_keys = _year_and_week(WEEK)
