Keep the tasks of the errors by level small enough not to spill

Symptom: aggregation_level_errors spilled to disk once a file split or a shuffle partition outgrew a task's memory.
Evidence: Each scan task held its split in a hash table (9.0 million lines became 6.1 million rows), and three later stages rebuilt the daily sums in tasks sized by compressed bytes.
Fix: Shuffle the lines before summing, in tasks that follow the input size and from small splits; one further shuffle by product serves both product entities. The nine rows are now computed before the call returns.
Effect: at 1 GB of input CPU 1435 -> 1396 s, shuffle 3.78 -> 2.56 GB, spill 0.67 -> 0.00 GB, read 0.46 -> 0.46 GB, longest task 42 -> 8 s, peak JVM execution memory of a task 772 -> 126 MB; at 6 GB of input CPU 8151 -> 6782 s, shuffle 24.97 -> 16.28 GB, spill 4.59 -> 0.00 GB, read 2.78 -> 2.78 GB, longest task 43 -> 10 s, peak JVM execution memory of a task 772 -> 168 MB; with hot keys, at 1 GB of input CPU 1374 -> 1131 s, shuffle 3.30 -> 2.35 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 0.45 GB, longest task 32 -> 12 s, peak JVM execution memory of a task 604 -> 134 MB.

@@ -4,9 +4,8 @@ Its errors come straight from runs: a period with orders and the empty ones afte
 can be predicted wrongly, so the zero rows of the panel are counted but never built.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -30,8 +29,9 @@ from weekcast.operators.features import add_demand_lags
 from weekcast.operators.panel import LAST_WEEK, RUN_LENGTH, latest_in, series_window
 from weekcast.operators.smoothing import TRAILING_MEAN, add_ewma, add_trailing_mean
 from weekcast.settings import DEFAULTS, Settings
+from weekcast.sources.sizing import partitioned_by, small_splits
+from weekcast.sources.workspace import checkpoint
 
-ENTITIES = {"product_warehouse": (PRODUCT, WAREHOUSE), "product": (PRODUCT,), "category": (CATEGORY,)}
 GRAINS = ("day", "week", "month")
 
 
@@ -87,20 +87,32 @@ def errors_by_level(lines: DataFrame, first_year: int = DEFAULTS.first_year) ->
     """How sparse (``zero_share``) and how predictable (``msle``) demand is for each entity at each grain.
 
     Each entity value runs from its first period to the latest period overall. All levels come from one scan, and one
-    sort of an entity's daily rows serves its three grains.
+    sort of an entity's daily rows serves its three grains. The nine rows are computed before the call returns.
     """
-    daily = between_days(lines, start=date(first_year, 1, 1)).groupBy(*DAILY_KEYS).agg(F.sum(QUANTITY).alias(DEMAND))
-    per_category = daily.groupBy(CATEGORY, DAY).agg(F.sum(DEMAND).alias(DEMAND))
+    # Few lines share a day and its keys, so adding up ahead of the shuffle would hold nearly a whole file in memory.
+    lines = partitioned_by(between_days(lines, start=date(first_year, 1, 1)), *DAILY_KEYS)
+    daily = lines.groupBy(*DAILY_KEYS).agg(F.sum(QUANTITY).alias(DEMAND))
+    # A product has few rows a day as it is; a category would have as many as it has products.
+    per_category = lines.groupBy(CATEGORY, DAY).agg(F.sum(QUANTITY).alias(DEMAND))
     last_day = latest_in(per_category, DAY)
 
-    def errors_of(entity: str) -> DataFrame:
-        # A product has few rows a day as it is; a category would have as many as it has products.
-        days = daily if PRODUCT in ENTITIES[entity] else per_category
-        runs = _add_runs_of_grains(days.withColumn("last_day", last_day), ENTITIES[entity])
-        described = runs.agg(F.array(*map(_describe_runs, GRAINS)).alias("grains"))
-        return described.select(F.lit(entity).alias("entity"), F.inline("grains"))
-
-    return reduce(DataFrame.union, map(errors_of, ENTITIES))
+    def errors_of(days: DataFrame, keys: Sequence[str], entities: Mapping[str, Column]) -> DataFrame:
+        runs = _add_runs_of_grains(days.withColumn("last_day", last_day), keys)
+        levels = [_describe_runs(entity, selected, grain) for entity, selected in entities.items() for grain in GRAINS]
+        return runs.agg(F.array(*levels).alias("levels")).select(F.inline("levels"))
+
+    # A row counts once for its warehouse and once for its whole product. It is repeated only after the shuffle.
+    by_warehouse = F.col("by_warehouse")
+    per_product = (
+        partitioned_by(daily, PRODUCT)
+        .withColumn("by_warehouse", F.explode(F.lit([True, False])))
+        .withColumn(WAREHOUSE, F.when(by_warehouse, F.col(WAREHOUSE)))
+    )
+    product_entities = {"product_warehouse": by_warehouse, "product": ~by_warehouse}
+    products = errors_of(per_product, ("by_warehouse", PRODUCT, WAREHOUSE), product_entities)
+    categories = errors_of(per_category, (CATEGORY,), {"category": F.lit(True)})
+    with small_splits(lines.sparkSession):
+        return checkpoint(products.union(categories))
 
 
 def _add_runs_of_grains(days: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -130,11 +142,13 @@ def _add_runs_of_grains(days: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def _describe_runs(grain: str) -> Column:
-    demand, previous, length = (F.col(f"{grain}_{part}") for part in ("demand", "previous", "length"))
+def _describe_runs(entity: str, selected: Column, grain: str) -> Column:
+    demand, previous = F.col(f"{grain}_demand"), F.col(f"{grain}_previous")
+    length = F.when(selected, F.col(f"{grain}_length")).otherwise(0)
     n_rows, msle = _error_of_runs(demand, previous, length, skip=F.lit(0))
     zero_share = F.try_divide(F.sum(length) - F.count_if((length > 0) & (demand != 0)), F.sum(length))
-    return F.struct(F.lit(grain).alias("grain"), n_rows, zero_share.alias("zero_share"), msle)
+    level = F.lit(entity).alias("entity"), F.lit(grain).alias("grain")
+    return F.struct(*level, n_rows, zero_share.alias("zero_share"), msle)
 
 
 def _with_previous_week(runs: DataFrame) -> DataFrame:
